@@ -27,16 +27,21 @@ _ESCAPES = {
 
 
 def plain_pdf_pages(content: bytes) -> list[str]:
-    """The text of each page, in the document's page order. Raises if the file is unreadable."""
+    """The text of each page, in the document's page order; `ValueError` if it is unreadable."""
     if not content.startswith(b"%PDF-"):
         raise ValueError("the file does not start with %PDF-")
     if content.rfind(b"%%EOF") <= content.rfind(b"endobj"):
         raise ValueError("the file lacks the closing %%EOF")
+    try:
+        return _page_texts(content)
+    except (LookupError, zlib.error) as problem:
+        raise ValueError("the page list or a content stream is damaged") from problem
+
+
+def _page_texts(content: bytes) -> list[str]:
     objects = _objects(content)
-    catalog = _linked(content[content.rindex(b"/Root") :], b"Root")[0]
-    pending, pages = _linked(objects[catalog][0], b"Pages"), []
-    if not pending:
-        raise ValueError("the file has no page list")
+    catalog = _linked(content[content.rfind(b"/Root") :], b"Root")[0]
+    pending, pages = [_linked(objects[catalog][0], b"Pages")[0]], []
     while pending:
         number = pending.pop()
         entries = objects[number][0]

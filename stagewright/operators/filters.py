@@ -44,10 +44,6 @@ def max_load_day(rows: DataFrame, loaded: str = "load_ts") -> Column:
 
 
 def latest_load(rows: DataFrame, loaded: str = "load_ts") -> DataFrame:
-    """The rows of the table's latest calendar day.
-
-    The bare column is compared with the start of that day, so Parquet statistics skip older row
-    groups, and a table partitioned by `loaded` is pruned.
-    """
+    """The rows of the table's latest calendar day. If `loaded` partitions it, the rest is pruned."""
     start = max_load_day(rows, loaded).cast(rows.schema[loaded].dataType)
     return rows.where(F.col(loaded) >= start)

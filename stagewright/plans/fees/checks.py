@@ -10,7 +10,7 @@ from stagewright.functions.calendar import (
     period_month,
 )
 from stagewright.functions.totals import total
-from stagewright.operators.filters import latest_load, require_keys
+from stagewright.operators.filters import require_keys
 from stagewright.operators.joins import enrich, matched
 from stagewright.operators.merge import staged_by
 from stagewright.operators.rules import classify
@@ -26,7 +26,7 @@ def fee_merge_conflicts(spark: SparkSession, data_dir: str, settings: Settings =
     All three tables are counted per key before they are joined, so nothing fans out.
     """
     run = Run(spark, data_dir, settings)
-    day = require_keys(latest_load(run.read("raw_fees")), FEE_KEY)
+    day = require_keys(run.inputs.read_recent("raw_fees"), FEE_KEY)
     incoming = day.groupBy(*FEE_KEY).agg(F.count("*").alias("incoming_rows"))
     listed = run.read("fee_dimension").groupBy("fee_id").agg(F.count("*").alias("dimension_rows"))
     matching = F.count_if(staged_by(run.time))

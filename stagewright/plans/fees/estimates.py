@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stagewright.operators.filters import latest_load, require_keys
+from stagewright.operators.filters import require_keys
 from stagewright.operators.key_filter import KeyFilter
 from stagewright.plans.run import TRIAL, Run, Settings
 from stagewright.schemas import ACCOUNT_KEY, FEE_KEY, MONEY
@@ -112,7 +112,7 @@ def approx_staged_key_screen(
     blocks = layout.build(staged)
     summary = run.table("staged_key_filter").create_if_missing(blocks.schema)
     summary.overwrite(blocks, state={"blocks": str(layout.blocks)})
-    return screen_fee_keys(latest_load(run.read("raw_fees")), summary)
+    return screen_fee_keys(run.inputs.read_recent("raw_fees"), summary)
 
 
 def screen_fee_keys(fees: DataFrame, summary: Table) -> DataFrame:

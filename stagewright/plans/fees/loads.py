@@ -6,9 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagewright.functions.calendar import day_start
 from stagewright.operators.dedupe import latest_per_key
-from stagewright.operators.filters import is_complete, latest_load, require_keys
+from stagewright.operators.filters import is_complete, require_keys
 from stagewright.operators.joins import MATCH, enrich, first_match, lookup, matched_value
 from stagewright.operators.merge import OnConflict, conflicting_rows, staged_by, upsert_audited
 from stagewright.operators.shaping import union_tagged
@@ -51,8 +50,7 @@ def pending_fees(run: Run, merged_through: date = DEFAULT_MERGED_THROUGH) -> Dat
     stage = run.table("stage_fees")
     if stage.exists() and (stored := stage.state().get(_MERGED_THROUGH)):
         merged_through = date.fromisoformat(stored)
-    since = day_start(F.lit(merged_through + timedelta(days=1)))
-    later = run.read("raw_fees").where(F.col("load_ts") >= since)
+    later = run.inputs.read_recent("raw_fees", merged_through + timedelta(days=1))
     return categorised(newest_fees(later), run.read("fee_dimension"))
 
 
@@ -68,7 +66,7 @@ def fee_incremental_load(
     run = Run(spark, data_dir, settings)
     stage, run_id = run.target("stage_fees"), run.id("fee_incremental_load")
     if not stage.has_applied(run_id):
-        day = require_keys(latest_load(run.read("raw_fees")), FEE_KEY).drop(*LINEAGE)
+        day = require_keys(run.inputs.read_recent("raw_fees"), FEE_KEY).drop(*LINEAGE)
         source = materialise(enrich(day, run.read("fee_dimension"), ["fee_id"]))
 
         def report_and_merge(staged: DataFrame) -> DataFrame:

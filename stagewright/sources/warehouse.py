@@ -1,14 +1,20 @@
 """The input side: a folder of Parquet tables, and SQL queries over them."""
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stagewright.functions.calendar import day_start
+from stagewright.operators.filters import latest_load
 from stagewright.schemas import INPUT_SCHEMAS
+from stagewright.sources.scratch import materialise
 from stagewright.sources.storage import Storage, join_path
 
 _SUFFIX = ".parquet"
+_FILE_ID = "xxhash64(_metadata.file_path)"
 
 
 class SchemaMismatchError(ValueError):
@@ -32,6 +38,26 @@ class Warehouse:
             return self._read_as_stored(name)
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
 
+    def read_recent(self, name: str, first_day: date | None = None) -> DataFrame:
+        """The rows loaded on or after `first_day`, by default the table's latest load day.
+
+        Spark does not use Parquet statistics for zone-free times, and would decode the whole history
+        to find one day. So a first pass over `load_ts` alone finds the files that are worth reading.
+        """
+
+        def recent(rows: DataFrame) -> DataFrame:
+            if first_day is None:
+                return latest_load(rows)
+            return rows.where(F.col("load_ts") >= day_start(F.lit(first_day)))
+
+        table = self.read_table(name)
+        if not Storage(self.spark, self.folder).is_folder(self.path(name)):
+            return recent(table)
+        files = table.groupBy(F.expr(_FILE_ID).alias("id")).agg(F.max("load_ts").alias("load_ts"))
+        # One number per file: less than the listing that Spark itself holds.
+        wanted = [str(file.id) for file in recent(materialise(files)).select("id").collect()]
+        return recent(table.where(f"{_FILE_ID} IN ({', '.join(wanted) or 'NULL'})"))
+
     def table_names(self, prefix: str = "") -> list[str]:
         """The sorted names of the tables that start with `prefix`; case matters."""
         entries = Storage(self.spark, self.folder).names(self.folder)

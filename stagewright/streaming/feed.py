@@ -66,18 +66,19 @@ class Feed:
             finally:
                 changed.unpersist()
 
-        with _defaults(self.run.spark, _STATE_ON_DISK):
-            self._drain(aggregates, "update", compute_once)
+        self._drain(aggregates, "update", compute_once)
 
     def _drain(self, rows: DataFrame, mode: str, handle: BatchHandler) -> None:
         def on_batch(batch: DataFrame, number: int) -> None:
             # Batch numbers start again with a new checkpoint, which has a new query id.
-            query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, RunId(self.job, f"{query}/{number}"))
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            handle(batch, RunId(self.job, f"{query_id}/{number}"))
 
         checkpoint = join_path(self.run.output_dir, "streams", self.job, "checkpoint")
         writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(availableNow=True)
-        writer.option("checkpointLocation", checkpoint).start().awaitTermination()
+        with _defaults(self.run.spark, _STATE_ON_DISK):
+            query = writer.start(checkpointLocation=checkpoint)
+        query.awaitTermination()
 
 
 @contextmanager
