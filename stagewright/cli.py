@@ -8,8 +8,11 @@ from datetime import datetime, timezone
 from stagewright.jobs import JOBS
 from stagewright.plans.run import Settings, create_targets
 from stagewright.session import build_session
+from stagewright.sources.catalog import append_to_catalog
 from stagewright.sources.tables import Table
 
+_INPUT_HELP = "a folder of NAME.parquet tables, or catalog:NAMESPACE"
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command."""
@@ -25,18 +28,20 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="say what each job does").set_defaults(command=_list_jobs)
 
     init = commands.add_parser("init", help="create the target tables that do not exist yet")
-    init.add_argument("--input", required=True, help="the folder of NAME.parquet tables")
+    init.add_argument("--input", required=True, help=_INPUT_HELP)
     init.add_argument("--output", required=True, help="the folder of the published tables")
     init.set_defaults(command=_create_targets)
 
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=sorted(JOBS), metavar="JOB")
-    run.add_argument("--input", required=True, help="the folder of NAME.parquet tables")
+    run.add_argument("--input", required=True, help=_INPUT_HELP)
     run.add_argument("--output", help="the folder of the published tables; omit it for a trial")
     run.add_argument("--run-date", required=True, type=_utc_time, help="an ISO date or time")
     run.add_argument("--landing", help="a folder tree to use in place of landing_files")
     run.add_argument("--strict", action="store_true", help="fail on conflicting input")
-    run.add_argument("--result", help="a new Parquet folder for the result, which is else shown")
+    result = run.add_mutually_exclusive_group()
+    result.add_argument("--result", help="write the result to this new Parquet folder")
+    result.add_argument("--append-to", help="append the result to this catalog table")
     run.set_defaults(command=_run_job)
 
     superseded = commands.add_parser("superseded", help="list the folders a table no longer uses")
@@ -64,6 +69,8 @@ def _run_job(options: argparse.Namespace) -> None:
     result = JOBS[options.job](build_session(f"stagewright {options.job}"), options.input, settings)
     if options.result:
         result.write.parquet(options.result)
+    elif options.append_to:
+        append_to_catalog(result, options.append_to)
     else:
         result.show()
 

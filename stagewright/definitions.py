@@ -1,8 +1,8 @@
 """Plain DuckDB SQL that states what a job returns.
 
-Each statement lies in a `sql` folder beside its job and reads the input tables by name. It is written
-for clarity rather than speed, and the tests compare the job with it. `$name` stands for the result
-of another statement.
+Each statement lies in a `sql` folder beside its job and reads the input tables by name. It is
+written for clarity rather than speed, and the tests compare the job with it. `$name` stands for the
+result of another statement.
 """
 
 import re

@@ -1,4 +1,4 @@
-"""Row filters. All are plain predicates, so they reach the file scan."""
+"""Row filters on keys, eligibility, validation errors and load days."""
 
 import operator
 from collections.abc import Iterable, Sequence
@@ -44,6 +44,6 @@ def max_load_day(rows: DataFrame, loaded: str = "load_ts") -> Column:
 
 
 def latest_load(rows: DataFrame, loaded: str = "load_ts") -> DataFrame:
-    """The rows of the table's latest calendar day. If `loaded` partitions it, the rest is pruned."""
+    """The rows of the table's latest calendar day. Undated rows belong to no day."""
     start = max_load_day(rows, loaded).cast(rows.schema[loaded].dataType)
     return rows.where(F.col(loaded) >= start)

@@ -29,14 +29,14 @@ def reachable_pairs(links: DataFrame) -> DataFrame:
         pairs, found = materialise_counting(pairs, farthest=F.col("distance") == span)
         if not found["farthest"]:
             return pairs
-        far_ends = pairs.where(F.col("distance") == span).select("node", F.col("reached").alias("via"))
+        far_ends = pairs.where(F.col("distance") == span).drop("distance").toDF("node", "via")
         beyond = (
             splittable_join(far_ends, pairs.withColumnRenamed("node", "via"), ["via"], "inner")
             .where(F.col("node") != F.col("reached"))
             .select("node", "reached", (F.col("distance") + span).alias("distance"))
         )
-        pairs = pairs.unionByName(beyond).groupBy("node", "reached")
-        pairs = pairs.agg(F.min("distance").alias("distance"))
+        by_pair = pairs.unionByName(beyond).groupBy("node", "reached")
+        pairs = by_pair.agg(F.min("distance").alias("distance"))
         span *= 2
 
 
@@ -51,8 +51,7 @@ def nearest_goal(links: DataFrame, goals: DataFrame) -> DataFrame:
 
 
 def loop_groups(links: DataFrame) -> DataFrame:
-    """Each `node` that can reach itself, with `group`: the smallest node that it can reach and
-    be reached from.
+    """Each `node` that can reach itself; `group` is the smallest of those that reach each other.
 
     Nodes of one loop agree on the smallest node ahead of them and the smallest behind them, and are
     settled when the two are the same. Links between nodes that disagree are cut, and the rest is
@@ -68,10 +67,11 @@ def loop_groups(links: DataFrame) -> DataFrame:
             return union_all(members).groupBy("node").agg(F.min("group").alias("group"))
         marks = materialise(_smallest_ahead_and_behind(links))
         # A group's smallest node is listed through its partners: alone, it may lie between loops.
-        partners = marks.where((F.col("ahead") == F.col("behind")) & (F.col("ahead") != F.col("node")))
+        settled = F.col("ahead") == F.col("behind")
+        partners = marks.where(settled & (F.col("ahead") != F.col("node")))
         with_smallest = F.explode(F.array("node", "ahead")).alias("node")
         members.append(partners.select(with_smallest, F.col("ahead").alias("group")))
-        unsettled = marks.where(F.col("ahead") != F.col("behind"))
+        unsettled = marks.where(~settled)
         links = matched(
             splittable_join(links, unsettled, ["node"], "inner"),
             unsettled.withColumnRenamed("node", "next_node"),
@@ -127,11 +127,12 @@ def _follow_links(links: DataFrame, goals: DataFrame, link_length: int) -> DataF
     at_goal = goals.select("node", _route(F.col("node"), F.lit(0), True).alias("route"))
     setting_out = links.select("node", _route(F.col("next_node"), F.lit(link_length), False))
     routes = at_goal.union(setting_out).select("node", "route.*").distinct()
-    routes, counts = materialise_counting(routes, open=~F.col("arrived"))
+    arrived = F.col("arrived")
+    routes, counts = materialise_counting(routes, open=~arrived)
     while counts["open"]:
         open_before = counts["open"]
         routes, counts = materialise_counting(
-            _extend_routes(routes), open=~F.col("arrived"), better=F.col("arrived") & F.col("is_new")
+            _extend_routes(routes), open=~arrived, better=arrived & F.col("is_new")
         )
         if not counts["better"] and counts["open"] == open_before:
             break

@@ -29,18 +29,15 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     """An inner, left, semi or anti join in which Spark is able to split a hot key.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle. A side that was
-    just aggregated or joined by the same keys would keep its partitioning instead, and silently
-    turn splitting off. Comparing expressions, not bare columns, gives each side its own shuffle.
+    just aggregated by the same keys would keep its partitioning instead, and silently turn
+    splitting off. So each key is wrapped in an expression that leaves its value as it is, but that
+    Spark does not know the side to be partitioned by.
     """
     aliases = {key: f"_right_{key}" for key in keys}
-    equal = all_of(_as_expression(key) == _as_expression(alias) for key, alias in aliases.items())
+    equal = all_of(F.least(key, key) == F.greatest(alias, alias) for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
-def _as_expression(column: str) -> Column:
-    return F.when(F.isnotnull(column), F.col(column))
-
-
 def enrich(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the dimension's other columns: nulls on a miss, one row per match if its keys repeat."""
     return splittable_join(rows, dimension, keys, "left")
@@ -69,6 +66,12 @@ def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFra
     return splittable_join(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def shared_keys(stage: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of both tables. If `incoming` is small, `stage` is only scanned."""
+    arriving = incoming.select(*keys).distinct()
+    return stage.select(*keys).distinct().join(arriving, [*keys], "left_semi")
+
+
 def split_new_existing(incoming: DataFrame, stage: DataFrame, keys: Sequence[str]) -> Routed:
     """Route each incoming row by whether its key is staged. Repeats of a new key are all new."""
     return Routed(unmatched(incoming, stage, keys), matched(incoming, stage, keys))

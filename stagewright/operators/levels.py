@@ -5,46 +5,47 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagewright.operators.joins import enrich, splittable_join
-from stagewright.operators.shaping import union_all
-
-_LEVEL = "_level"
+from stagewright.operators.joins import enrich, matched, splittable_join
 
 
 class Frontier(NamedTuple):
-    """The rows that can still take a level, and those from which levels climb."""
+    """Where a climb can go, and where it begins."""
 
-    unlabelled: DataFrame
-    levelled: DataFrame
+    # `node` and `parent` of the unlabelled rows, the only ones that a climb may pass through.
+    open_links: DataFrame
+    # Each unlabelled `node` that is the parent of a row with the base label.
+    first_level: DataFrame
 
 
-def frontier(rows: DataFrame, label: str, prefix: str) -> Frontier:
-    """Select the rows without a label, and those whose label is `prefix` and a level."""
-    return Frontier(rows.where(F.isnull(label)), rows.where(F.col(label).startswith(prefix)))
+def frontier(rows: DataFrame, node: str, parent: str, label: str, base: str) -> Frontier:
+    """Select what is needed to climb from the rows labelled `base`."""
+    links = rows.select(F.col(node).alias("node"), F.col(parent).alias("parent"), label)
+    open_links = links.where(F.isnull(label)).drop(label)
+    above_base = links.where(F.col(label) == base).select(F.col("parent").alias("node"))
+    return Frontier(open_links, matched(open_links.select("node"), above_base, ["node"]).distinct())
 
 
 def label_levels(
-    rows: DataFrame, node: str, parent: str, label: str, prefix: str, steps: int
+    rows: DataFrame, node: str, parent: str, label: str, base: str, prefix: str, top_level: int
 ) -> DataFrame:
-    """`steps` times, give the unlabelled parent of a row at level n the level n + 1.
+    """Label the unlabelled rows above those labelled `base` with `prefix` and their height.
 
-    The shortest climb wins, rows with any other label block it, and loops end. Only distinct links
-    and the ids just reached are joined in each step. `rows` is read many times, so pass a stored
-    table.
+    The shortest climb wins, rows with any other label block it, loops end, and rows higher than
+    `top_level` stay unlabelled. `rows` is read several times, so pass a stored table.
     """
-    if steps < 1:
-        return rows
-    unlabelled, levelled = frontier(rows, label, prefix)
-    links = unlabelled.select(node, parent).distinct()
-
-    def parents_of(children: DataFrame) -> DataFrame:
-        return children.groupBy(F.col(parent).alias(node)).agg((F.min(_LEVEL) + 1).alias(_LEVEL))
-
-    level = F.substr(F.col(label), F.lit(len(prefix) + 1)).try_cast("int")
-    reached = [parents_of(levelled.withColumn(_LEVEL, level))]
-    for _ in range(steps - 1):
-        reached.append(parents_of(splittable_join(links, reached[-1], [node], "inner")))
-
-    lowest = union_all(reached).groupBy(node).agg(F.min(_LEVEL).alias(_LEVEL))
-    new_label = F.coalesce(label, F.concat(F.lit(prefix), F.col(_LEVEL).cast("string")))
-    return enrich(rows, lowest, [node]).withColumn(label, new_label).drop(_LEVEL)
+    open_links, first_level = frontier(rows, node, parent, label, base)
+    # Staying put is a move as well, so each step uses the levels once and the plan stays linear.
+    stay = F.struct(F.col("node").alias("to"), F.lit(0).alias("rise"))
+    climb = F.struct(F.col("parent").alias("to"), F.lit(1).alias("rise"))
+    moves = open_links.select("node", F.inline(F.array(stay, climb)))
+
+    levels = first_level.withColumn("level", F.lit(1))
+    for _ in range(top_level - 1):
+        levels = (
+            splittable_join(levels, moves, ["node"], "inner")
+            .groupBy(F.col("to").alias("node"))
+            .agg(F.min(F.col("level") + F.col("rise")).alias("level"))
+        )
+    found = enrich(rows, levels.toDF(node, "_level"), [node])
+    height = F.concat(F.lit(prefix), F.col("_level").cast("string"))
+    return found.withColumn(label, F.coalesce(label, height)).drop("_level")

@@ -1,7 +1,7 @@
 """Keyed merges, as pure functions from a target and a source to the target's next state.
 
-The rules are those of SQL's MERGE. A key with a null matches nothing. Target rows are never
-removed or multiplied. Source rows that match nothing are all inserted, repeats included.
+The rules are those of SQL's MERGE: a key with a null matches nothing, and target rows are never
+removed or multiplied.
 
 A merge is a left join for the updates and an anti join for the inserts. Unlike one full outer
 join, these let Spark broadcast a small source, or split a key that dominates either side.
@@ -20,20 +20,21 @@ from stagewright.operators.joins import (
     lookup,
     matched,
     matched_value,
+    shared_keys,
     split_new_existing,
     unmatched,
 )
 from stagewright.operators.shaping import conform
 
-_SOURCE_ROWS = "_source_rows"
+_CONTENDERS = "_contenders"
 
 
-class OnConflict(Enum):
-    """What happens to a target row that several source rows match."""
+class OnRepeat(Enum):
+    """What a merge does with a key that several source rows have."""
 
-    FAIL = "the job fails"
-    SKIP = "the row stays as it is"
-    LATEST = "the greatest source row by the given order wins"
+    FAIL = "the job fails if the key is matched; otherwise all the rows are new"
+    SKIP = "matched rows stay as they are; otherwise all the rows are new"
+    LATEST = "only the greatest of the rows, by a given order, counts"
 
 
 def merge(
@@ -45,7 +46,7 @@ def merge(
     insert: bool = False,
     match_if: Column | None = None,
     update_if: Column | None = None,
-    on_conflict: OnConflict = OnConflict.FAIL,
+    on_repeat: OnRepeat = OnRepeat.FAIL,
     order: Sequence[str] = (),
 ) -> DataFrame:
     """The target after merging `source` into it.
@@ -56,37 +57,36 @@ def merge(
         insert: whether unmatched source rows are added. Columns they lack become null.
         match_if: a condition on the target alone; rows that fail it cannot be matched.
         update_if: a condition on both sides; matched rows that fail it stay as they are.
-        order: the source columns that rank rows for `OnConflict.LATEST`, nulls lowest.
+        order: the source columns that rank rows for `OnRepeat.LATEST`, nulls lowest.
     """
-    winners = latest_per_key(source, keys, order, **{_SOURCE_ROWS: F.count("*")})
+    contenders = F.lit(1) if on_repeat is OnRepeat.LATEST else F.count("*")
+    winners = latest_per_key(source, keys, order, **{_CONTENDERS: contenders})
     paired = lookup(target, winners, keys)
     matchable = F.lit(True) if match_if is None else match_if
-    conflict = matchable & (matched_value(_SOURCE_ROWS) > 1)
-
-    conditions = [F.isnotnull(MATCH), matchable]
-    if update_if is not None:
-        conditions.append(update_if)
-    if on_conflict is OnConflict.SKIP:
-        conditions.append(~conflict)
-    elif on_conflict is OnConflict.FAIL:
-        # In a filter, the check cannot be pruned with the columns that a caller leaves out.
-        message = F.concat(F.lit("several source rows match the key "), F.to_json(F.struct(*keys)))
-        paired = paired.where(F.when(conflict, F.raise_error(message)).otherwise(True))
-
-    applies = all_of(conditions)
+    if on_repeat is OnRepeat.FAIL:
+        paired = _fail_if(paired, matchable & (matched_value(_CONTENDERS) > 1), keys)
+
+    wanted = F.lit(True) if update_if is None else update_if
+    applies = all_of([matched_value(_CONTENDERS) == 1, matchable, wanted])
     updated = paired.withColumns(
         {name: F.when(applies, value).otherwise(F.col(name)) for name, value in update.items()}
     ).drop(MATCH)
     if not insert:
         return updated
-    new_rows = unmatched(source, target.where(matchable), keys)
+
+    candidates = target.where(matchable)
+    if on_repeat is OnRepeat.LATEST:
+        # With one row per key on both sides there is nothing to split, and no further shuffle.
+        new_rows = winners.join(candidates.select(*keys).distinct(), [*keys], "left_anti")
+    else:
+        new_rows = unmatched(source, shared_keys(candidates, source, keys), keys)
     return updated.unionByName(conform(new_rows, target.schema))
 
 
 def conflicting_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows that compete with one another for a target row."""
     repeated = source.groupBy(*keys).count().where(F.col("count") > 1)
-    return matched(source, matched(repeated, target, keys), keys)
+    return matched(source, shared_keys(target, repeated, keys), keys)
 
 
 def from_source(columns: Sequence[str]) -> dict[str, Column]:
@@ -101,6 +101,27 @@ def upsert(
     return merge(target, source, keys, update=from_source(columns), insert=True)
 
 
+def upsert_latest(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    order: Sequence[str],
+    update_if: Column | None = None,
+) -> DataFrame:
+    """`upsert` each key's latest source row by `order`; null counts as a key in that choice."""
+    return merge(
+        target,
+        source,
+        keys,
+        update=from_source(columns),
+        insert=True,
+        update_if=update_if,
+        on_repeat=OnRepeat.LATEST,
+        order=order,
+    )
+
+
 def upsert_partial(
     target: DataFrame,
     source: DataFrame,
@@ -108,9 +129,8 @@ def upsert_partial(
     update_columns: Sequence[str],
     order: Sequence[str],
 ) -> DataFrame:
-    """Take each complete key's latest source row; insert it whole, or apply `update_columns`."""
-    winners = latest_per_key(require_keys(source, keys), keys, order)
-    return upsert(target, winners, keys, update_columns)
+    """Upsert as a database with a primary key does: rows with a null key are not taken at all."""
+    return upsert_latest(target, require_keys(source, keys), keys, update_columns, order)
 
 
 def upsert_newer(
@@ -121,14 +141,13 @@ def upsert_newer(
     The outcome is the same however the source is cut into batches, and in whatever order they come.
     """
     newer = F.struct(*[matched_value(name).alias(name) for name in order]) > F.struct(*order)
-    values = from_source([name for name in source.columns if name not in keys])
-    winners = latest_per_key(source, keys, order)
-    return merge(target, winners, keys, update=values, update_if=newer, insert=True)
+    values = [name for name in source.columns if name not in keys]
+    return upsert_latest(target, source, keys, values, order, update_if=newer)
 
 
-def staged_by(as_of: Column, inserted: str = "insert_ts") -> Column:
-    """True for rows inserted on or before the day of `as_of`; null for undated rows."""
-    return F.col(inserted).cast("date") <= as_of.cast("date")
+def staged_by(as_of: Column) -> Column:
+    """True for rows whose `insert_ts` is on or before the day of `as_of`; null for undated rows."""
+    return F.col("insert_ts").cast("date") <= as_of.cast("date")
 
 
 def upsert_audited(
@@ -137,7 +156,7 @@ def upsert_audited(
     keys: Sequence[str],
     columns: Sequence[str],
     as_of: Column,
-    on_conflict: OnConflict = OnConflict.FAIL,
+    on_repeat: OnRepeat = OnRepeat.FAIL,
 ) -> DataFrame:
     """Upsert, stamping `update_ts` on every match and both `insert_ts` and `update_ts` on inserts.
 
@@ -150,7 +169,7 @@ def upsert_audited(
         update=from_source([*columns, "update_ts"]),
         insert=True,
         match_if=staged_by(as_of),
-        on_conflict=on_conflict,
+        on_repeat=on_repeat,
     )
 
 
@@ -163,7 +182,7 @@ def update_by_key(
 ) -> DataFrame:
     """Overwrite `columns` of every target row from its key's latest source row; insert nothing."""
     values = from_source(columns)
-    return merge(target, source, keys, update=values, on_conflict=OnConflict.LATEST, order=order)
+    return merge(target, source, keys, update=values, on_repeat=OnRepeat.LATEST, order=order)
 
 
 def append_or_update(
@@ -172,7 +191,6 @@ def append_or_update(
     """Append every row of a new key; update a known key's rows from its latest source row."""
     shared = [name for name in source.columns if name in target.columns and name not in keys]
     new_rows = split_new_existing(source, target, keys).new
-    # New keys meet no target row, so the update needs no join of its own to leave them out.
     updated = update_by_key(target, source, keys, shared, order)
     return updated.unionByName(conform(new_rows, target.schema))
 
@@ -190,7 +208,8 @@ def advance(
     """Move `column` forward to the source's value, never back, and stamp the rows that move."""
     offered = matched_value(column)
     later = offered.isNotNull() & (F.isnull(column) | (offered > F.col(column)))
-    return merge(target, source, keys, update={column: offered, "update_ts": as_of}, update_if=later)
+    values = {column: offered, "update_ts": as_of}
+    return merge(target, source, keys, update=values, update_if=later)
 
 
 def refresh_column(
@@ -198,3 +217,9 @@ def refresh_column(
 ) -> DataFrame:
     """Overwrite one column with values recomputed per key; rows with a null key keep theirs."""
     return merge(target, derived.select(*keys, column), keys, update=from_source([column]))
+
+
+def _fail_if(paired: DataFrame, conflict: Column, keys: Sequence[str]) -> DataFrame:
+    # In a filter, the check cannot be pruned with the columns that a caller leaves out.
+    message = F.concat(F.lit("several source rows match the key "), F.to_json(F.struct(*keys)))
+    return paired.where(F.when(conflict, F.raise_error(message)).otherwise(True))

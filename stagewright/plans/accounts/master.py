@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stagewright.operators.dedupe import max_date_by
 from stagewright.operators.filters import require_keys
 from stagewright.operators.joins import enrich
-from stagewright.plans.accounts.roles import ROLE, assign_roles
+from stagewright.plans.accounts.roles import ROLE, current_roles
 from stagewright.plans.accounts.staging import merge_settlement
 from stagewright.plans.merchants.rate_changes import advance_rate_changes
 from stagewright.plans.rates.tariffs import refresh_membership
@@ -20,16 +20,17 @@ def account_master(spark: SparkSession, data_dir: str, settings: Settings = TRIA
     `is_member` is null for an account without a tariff. The stage tables are left as they are.
     """
     run = Run(spark, data_dir, settings)
-    accounts, staged = run.read("raw_accounts"), run.read("stage_accounts")
+    accounts = run.read("raw_accounts")
     roles = (
-        require_keys(assign_roles(accounts, staged), ACCOUNT_KEY)
+        require_keys(current_roles(run), ACCOUNT_KEY)
         .groupBy("internal_mid")
         .agg(F.min("merchant_mid").alias("merchant_mid"), F.min(ROLE).alias(ROLE))
     )
+    settled = merge_settlement(run.read("stage_accounts"), accounts)
     tariffs = refresh_membership(run.read("stage_tariffs"), accounts, run.read("raw_members"))
     status = advance_rate_changes(run.read("stage_merchant_status"), accounts, run.time)
     flagged = (
-        roles.join(_any(merge_settlement(staged, accounts), "settlement_flag"), "internal_mid", "left")
+        roles.join(_any(settled, "settlement_flag"), "internal_mid", "left")
         .join(_any(tariffs, "is_member"), "internal_mid", "left")
         .fillna({"settlement_flag": False})
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stagewright.functions.totals import total
 from stagewright.operators.filters import require_keys
 from stagewright.operators.graph import nearest_goal
-from stagewright.operators.joins import enrich, mark_in, matched, reconcile
+from stagewright.operators.joins import enrich, matched, reconcile
 from stagewright.operators.levels import frontier, label_levels
 from stagewright.operators.rules import classify
 from stagewright.plans.accounts.ownership import fees_by_account
@@ -29,20 +29,12 @@ ROLE = "current_mid_type"
 def direct_roles(
     today: DataFrame, previous: DataFrame, role_of_type: Mapping[str, str] = ROLE_OF_TYPE
 ) -> DataFrame:
-    """The reconciled snapshots, with every role that needs no climb beyond the first level."""
+    """The reconciled snapshots, with the roles that follow from an account's own row."""
     columns = ["parent_mid", "merchant_mid", "account_type"]
-    accounts = materialise(
-        reconcile(today, previous, ACCOUNT_KEY, columns, carry={ROLE: "previous_mid_type"})
-    )
-    outlet_types = [kind for kind, role in role_of_type.items() if role == "Outlet"]
-    outlet_parents = accounts.where(F.col("account_type").isin(outlet_types)).select("parent_mid")
-    rules = [
-        *((F.col("account_type") == kind, role) for kind, role in role_of_type.items()),
-        (F.col("internal_mid") == F.col("merchant_mid"), "Merchant"),
-        (F.col("above_outlet"), f"{CHAIN_PREFIX}1"),
-    ]
-    marked = mark_in(accounts, "internal_mid", outlet_parents, "above_outlet")
-    return materialise(classify(marked, rules, ROLE).drop("above_outlet"))
+    accounts = reconcile(today, previous, ACCOUNT_KEY, columns, carry={ROLE: "previous_mid_type"})
+    rules = [(F.col("account_type") == kind, role) for kind, role in role_of_type.items()]
+    rules.append((F.col("internal_mid") == F.col("merchant_mid"), "Merchant"))
+    return materialise(classify(accounts, rules, ROLE))
 
 
 def assign_roles(
@@ -53,7 +45,17 @@ def assign_roles(
 ) -> DataFrame:
     """Every account of either snapshot, with the role it had and the role it has now."""
     roles = direct_roles(today, previous, role_of_type)
-    return label_levels(roles, "internal_mid", "parent_mid", ROLE, CHAIN_PREFIX, top_level - 1)
+    return label_levels(
+        roles, "internal_mid", "parent_mid", ROLE, "Outlet", CHAIN_PREFIX, top_level
+    )
+
+
+def current_roles(run: Run) -> DataFrame:
+    """What `account_hierarchy` has published for this run, or else what it would publish."""
+    roles = run.published("account_roles")
+    if roles and roles.has_applied(run.id("account_hierarchy")):
+        return roles.read()
+    return assign_roles(run.read("raw_accounts"), _previous_snapshot(run))
 
 
 def account_hierarchy(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
@@ -74,15 +76,10 @@ def chain_levels_unbounded(
 ) -> DataFrame:
     """Number the chain offices to any height, marking those above the highest role."""
     run = Run(spark, data_dir, settings)
-    roles = direct_roles(run.read("raw_accounts"), run.read("stage_accounts"))
-    unlabelled, first_level = frontier(roles, ROLE, CHAIN_PREFIX)
-    as_node = F.col("internal_mid").alias("node")
-    downward = unlabelled.unionByName(first_level).select(
-        F.col("parent_mid").alias("node"), F.col("internal_mid").alias("next_node")
-    )
-    descents = nearest_goal(
-        matched(downward, unlabelled.select(as_node), ["node"]), first_level.select(as_node)
-    )
+    roles = direct_roles(run.read("raw_accounts"), _previous_snapshot(run))
+    open_links, first_level = frontier(roles, "internal_mid", "parent_mid", ROLE, "Outlet")
+    downward = open_links.select(F.col("parent").alias("node"), F.col("node").alias("next_node"))
+    descents = nearest_goal(matched(downward, open_links, ["node"]), first_level)
     level = F.col("distance") + 1
     return descents.select(
         F.col("node").alias("internal_mid"),
@@ -94,10 +91,15 @@ def chain_levels_unbounded(
 def role_transitions(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
     """Count the accounts, and total their fees, for each move from one role to another."""
     run = Run(spark, data_dir, settings)
-    roles = assign_roles(run.read("raw_accounts"), run.read("stage_accounts"))
-    moves = require_keys(roles, ACCOUNT_KEY).select("internal_mid", "previous_mid_type", ROLE)
+    roles = require_keys(current_roles(run), ACCOUNT_KEY)
+    moves = roles.select("internal_mid", "previous_mid_type", ROLE).distinct()
     return (
-        enrich(moves.distinct(), fees_by_account(run.read("stage_fees")), ACCOUNT_KEY)
+        enrich(moves, fees_by_account(run.read("stage_fees")), ACCOUNT_KEY)
         .groupBy("previous_mid_type", ROLE)
         .agg(F.count("*").alias("accounts"), total("fee_total").alias("fee_total"))
     )
+
+
+def _previous_snapshot(run: Run) -> DataFrame:
+    roles = run.published("account_roles")
+    return roles.read() if roles else run.inputs.read_table("stage_accounts")

@@ -17,7 +17,7 @@ from stagewright.sources.scratch import materialise
 
 
 def account_ancestors(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
-    """Write every account's ancestors, so that a report can select all that lies under an office."""
+    """Write every account's ancestors, so that reports can select all that is under an office."""
     run = Run(spark, data_dir, settings)
     pairs = reachable_pairs(_links(_accounts(run), "parent_mid"))
     return run.save("account_ancestors", pairs.toDF("internal_mid", "ancestor_mid", "distance"))

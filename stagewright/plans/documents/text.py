@@ -38,7 +38,8 @@ def document_text(
     )
     run.save("document_texts", documents.where("readable").select("path", "text"), "json")
     run.save("unreadable_documents", documents.where("NOT readable").select("path", "error"))
-    return documents.drop("error").withColumn("bare_text", F.regexp_replace("text", r"[ \t\r\n]+", ""))
+    bare_text = F.regexp_replace("text", r"[ \t\r\n]+", "")
+    return documents.drop("error").withColumn("bare_text", bare_text)
 
 
 def document_pages(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:

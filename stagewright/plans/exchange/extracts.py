@@ -78,6 +78,7 @@ def row_json_dump(
     if indented:
         readable = rows.select(render_row(rows.columns, indented=True).alias("row_json"))
         run.save(f"{table}_json_indented", readable, "text")
-    lines = run.save(f"{table}_json", rows.select(render_row(rows.columns).alias("row_json")), "text")
+    compact = rows.select(render_row(rows.columns).alias("row_json"))
+    lines = run.save(f"{table}_json", compact, "text")
     parsed = lines.select(parse_row("row_json", rows.schema).alias("row"), "row_json")
     return parsed.select("row.*", "row_json")

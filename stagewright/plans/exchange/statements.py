@@ -48,7 +48,8 @@ def dimension_refresh(
     first, last = (pieces.select(end("piece_no")).scalar() for end in (F.min, F.max))
     opening = F.when(number == first, statement.head).otherwise(",")
     closing = F.when(number == last, statement.tail).otherwise("")
-    run.save("manager_statement", pieces.withColumn("text", F.concat(opening, "text", closing)), "json")
+    joinable = pieces.withColumn("text", F.concat(opening, "text", closing))
+    run.save("manager_statement", joinable, "json")
     return managers
 
 
@@ -76,7 +77,7 @@ def fee_change_export(
     batch_size: int = 1000,
     statement: UpsertStatement = FEE_UPSERT,
 ) -> DataFrame:
-    """Write to `fee_upserts` only what the pending fee loads really change; the stage stays as is."""
+    """Write to `fee_upserts` only what the pending fee loads would really change in the stage."""
     run = Run(spark, data_dir, settings)
     pending = materialise(pending_fees(run, merged_through).drop("load_ts"))
     offered = F.struct(*[matched_value(name).alias(name) for name in FEE_VALUES])

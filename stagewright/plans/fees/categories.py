@@ -134,7 +134,9 @@ def fee_category_audit(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
-def fee_category_rollup(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
+def fee_category_rollup(
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL
+) -> DataFrame:
     """Total the staged fees per period at every depth of the current category tree.
 
     `depth` tells a null category from one that has been summed over.

@@ -20,7 +20,9 @@ from stagewright.plans.run import TRIAL, Run, Settings
 from stagewright.schemas import FEE_KEY
 
 
-def fee_merge_conflicts(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
+def fee_merge_conflicts(
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL
+) -> DataFrame:
     """Find the keys on which the next daily merge would fail in strict mode or leave duplicates.
 
     All three tables are counted per key before they are joined, so nothing fans out.
@@ -36,7 +38,8 @@ def fee_merge_conflicts(spark: SparkSession, data_dir: str, settings: Settings =
         .agg(matching.alias("matching_rows"), (F.count("*") - matching).alias("blocked_rows"))
     )
     counts = ["incoming_rows", "dimension_rows", "matching_rows", "blocked_rows"]
-    keys = enrich(incoming.join(staged, list(FEE_KEY), "left"), listed, ["fee_id"]).fillna(0, counts)
+    compared = incoming.join(staged, list(FEE_KEY), "left")
+    keys = enrich(compared, listed, ["fee_id"]).fillna(0, counts)
 
     source_rows = F.col("incoming_rows") * F.greatest("dimension_rows", F.lit(1))
     is_staged = F.col("matching_rows") > 0
@@ -48,7 +51,7 @@ def fee_merge_conflicts(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def fee_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
-    """Compare the stage with the newest raw amounts, giving counts and control totals per period."""
+    """Compare the stage with the newest raw amounts, with counts and control totals per period."""
     run = Run(spark, data_dir, settings)
     raw = newest_fees(run.read("raw_fees")).withColumn("is_raw", F.lit(True))
     staged = (
@@ -73,7 +76,7 @@ def fee_reconciliation(spark: SparkSession, data_dir: str, settings: Settings =
 def late_arrival_profile(
     spark: SparkSession, data_dir: str, settings: Settings = TRIAL
 ) -> DataFrame:
-    """Show how many months after its period each fee first arrives, to tell when a period is full."""
+    """Show how many months late fees first arrive, to tell when a period is complete."""
     raw = Run(spark, data_dir, settings).read("raw_fees")
     arrivals = (
         require_keys(raw, [*FEE_KEY, "load_ts"])
@@ -94,7 +97,9 @@ def late_arrival_profile(
     )
 
 
-def missing_fee_periods(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
+def missing_fee_periods(
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL
+) -> DataFrame:
     """Find runs of months in which a recurring fee was not billed, though it was before and after.
 
     Chargebacks are repeatable but not due every month, so they do not count as recurring.
@@ -110,8 +115,8 @@ def missing_fee_periods(spark: SparkSession, data_dir: str, settings: Settings =
         .distinct()
     )
     # An account's fee has one row per calendar month at most.
-    next_billed = F.lead("month").over(Window.partitionBy("internal_mid", "fee_id").orderBy("month"))
-    gaps = billed.withColumn("gap_months", next_billed - F.col("month") - 1)
+    in_order = Window.partitionBy("internal_mid", "fee_id").orderBy("month")
+    gaps = billed.withColumn("gap_months", F.lead("month").over(in_order) - F.col("month") - 1)
     return gaps.where(F.col("gap_months") > 0).select(
         "internal_mid",
         "fee_id",

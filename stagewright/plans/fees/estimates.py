@@ -56,7 +56,7 @@ def approx_fee_quantiles(
 ) -> DataFrame:
     """Estimate each fee's typical and extreme amounts, as bounds for spotting wrong charges.
 
-    The KLL sketch holds whole pence rather than doubles, so every estimate is an amount that occurs.
+    The KLL sketch holds whole pence, not doubles, so every estimate is an amount that occurs.
     """
     fees = require_keys(Run(spark, data_dir, settings).read("raw_fees"), ["fee_id", "fee_value"])
     summaries = fees.groupBy("fee_id").agg(
@@ -70,7 +70,8 @@ def approx_fee_quantiles(
         pence = F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank))
         return (pence.cast("decimal(20,0)") / 100).cast(MONEY)
 
-    return summaries.withColumns({n: amount_at(rank) for n, rank in QUANTILES.items()}).drop("sketch")
+    estimates = {name: amount_at(rank) for name, rank in QUANTILES.items()}
+    return summaries.withColumns(estimates).drop("sketch")
 
 
 def approx_heavy_accounts(
@@ -102,7 +103,7 @@ def approx_heavy_accounts(
 def approx_staged_key_screen(
     spark: SparkSession, data_dir: str, settings: Settings = TRIAL
 ) -> DataFrame:
-    """Screen the latest day's fee keys, so that the surely new ones can be appended without a merge.
+    """Screen the latest day's fee keys, so that surely new ones can be appended without a merge.
 
     The staged keys are summarised in `staged_key_filter`; `screen_fee_keys` needs nothing else.
     """
@@ -140,7 +141,8 @@ def fee_audit_sample(
         .agg(F.min("category_l2").alias("category_l2"))
     )
     lottery = Window.partitionBy("category_l2").orderBy(F.xxhash64(F.lit(seed), *FEE_KEY), *FEE_KEY)
-    drawn = keys.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= per_stratum)
+    numbered = keys.withColumn("draw", F.row_number().over(lottery))
+    drawn = numbered.where(F.col("draw") <= per_stratum)
     strata = keys.groupBy(F.col("category_l2").alias("stratum")).count()
     return drawn.join(strata, F.col("category_l2").eqNullSafe(F.col("stratum"))).select(
         *FEE_KEY,

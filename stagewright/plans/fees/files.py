@@ -39,7 +39,7 @@ def parse_fee_files(files: DataFrame) -> DataFrame:
     }
     lines = delimited_lines(files, list(FEE_FILE_COLUMNS)).withColumns(values)
     null_columns = F.concat_ws("; ", *[F.when(F.isnull(name), name) for name in FEE_FILE_COLUMNS])
-    errors = F.when(F.col("well_formed"), F.nullif(null_columns, F.lit(""))).otherwise("field_count")
+    errors = F.when(~F.col("well_formed"), "field_count").when(null_columns != "", null_columns)
     return lines.select(
         "path",
         "line_no",

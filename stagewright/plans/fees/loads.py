@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stagewright.operators.dedupe import latest_per_key
 from stagewright.operators.filters import is_complete, require_keys
 from stagewright.operators.joins import MATCH, enrich, first_match, lookup, matched_value
-from stagewright.operators.merge import OnConflict, conflicting_rows, staged_by, upsert_audited
+from stagewright.operators.merge import OnRepeat, conflicting_rows, staged_by, upsert_audited
 from stagewright.operators.shaping import union_tagged
 from stagewright.plans.fees.categories import fee_definitions
 from stagewright.plans.run import TRIAL, Run, Settings, StrictModeError
@@ -39,7 +39,7 @@ def merge_fees(
 ) -> DataFrame:
     """The stage after an audited upsert in which competing source rows change nothing."""
     lines = source.select(*FEE_KEY, *columns)
-    return upsert_audited(staged, lines, FEE_KEY, columns, as_of, OnConflict.SKIP)
+    return upsert_audited(staged, lines, FEE_KEY, columns, as_of, OnRepeat.SKIP)
 
 
 def pending_fees(run: Run, merged_through: date = DEFAULT_MERGED_THROUGH) -> DataFrame:
@@ -47,8 +47,8 @@ def pending_fees(run: Run, merged_through: date = DEFAULT_MERGED_THROUGH) -> Dat
 
     `merged_through` applies until `stage_fees` has stored a last merged day of its own.
     """
-    stage = run.table("stage_fees")
-    if stage.exists() and (stored := stage.state().get(_MERGED_THROUGH)):
+    stage = run.published("stage_fees")
+    if stage and (stored := stage.state().get(_MERGED_THROUGH)):
         merged_through = date.fromisoformat(stored)
     later = run.inputs.read_recent("raw_fees", merged_through + timedelta(days=1))
     return categorised(newest_fees(later), run.read("fee_dimension"))

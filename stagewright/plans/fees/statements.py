@@ -29,7 +29,8 @@ def account_fee_statements(
         F.isnull("fee_value").alias("no_value"),
         "fee_value",
     )
-    statements = OrderedGroups(_STATEMENT, ["no_id", "fee_id", "no_value", "fee_value"], sheet_lines)
+    nulls_last = ["no_id", "fee_id", "no_value", "fee_value"]
+    statements = OrderedGroups(_STATEMENT, nulls_last, sheet_lines)
     sheets = collect_by_key(fees, statements, F.struct("fee_id", "fee_value"), "lines")
     return _as_text(run.save("fee_statements", sheets))
 

@@ -26,8 +26,9 @@ def totals_by_merchant(rows: DataFrame, accounts: DataFrame, **amounts: Column)
         .groupBy(*PNL_KEY)
         .agg(*[total(amount).alias(name) for name, amount in amounts.items()])
     )
+    merchants = account_attribute(accounts, "merchant_mid")
     return (
-        splittable_join(by_account, account_attribute(accounts, "merchant_mid"), ACCOUNT_KEY, "inner")
+        splittable_join(by_account, merchants, ACCOUNT_KEY, "inner")
         .groupBy("merchant_mid", "period")
         .agg(F.count("*").alias("accounts"), *[total(name).alias(name) for name in amounts])
     )
@@ -74,6 +75,7 @@ def top_chargeback_merchants(
         fee_total=F.col("fee_value"),
     )
     chargebacks, fees = F.col("chargeback_total"), F.col("fee_total")
+    share = F.when(fees > 0, chargebacks.cast("double") / fees.cast("double"))
     ranking = Window.partitionBy("period").orderBy(chargebacks.desc(), "merchant_mid")
     ranked = merchants.where(chargebacks > 0).select(
         "period",
@@ -81,6 +83,6 @@ def top_chargeback_merchants(
         "merchant_mid",
         chargebacks,
         fees,
-        F.when(fees > 0, chargebacks.cast("double") / fees.cast("double")).alias("chargeback_share"),
+        share.alias("chargeback_share"),
     )
     return ranked.where(F.col("place") <= places)

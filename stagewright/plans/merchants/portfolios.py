@@ -39,7 +39,11 @@ def manager_portfolio(
         account_attribute(run.read("raw_accounts"), "manager_id")
         .join(by_account, "internal_mid", "left")
         .groupBy("manager_id")
-        .agg(F.count("*").alias("held"), total("fees").alias("fees"), total("profit").alias("profit"))
+        .agg(
+            F.count("*").alias("held"),
+            total("fees").alias("fees"),
+            total("profit").alias("profit"),
+        )
     )
     managers = current_managers(run.read("raw_managers")).join(by_manager, "manager_id", "left")
     portfolios = managers.select(

@@ -48,16 +48,19 @@ class Classifier:
         """Add an array with the probability of each label; null if there was nothing to learn."""
         if not self.labels:
             return rows.withColumn(out, F.lit(None).cast("array<double>"))
-        inputs = F.col(out)
+        inputs = F.col("_inputs")
         margins = [
             sum((inputs[n] * weight for n, weight in enumerate(weights)), F.lit(intercept))
             for intercept, weights in zip(self.intercepts, self.weights)
         ]
-        odds = F.transform(out, lambda margin: F.exp(margin - F.array_max(out)))
-        shares = F.transform(out, lambda odd: odd / F.aggregate(out, F.lit(0.0), lambda a, b: a + b))
-        for stage in (_inputs(self.features), F.array(*margins), odds, shares):
-            rows = rows.withColumn(out, stage)
-        return rows
+        odds = F.transform("_margins", lambda margin: F.exp(margin - F.array_max("_margins")))
+        all_odds = F.aggregate("_odds", F.lit(0.0), lambda so_far, one: so_far + one)
+        return (
+            rows.withColumn("_inputs", _inputs(self.features))
+            .withColumn("_margins", F.array(*margins))
+            .withColumn("_odds", odds)
+            .select(*rows.columns, F.transform("_odds", lambda one: one / all_odds).alias(out))
+        )
 
 
 def _inputs(features: Sequence[str]) -> Column:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from stagewright.functions.calendar import calendar_month, period_month
 from stagewright.operators.dedupe import latest_per_key
-from stagewright.operators.filters import eligible
+from stagewright.operators.filters import require_keys
 from stagewright.plans.fees.loads import NEWEST_FEE, categorised
 from stagewright.plans.models.classifier import Classifier
 from stagewright.plans.profit.history import newest_figures
 from stagewright.plans.run import TRIAL, Run, Settings
-from stagewright.schemas import FEE_KEY
+from stagewright.schemas import ACCOUNT_KEY, FEE_KEY
 from stagewright.sources.scratch import materialise
 
 # The fee families whose amounts follow an account's turnover.
@@ -34,14 +34,17 @@ def account_closure_risk(
     status = F.col("open_closed")
     held_out = F.right(F.col("internal_mid"), F.lit(1)).isin("0", "1")
     outcomes = (
-        eligible(run.read("raw_accounts"), F.isnotnull("internal_mid"), status.isin("Open", "Closed"))
+        require_keys(run.read("raw_accounts"), ACCOUNT_KEY)
+        .where(status.isin("Open", "Closed"))
         .groupBy("internal_mid")
         .agg(F.bool_or(status == "Closed").alias("closed"))
         .withColumn("split", F.when(held_out, "test").otherwise("train"))
     )
     billing = _billing_features(run.read("raw_fees").where(in_history), run.read("fee_dimension"))
     profit = _profit_features(run.read("raw_pnl").where(in_history))
-    accounts = materialise(outcomes.join(billing, "internal_mid").join(profit, "internal_mid", "left"))
+    accounts = materialise(
+        outcomes.join(billing, "internal_mid").join(profit, "internal_mid", "left")
+    )
 
     model = Classifier.fit(accounts.where(F.col("split") == "train"), _FEATURES, "closed")
     risk = F.col("chances")[model.labels.index(True)] if True in model.labels else F.lit(0.0)

@@ -1,5 +1,7 @@
 """Segments of merchants with a similar mix of fees."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +12,7 @@ from stagewright.plans.accounts.ownership import account_attribute
 from stagewright.plans.fees.loads import categorised
 from stagewright.plans.run import TRIAL, Run, Settings
 from stagewright.schemas import ACCOUNT_KEY
-from stagewright.session import shuffle_partitions
-from stagewright.sources.scratch import materialise
+from stagewright.sources.scratch import materialise, materialise_counting
 
 # The fee families whose shares of a merchant's fee lines make up its profile.
 PROFILE_FAMILIES = (
@@ -23,6 +24,9 @@ PROFILE_FAMILIES = (
     "Chargebacks",
 )
 
+_FEWEST_TASKS = 8
+_PROFILES_PER_TASK = 500_000
+
 
 def merchant_segments(
     spark: SparkSession,
@@ -40,7 +44,7 @@ def merchant_segments(
     merchants = materialise(_profiles(run))
     centres = F.lit(_learn_centres(merchants, segments, seed)).cast("array<array<double>>")
     shares = [F.col("centre")[n].alias(name.lower()) for n, name in enumerate(PROFILE_FAMILIES)]
-    listed = spark.range(1, numPartitions=1).select(F.posexplode(centres).alias("segment", "centre"))
+    listed = spark.tvf.posexplode(centres).toDF("segment", "centre")
     run.save("segment_centres", listed.select("segment", *shares))
 
     nearest = F.array_min("distances")
@@ -72,13 +76,14 @@ def _profiles(run: Run) -> DataFrame:
 
 def _learn_centres(merchants: DataFrame, segments: int, seed: int) -> list[list[float]]:
     """The sorted centres: `segments` of them, or the profiles themselves if there are no more."""
-    profiles = merchants.groupBy("profile").count()
-    few = profiles.limit(segments + 1).collect()
-    if len(few) <= segments:
-        return sorted(row.profile for row in few)
-    # A seed picks the same starting points only from the same partitions in the same order.
+    profiles, found = materialise_counting(merchants.groupBy("profile").count(), rows=F.lit(True))
+    if found["rows"] <= segments:
+        return sorted(row.profile for row in profiles.collect())
+    # A seed picks the same starting points only from the same partitions in the same order, so
+    # these depend on the profiles alone, not on the session.
+    tasks = max(_FEWEST_TASKS, math.ceil(found["rows"] / _PROFILES_PER_TASK))
     points = (
-        profiles.repartition(shuffle_partitions(merchants.sparkSession), "profile")
+        profiles.repartition(tasks, "profile")
         .sortWithinPartitions("profile")
         .select(array_to_vector(F.col("profile")).alias("features"), "count")
     )

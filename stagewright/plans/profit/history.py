@@ -7,7 +7,7 @@ from stagewright.operators.dedupe import latest_per_key
 from stagewright.operators.filters import require_keys
 from stagewright.operators.groups import BLOCK_ROWS, OrderedGroups
 from stagewright.operators.joins import lookup, matched_value
-from stagewright.operators.merge import upsert
+from stagewright.operators.merge import upsert_latest
 from stagewright.plans.run import TRIAL, Run, Settings
 from stagewright.schemas import MONEY_TOTAL, PNL_KEY
 
@@ -27,9 +27,9 @@ def pnl_history(spark: SparkSession, data_dir: str, settings: Settings = TRIAL)
     """
     run = Run(spark, data_dir, settings)
     stage = run.target("stage_pnl")
-    raw = run.read("raw_pnl")
+    raw = run.read("raw_pnl").select(*PNL_KEY, *NEWEST_FIGURE)
     stage.rewrite(
-        lambda staged: upsert(staged, newest_figures(raw), PNL_KEY, ["value"]),
+        lambda staged: upsert_latest(staged, raw, PNL_KEY, ["value"], NEWEST_FIGURE),
         run.id("pnl_history"),
         touching=raw,
     )

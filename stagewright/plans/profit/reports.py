@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stagewright.functions.calendar import calendar_month, is_valid_period, month_start, period_month
+from stagewright.functions.calendar import (
+    calendar_month,
+    is_valid_period,
+    month_start,
+    period_month,
+)
 from stagewright.functions.totals import money_or_zero, total
 from stagewright.operators.dedupe import latest_per_key
 from stagewright.operators.filters import require_keys
@@ -18,8 +23,8 @@ def pnl_trailing_year(spark: SparkSession, data_dir: str, settings: Settings = T
     run = Run(spark, data_dir, settings)
     # Any loaded figure outranks the staged ones, as in `pnl_history`; this saves its two joins.
     loaded = run.read("raw_pnl").select(*PNL_KEY, *NEWEST_FIGURE, F.lit(True).alias("is_loaded"))
-    rows = require_keys(union_all([loaded, run.read("stage_pnl")]), PNL_KEY).where(is_valid_period())
-    figures = latest_per_key(rows, PNL_KEY, ["is_loaded", *NEWEST_FIGURE])
+    rows = union_all([loaded, run.read("stage_pnl")]).where(is_valid_period())
+    figures = latest_per_key(require_keys(rows, PNL_KEY), PNL_KEY, ["is_loaded", *NEWEST_FIGURE])
 
     # An account has one row per calendar month at most.
     months = Window.partitionBy("internal_mid").orderBy("month")

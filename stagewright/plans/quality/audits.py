@@ -32,7 +32,9 @@ def table_key_audit(
 ) -> DataFrame:
     """Measure the null keys, repeated keys and repeated rows of each table."""
     run = Run(spark, data_dir, settings)
-    return union_tagged({name: _key_figures(run.read(name), key) for name, key in table_keys.items()})
+    return union_tagged(
+        {name: _key_figures(run.read(name), key) for name, key in table_keys.items()}
+    )
 
 
 def load_file_audit(

@@ -1,10 +1,15 @@
 WITH stacked(table_name, key_parts, whole_row) AS (
     SELECT 'stage_accounts', [internal_mid], to_json(t) FROM stage_accounts t
-    UNION ALL SELECT 'stage_fees', [internal_mid, period, fee_id::TEXT], to_json(t) FROM stage_fees t
-    UNION ALL SELECT 'stage_pnl', [internal_mid, period], to_json(t) FROM stage_pnl t
-    UNION ALL SELECT 'stage_merchant_status', [merchant_mid], to_json(t) FROM stage_merchant_status t
-    UNION ALL SELECT 'stage_tariffs', [internal_mid], to_json(t) FROM stage_tariffs t
-    UNION ALL SELECT 'fee_dimension', [fee_id::TEXT], to_json(t) FROM fee_dimension t
+    UNION ALL
+    SELECT 'stage_fees', [internal_mid, period, fee_id::TEXT], to_json(t) FROM stage_fees t
+    UNION ALL
+    SELECT 'stage_pnl', [internal_mid, period], to_json(t) FROM stage_pnl t
+    UNION ALL
+    SELECT 'stage_merchant_status', [merchant_mid], to_json(t) FROM stage_merchant_status t
+    UNION ALL
+    SELECT 'stage_tariffs', [internal_mid], to_json(t) FROM stage_tariffs t
+    UNION ALL
+    SELECT 'fee_dimension', [fee_id::TEXT], to_json(t) FROM fee_dimension t
 ),
 sized AS (
     SELECT *, list_count(key_parts) = len(key_parts) AS complete,

@@ -94,8 +94,6 @@ def _quartiles(tariffs: DataFrame, block_rows: int) -> DataFrame:
     sizes = counts.groupBy("peers").agg(F.sum("count").alias("size"))
     peers = OrderedGroups(["peers"], ["service_rate"], block_rows)
     positions = peers.running_total(peers.split(counts), F.col("count"), "position")
-    quartiles = [
-        F.min(F.when(F.col("position") * 4 >= F.col("size") * n, F.col("service_rate"))).alias(f"q{n}")
-        for n in (1, 3)
-    ]
+    reached = {f"q{n}": F.col("position") * 4 >= F.col("size") * n for n in (1, 3)}
+    quartiles = [F.min(F.when(at, F.col("service_rate"))).alias(q) for q, at in reached.items()]
     return enrich(positions, sizes, ["peers"]).groupBy("peers").agg(*quartiles)

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from stagewright.functions.calendar import time_literal
 from stagewright.operators.joins import unmatched
 from stagewright.plans.targets import TARGETS
+from stagewright.sources.catalog import open_warehouse
 from stagewright.sources.folders import list_files
 from stagewright.sources.scratch import new_scratch_folder
 from stagewright.sources.storage import join_path
 from stagewright.sources.tables import MissingTableError, RunId, Table
-from stagewright.sources.warehouse import Warehouse
 
 DEFAULT_RUN_TIME = datetime(2024, 2, 1)
 
@@ -51,7 +51,7 @@ class Run:
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = TRIAL):
         self.spark = spark
-        self.inputs = Warehouse(spark, data_dir)
+        self.inputs = open_warehouse(spark, data_dir)
         self.settings = settings
 
     @cached_property
@@ -70,9 +70,14 @@ class Run:
 
     def read(self, name: str) -> DataFrame:
         """An input table; a stage table as last published, if jobs have taken it over."""
-        if self.settings.output_dir and name in TARGETS and self.table(name).exists():
-            return self.table(name).read()
-        return self.inputs.read_table(name)
+        table = self.published(name) if name in TARGETS else None
+        return table.read() if table else self.inputs.read_table(name)
+
+    def published(self, name: str) -> Table | None:
+        """A table that earlier runs have left in the output folder. A trial finds none."""
+        if self.settings.output_dir and (table := self.table(name)).exists():
+            return table
+        return None
 
     def landing_files(self) -> DataFrame:
         """The delivered files. Filter them by path, then pass them to `with_content`."""
@@ -85,7 +90,7 @@ class Run:
         return Table(self.spark, join_path(self.output_dir, name))
 
     def target(self, name: str) -> Table:
-        """One of `TARGETS`. Outside a trial it must exist, so a mistyped folder cannot go unseen."""
+        """One of `TARGETS`. Outside a trial it must exist, so that a mistyped folder is noticed."""
         if not self.settings.output_dir:
             return self.create_target(name)
         table = self.table(name)

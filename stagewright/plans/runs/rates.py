@@ -14,7 +14,7 @@ _INPUTS = ["raw_accounts", "stage_fees", "stage_pnl", "stage_tariffs", "stage_me
 
 
 def rates_curation_run(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
-    """Rebuild merchant performance and run the five rate jobs for a run date, resuming after a stop.
+    """Rebuild merchant performance and run the five rate jobs, resuming after a stop.
 
     Returns one row per job, with the rows of its table and how many of them call for attention.
     """

@@ -46,7 +46,7 @@ def run_steps(run: Run, name: str, inputs: Sequence[str], steps: Sequence[Step])
         _logger.info("%s: starting step %d, %s", name, number, job)
         if step.table in TARGETS:
             run.create_target(step.table)
-        step.job(run.spark, run.inputs.folder, settings)
+        step.job(run.spark, run.inputs.location, settings)
         counts = run.table(step.table).read().agg(
             F.count("*").alias("row_count"), F.count_if(step.marked).alias("marked_rows")
         )

@@ -11,8 +11,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One account can hold a third of a table, so splitting it is worth a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression slows the building of plans.
+    # Decoded rows are several times larger than Parquet files; broadcasts are decided on this.
+    "spark.sql.sources.fileCompressionFactor": "8",
+    # Skip the sorts of a join once the partitions of one side are measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The jobs run many short queries. These three cut the fixed cost of each: Python call sites
+    # are not recorded, generated code is kept, and tasks need no class loader per session.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -81,8 +81,8 @@ class Dialect:
 
     def name(self, identifier: str) -> str:
         """A quoted, possibly schema-qualified, name."""
-        mark = self.quote
-        return ".".join(mark + part.replace(mark, mark * 2) + mark for part in identifier.split("."))
+        parts = identifier.replace(self.quote, self.quote * 2).split(".")
+        return ".".join(f"{self.quote}{part}{self.quote}" for part in parts)
 
     def names(self, identifiers: Sequence[str]) -> str:
         """A list of quoted names."""
@@ -164,15 +164,15 @@ class Database:
         as_text = schema_of(**{f.name: BYTES if f.dataType == BYTES else TEXT for f in schema})
         connect, batch_size, arrow_schema = self.connect, self.batch_size, to_arrow_schema(as_text)
 
+        def text_or_bytes(value: Any) -> str | bytes | None:
+            return value if isinstance(value, bytes | memoryview | None) else str(value)
+
         def read_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number in (number for batch in batches for number in batch["id"].to_pylist()):
                 with closing(connect()) as connection, closing(connection.cursor()) as cursor:
                     cursor.execute(*queries[number])
                     while rows := cursor.fetchmany(batch_size):
-                        columns = [
-                            [v if isinstance(v, bytes | memoryview | None) else str(v) for v in values]
-                            for values in zip(*rows)
-                        ]
+                        columns = [list(map(text_or_bytes, values)) for values in zip(*rows)]
                         yield pa.record_batch(columns, schema=arrow_schema)
 
         numbers = spark.range(len(queries), numPartitions=len(queries))

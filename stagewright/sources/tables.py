@@ -83,9 +83,7 @@ class Table:
         texts. It lets `rewrite` leave the partitions alone that a change does not touch.
         """
         if not self.exists():
-            if seed and not self._storage.exists(seed):
-                raise MissingTableError(f"there is no table at {seed}")
-            folders = {self._storage.absolute(seed): None} if seed else {}
+            folders = {self._seed_folder(seed): None} if seed else {}
             self._save(_Version(0, schema.jsonValue(), file_format, partition_by, folders, {}, {}))
         return self
 
@@ -161,6 +159,13 @@ class Table:
             if folder not in version.folders
         ]
 
+    def _seed_folder(self, seed: str) -> str:
+        # The seed may lie on another file system than the table.
+        storage = Storage(self.spark, seed)
+        if not storage.exists(seed):
+            raise MissingTableError(f"there is no table at {seed}")
+        return storage.absolute(seed)
+
     def _untouched_folders(self, version: _Version, touching: DataFrame | None) -> dict[str, str]:
         if touching is None or not version.folders or None in version.folders.values():
             return {}

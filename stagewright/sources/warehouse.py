@@ -24,13 +24,13 @@ class SchemaMismatchError(ValueError):
 class Warehouse:
     """A folder in which each table is a file or folder called `NAME.parquet`."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.folder = str(folder)
+        self.location = str(location)
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return join_path(self.folder, name + _SUFFIX)
+        return join_path(self.location, name + _SUFFIX)
 
     def read_table(self, name: str) -> DataFrame:
         """A whole table, with its declared schema if it has one."""
@@ -41,8 +41,8 @@ class Warehouse:
     def read_recent(self, name: str, first_day: date | None = None) -> DataFrame:
         """The rows loaded on or after `first_day`, by default the table's latest load day.
 
-        Spark does not use Parquet statistics for zone-free times, and would decode the whole history
-        to find one day. So a first pass over `load_ts` alone finds the files that are worth reading.
+        Spark does not use Parquet statistics for zone-free times, and would decode the whole
+        history to find one day. So a first pass over `load_ts` alone finds the files worth reading.
         """
 
         def recent(rows: DataFrame) -> DataFrame:
@@ -50,8 +50,8 @@ class Warehouse:
                 return latest_load(rows)
             return rows.where(F.col("load_ts") >= day_start(F.lit(first_day)))
 
-        table = self.read_table(name)
-        if not Storage(self.spark, self.folder).is_folder(self.path(name)):
+        table, path = self.read_table(name), self.path(name)
+        if not Storage(self.spark, path).is_folder(path):
             return recent(table)
         files = table.groupBy(F.expr(_FILE_ID).alias("id")).agg(F.max("load_ts").alias("load_ts"))
         # One number per file: less than the listing that Spark itself holds.
@@ -60,7 +60,7 @@ class Warehouse:
 
     def table_names(self, prefix: str = "") -> list[str]:
         """The sorted names of the tables that start with `prefix`; case matters."""
-        entries = Storage(self.spark, self.folder).names(self.folder)
+        entries = Storage(self.spark, self.location).names(self.location)
         names = [entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX)]
         return [name for name in names if name.startswith(prefix)]
 

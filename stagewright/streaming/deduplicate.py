@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from stagewright.plans.run import TRIAL, Run, Settings
 from stagewright.schemas import FEE_KEY
-from stagewright.sources.tables import RunId
 from stagewright.streaming.feed import Feed
 
 LINE_IDENTITY = (*FEE_KEY, "fee_value", "file_name")
@@ -30,9 +29,5 @@ def stream_fee_deduplicate(
         .groupBy(*LINE_IDENTITY)
         .agg((F.min("seen") == F.max("seen")).alias("is_new"))
     )
-
-    def append_new(changed: DataFrame, batch_id: RunId) -> None:
-        output.append(changed.where("is_new"), batch_id)
-
-    feed.consume_updates(sightings, append_new)
+    feed.consume_updates(sightings.where("is_new"), output.append)
     return output.read()

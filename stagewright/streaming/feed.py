@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stagewright.plans.run import Run
 from stagewright.schemas import INPUT_SCHEMAS
 from stagewright.session import shuffle_partitions
+from stagewright.sources.scratch import materialise
 from stagewright.sources.storage import Storage, join_path
 from stagewright.sources.tables import RunId
 
@@ -39,14 +40,11 @@ class Feed:
         A table that is a folder is watched for new files. One that is a single file can only be
         taken whole by Spark, so it is first rewritten, once, as a folder.
         """
-        spark, batches = self.run.spark, self.run.settings.backlog_batches
-        folder = self.run.inputs.path(name)
+        spark, folder = self.run.spark, self.run.inputs.path(name)
         if not Storage(spark, folder).is_folder(folder):
-            copy = self.run.table(f"streams/{self.job}/{name}").create_if_missing(INPUT_SCHEMAS[name])
-            rows = self.run.inputs.read_table(name)
-            copy.append(rows.repartition(max(batches, shuffle_partitions(spark))), RunId("copy", name))
-            (folder,) = copy.folders()
-        files_per_batch = max(1, Storage(spark, folder).count_files(folder) // batches)
+            folder = self._copy_as_folder(name)
+        files = Storage(spark, folder).count_files(folder)
+        files_per_batch = max(1, files // self.run.settings.backlog_batches)
         reader = spark.readStream.schema(INPUT_SCHEMAS[name])
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
@@ -56,17 +54,16 @@ class Feed:
 
     def consume_updates(self, aggregates: DataFrame, handle: BatchHandler) -> None:
         """Pass to `handle` the groups of a streaming aggregate that each batch has changed."""
-
-        def compute_once(changed: DataFrame, batch_id: RunId) -> None:
-            # Spark saves the state only as the batch is computed, even if the tables hold it already.
-            changed.persist()
-            try:
-                changed.write.format("noop").mode("append").save()
-                handle(changed, batch_id)
-            finally:
-                changed.unpersist()
-
-        self._drain(aggregates, "update", compute_once)
+        # Spark saves the state as it computes the batch. That must happen exactly once, however
+        # often the handler reads the rows, and even if its tables hold them already.
+        self._drain(aggregates, "update", lambda rows, batch: handle(materialise(rows), batch))
+
+    def _copy_as_folder(self, name: str) -> str:
+        rows = self.run.inputs.read_table(name)
+        files = max(self.run.settings.backlog_batches, shuffle_partitions(self.run.spark))
+        copy = self.run.table(f"streams/{self.job}/{name}").create_if_missing(rows.schema)
+        copy.append(rows.repartition(files), RunId("copy", name))
+        return copy.folders()[0]
 
     def _drain(self, rows: DataFrame, mode: str, handle: BatchHandler) -> None:
         def on_batch(batch: DataFrame, number: int) -> None:

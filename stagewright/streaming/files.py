@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from stagewright.functions.totals import count_or_zero, money_or_zero, total
 from stagewright.operators.delimited import is_decodable
 from stagewright.operators.filters import clean_rows, error_rows
-from stagewright.operators.joins import enrich, unmatched
+from stagewright.operators.joins import enrich
 from stagewright.plans.fees.files import is_fee_file, parse_fee_files
 from stagewright.plans.run import TRIAL, Run, Settings
 from stagewright.schemas import FLAG, MONEY_TOTAL, TEXT, TIME, WHOLE, schema_of
+from stagewright.sources.scratch import materialise
 from stagewright.sources.tables import RunId
 from stagewright.streaming.feed import Feed
 
@@ -28,24 +29,22 @@ FILE_LEDGER = schema_of(
 def stream_file_ingest(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
     """Load each arriving fee file once, and keep `fee_file_ledger`, which exposes resent copies.
 
-    Good lines go to `streamed_fee_lines` and bad ones to `streamed_bad_lines`. The ledger is written
-    last, so a batch that is retried finds the same files to be new.
+    Good lines go to `streamed_fee_lines` and bad ones to `streamed_bad_lines`. The ledger is
+    written last, so a batch that is retried finds the same files to be new.
     """
+    if settings.landing_dir:
+        raise ValueError("this job follows landing_files; fee_file_ingest reads a folder tree")
     run = Run(spark, data_dir, settings)
     ledger = run.table("fee_file_ledger").create_if_missing(FILE_LEDGER)
 
     def load_batch(batch: DataFrame, batch_id: RunId) -> None:
-        files = unmatched(batch, ledger.read(), ["path"])
-        lines = parse_fee_files(files).persist()
-        try:
-            run.append("streamed_fee_lines", clean_rows(lines), batch_id)
-            run.append("streamed_bad_lines", error_rows(lines), batch_id)
-            entries = _ledger_entries(files, lines)
-            ledger.rewrite(
-                lambda known: _with_originals(known.drop("copy_of").unionByName(entries)), batch_id
-            )
-        finally:
-            lines.unpersist()
+        known = ledger.read().drop("copy_of")
+        files = batch.join(known, "path", "left_anti")
+        lines = materialise(parse_fee_files(files))
+        run.append("streamed_fee_lines", clean_rows(lines), batch_id)
+        run.append("streamed_bad_lines", error_rows(lines), batch_id)
+        entries = known.unionByName(_ledger_entries(files, lines))
+        ledger.overwrite(_with_originals(entries), batch_id)
 
     feed = Feed(run, "stream_file_ingest")
     feed.consume(feed.stream("landing_files").where(is_fee_file()), load_batch)
@@ -60,7 +59,10 @@ def _ledger_entries(files: DataFrame, lines: DataFrame) -> DataFrame:
         total(F.when(is_good, F.col("fee_value"))).alias("amount"),
     )
     described = files.select(
-        "path", "modified_ts", is_decodable().alias("decodable"), F.sha2("content", 256).alias("sha256")
+        "path",
+        "modified_ts",
+        is_decodable().alias("decodable"),
+        F.sha2("content", 256).alias("sha256"),
     )
     return described.join(counts, "path", "left").select(
         *described.columns,

@@ -15,6 +15,7 @@ from stagewright.schemas import MONEY_TOTAL, TEXT, TIME, WHOLE, schema_of
 from stagewright.sources.tables import RunId
 from stagewright.streaming.feed import Feed
 
+WATCHED_TABLES = ("raw_fees", "raw_pnl")
 LOAD_SESSIONS = schema_of(
     file_name=TEXT, session_start=TIME, session_end=TIME, row_count=WHOLE, fee_total=MONEY_TOTAL
 )
@@ -34,7 +35,7 @@ def stream_error_monitor(
     run = Run(spark, data_dir, settings)
     feed = Feed(run, "stream_error_monitor")
     columns = ["load_ts", "validation_errors"]
-    loads = union_tagged({name: feed.stream(name).select(columns) for name in ("raw_fees", "raw_pnl")})
+    loads = union_tagged({name: feed.stream(name).select(columns) for name in WATCHED_TABLES})
     rows, errors = F.count("*"), F.count("validation_errors")
     figures = {
         "row_count": rows,
@@ -89,8 +90,8 @@ def stream_load_sessions(
 def unite_sessions(sessions: DataFrame, gap: timedelta) -> DataFrame:
     """Unite each file's sessions that overlap or lie within `gap` of one another.
 
-    Those that start in the same slot of length `gap` surely belong together, and are combined before
-    the shuffle. The window then sees one row per slot, however many rows the file has.
+    Those that start in the same slot of length `gap` surely belong together, and are combined
+    before the shuffle. The window then sees one row per slot, however many rows the file has.
     """
     combined = [
         F.min("session_start").alias("session_start"),
@@ -103,7 +104,6 @@ def unite_sessions(sessions: DataFrame, gap: timedelta) -> DataFrame:
 
     in_order = Window.partitionBy("file_name").orderBy("session_start")
     busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = slots.withColumn("opens", F.col("session_start") > busy_until + F.lit(gap)).withColumn(
-        "session_no", F.count_if("opens").over(in_order)
-    )
+    marked = slots.withColumn("opens", F.col("session_start") > busy_until + F.lit(gap))
+    numbered = marked.withColumn("session_no", F.count_if("opens").over(in_order))
     return numbered.groupBy("file_name", "session_no").agg(*combined).drop("session_no")

@@ -24,7 +24,9 @@ _TIMES = [
     "2024-01-30 01:00:00.000001",
 ]
 _AMOUNTS = [None, "0.00", "-0.50", "10.00", "9.00", "100.00", "-3.25", "9999999999999999.99"]
-_TEXTS = [None, "", " ", "NULL", "O'Neil", "a\\b", "x\ny\r\n", "Zoë", '"q", %s $1', "'); DROP TABLE t;--"]
+_TEXTS = [
+    None, "", " ", "NULL", "O'Neil", "a\\b", "x\ny\r\n", "Zoë", '"q", %s $1', "'); DROP TABLE t;--"
+]
 _ROLES = [None, "Outlet", "Merchant", "Chain_L1", "Chain_L4"]
 _FLAGS = [None, True, False, False, False]
 
@@ -50,7 +52,9 @@ _VALUES = {
     "fee_id": [None, 8, 369, 23379, 5, 77, 1000, -4],
     "fee_value": _AMOUNTS,
     "value": _AMOUNTS,
-    "service_rate": [None, "0.0000", "1.0000", "1.0001", "1.1000", "1.2500", "99999.9999", "-2.0000"],
+    "service_rate": [
+        None, "0.0000", "1.0000", "1.0001", "1.1000", "1.2500", "99999.9999", "-2.0000"
+    ],
     "category_l1": [None, "Repeatable", "Repeatable", "Non-Repeatable"],
     "category_l2": [None, "", "Chargebacks", "Gateway", "Service_Charge", "Authorisation"],
     "category_l3": [None, "Fees_ServiceCharge", "It's \\ odd"],

@@ -17,7 +17,9 @@ def test_valid_periods_convert_to_months_and_back(frame):
     periods = frame("period STRING", ("2023-12",), ("2024-01",), ("0987-06",))
     month = period_month()
     assert_rows(
-        periods.select(month_as_period(month), month_start(month), month - calendar_month(F.lit("2024-01-31"))),
+        periods.select(
+            month_as_period(month), month_start(month), month - calendar_month(F.lit("2024-01-31"))
+        ),
         ("2023-12", "2023-12-01", -1),
         ("2024-01", "2024-01-01", 0),
         ("0987-06", "0987-06-01", -12439),

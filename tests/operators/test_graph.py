@@ -66,7 +66,9 @@ def test_reachable_pairs(frame):
 
 def test_nearest_goal(frame):
     goals = {node for node in REACH if node % 7 == 0}
-    options = {a: [(steps, b) for b, steps in seen.items() if b in goals] for a, seen in REACH.items()}
+    options = {
+        a: [(steps, b) for b, steps in seen.items() if b in goals] for a, seen in REACH.items()
+    }
     expected = [(node, *reversed(min(found))) for node, found in options.items() if found]
     goal_rows = frame("node INT", *[(goal,) for goal in goals] * 2)
     assert_rows(nearest_goal(frame(LINKS, *TANGLE), goal_rows), *expected)
@@ -101,9 +103,11 @@ def test_a_long_loop_takes_few_passes(frame, passes):
 
 
 def test_levels_climb_only_through_unlabelled_rows(frame):
-    labels = [("a", "b", "L1"), ("b", "c", None), ("b", "x", "Stop"), ("c", "d", None)]
-    rows = frame("id STRING, up STRING, label STRING", *labels, ("d", None, None), ("x", None, None))
+    labels = [("a", "b", "Base"), ("b", "c", None), ("b", "x", "Stop"), ("c", "d", None)]
+    rows = frame(
+        "id STRING, up STRING, label STRING", *labels, ("d", None, None), ("x", None, None)
+    )
     assert_rows(
-        label_levels(rows, "id", "up", "label", "L", steps=2).drop("up"),
-        *[("a", "L1"), ("b", "L2"), ("b", "Stop"), ("c", "L3"), ("d", None), ("x", None)],
+        label_levels(rows, "id", "up", "label", "Base", "L", top_level=2).drop("up"),
+        *[("a", "Base"), ("b", "L1"), ("b", "Stop"), ("c", "L2"), ("d", None), ("x", None)],
     )

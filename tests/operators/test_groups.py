@@ -40,7 +40,9 @@ def test_collected_parts_are_bounded_and_continue_one_another(spark, rows):
 
 
 def test_copies_of_one_row_are_spread_over_tasks(spark):
-    copies = spark.range(200, numPartitions=8).select(F.lit("hot").alias("key"), F.lit(1).alias("at"))
+    copies = spark.range(200, numPartitions=8).select(
+        F.lit("hot").alias("key"), F.lit(1).alias("at")
+    )
     with session_settings(spark, MANY_TASKS):
         blocks = OrderedGroups(["key"], ["at"], block_rows=100).split(copies)
     sizes = [size for _, size in blocks.groupBy(BLOCK).count().collect()]

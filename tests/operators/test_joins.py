@@ -13,7 +13,7 @@ from stagewright.operators.joins import (
     split_new_existing,
     unmatched,
 )
-from stagewright.operators.merge import append_or_update
+from stagewright.operators.merge import append_or_update, conflicting_rows
 from tests.support import assert_rows, executed_plan, session_settings
 
 # Thresholds scaled down so that a small table behaves like one that is too large to broadcast.
@@ -46,7 +46,9 @@ def test_mark_in_works_against_the_same_table(frame):
 
 
 def test_membership_holds_if_any_path_exists(frame):
-    bridge = frame("id INT, code STRING", (1, "x"), (1, "y"), (1, "x"), (2, "y"), (3, None), (None, "x"))
+    bridge = frame(
+        "id INT, code STRING", (1, "x"), (1, "y"), (1, "x"), (2, "y"), (3, None), (None, "x")
+    )
     members = frame("code STRING", ("x",), ("x",), (None,))
     ids = frame("id INT", (1,), (2,), (3,), (4,), (None,))
     flagged = flag_membership(ids, bridge, members, "id", "code", "member")
@@ -76,7 +78,9 @@ def test_lookup_overwrites_only_on_a_single_answer(frame):
 
 def test_reconcile_prefers_today_and_keeps_both_sides(frame):
     today = frame("id INT, kind STRING", (1, None), (1, "t"), (2, "new"), (None, "x"))
-    previous = frame("id INT, kind STRING, role STRING", (1, "p", "R"), (3, "gone", "S"), (None, "y", "T"))
+    previous = frame(
+        "id INT, kind STRING, role STRING", (1, "p", "R"), (3, "gone", "S"), (None, "y", "T")
+    )
     assert_rows(
         reconcile(today, previous, ["id"], ["kind"], {"role": "previous_role"}),
         (1, "p", "R"),
@@ -96,12 +100,17 @@ def test_reconcile_prefers_today_and_keeps_both_sides(frame):
         lambda skewed, even: unmatched(skewed, even, ["key"]),
         lambda skewed, even: append_or_update(skewed, even, ["key"], ["value"]),
         lambda skewed, even: append_or_update(even, skewed, ["key"], ["value"]),
+        lambda skewed, even: conflicting_rows(even, skewed, ["key"]),
         lambda skewed, even: reconcile(even, skewed, ["key"], ["value"], {}),
     ],
-    ids=["enrich", "matched", "unmatched", "merge target", "merge source", "reconcile"],
+    ids=[
+        "enrich", "matched", "unmatched", "merge target", "merge source", "conflicts", "reconcile"
+    ],
 )
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, join):
-    even = spark.range(30_000, numPartitions=8).select(F.col("id").alias("key"), F.xxhash64("id").alias("value"))
+    even = spark.range(30_000, numPartitions=8).select(
+        F.col("id").alias("key"), F.xxhash64("id").alias("value")
+    )
     skewed = even.withColumn("key", F.when(F.col("key") % 3 == 0, 0).otherwise(F.col("key") * 2))
     with session_settings(spark, LARGE_TABLE_SETTINGS):
         assert "skew=true" in executed_plan(join(skewed, even))

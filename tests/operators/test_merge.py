@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from stagewright.functions.calendar import time_literal
 from stagewright.operators.merge import (
-    OnConflict,
+    OnRepeat,
     advance,
     append_or_update,
     backfill,
@@ -39,8 +39,12 @@ def _greatest(rows):
 
 def test_upsert_overwrites_with_null_and_reinserts_null_keys(frame):
     target = frame(PAIRS, ("a", 1), ("a", 2), ("c", 7), (None, 6))
-    merged = upsert(target, frame(PAIRS, ("a", None), ("b", 4), ("b", 4), (None, 6)), ["key"], ["value"])
-    assert_rows(merged, ("a", None), ("a", None), ("b", 4), ("b", 4), ("c", 7), (None, 6), (None, 6))
+    merged = upsert(
+        target, frame(PAIRS, ("a", None), ("b", 4), ("b", 4), (None, 6)), ["key"], ["value"]
+    )
+    assert_rows(
+        merged, ("a", None), ("a", None), ("b", 4), ("b", 4), ("c", 7), (None, 6), (None, 6)
+    )
 
 
 def test_competing_source_rows_fail_even_if_no_updated_column_is_read(frame):
@@ -64,9 +68,11 @@ def test_audited_upsert_stamps_and_cannot_match_undated_or_future_rows(frame):
         ("future", 1, future, old),
         ("contested", 1, old, old),
     )
-    source = frame(PAIRS, ("same", 1), ("undated", 2), ("future", 2), ("contested", 2), ("contested", 3))
+    source = frame(
+        PAIRS, ("same", 1), ("undated", 2), ("future", 2), ("contested", 2), ("contested", 3)
+    )
     assert_rows(
-        upsert_audited(target, source, ["key"], ["value"], _now(), OnConflict.SKIP),
+        upsert_audited(target, source, ["key"], ["value"], _now(), OnRepeat.SKIP),
         ("same", 1, late, NOW),
         ("undated", 1, None, old),
         ("undated", 2, NOW, NOW),
@@ -127,5 +133,7 @@ def test_upsert_newer_ends_at_the_greatest_row_however_batches_are_cut(frame, ba
         source = frame(TRIPLES, *batch).where("key IS NOT NULL")
         state = tuples(upsert_newer(frame(TRIPLES, *state), source, ["key"], ["at", "value"]))
     rows = [row for batch in batches for row in batch if row[0]]
-    winners = [_greatest([row for row in rows if row[0] == key]) for key in {row[0] for row in rows}]
+    winners = [
+        _greatest([row for row in rows if row[0] == key]) for key in {row[0] for row in rows}
+    ]
     assert bag(state) == bag(winners)

@@ -3,7 +3,13 @@
 from pyspark.sql import functions as F
 
 from stagewright.operators.dedupe import first_per_key, latest_per_key, max_date_by, one_per_key
-from stagewright.operators.filters import clean_rows, eligible, error_rows, latest_load, require_keys
+from stagewright.operators.filters import (
+    clean_rows,
+    eligible,
+    error_rows,
+    latest_load,
+    require_keys,
+)
 from stagewright.operators.rules import classify, flag_prefix, map_codes
 from stagewright.operators.shaping import conform, union_tagged
 from stagewright.schemas import DAY, TEXT, WHOLE, schema_of

@@ -48,16 +48,22 @@ def test_roles_follow_the_shortest_unblocked_climb_up_to_level_six(spark, hierar
 
 def test_unbounded_levels_go_on_where_roles_end(spark, hierarchy_dir):
     within = [(row[0], int(row[3][-1]), False) for row in HIERARCHY if "Chain" in str(row[3])]
-    assert_rows(chain_levels_unbounded(spark, hierarchy_dir), *within, ("C7", 7, True), ("C8", 8, True))
+    assert_rows(
+        chain_levels_unbounded(spark, hierarchy_dir), *within, ("C7", 7, True), ("C8", 8, True)
+    )
 
 
 def test_one_runs_roles_are_the_next_runs_previous_snapshot(spark, warehouse, publishing):
-    data = warehouse(raw_accounts=records("internal_mid account_type", ("gone", "OUT"), ("A", "AGNY")))
+    data = warehouse(
+        raw_accounts=records("internal_mid account_type", ("gone", "OUT"), ("A", "AGNY"))
+    )
     settings = publishing(data)
     account_hierarchy(spark, data, settings)
 
     warehouse(raw_accounts=records("internal_mid account_type", ("A", None), ("new", "INTL")))
-    roles = account_hierarchy(spark, data, dataclasses.replace(settings, run_time=datetime(2024, 2, 2)))
+    roles = account_hierarchy(
+        spark, data, dataclasses.replace(settings, run_time=datetime(2024, 2, 2))
+    )
     assert_rows(
         roles.select("internal_mid", "previous_mid_type", "current_mid_type"),
         ("gone", "Outlet", "Outlet"),
@@ -70,7 +76,9 @@ def test_one_runs_roles_are_the_next_runs_previous_snapshot(spark, warehouse, pu
 def known_and_new(warehouse):
     columns = "internal_mid parent_mid sort_code"
     return warehouse(
-        raw_accounts=records(columns, ("known", "P2", "30-00-00"), ("new", "P2", "99"), (None, "P2", "")),
+        raw_accounts=records(
+            columns, ("known", "P2", "30-00-00"), ("new", "P2", "99"), (None, "P2", "")
+        ),
         stage_accounts=records(columns, ("known", "P1", "11"), current_mid_type="Outlet"),
     )
 
@@ -78,7 +86,9 @@ def known_and_new(warehouse):
 def test_settlement_keeps_the_stages_role_columns(spark, known_and_new, publishing, published):
     settlement_flag(spark, known_and_new, publishing(known_and_new))
     assert_rows(
-        published("stage_accounts").read().select("internal_mid", "settlement_flag", "current_mid_type"),
+        published("stage_accounts").read().select(
+            "internal_mid", "settlement_flag", "current_mid_type"
+        ),
         ("known", True, "Outlet"),
         ("new", False, None),
         (None, False, None),
@@ -99,16 +109,22 @@ def test_append_leaves_the_staged_files_in_place(spark, known_and_new, publishin
     staged_files = set(published("stage_accounts").read().inputFiles())
     appended = account_append_new(spark, known_and_new, settings)
     assert staged_files < set(appended.inputFiles())
-    assert_rows(appended.select("internal_mid", "parent_mid"), ("known", "P1"), ("new", "P2"), (None, "P2"))
+    assert_rows(
+        appended.select("internal_mid", "parent_mid"), ("known", "P1"), ("new", "P2"), (None, "P2")
+    )
 
 
 def test_rollup_counts_an_account_once_despite_two_paths(spark, warehouse):
     links = [("shop", "left"), ("shop", "right"), ("left", "top"), ("right", "top"), ("top", "top")]
     data = warehouse(
         raw_accounts=records("internal_mid parent_mid", *links),
-        stage_fees=records("internal_mid fee_value", ("shop", "5"), ("top", "1"), ("x", "9"), period="p"),
+        stage_fees=records(
+            "internal_mid fee_value", ("shop", "5"), ("top", "1"), ("x", "9"), period="p"
+        ),
     )
-    totals = {row[0]: tuple(map(float, row[2:])) for row in tuples(hierarchy_fee_rollup(spark, data))}
+    totals = {
+        row[0]: tuple(map(float, row[2:])) for row in tuples(hierarchy_fee_rollup(spark, data))
+    }
     assert totals == {"shop": (5, 5, 1), "left": (0, 5, 1), "right": (0, 5, 1), "top": (1, 6, 2)}
 
 

@@ -26,12 +26,17 @@ def test_pdfs_in_a_folder_give_texts_or_reasons(spark, empty_dir, tmp_path, publ
 
 
 def test_sample_statements_show_their_page_footers_in_order(spark, large_dir):
-    files = dict(tuples(duck(large_dir, "SELECT path, content FROM landing_files WHERE path ILIKE '%.pdf'")))
+    files = dict(
+        tuples(duck(large_dir, "SELECT path, content FROM landing_files WHERE path ILIKE '%.pdf'"))
+    )
     documents = document_text(spark, large_dir).collect()
     assert sorted(document.path for document in documents) == sorted(files)
     for document in documents:
         assert document.readable == files[document.path].endswith(b"%%EOF\n")
-        footers = [tuple(map(int, pair)) for pair in re.findall(r"Page (\d+) of (\d+)", document.text or "")]
+        footers = [
+            tuple(map(int, pair))
+            for pair in re.findall(r"Page (\d+) of (\d+)", document.text or "")
+        ]
         assert footers == sorted(set(footers))
         assert {pages for _, pages in footers} == ({document.pages} if document.text else set())
 
@@ -48,8 +53,12 @@ def test_print_texts_are_the_pages_without_separators(spark, awkward_dir, publis
     )
 
 
-def test_upload_lands_each_file_once_and_unchanged(spark, awkward_dir, tmp_path, publishing, published):
-    settings = publishing(awkward_dir, landing_dir=write_tree(tmp_path / "landing", {"_READY": b""}))
+def test_upload_lands_each_file_once_and_unchanged(
+    spark, awkward_dir, tmp_path, publishing, published
+):
+    settings = publishing(
+        awkward_dir, landing_dir=write_tree(tmp_path / "landing", {"_READY": b""})
+    )
     folder_upload(spark, awkward_dir, settings)
     write_tree(tmp_path / "landing", FILES)
     manifest = folder_upload(spark, awkward_dir, settings)

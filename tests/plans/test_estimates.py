@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from stagewright.definitions import sql_definition
 from stagewright.plans.fees.estimates import (
     QUANTILES,
     active_accounts_between,
@@ -15,7 +16,6 @@ from stagewright.plans.fees.estimates import (
     approx_staged_key_screen,
     fee_audit_sample,
 )
-from stagewright.definitions import sql_definition
 from tests.support import bag, duck, records, tuples
 
 COMPLETE_KEY = "internal_mid IS NOT NULL AND period IS NOT NULL AND fee_id IS NOT NULL"
@@ -53,7 +53,9 @@ def test_quantiles_are_occurring_amounts_of_nearly_the_right_rank(spark, data):
     assert sorted(row.fee_id for row in rows) == sorted(fees)
     for row in rows:
         amounts = fees[row.fee_id]
-        assert (row.row_count, row.min_value, row.max_value) == (len(amounts), amounts[0], amounts[-1])
+        assert (row.row_count, row.min_value, row.max_value) == (
+            len(amounts), amounts[0], amounts[-1]
+        )
         for name, rank in QUANTILES.items():
             below, up_to = bisect.bisect_left(amounts, row[name]), bisect.bisect(amounts, row[name])
             assert below < up_to

@@ -6,7 +6,11 @@ from collections import defaultdict
 import pytest
 
 from stagewright.definitions import sql_definition
-from stagewright.plans.exchange.extracts import REPRICED_ACCOUNTS, query_source_extract, row_json_dump
+from stagewright.plans.exchange.extracts import (
+    REPRICED_ACCOUNTS,
+    query_source_extract,
+    row_json_dump,
+)
 from stagewright.plans.exchange.relational import database_upsert_export, import_table
 from stagewright.plans.exchange.statements import (
     FEE_UPSERT,
@@ -24,7 +28,9 @@ TAIL = " ON DUPLICATE KEY UPDATE name = VALUES(name), team = VALUES(team);"
 
 
 def literal(value):
-    return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "''") + "'"
+    return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace(
+        "'", "''"
+    ) + "'"
 
 
 def as_tuple(row):
@@ -52,7 +58,9 @@ def assert_batches(exported, written, size, head, tail):
         assert_statement(statement, head, batches[batch_id], tail)
 
 
-def test_the_dimension_statement_holds_the_rows_of_the_table(spark, awkward_dir, publishing, published):
+def test_the_dimension_statement_holds_the_rows_of_the_table(
+    spark, awkward_dir, publishing, published
+):
     managers = dimension_refresh(spark, awkward_dir, publishing(awkward_dir), piece_rows=4)
     pieces = sorted(tuples(published("manager_statement").read()))
     assert len(pieces) > 1
@@ -65,12 +73,16 @@ def test_no_managers_give_no_statement(spark, empty_dir, publishing, published):
     assert_rows(published("manager_statement").read())
 
 
-def test_each_export_replaces_the_statements_of_the_one_before(spark, awkward_dir, publishing, published):
+def test_each_export_replaces_the_statements_of_the_one_before(
+    spark, awkward_dir, publishing, published
+):
     managers = tuples(duck(awkward_dir, "SELECT manager_id, name, team FROM raw_managers"))
     for size in (3, 10):
         exported = batched_export(spark, awkward_dir, publishing(awkward_dir), size).collect()
         written = tuples(published("manager_upserts").read())
-        assert bag([row[:2] for row in exported]) == bag([(row[0], as_tuple(row)) for row in managers])
+        assert bag([row[:2] for row in exported]) == bag(
+            [(row[0], as_tuple(row)) for row in managers]
+        )
         assert {row[2:] for row in exported} == set(written)
         assert_batches(exported, written, size, HEAD, TAIL)
 
@@ -108,7 +120,8 @@ def test_a_half_applied_export_is_completed_and_can_be_imported(spark, awkward_d
     expected = bag(duck(awkward_dir, sql_definition("database_upsert_export")))
     for _ in range(2):
         assert bag(database_upsert_export(spark, awkward_dir, database=database)) == expected
-    assert bag(import_table(Run(spark, awkward_dir), database, "managers", MANAGERS, "team")) == expected
+    imported = import_table(Run(spark, awkward_dir), database, "managers", MANAGERS, "team")
+    assert bag(imported) == expected
 
 
 def test_quotes_in_a_parameter_cannot_change_the_extract(spark, awkward_dir):

@@ -3,7 +3,12 @@ from collections import Counter
 
 import pytest
 
-from stagewright.plans.fees.categories import fee_categorise, fee_category_backfill, fee_lookup_enrich
+from stagewright.definitions import sql_definition
+from stagewright.plans.fees.categories import (
+    fee_categorise,
+    fee_category_backfill,
+    fee_lookup_enrich,
+)
 from stagewright.plans.fees.files import fee_file_ingest, fee_files_to_stage
 from stagewright.plans.fees.loads import (
     fee_catch_up_load,
@@ -13,7 +18,6 @@ from stagewright.plans.fees.loads import (
 )
 from stagewright.plans.fees.statements import account_fee_statements
 from stagewright.plans.run import StrictModeError
-from stagewright.definitions import sql_definition
 from stagewright.schemas import FEE_KEY
 from tests.awkward_tables import FILES
 from tests.support import assert_rows, bag, duck, records, write_tree
@@ -32,15 +36,26 @@ def staged(*rows):
 
 @pytest.fixture
 def contested_day(warehouse):
-    day = [("known", "10"), ("new", "20"), ("new", "21"), ("clash", "30"), ("clash", "31"), (None, "40")]
+    day = [
+        ("known", "10"),
+        ("new", "20"),
+        ("new", "21"),
+        ("clash", "30"),
+        ("clash", "31"),
+        (None, "40"),
+    ]
     return warehouse(
-        raw_fees=raw(*[(*row, "2024-01-30") for row in day], ("skipped", "50", "2024-01-29 23:59:00")),
+        raw_fees=raw(
+            *[(*row, "2024-01-30") for row in day], ("skipped", "50", "2024-01-29 23:59:00")
+        ),
         stage_fees=staged(("known", "1"), ("clash", "3"), ("skipped", "5")),
         fee_dimension=records("fee_id category_l1", (8, "Repeatable")),
     )
 
 
-def test_incremental_load_reports_conflicts_and_keeps_lineage(spark, contested_day, publishing, published):
+def test_incremental_load_reports_conflicts_and_keeps_lineage(
+    spark, contested_day, publishing, published
+):
     fee_incremental_load(spark, contested_day, publishing(contested_day))
     columns = ["internal_mid", "fee_value", "category_l1", "file_name", "insert_ts", "update_ts"]
     assert_rows(
@@ -71,7 +86,9 @@ def test_a_latest_day_of_only_bad_keys_loads_nothing(spark, warehouse):
 def test_catch_up_goes_on_from_the_stored_day_and_spares_other_months(
     spark, warehouse, publishing, published
 ):
-    lines = raw(("A", "1", "2024-01-26 23:00:00"), ("B", "2", "2024-01-27"), ("B", "3", "2024-01-28"))
+    lines = raw(
+        ("A", "1", "2024-01-26 23:00:00"), ("B", "2", "2024-01-27"), ("B", "3", "2024-01-28")
+    )
     data = warehouse(raw_fees=lines)
     settings, stage = publishing(data), published("stage_fees")
     fee_catch_up_load(spark, data, settings)
@@ -91,7 +108,9 @@ def test_catch_up_goes_on_from_the_stored_day_and_spares_other_months(
 
 def test_categorise_takes_a_code_list(spark, contested_day):
     merged = fee_categorise(spark, contested_day, codes={8: ("a", "b", "c")})
-    assert_rows(merged.select("category_l1", "category_l2", "category_l3").distinct(), ("a", "b", "c"))
+    assert_rows(
+        merged.select("category_l1", "category_l2", "category_l3").distinct(), ("a", "b", "c")
+    )
 
 
 def test_backfill_keeps_the_other_columns(spark, contested_day, publishing, published):
@@ -109,12 +128,16 @@ def test_ambiguous_lookups_are_reported_or_fail(spark, warehouse, publishing, pu
     assert_rows(published("ambiguous_fee_ids").read(), (8, 2))
 
 
-def test_repair_loses_no_row_and_a_second_one_changes_nothing(spark, awkward_dir, publishing, published):
+def test_repair_loses_no_row_and_a_second_one_changes_nothing(
+    spark, awkward_dir, publishing, published
+):
     settings, stage = publishing(awkward_dir), published("stage_fees")
     original = stage.read().drop("insert_ts")
     first = fee_stage_repair(spark, awkward_dir, settings)
     removed = published("removed_fees").read().select(*original.columns, "copies")
-    quarantined = Counter({row[:-1]: row[-1] for row in bag(removed.groupBy(original.columns).sum("copies"))})
+    quarantined = Counter(
+        {row[:-1]: row[-1] for row in bag(removed.groupBy(original.columns).sum("copies"))}
+    )
     assert bag(stage.read().drop("insert_ts")) + quarantined == bag(original)
 
     later = dataclasses.replace(settings, run_time=settings.run_time.replace(hour=1))
@@ -150,12 +173,17 @@ def test_a_folder_is_ingested_like_the_table_and_each_file_once(
     assert_rows(published("undecodable_fee_files").read().select("path"), ("wide.csv",))
 
 
-def test_bad_lines_are_quarantined_and_the_last_good_line_wins(spark, warehouse, publishing, published):
+def test_bad_lines_are_quarantined_and_the_last_good_line_wins(
+    spark, warehouse, publishing, published
+):
     # A delivery with faulty lines, made up for the test.
-    content = b"internal_mid,period,fee_id,fee_value\n01,2024-01,8,9\n01,2024-01,8,2\n01,2024-01,8,x\nEND"
+    header = b"internal_mid,period,fee_id,fee_value\n"
+    content = header + b"01,2024-01,8,9\n01,2024-01,8,2\n01,2024-01,8,x\nEND"
     data = warehouse(landing_files=records("path modified_ts content", ("f.csv", EARLIER, content)))
     merged = fee_files_to_stage(spark, data, publishing(data))
-    assert_rows(merged.select(*FEE_KEY, "fee_value", "file_name"), ("01", "2024-01", 8, "2.00", "f.csv"))
+    assert_rows(
+        merged.select(*FEE_KEY, "fee_value", "file_name"), ("01", "2024-01", 8, "2.00", "f.csv")
+    )
     assert_rows(
         published("quarantined_fee_lines").read().select("path", "line_no", "validation_errors"),
         ("f.csv", 4, "fee_value"),

@@ -7,6 +7,10 @@ from stagewright.jobs import JOBS
 from tests.support import bag, duck
 
 
-@pytest.mark.parametrize("job", ["pnl_version_history", "manager_portfolio", "rate_outlier_tagging"])
+@pytest.mark.parametrize(
+    "job", ["pnl_version_history", "manager_portfolio", "rate_outlier_tagging"]
+)
 def test_tiny_blocks_change_nothing(spark, awkward_dir, job):
-    assert bag(JOBS[job](spark, awkward_dir, block_rows=1)) == bag(duck(awkward_dir, sql_definition(job)))
+    assert bag(JOBS[job](spark, awkward_dir, block_rows=1)) == bag(
+        duck(awkward_dir, sql_definition(job))
+    )

@@ -9,7 +9,7 @@ from stagewright.plans.models.fee_families import fee_category_suggest
 from stagewright.plans.models.profit_forecast import pnl_forecast
 from stagewright.plans.models.segments import PROFILE_FAMILIES, merchant_segments
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_rows, bag, duck, records, tuples
+from tests.support import assert_rows, bag, duck, records, session_settings, tuples
 
 
 def area_under_curve(accounts):
@@ -44,7 +44,8 @@ def test_closure_risk_ignores_later_periods_and_test_labels(spark, awkward_dir,
         else row
         for row in tables["raw_accounts"]
     ]
-    assert bag(account_closure_risk(spark, warehouse(**tables)).drop("closed")) == bag(scores.drop("closed"))
+    rescored = account_closure_risk(spark, warehouse(**tables))
+    assert bag(rescored.drop("closed")) == bag(scores.drop("closed"))
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "large_dir"])
@@ -59,15 +60,23 @@ def test_suggested_families_fit_held_out_fees(request, spark, data):
 def test_suggestions_need_a_train_fee(spark, warehouse):
     fees = records("fee_id", (5,), (6,), (None,))
     data = warehouse(raw_fees=fees, fee_dimension=records("fee_id category_l2", (5, "Held out")))
-    assert_rows(fee_category_suggest(spark, data), (5, "Held out", "test", None, None), (6, None, "unknown", None, None))
+    assert_rows(
+        fee_category_suggest(spark, data),
+        (5, "Held out", "test", None, None),
+        (6, None, "unknown", None, None),
+    )
     warehouse(raw_fees=fees, fee_dimension=records("fee_id category_l2", (6, "Only")))
-    assert_rows(fee_category_suggest(spark, data).select("suggested_l2", "confidence"), *[("Only", 1.0)] * 2)
+    assert_rows(
+        fee_category_suggest(spark, data).select("suggested_l2", "confidence"), *[("Only", 1.0)] * 2
+    )
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "large_dir"])
 def test_forecast_beats_the_last_figure(request, spark, data):
     forecasts = pnl_forecast(spark, request.getfixturevalue(data))
-    error, naive = forecasts.selectExpr("avg(abs(forecast - actual))", "avg(abs(last_figure - actual))").first()
+    error, naive = forecasts.selectExpr(
+        "avg(abs(forecast - actual))", "avg(abs(last_figure - actual))"
+    ).first()
     assert error < naive
 
 
@@ -84,13 +93,16 @@ def test_forecast_ignores_the_month_it_predicts(spark, awkward_dir, warehouse):
     assert np.isfinite(tuples(forecasts.select("forecast"))).all()
 
     earlier = [row for row in awkward_tables(seed=1)["raw_pnl"] if row["period"] != "2024-01"]
-    assert bag(pnl_forecast(spark, warehouse(raw_pnl=earlier)).drop("actual")) == bag(forecasts.drop("actual"))
+    blind = pnl_forecast(spark, warehouse(raw_pnl=earlier))
+    assert bag(blind.drop("actual")) == bag(forecasts.drop("actual"))
 
 
 @pytest.mark.parametrize("data", ["small_dir", "large_dir", "awkward_dir"])
 def test_merchants_lie_at_their_nearest_centre(request, spark, data, publishing, published):
     data = request.getfixturevalue(data)
-    shares = ", ".join(f"count(*) FILTER (d.category_l2 = '{name}') / count(*)" for name in PROFILE_FAMILIES)
+    shares = ", ".join(
+        f"count(*) FILTER (d.category_l2 = '{name}') / count(*)" for name in PROFILE_FAMILIES
+    )
     query = f"""SELECT merchant_mid, count(*), {shares} FROM stage_fees
                 JOIN ({sql_definition("account_merchants")}) USING (internal_mid)
                 LEFT JOIN ({sql_definition("fee_definitions")}) d USING (fee_id) GROUP BY 1"""
@@ -104,9 +116,13 @@ def test_merchants_lie_at_their_nearest_centre(request, spark, data, publishing,
     distances = np.linalg.norm(profiles[:, None] - centres, axis=2)
     for (*_, segment, distance), to_centres in zip(merchants, distances):
         assert distance == pytest.approx(to_centres[segment]) == to_centres.min()
-    assert (distances.min(axis=1) ** 2).sum() <= 0.6 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    around_the_mean = ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    assert (distances.min(axis=1) ** 2).sum() <= 0.6 * around_the_mean
 
 
 @pytest.mark.parametrize("job", [account_closure_risk, fee_category_suggest, merchant_segments])
-def test_a_rerun_gives_the_same_rows(spark, small_dir, job):
-    assert set(tuples(job(spark, small_dir))) == set(tuples(job(spark, small_dir)))
+def test_a_rerun_gives_the_same_rows_however_they_are_partitioned(spark, medium_dir, job):
+    first = set(tuples(job(spark, medium_dir)))
+    otherwise = {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, otherwise):
+        assert set(tuples(job(spark, medium_dir))) == first

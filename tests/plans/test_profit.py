@@ -19,7 +19,9 @@ def test_the_newest_figure_wins_even_if_it_is_null(spark, warehouse):
 
 def test_resending_adds_no_version_but_returning_does(spark, warehouse):
     day = "2024-01-0{} 00:00:00".format
-    loads = [(None, day(1)), (None, day(2)), ("5", day(3)), ("1", day(3)), ("5", day(4)), (None, day(5))]
+    loads = [
+        (None, day(1)), (None, day(2)), ("5", day(3)), ("1", day(3)), ("5", day(4)), (None, day(5))
+    ]
     data = warehouse(raw_pnl=records("value load_ts", *loads, internal_mid="A", period="p"))
     assert_rows(
         pnl_version_history(spark, data).drop("internal_mid", "period"),
@@ -30,7 +32,12 @@ def test_resending_adds_no_version_but_returning_does(spark, warehouse):
 
 
 def test_a_load_at_the_cutoff_is_not_yet_known(spark, warehouse):
-    loads = [("10", "2023-11-30 23:59:59"), ("4", "2023-12-01"), (None, "2024-01-15"), ("7", "2024-02-01")]
+    loads = [
+        ("10", "2023-11-30 23:59:59"),
+        ("4", "2023-12-01"),
+        (None, "2024-01-15"),
+        ("7", "2024-02-01"),
+    ]
     data = warehouse(raw_pnl=records("value load_ts", *loads, internal_mid="A", period="2023-10"))
     assert_rows(
         pnl_as_of(spark, data).drop("period"),

@@ -7,7 +7,9 @@ from stagewright.plans.rates.pricing import interchange_rates, pence_rates
 from stagewright.plans.rates.tariffs import rate_outlier_tagging
 from tests.support import assert_rows, records
 
-LIVE_OUTLET = {"account_type": "OUT", "open_closed": "Open", "test_account": False, "merchant_mid": "M"}
+LIVE_OUTLET = {
+    "account_type": "OUT", "open_closed": "Open", "test_account": False, "merchant_mid": "M"
+}
 
 
 def next_day(settings):
@@ -18,7 +20,9 @@ def test_a_rate_exactly_on_the_fence_is_normal(spark, warehouse):
     rates = ["0.4999", "0.5", "2", "2", "2", "3", "3", "3", "4.5", "4.5001"]
     data = warehouse(stage_tariffs=records("service_rate", *[(rate,) for rate in rates]))
     assert_rows(
-        rate_outlier_tagging(spark, data).where("tag <> 'normal'").drop("internal_mid", "industry_code"),
+        rate_outlier_tagging(spark, data).where("tag <> 'normal'").drop(
+            "internal_mid", "industry_code"
+        ),
         ("0.4999", "2.0000", "3.0000", "low"),
         ("4.5001", "2.0000", "3.0000", "high"),
     )
@@ -26,7 +30,9 @@ def test_a_rate_exactly_on_the_fence_is_normal(spark, warehouse):
 
 def test_interchange_blends_the_outlets_mix_and_falls_back(spark, warehouse):
     industries = [("mixed", "1"), ("mixed", "1"), ("unbilled", "1"), ("alone", None)]
-    charges = [("Fees_ServiceCharge", "30"), ("Fees_ServiceChargePremium", "10"), ("Fees_Other", "99")]
+    charges = [
+        ("Fees_ServiceCharge", "30"), ("Fees_ServiceChargePremium", "10"), ("Fees_Other", "99")
+    ]
     data = warehouse(
         raw_accounts=records("internal_mid industry_code", *industries, **LIVE_OUTLET),
         stage_tariffs=records("internal_mid service_rate", ("mixed", "2"), ("unbilled", "0")),
@@ -45,12 +51,18 @@ def test_pence_rates_are_derived_and_merged(spark, warehouse, publishing):
     billed = [("2023-01", "Service_Charge", "80"), ("2023-01", "Authorisation", "3.5")]
     billed += [("2023-02", "Service_Charge", "500"), ("2023-03", "Gateway", "9")]
     fees = records("period category_l2 fee_value", *billed, internal_mid="A")
-    tariffs = records("internal_mid service_rate", ("A", "2"), ("A", "2"), ("gone", None), (None, "1"))
+    tariffs = records(
+        "internal_mid service_rate", ("A", "2"), ("A", "2"), ("gone", None), (None, "1")
+    )
     data = warehouse(stage_fees=fees, stage_tariffs=tariffs)
     settings = publishing(data)
     first, second = "2024-02-01 00:00:00", "2024-02-02 00:00:00"
     untouched = ("gone", None, None, None, 0, first, first)
-    assert_rows(pence_rates(spark, data, settings), ("A", "2.0000", "3.50", None, 2, first, first), untouched)
+    assert_rows(
+        pence_rates(spark, data, settings),
+        ("A", "2.0000", "3.50", None, 2, first, first),
+        untouched,
+    )
 
     warehouse(stage_fees=fees, stage_tariffs=records("internal_mid service_rate", ("A", "1")))
     merged = pence_rates(spark, data, next_day(settings))
@@ -59,7 +71,12 @@ def test_pence_rates_are_derived_and_merged(spark, warehouse, publishing):
 
 def test_rate_checks_are_recorded_once_a_day(spark, warehouse, publishing, published):
     rates = [("no_rate", None), ("conflicting_rates", "1"), ("conflicting_rates", "2")]
-    rates += [("implausible_rate", "11"), ("change_not_recorded", "1"), ("not_billed", "1"), ("passed", "5")]
+    rates += [
+        ("implausible_rate", "11"),
+        ("change_not_recorded", "1"),
+        ("not_billed", "1"),
+        ("passed", "5"),
+    ]
     changes = [(name, "2024-01-20" if "change" in name else "2024-01-10") for name, _ in rates]
     data = warehouse(
         raw_accounts=records("internal_mid rate_change_ts", *changes, **LIVE_OUTLET),
@@ -81,4 +98,7 @@ def test_performance_keeps_nothing_of_the_previous_build(spark, warehouse, publi
     settings = publishing(data)
     merchant_performance(spark, data, settings)
     warehouse(raw_accounts=accounts, stage_pnl=records(columns, ("A", "new", "2")))
-    assert_rows(merchant_performance(spark, data, next_day(settings)), ("M1", "new", 1, "0.00", "0.00", "2.00"))
+    assert_rows(
+        merchant_performance(spark, data, next_day(settings)),
+        ("M1", "new", 1, "0.00", "0.00", "2.00"),
+    )

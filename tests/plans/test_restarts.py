@@ -54,7 +54,9 @@ def test_a_stop_leaves_the_target_whole_and_restarts_apply_the_run_once(
     assert bag(published(target).read()) == before
 
     JOBS[job](spark, awkward_dir, settings)
-    assert bag(JOBS[job](spark, awkward_dir, settings)) == bag(duck(awkward_dir, sql_definition(job)))
+    assert bag(JOBS[job](spark, awkward_dir, settings)) == bag(
+        duck(awkward_dir, sql_definition(job))
+    )
 
 
 def test_files_reach_each_table_once_whichever_step_is_stopped(spark, awkward_dir, tmp_path):
@@ -97,7 +99,9 @@ def test_the_daily_run_checks_all_inputs_before_it_writes(spark, warehouse, outp
 def test_the_rates_run_logs_its_six_jobs_once(spark, awkward_dir, output_dir):
     with stop_before_change(5):
         rates_curation_run(spark, awkward_dir, Settings(output_dir))
-    log = sorted(tuples(rates_curation_run(spark, awkward_dir, Settings(output_dir))), key=lambda r: r[1])
+    log = sorted(
+        tuples(rates_curation_run(spark, awkward_dir, Settings(output_dir))), key=lambda r: r[1]
+    )
     assert [step for _, step, *_ in log] == [1, 2, 3, 4, 5, 6]
     for job, _, row_count, _ in [*log[:3], log[5]]:
         assert row_count == duck(awkward_dir, sql_definition(job)).num_rows

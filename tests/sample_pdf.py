@@ -13,10 +13,16 @@ def make_pdf(pages, compressed=False):
         3: b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding >>",
     }
     for number, lines in zip(numbers, pages):
-        stream = b"BT /F1 10 Tf\n%sET" % b"".join(b"(%s) Tj T*\n" % _escaped(line) for line in lines)
-        stream, how = (zlib.compress(stream), b" /Filter /FlateDecode") if compressed else (stream, b"")
+        stream = b"BT /F1 10 Tf\n%sET" % b"".join(
+            b"(%s) Tj T*\n" % _escaped(line) for line in lines
+        )
+        stream, how = (
+            zlib.compress(stream), b" /Filter /FlateDecode"
+        ) if compressed else (stream, b"")
         objects[number] = b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % (number + 1)
-        objects[number + 1] = b"<< /Length %d%s >>\nstream\n%s\nendstream" % (len(stream), how, stream)
+        objects[number + 1] = b"<< /Length %d%s >>\nstream\n%s\nendstream" % (
+            len(stream), how, stream
+        )
     body = b"".join(b"%d 0 obj\n%s\nendobj\n" % entry for entry in sorted(objects.items()))
     return b"%PDF-1.4\n" + body + b"trailer\n<< /Root 1 0 R >>\n%%EOF\n"
 

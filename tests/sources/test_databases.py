@@ -72,7 +72,9 @@ def test_batches_and_connections_stay_within_their_limits(spark, database, tmp_p
         return sqlite3.connect(path, timeout=60, factory=Connection)
 
     rows = spark.range(500, numPartitions=8).selectExpr("CAST(id AS STRING)", "'n' AS name")
-    Database(connect, SQLITE, max_connections=3, batch_size=40).upsert(rows, "people", ["id"], ["name"])
+    Database(connect, SQLITE, max_connections=3, batch_size=40).upsert(
+        rows, "people", ["id"], ["name"]
+    )
 
     events = (tmp_path / "events").read_text().split()
     sizes = [int(event) for event in events if event.isdigit()]
@@ -84,7 +86,8 @@ def test_batches_and_connections_stay_within_their_limits(spark, database, tmp_p
 
 def test_dialects_bind_values_and_quote_names():
     assert MYSQL.upsert("db.t`x", ["a", "b"], ["a"], ["b"]) == (
-        "INSERT INTO `db`.`t``x` (`a`, `b`) VALUES (%s, %s) ON DUPLICATE KEY UPDATE `b` = VALUES(`b`)"
+        "INSERT INTO `db`.`t``x` (`a`, `b`) VALUES (%s, %s) "
+        "ON DUPLICATE KEY UPDATE `b` = VALUES(`b`)"
     )
     assert POSTGRESQL.upsert("t", ["a", "b"], ["a"], ["b"]).endswith(
         'ON CONFLICT ("a") DO UPDATE SET "b" = excluded."b"'
@@ -102,14 +105,20 @@ def test_slices_hold_null_and_repeated_values_once(spark, frame, database):
 
 @pytest.mark.parametrize("bounds", [None, (date(2024, 1, 1), date(2024, 1, 31))])
 def test_jdbc_slices_lose_no_row_outside_their_bounds(spark, frame, bounds):
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    spark._jvm.System.setProperty(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
     url, rows = f"jdbc:derby:memory:test_{uuid.uuid4().hex}", frame(STATUS, *STATUS_ROWS)
     rows.write.jdbc(f"{url};create=true", "status")
-    stored = JdbcDatabase(url, max_connections=4).read(spark, "status", rows.schema, "CHANGED", bounds)
+    stored = JdbcDatabase(url, max_connections=4).read(
+        spark, "status", rows.schema, "CHANGED", bounds
+    )
     assert stored.rdd.getNumPartitions() == 4
     assert bag(stored) == bag(rows)
 
 
 def test_credentials_are_not_shown():
     # The password is made up for the test.
-    assert "letmein" not in repr(JdbcDatabase("jdbc:x://?password=letmein", {"password": "letmein"}))
+    assert "letmein" not in repr(
+        JdbcDatabase("jdbc:x://?password=letmein", {"password": "letmein"})
+    )

@@ -20,7 +20,9 @@ def _increment(rows):
 
 def test_a_missing_table_is_never_created_by_a_write(absent, frame):
     rows = frame(ROWS, ("a", 1))
-    for use in (absent.read, absent.truncate, lambda: absent.append(rows), lambda: absent.overwrite(rows)):
+    for use in (
+        absent.read, absent.truncate, lambda: absent.append(rows), lambda: absent.overwrite(rows)
+    ):
         with pytest.raises(MissingTableError):
             use()
     assert not absent.exists()

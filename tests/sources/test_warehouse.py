@@ -14,7 +14,9 @@ def test_tables_are_found_by_exact_prefix(spark, frame, tmp_path):
         frame(f"{name} INT", (1,)).write.parquet(str(tmp_path / f"{name}.parquet"))
     (tmp_path / "raw_notes.txt").touch()
     tables = Warehouse(spark, tmp_path).scan_tables("raw_")
-    assert {name: table.columns for name, table in tables.items()} == {"raw_a": ["raw_a"], "raw_b": ["raw_b"]}
+    assert {name: table.columns for name, table in tables.items()} == {
+        "raw_a": ["raw_a"], "raw_b": ["raw_b"]
+    }
 
 
 @pytest.mark.parametrize(

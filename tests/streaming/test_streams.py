@@ -40,7 +40,9 @@ def data(tmp_path):
 def test_a_stream_that_is_stopped_midway_ends_with_the_batch_result(
     spark, awkward_dir, data, publishing, published, job
 ):
-    tables = {name: random.Random(5).sample(rows, len(rows)) for name, rows in awkward_tables(1).items()}
+    tables = {
+        name: random.Random(5).sample(rows, len(rows)) for name, rows in awkward_tables(1).items()
+    }
     for name, rows in tables.items():
         for part in (rows[0::3], rows[1::3]) if name in STREAMED else (rows,):
             deliver(data, name, part)
@@ -63,7 +65,9 @@ def test_a_batch_that_was_published_just_before_a_stop_is_not_applied_again(
     settings = publishing(awkward_dir)
     with stop_before_change(2, or_just_after=True):
         JOBS[job](spark, awkward_dir, settings)
-    assert bag(JOBS[job](spark, awkward_dir, settings)) == bag(duck(awkward_dir, sql_definition(job)))
+    assert bag(JOBS[job](spark, awkward_dir, settings)) == bag(
+        duck(awkward_dir, sql_definition(job))
+    )
     assert Path(output_dir, "streams", job, "checkpoint", "commits", "2").exists()
 
 
@@ -79,7 +83,9 @@ def test_a_late_row_unites_two_sessions(spark, data, publishing):
 
 def test_late_rows_can_raise_an_alert(spark, data, publishing):
     def alerts_after(*errors):
-        rows = records("validation_errors", *[(error,) for error in errors], load_ts="2020-01-01 09:59:59")
+        rows = records(
+            "validation_errors", *[(error,) for error in errors], load_ts="2020-01-01 09:59:59"
+        )
         deliver(data, "raw_fees", rows)
         deliver(data, "raw_pnl", [])
         return stream_error_monitor(spark, data, publishing(data)).select("hour_start", "alert")
@@ -88,7 +94,9 @@ def test_late_rows_can_raise_an_alert(spark, data, publishing):
     assert_rows(alerts_after("late"), ("2020-01-01 09:00:00", True))
 
 
-def test_an_original_may_arrive_after_its_copy_and_no_path_loads_twice(spark, data, publishing, published):
+def test_an_original_may_arrive_after_its_copy_and_no_path_loads_twice(
+    spark, data, publishing, published
+):
     def ledger_after(*files):
         deliver(data, "landing_files", records("path modified_ts", *files, content=b"fee_id\n8"))
         return stream_file_ingest(spark, data, publishing(data)).select("path", "copy_of")

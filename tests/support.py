@@ -19,12 +19,16 @@ from stagewright.sources.storage import Storage
 def arrow_table(schema, rows):
     """Dictionaries as a table. Absent columns are null, and text is parsed as the column's type."""
     target = to_arrow_schema(schema)
-    return pa.table([pa.array([row.get(f.name) for row in rows]).cast(f.type) for f in target], target)
+    return pa.table(
+        [pa.array([row.get(f.name) for row in rows]).cast(f.type) for f in target], target
+    )
 
 
 def make_frame(spark, ddl, rows):
     schema = StructType.fromDDL(ddl)
-    return spark.createDataFrame(arrow_table(schema, records(" ".join(schema.names), *rows)), schema)
+    return spark.createDataFrame(
+        arrow_table(schema, records(" ".join(schema.names), *rows)), schema
+    )
 
 
 def records(columns, *rows, **constants):

@@ -17,7 +17,9 @@ def test_every_job_is_listed_with_a_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
-def test_a_job_is_set_up_run_and_tidied_from_the_command_line(spark, warehouse, output_dir, tmp_path, capsys):
+def test_a_job_is_set_up_run_and_tidied_from_the_command_line(
+    spark, warehouse, output_dir, tmp_path, capsys
+):
     account = ("M", "Open", False, "2024-03-01")
     data = warehouse(
         raw_accounts=records("merchant_mid open_closed test_account rate_change_ts", account),
@@ -29,7 +31,9 @@ def test_a_job_is_set_up_run_and_tidied_from_the_command_line(spark, warehouse,
     assert "2024-03-02 05:00:00" in capsys.readouterr().out
 
     result = str(tmp_path / "result")
-    cli.main(["run", "merchant_rate_change", *folders, "--run-date", "2024-03-03", "--result", result])
+    cli.main(
+        ["run", "merchant_rate_change", *folders, "--run-date", "2024-03-03", "--result", result]
+    )
     assert_rows(spark.read.parquet(result), ("M", "2024-03-01", "2024-03-02 05:00:00"))
     cli.main(["superseded", f"{output_dir}/stage_merchant_status"])
     assert len(capsys.readouterr().out.splitlines()) == 1

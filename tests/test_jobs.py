@@ -1,4 +1,4 @@
-"""Every job runs on sample, awkward and empty tables, and equals its SQL definition if it has one."""
+"""Every job runs on sample, awkward and empty tables, and equals its SQL definition if any."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -15,7 +15,9 @@ OPEN_ENDED = [name for name in JOBS if name not in DEFINED]
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The results of the selected cases. Jobs this small mostly wait, so several run at once."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     folders = {case["data"]: request.getfixturevalue(case["data"]) for case in selected}
 
     def run(job, data):
