@@ -55,6 +55,7 @@ def join_strings(
     keys: Sequence[str],
     column: str,
     separator: str,
+    /,
     piece_rows: int,
     **aggregates: Column,
 ) -> DataFrame:

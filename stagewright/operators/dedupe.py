@@ -14,7 +14,7 @@ _CHOSEN = "_chosen"
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: Column
 ) -> DataFrame:
     """Each key's greatest row by `order`, nulls lowest, with further `aggregates` over the key."""
     values = _ranking(rows, keys, order)

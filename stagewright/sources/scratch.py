@@ -45,7 +45,9 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialise_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+def materialise_counting(
+    rows: DataFrame, /, **conditions: Column
+) -> tuple[DataFrame, dict[str, int]]:
     """`materialise`, counting in the same pass the rows that meet each named condition."""
     observation = Observation()
     counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
