@@ -1,9 +1,12 @@
 """The command line: list the jobs, set up an output folder, run a job, or find old table files."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
-from datetime import datetime, timezone
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
+from decimal import Decimal
+from typing import Any
 
 from stagewright.jobs import JOBS
 from stagewright.plans.run import Settings, create_targets
@@ -12,6 +15,14 @@ from stagewright.sources.catalog import append_to_catalog
 from stagewright.sources.tables import Table
 
 _INPUT_HELP = "a folder of NAME.parquet tables, or catalog:NAMESPACE"
+_PARSERS = {
+    bool: {"true": True, "false": False}.__getitem__,
+    date: date.fromisoformat,
+    Decimal: Decimal,
+    float: float,
+    int: int,
+    str: str,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -39,6 +50,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-date", required=True, type=_utc_time, help="an ISO date or time")
     run.add_argument("--landing", help="a folder tree to use in place of landing_files")
     run.add_argument("--strict", action="store_true", help="fail on conflicting input")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
+    )
     result = run.add_mutually_exclusive_group()
     result.add_argument("--result", help="write the result to this new Parquet folder")
     result.add_argument("--append-to", help="append the result to this catalog table")
@@ -55,6 +69,22 @@ def _utc_time(text: str) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def _job_parameters(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
+    """`NAME=VALUE` texts as keyword arguments, each in the type that the job declares."""
+    declared = list(inspect.signature(job).parameters.values())[3:]
+    parsers = {p.name: _PARSERS[p.annotation] for p in declared if p.annotation in _PARSERS}
+    parameters = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in parsers:
+            raise SystemExit(f"cannot set {name}; the job has: {', '.join(parsers) or 'nothing'}")
+        try:
+            parameters[name] = parsers[name](text)
+        except (KeyError, ValueError, ArithmeticError):
+            raise SystemExit(f"{text!r} is not a valid value for {name}") from None
+    return parameters
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in sorted(JOBS.items()):
         print(f"{name}: {job.__doc__.splitlines()[0]}")
@@ -66,7 +96,9 @@ def _create_targets(options: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     settings = Settings(options.output, options.run_date, options.landing, options.strict)
-    result = JOBS[options.job](build_session(f"stagewright {options.job}"), options.input, settings)
+    job = JOBS[options.job]
+    parameters = _job_parameters(job, options.set)
+    result = job(build_session(f"stagewright {options.job}"), options.input, settings, **parameters)
     if options.result:
         result.write.parquet(options.result)
     elif options.append_to:

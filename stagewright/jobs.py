@@ -23,7 +23,7 @@ from stagewright.plans.accounts.structure import (
     hierarchy_fee_rollup,
     linked_account_groups,
 )
-from stagewright.plans.documents.text import document_pages, document_text
+from stagewright.plans.documents.text import document_account_index, document_pages, document_text
 from stagewright.plans.documents.upload import folder_upload
 from stagewright.plans.exchange.extracts import query_source_extract, row_json_dump
 from stagewright.plans.exchange.relational import database_upsert_export
@@ -40,6 +40,7 @@ from stagewright.plans.fees.categories import (
     fee_lookup_enrich,
 )
 from stagewright.plans.fees.checks import (
+    fee_amount_outliers,
     fee_merge_conflicts,
     fee_reconciliation,
     late_arrival_profile,
@@ -99,6 +100,7 @@ _ALL = (
     linked_account_groups,
     document_text,
     document_pages,
+    document_account_index,
     folder_upload,
     query_source_extract,
     row_json_dump,
@@ -115,6 +117,7 @@ _ALL = (
     fee_reconciliation,
     late_arrival_profile,
     missing_fee_periods,
+    fee_amount_outliers,
     approx_active_accounts,
     approx_fee_quantiles,
     approx_heavy_accounts,

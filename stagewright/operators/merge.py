@@ -186,13 +186,21 @@ def update_by_key(
 
 
 def append_or_update(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], order: Sequence[str]
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    keep_staged: bool = False,
 ) -> DataFrame:
-    """Append every row of a new key; update a known key's rows from its latest source row."""
-    shared = [name for name in source.columns if name in target.columns and name not in keys]
+    """Append every row of a new key; update a known key's rows from its latest source row.
+
+    With `keep_staged`, the rows of known keys stay as they are.
+    """
     new_rows = split_new_existing(source, target, keys).new
-    updated = update_by_key(target, source, keys, shared, order)
-    return updated.unionByName(conform(new_rows, target.schema))
+    shared = [name for name in source.columns if name in target.columns and name not in keys]
+    # The update's own join picks out the existing rows, so they need not be routed first.
+    known = target if keep_staged else update_by_key(target, source, keys, shared, order)
+    return known.unionByName(conform(new_rows, target.schema))
 
 
 def backfill(

@@ -18,13 +18,16 @@ _NEWEST_ROW = ("load_ts", "sort_code", "parent_mid", "merchant_mid", "account_ty
 
 
 def merge_settlement(
-    staged: DataFrame, accounts: DataFrame, prefixes: Sequence[str] = IN_HOUSE_PREFIXES
+    staged: DataFrame,
+    accounts: DataFrame,
+    prefixes: Sequence[str] = IN_HOUSE_PREFIXES,
+    keep_staged: bool = False,
 ) -> DataFrame:
     """The stage after taking in `accounts`, each flagged by its sort code."""
     incoming = flag_prefix(
         accounts.select(*_COLUMNS, "load_ts"), "sort_code", prefixes, "settlement_flag"
     )
-    return append_or_update(staged, incoming, ACCOUNT_KEY, _NEWEST_ROW)
+    return append_or_update(staged, incoming, ACCOUNT_KEY, _NEWEST_ROW, keep_staged)
 
 
 def settlement_flag(
@@ -32,13 +35,18 @@ def settlement_flag(
     data_dir: str,
     settings: Settings = TRIAL,
     prefixes: Sequence[str] = IN_HOUSE_PREFIXES,
+    keep_staged: bool = False,
 ) -> DataFrame:
-    """Flag the accounts that settle in-house, appending new accounts and updating known ones."""
+    """Flag the accounts that settle in-house, appending new accounts and updating known ones.
+
+    A null or malformed sort code gives false. With `keep_staged`, known accounts are left alone.
+    """
     run = Run(spark, data_dir, settings)
     stage = run.target("stage_accounts")
     accounts = run.read("raw_accounts")
     stage.rewrite(
-        lambda staged: merge_settlement(staged, accounts, prefixes), run.id("settlement_flag")
+        lambda staged: merge_settlement(staged, accounts, prefixes, keep_staged),
+        run.id("settlement_flag"),
     )
     return stage.read().select(*_COLUMNS, "settlement_flag")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewright.functions.pdf import plain_pdf_pages
+from stagewright.operators.joins import enrich
 from stagewright.operators.pages import (
     Extractor,
     assemble_pages,
@@ -12,8 +13,11 @@ from stagewright.operators.pages import (
     split_print_files,
 )
 from stagewright.plans.run import TRIAL, Run, Settings
+from stagewright.schemas import ACCOUNT_KEY
 from stagewright.sources.folders import with_content
 
+ACCOUNT_MENTION = r"(?i)\baccount\s+([0-9]{9})(?![0-9])"
+
 
 def document_text(
     spark: SparkSession,
@@ -28,8 +32,7 @@ def document_text(
     comparing texts whatever their layout.
     """
     run = Run(spark, data_dir, settings)
-    files = with_content(_files_ending_in(run, ".pdf"), spread=True)
-    documents = run.save("pdf_pages", extract_pages(files, extractor)).select(
+    documents = run.save("pdf_pages", _pdf_documents(run, extractor)).select(
         "path",
         F.isnull("error").alias("readable"),
         F.array_size("pages").alias("pages"),
@@ -48,11 +51,47 @@ def document_pages(spark: SparkSession, data_dir: str, settings: Settings = TRIA
     A file that is not UTF-8 gives one row with an error, and does not stop the run.
     """
     run = Run(spark, data_dir, settings)
-    documents = split_print_files(with_content(_files_ending_in(run, ".txt")))
-    pages = run.save("print_pages", page_rows(documents))
+    pages = run.save("print_pages", page_rows(_print_documents(run)))
     run.save("print_texts", assemble_pages(pages), "json")
     return pages
 
 
+def document_account_index(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = TRIAL,
+    extractor: Extractor = plain_pdf_pages,
+    pattern: str = ACCOUNT_MENTION,
+) -> DataFrame:
+    """Write `document_accounts`: the accounts that each PDF or print file names, and where first.
+
+    It finds all the paperwork of an account or merchant, and that addressed to unknown accounts.
+    The first group of `pattern` is the account id.
+    """
+    run = Run(spark, data_dir, settings)
+    documents = _pdf_documents(run, extractor).unionByName(_print_documents(run))
+    mentions = (
+        page_rows(documents)
+        .withColumn("internal_mid", F.explode(F.regexp_extract_all("text", F.lit(pattern), 1)))
+        .groupBy("path", "internal_mid")
+        .agg(F.min("page_no").alias("first_page"), F.count("*").alias("mentions"))
+    )
+    accounts = (
+        run.read("raw_accounts")
+        .groupBy("internal_mid")
+        .agg(F.lit(True).alias("is_known"), F.min("merchant_mid").alias("merchant_mid"))
+    )
+    index = enrich(mentions, accounts, ACCOUNT_KEY).fillna({"is_known": False})
+    return run.save("document_accounts", index)
+
+
+def _pdf_documents(run: Run, extractor: Extractor) -> DataFrame:
+    return extract_pages(with_content(_files_ending_in(run, ".pdf"), spread=True), extractor)
+
+
+def _print_documents(run: Run) -> DataFrame:
+    return split_print_files(with_content(_files_ending_in(run, ".txt")))
+
+
 def _files_ending_in(run: Run, extension: str) -> DataFrame:
     return run.landing_files().where(F.lower("path").endswith(extension))

@@ -46,9 +46,11 @@ def database_upsert_export(
     """Export the managers to a relational table keyed by `manager_id`, and read that table back.
 
     The earlier extracts are sent first, then the latest day's. A known manager's name is updated,
-    but the team stays as it was inserted. Without a `database`, a new SQLite file in the scratch
-    folder stands in for one.
+    but the team stays as it was inserted. A trial without a `database` exports to a new SQLite
+    file in the scratch folder.
     """
+    if settings.output_dir and not database:
+        raise ValueError("pass the database to export to")
     raw = Run(spark, data_dir, settings).read("raw_managers").select(*MANAGERS.names, "load_ts")
     database = database or _scratch_database(spark, table)
     is_latest = F.coalesce(F.col("load_ts").cast("date") == max_load_day(raw), F.lit(False))

@@ -52,17 +52,18 @@ def fee_categorise(
     data_dir: str,
     settings: Settings = TRIAL,
     codes: Mapping[int, Sequence[str]] = CHARGEBACK_CATEGORIES,
+    keep_staged: bool = False,
 ) -> DataFrame:
     """Give raw fees their fixed categories; append new keys and update known ones.
 
     Fees outside `codes` get null categories, so the target, `categorised_fees`, is kept apart from
-    the stage that the dimension categorises.
+    the stage that the dimension categorises. With `keep_staged`, known keys are left alone.
     """
     run = Run(spark, data_dir, settings)
     stage = run.target("categorised_fees")
     incoming = map_codes(run.read("raw_fees"), "fee_id", codes, CATEGORIES)
     stage.rewrite(
-        lambda staged: append_or_update(staged, incoming, FEE_KEY, _NEWEST_ROW),
+        lambda staged: append_or_update(staged, incoming, FEE_KEY, _NEWEST_ROW, keep_staged),
         run.id("fee_categorise"),
         touching=incoming,
     )

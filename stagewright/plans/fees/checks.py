@@ -28,7 +28,7 @@ def fee_merge_conflicts(
     All three tables are counted per key before they are joined, so nothing fans out.
     """
     run = Run(spark, data_dir, settings)
-    day = require_keys(run.inputs.read_recent("raw_fees"), FEE_KEY)
+    day = require_keys(run.read_recent("raw_fees"), FEE_KEY)
     incoming = day.groupBy(*FEE_KEY).agg(F.count("*").alias("incoming_rows"))
     listed = run.read("fee_dimension").groupBy("fee_id").agg(F.count("*").alias("dimension_rows"))
     matching = F.count_if(staged_by(run.time))
@@ -124,3 +124,32 @@ def missing_fee_periods(
         month_as_period(F.col("month") + F.col("gap_months")).alias("gap_end"),
         "gap_months",
     )
+
+
+def fee_amount_outliers(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = TRIAL,
+    factor: int = 20,
+    min_months: int = 3,
+) -> DataFrame:
+    """Find loaded fees that are zero, or many times what the account usually pays for that fee.
+
+    The loader passes such amounts, since they are valid numbers. Only a key's newest line counts,
+    so corrected amounts are not listed. The usual amount is the lower median of the account's
+    months, of which there must be `min_months`.
+    """
+    raw = Run(spark, data_dir, settings).read("raw_fees")
+    monthly = require_keys(newest_fees(raw.where(is_valid_period())), ["fee_value"])
+    # An account's fee has one row per calendar month at most.
+    history = Window.partitionBy("internal_mid", "fee_id")
+    amount, usual, months = F.col("fee_value"), F.col("usual_value"), F.size("amounts")
+    compared = (
+        monthly.withColumn("amounts", F.sort_array(F.collect_list(amount).over(history)))
+        .where(months >= min_months)
+        .withColumn("usual_value", F.get("amounts", ((months - 1) / 2).cast("int")))
+        .where(usual != 0)
+        .drop("amounts")
+    )
+    rules = [(amount == 0, "zero"), (F.abs(amount) >= F.abs(usual) * factor, "too_large")]
+    return require_keys(classify(compared, rules, "finding"), ["finding"])

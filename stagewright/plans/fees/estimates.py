@@ -113,7 +113,7 @@ def approx_staged_key_screen(
     blocks = layout.build(staged)
     summary = run.table("staged_key_filter").create_if_missing(blocks.schema)
     summary.overwrite(blocks, state={"blocks": str(layout.blocks)})
-    return screen_fee_keys(run.inputs.read_recent("raw_fees"), summary)
+    return screen_fee_keys(run.read_recent("raw_fees"), summary)
 
 
 def screen_fee_keys(fees: DataFrame, summary: Table) -> DataFrame:

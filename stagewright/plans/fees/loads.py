@@ -50,7 +50,7 @@ def pending_fees(run: Run, merged_through: date = DEFAULT_MERGED_THROUGH) -> Dat
     stage = run.published("stage_fees")
     if stage and (stored := stage.state().get(_MERGED_THROUGH)):
         merged_through = date.fromisoformat(stored)
-    later = run.inputs.read_recent("raw_fees", merged_through + timedelta(days=1))
+    later = run.read_recent("raw_fees", merged_through + timedelta(days=1))
     return categorised(newest_fees(later), run.read("fee_dimension"))
 
 
@@ -66,7 +66,7 @@ def fee_incremental_load(
     run = Run(spark, data_dir, settings)
     stage, run_id = run.target("stage_fees"), run.id("fee_incremental_load")
     if not stage.has_applied(run_id):
-        day = require_keys(run.inputs.read_recent("raw_fees"), FEE_KEY).drop(*LINEAGE)
+        day = require_keys(run.read_recent("raw_fees"), FEE_KEY).drop(*LINEAGE)
         source = materialise(enrich(day, run.read("fee_dimension"), ["fee_id"]))
 
         def report_and_merge(staged: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """What every job needs to know: where its tables are, and which run it belongs to."""
 
 import dataclasses
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from stagewright.functions.calendar import time_literal
 from stagewright.operators.joins import unmatched
 from stagewright.plans.targets import TARGETS
+from stagewright.schemas import INPUT_SCHEMAS
 from stagewright.sources.catalog import open_warehouse
 from stagewright.sources.folders import list_files
 from stagewright.sources.scratch import new_scratch_folder
@@ -29,6 +30,8 @@ class Settings:
             starting a job again with the same time applies nothing twice.
         landing_dir: a folder tree of delivered files, to use in place of `landing_files`.
         strict: fail on conflicting or ambiguous input, rather than report it and carry on.
+        check_inputs: outside a trial, verify an input's columns before using it, so that a renamed
+            column cannot overwrite published values with nulls.
         backlog_batches: about how many batches a streaming job takes to read all present files.
     """
 
@@ -36,6 +39,7 @@ class Settings:
     run_time: datetime = DEFAULT_RUN_TIME
     landing_dir: str | None = None
     strict: bool = False
+    check_inputs: bool = True
     backlog_batches: int = 3
 
 
@@ -70,8 +74,15 @@ class Run:
 
     def read(self, name: str) -> DataFrame:
         """An input table; a stage table as last published, if jobs have taken it over."""
-        table = self.published(name) if name in TARGETS else None
-        return table.read() if table else self.inputs.read_table(name)
+        if name in TARGETS and (table := self.published(name)):
+            return table.read()
+        self._check(name)
+        return self.inputs.read_table(name)
+
+    def read_recent(self, name: str, first_day: date | None = None) -> DataFrame:
+        """A raw table's rows from `first_day` on, by default those of its latest load day."""
+        self._check(name)
+        return self.inputs.read_recent(name, first_day)
 
     def published(self, name: str) -> Table | None:
         """A table that earlier runs have left in the output folder. A trial finds none."""
@@ -83,7 +94,7 @@ class Run:
         """The delivered files. Filter them by path, then pass them to `with_content`."""
         if self.settings.landing_dir:
             return list_files(self.spark, self.settings.landing_dir)
-        return self.inputs.read_table("landing_files")
+        return self.read("landing_files")
 
     def table(self, name: str) -> Table:
         """A table in the output folder, which need not exist."""
@@ -121,6 +132,10 @@ class Run:
         table = self.table(name)
         return unmatched(rows, table.read(), ["path"]) if table.exists() else rows
 
+    def _check(self, name: str) -> None:
+        if self.settings.output_dir and self.settings.check_inputs and name in INPUT_SCHEMAS:
+            self.inputs.check_columns([name])
+
 
 def create_targets(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """Set up the missing target tables in `output_dir`, for the stage tables in `data_dir`.

@@ -35,7 +35,7 @@ def run_steps(run: Run, name: str, inputs: Sequence[str], steps: Sequence[Step])
     again, finds its run already applied to its table, and changes nothing.
     """
     run.inputs.check_columns(inputs)
-    settings = dataclasses.replace(run.settings, output_dir=run.output_dir)
+    settings = dataclasses.replace(run.settings, output_dir=run.output_dir, check_inputs=False)
     log = run.table("run_log").create_if_missing(RUN_LOG)
     for number, step in enumerate(steps, start=1):
         job = step.job.__name__

@@ -3,15 +3,20 @@ from datetime import datetime
 
 import pytest
 
+from stagewright.definitions import sql_definition
 from stagewright.plans.accounts.checks import account_snapshot_diff, orphan_accounts
-from stagewright.plans.accounts.roles import account_hierarchy, chain_levels_unbounded
+from stagewright.plans.accounts.roles import (
+    account_hierarchy,
+    chain_levels_unbounded,
+    role_transitions,
+)
 from stagewright.plans.accounts.staging import (
     account_append_new,
     account_partial_upsert,
     settlement_flag,
 )
 from stagewright.plans.accounts.structure import hierarchy_fee_rollup
-from tests.support import assert_rows, records, tuples, write_warehouse
+from tests.support import assert_rows, bag, duck, records, tuples, write_warehouse
 
 # Account, parent, type and the role that it must get; the merchant of all is M.
 HIERARCHY = [
@@ -95,6 +100,19 @@ def test_settlement_keeps_the_stages_role_columns(spark, known_and_new, publishi
     )
 
 
+def test_settlement_can_leave_known_accounts_alone(spark, known_and_new):
+    merged = settlement_flag(spark, known_and_new, prefixes=["99"], keep_staged=True)
+    flags = merged.select("sort_code", "settlement_flag")
+    assert_rows(flags, ("11", None), ("99", True), ("", False))
+
+
+def test_reports_use_the_roles_that_the_run_has_published(spark, awkward_dir, publishing):
+    settings = publishing(awkward_dir)
+    account_hierarchy(spark, awkward_dir, settings)
+    expected = duck(awkward_dir, sql_definition("role_transitions"))
+    assert bag(role_transitions(spark, awkward_dir, settings)) == bag(expected)
+
+
 def test_partial_upsert_takes_its_columns_from_the_caller(spark, known_and_new):
     merged = account_partial_upsert(spark, known_and_new, update_columns=["sort_code"])
     assert_rows(

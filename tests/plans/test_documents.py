@@ -1,10 +1,11 @@
 import re
 
 from stagewright.definitions import sql_definition
-from stagewright.plans.documents.text import document_pages, document_text
+from stagewright.plans.documents.text import document_account_index, document_pages, document_text
 from stagewright.plans.documents.upload import folder_upload
 from tests.awkward_tables import FILES
-from tests.support import assert_rows, bag, duck, tuples, write_tree
+from tests.sample_pdf import make_pdf
+from tests.support import assert_rows, bag, duck, records, tuples, write_tree
 
 
 def test_pdfs_in_a_folder_give_texts_or_reasons(spark, empty_dir, tmp_path, publishing, published):
@@ -53,6 +54,23 @@ def test_print_texts_are_the_pages_without_separators(spark, awkward_dir, publis
     )
 
 
+def test_the_index_links_both_kinds_of_document_to_accounts(spark, warehouse):
+    # Statements and account numbers made up for the test.
+    pdf = make_pdf([["Welcome"], ["Account 000000001"], ["account", "000000001"]])
+    print_file = b"account 1234567890\faccount 000000002, account 000000001"
+    files = [("a.pdf", pdf), ("b.txt", print_file), ("c.txt", b"\xff"), ("d.csv", print_file)]
+    data = warehouse(
+        landing_files=records("path content", *files),
+        raw_accounts=records("internal_mid merchant_mid", ("000000001", None), ("000000001", "M")),
+    )
+    assert_rows(
+        document_account_index(spark, data),
+        ("a.pdf", "000000001", 2, 2, True, "M"),
+        ("b.txt", "000000001", 2, 1, True, "M"),
+        ("b.txt", "000000002", 2, 1, False, None),
+    )
+
+
 def test_upload_lands_each_file_once_and_unchanged(
     spark, awkward_dir, tmp_path, publishing, published
 ):

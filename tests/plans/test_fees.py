@@ -9,6 +9,7 @@ from stagewright.plans.fees.categories import (
     fee_category_backfill,
     fee_lookup_enrich,
 )
+from stagewright.plans.fees.checks import fee_amount_outliers
 from stagewright.plans.fees.files import fee_file_ingest, fee_files_to_stage
 from stagewright.plans.fees.loads import (
     fee_catch_up_load,
@@ -153,6 +154,19 @@ def test_the_two_routes_together_hold_the_input(spark, contested_day, publishing
     assert_rows(existing.select("internal_mid"), ("known",), ("clash",), ("clash",), ("skipped",))
 
 
+def test_zero_and_hundredfold_amounts_are_found_unless_corrected(spark, warehouse):
+    amounts = [(1, "10"), (2, "0"), (3, "11"), (4, "1100"), (5, "9")]
+    lines = [(f"2023-0{month}", amount, NOW) for month, amount in amounts]
+    lines.append(("2023-05", "900", EARLIER))
+    fees = records("period fee_value load_ts", *lines, internal_mid="A", fee_id=8)
+    found = fee_amount_outliers(spark, warehouse(raw_fees=fees))
+    assert_rows(
+        found.select("period", "usual_value", "finding"),
+        ("2023-02", "10.00", "zero"),
+        ("2023-04", "10.00", "too_large"),
+    )
+
+
 def test_long_statements_continue_on_further_sheets(spark, awkward_dir, publishing, published):
     statements = account_fee_statements(spark, awkward_dir, publishing(awkward_dir), sheet_lines=3)
     assert bag(statements) == bag(duck(awkward_dir, sql_definition("account_fee_statements")))

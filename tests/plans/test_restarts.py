@@ -87,13 +87,15 @@ def test_the_daily_run_resumes_where_it_stopped(spark, awkward_dir, output_dir,
     assert published("account_roles").folders() == roles
 
 
-def test_the_daily_run_checks_all_inputs_before_it_writes(spark, warehouse, output_dir):
+def test_inputs_are_checked_before_any_write(spark, warehouse, output_dir, publishing):
     data = warehouse()
     managers = Path(data, "raw_managers.parquet")
     pq.write_table(pq.read_table(managers).drop_columns("team"), managers)
     with pytest.raises(SchemaMismatchError, match="raw_managers lacks team"):
         daily_curation_run(spark, data, Settings(output_dir))
     assert not Path(output_dir).exists()
+    with pytest.raises(SchemaMismatchError, match="raw_managers lacks team"):
+        JOBS["dimension_refresh"](spark, data, publishing(data))
 
 
 def test_the_rates_run_logs_its_six_jobs_once(spark, awkward_dir, output_dir):

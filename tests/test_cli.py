@@ -37,3 +37,15 @@ def test_a_job_is_set_up_run_and_tidied_from_the_command_line(
     assert_rows(spark.read.parquet(result), ("M", "2024-03-01", "2024-03-02 05:00:00"))
     cli.main(["superseded", f"{output_dir}/stage_merchant_status"])
     assert len(capsys.readouterr().out.splitlines()) == 1
+
+
+def test_job_parameters_are_read_in_their_declared_types(warehouse, capsys):
+    line = ("early", "2023-12", 8, "2024-01-02")
+    data = warehouse(raw_fees=records("internal_mid period fee_id load_ts", line))
+    command = ["run", "fee_change_export", "--input", data, "--run-date", "2024-02-01"]
+    cli.main([*command, "--set", "merged_through=2024-01-01", "--set", "batch_size=1"])
+    assert "early" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="the job has: merged_through, batch_size"):
+        cli.main([*command, "--set", "size=1"])
+    with pytest.raises(SystemExit, match="not a valid value"):
+        cli.main([*command, "--set", "batch_size=many"])
