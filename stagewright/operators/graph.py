@@ -8,8 +8,9 @@ neighbourhoods, so a chain of n links takes about log(n) of them.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagewright.operators.joins import enrich, matched, splittable_join
+from stagewright.operators.joins import enrich, matched
 from stagewright.operators.shaping import union_all
+from stagewright.operators.skew import splittable_join
 from stagewright.sources.scratch import materialise, materialise_counting
 
 # Routes that circle a loop double in length with every pass; no shortest route is this long.

@@ -1,7 +1,7 @@
 """Equi-joins whose left side may be dominated by one key. A null key never matches.
 
-No side is broadcast by hint: Spark does so only when it finds the side under its size threshold.
-Otherwise both sides are shuffled, and adaptive execution splits the partitions of hot keys.
+`lookup`, `matched` and `unmatched` are meant for stored tables, and salt their hot keys. `enrich`
+suits computed rows, which it reads only once.
 """
 
 from collections.abc import Sequence
@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagewright.operators.dedupe import first_per_key, latest_per_key
-from stagewright.operators.filters import all_of
 from stagewright.operators.rules import classify
 from stagewright.operators.shaping import union_all
+from stagewright.operators.skew import salted_join, splittable_join
 
 MATCH = "_match"
 
@@ -25,19 +25,6 @@ class Routed(NamedTuple):
     existing: DataFrame
 
 
-def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join in which Spark is able to split a hot key.
-
-    Spark splits a skewed partition only if both sides come straight from a shuffle. A side that was
-    just aggregated by the same keys would keep its partitioning instead, and silently turn
-    splitting off. So each key is wrapped in an expression that leaves its value as it is, but that
-    Spark does not know the side to be partitioned by.
-    """
-    aliases = {key: f"_right_{key}" for key in keys}
-    equal = all_of(F.least(key, key) == F.greatest(alias, alias) for key, alias in aliases.items())
-    return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
-
-
 def enrich(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the dimension's other columns: nulls on a miss, one row per match if its keys repeat."""
     return splittable_join(rows, dimension, keys, "left")
@@ -48,7 +35,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Unlike `enrich`, this tells a miss from a match that holds nulls, and column names may clash.
     """
-    return splittable_join(rows, table.select(*keys, F.struct("*").alias(MATCH)), keys, how)
+    return salted_join(rows, table.select(*keys, F.struct("*").alias(MATCH)), keys, how)
 
 
 def matched_value(column: str) -> Column:
@@ -58,12 +45,12 @@ def matched_value(column: str) -> Column:
 
 def matched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`."""
-    return splittable_join(rows, other.select(*keys).distinct(), keys, "left_semi")
+    return salted_join(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
 def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `other`, those with a null key included."""
-    return splittable_join(rows, other.select(*keys).distinct(), keys, "left_anti")
+    return salted_join(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
 def shared_keys(stage: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,8 +66,8 @@ def split_new_existing(incoming: DataFrame, stage: DataFrame, keys: Sequence[str
 
 def mark_in(rows: DataFrame, column: str, values: DataFrame, out: str) -> DataFrame:
     """Set `out` to whether `column` occurs in a one-column frame; never null, never fans out."""
-    found = values.toDF(column).distinct()
-    return lookup(rows, found, [column]).withColumn(out, F.isnotnull(MATCH)).drop(MATCH)
+    found = values.toDF(column).distinct().withColumn(MATCH, F.lit(True))
+    return enrich(rows, found, [column]).withColumn(out, F.isnotnull(MATCH)).drop(MATCH)
 
 
 def flag_membership(

@@ -5,7 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagewright.operators.joins import enrich, matched, splittable_join
+from stagewright.operators.joins import enrich, matched
+from stagewright.operators.skew import splittable_join
 
 
 class Frontier(NamedTuple):

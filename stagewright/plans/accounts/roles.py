@@ -25,6 +25,8 @@ CHAIN_PREFIX = "Chain_L"
 TOP_CHAIN_LEVEL = 6
 ROLE = "current_mid_type"
 
+_LAST_RUN = "last_run"
+
 
 def direct_roles(
     today: DataFrame, previous: DataFrame, role_of_type: Mapping[str, str] = ROLE_OF_TYPE
@@ -65,9 +67,9 @@ def account_hierarchy(spark: SparkSession, data_dir: str, settings: Settings = T
     that are missing today are kept, and a null today falls back on the previous value.
     """
     run = Run(spark, data_dir, settings)
-    roles = run.target("account_roles")
-    today = run.read("raw_accounts")
-    roles.rewrite(lambda previous: assign_roles(today, previous), run.id("account_hierarchy"))
+    roles, run_id = run.target("account_roles"), run.id("account_hierarchy")
+    if not roles.has_applied(run_id):
+        roles.overwrite(current_roles(run), run_id, state={_LAST_RUN: run_id.key})
     return roles.read()
 
 
@@ -102,4 +104,9 @@ def role_transitions(spark: SparkSession, data_dir: str, settings: Settings = TR
 
 def _previous_snapshot(run: Run) -> DataFrame:
     roles = run.published("account_roles")
-    return roles.read() if roles else run.inputs.read_table("stage_accounts")
+    if not roles:
+        return run.inputs.read_table("stage_accounts")
+    if _LAST_RUN not in roles.state():
+        return roles.read()
+    # Pairing multiplies the rows of a repeated id. Fed back whole, they would double every day.
+    return roles.read().drop("previous_mid_type").distinct()

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from stagewright.functions.totals import total
 from stagewright.operators.filters import require_keys
 from stagewright.operators.graph import connected_groups, loop_groups, nearest_goal, reachable_pairs
-from stagewright.operators.joins import enrich, matched, splittable_join, unmatched
+from stagewright.operators.joins import enrich, matched, unmatched
 from stagewright.operators.shaping import union_all
+from stagewright.operators.skew import splittable_join
 from stagewright.plans.run import TRIAL, Run, Settings
 from stagewright.schemas import ACCOUNT_KEY, PNL_KEY
 from stagewright.sources.scratch import materialise

@@ -127,7 +127,8 @@ def first_staged_match(spark: SparkSession, data_dir: str, settings: Settings =
     run = Run(spark, data_dir, settings)
     details = ["period", "fee_id", "fee_value"]
     staged = run.read("stage_fees").select(*ACCOUNT_KEY, "insert_ts", *details)
-    found = first_match(run.read("raw_fees"), staged, ACCOUNT_KEY, ["insert_ts", *details])
+    incoming = run.read("raw_fees").select(*ACCOUNT_KEY, *details)
+    found = first_match(incoming, staged, ACCOUNT_KEY, ["insert_ts", *details])
     routed = found.select(
         *ACCOUNT_KEY,
         *details,

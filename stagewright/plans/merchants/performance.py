@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stagewright.functions.calendar import is_valid_period
 from stagewright.functions.totals import total
 from stagewright.operators.filters import eligible, require_keys
-from stagewright.operators.joins import splittable_join
 from stagewright.operators.shaping import union_all
+from stagewright.operators.skew import splittable_join
 from stagewright.plans.accounts.ownership import account_attribute
 from stagewright.plans.fees.categories import CHARGEBACK_CATEGORIES
 from stagewright.plans.run import TRIAL, Run, Settings

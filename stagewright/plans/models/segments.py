@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagewright.operators.joins import splittable_join
+from stagewright.operators.skew import splittable_join
 from stagewright.plans.accounts.ownership import account_attribute
 from stagewright.plans.fees.loads import categorised
 from stagewright.plans.run import TRIAL, Run, Settings

@@ -53,4 +53,4 @@ def run_steps(run: Run, name: str, inputs: Sequence[str], steps: Sequence[Step])
         labels = {"run": F.lit(name), "run_ts": run.time, "job": F.lit(job), "step": F.lit(number)}
         log.append(counts.withColumns(labels), entry_id)
     of_this_run = (F.col("run") == name) & (F.col("run_ts") == run.time)
-    return log.read().where(of_this_run).drop("run", "run_ts")
+    return log.read().where(of_this_run).drop("run", "run_ts").orderBy("step")

@@ -1,20 +1,25 @@
-"""A Spark session with the settings that suit the jobs. Any other session works as well."""
+"""The Spark settings that suit the jobs. They affect speed only, never the results."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# The library's own writes use these in any session that has not chosen other values.
+JOIN_SETTINGS = {
     # One account can hold a third of a table, so splitting it is worth a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Decoded rows are several times larger than Parquet files; broadcasts are decided on this.
     "spark.sql.sources.fileCompressionFactor": "8",
     # Skip the sorts of a join once the partitions of one side are measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Beyond 2,000 partitions Spark otherwise averages block sizes, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The jobs run many short queries. These three cut the fixed cost of each: Python call sites
     # are not recorded, generated code is kept, and tasks need no class loader per session.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,11 +32,24 @@ def build_session(
     app_name: str, master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    settings = {**RECOMMENDED_SETTINGS, **(overrides or {})}
+    settings = {**STARTUP_SETTINGS, **JOIN_SETTINGS, **(overrides or {})}
     builder = SparkSession.builder.appName(app_name).config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of the settings that the session has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions into which the session shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,6 +10,7 @@ import tempfile
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stagewright.session import JOIN_SETTINGS, defaults
 from stagewright.sources.storage import Storage, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -41,7 +42,8 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table, and read them from there."""
     spark = rows.sparkSession
     path = join_path(new_scratch_folder(spark), "rows")
-    rows.write.parquet(path)
+    with defaults(spark, JOIN_SETTINGS):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from stagewright.functions.rendering import LOSSLESS_JSON
 from stagewright.operators.shaping import conform, empty_frame
+from stagewright.session import JOIN_SETTINGS, defaults
 from stagewright.sources.storage import Storage, join_path
 
 _DATA = "data"
@@ -189,7 +190,8 @@ class Table:
             labelled = rows.withColumn(_PARTITION, F.expr(version.partition_by))
             writer = labelled.write.partitionBy(_PARTITION)
         options = _FORMAT_OPTIONS.get(version.file_format, {})
-        writer.save(self._locate(folder), version.file_format, **options)
+        with defaults(rows.sparkSession, JOIN_SETTINGS):
+            writer.save(self._locate(folder), version.file_format, **options)
         return self._written_folders(version, folder)
 
     def _written_folders(self, version: _Version, folder: str) -> dict[str, str | None]:

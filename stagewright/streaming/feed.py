@@ -1,13 +1,12 @@
 """Reading warehouse tables as streams, and applying each batch exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from stagewright.plans.run import Run
 from stagewright.schemas import INPUT_SCHEMAS
-from stagewright.session import shuffle_partitions
+from stagewright.session import defaults, shuffle_partitions
 from stagewright.sources.scratch import materialise
 from stagewright.sources.storage import Storage, join_path
 from stagewright.sources.tables import RunId
@@ -73,19 +72,6 @@ class Feed:
 
         checkpoint = join_path(self.run.output_dir, "streams", self.job, "checkpoint")
         writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(availableNow=True)
-        with _defaults(self.run.spark, _STATE_ON_DISK):
+        with defaults(self.run.spark, _STATE_ON_DISK):
             query = writer.start(checkpointLocation=checkpoint)
         query.awaitTermination()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a while, those of the settings that the session has not chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

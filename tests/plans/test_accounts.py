@@ -77,6 +77,12 @@ def test_one_runs_roles_are_the_next_runs_previous_snapshot(spark, warehouse, pu
     )
 
 
+def test_a_repeated_id_does_not_multiply_from_day_to_day(spark, warehouse, publishing):
+    data = warehouse(raw_accounts=records("internal_mid account_type", ("A", "OUT"), ("A", "CHN")))
+    days = [publishing(data, run_time=datetime(2024, 2, day)) for day in (1, 2, 3)]
+    assert [account_hierarchy(spark, data, day).count() for day in days] == [2, 4, 4]
+
+
 @pytest.fixture
 def known_and_new(warehouse):
     columns = "internal_mid parent_mid sort_code"
