@@ -54,12 +54,8 @@ from stagewright.plans.fees.estimates import (
     fee_audit_sample,
 )
 from stagewright.plans.fees.files import fee_file_ingest, fee_files_to_stage
-from stagewright.plans.fees.loads import (
-    fee_catch_up_load,
-    fee_incremental_load,
-    fee_stage_repair,
-    first_staged_match,
-)
+from stagewright.plans.fees.loads import fee_catch_up_load, fee_incremental_load, first_staged_match
+from stagewright.plans.fees.repair import fee_stage_repair
 from stagewright.plans.fees.statements import account_fee_statements
 from stagewright.plans.merchants.performance import merchant_performance, top_chargeback_merchants
 from stagewright.plans.merchants.portfolios import manager_portfolio
@@ -127,8 +123,8 @@ _ALL = (
     fee_files_to_stage,
     fee_incremental_load,
     fee_catch_up_load,
-    fee_stage_repair,
     first_staged_match,
+    fee_stage_repair,
     account_fee_statements,
     merchant_performance,
     top_chargeback_merchants,

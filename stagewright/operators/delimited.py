@@ -49,7 +49,7 @@ def delimited_lines(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _plain_name(name: Column) -> Column:
-    return F.lower(F.ltrim(F.trim(name), F.lit("_")))
+    return F.lower(F.regexp_replace(F.trim(name), r"\A_+", ""))
 
 
 def _spread_lines(files: DataFrame) -> DataFrame:

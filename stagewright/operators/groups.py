@@ -98,9 +98,12 @@ class OrderedGroups:
 
 
 def collect_by_key(rows: DataFrame, groups: OrderedGroups, item: Column, out: str) -> DataFrame:
-    """Each group's items as an ordered array; a large group goes on under a higher `part_no`."""
+    """Each group's items as an ordered array, of at most `groups.block_rows` items per row.
+
+    `part_no` is 0 for a group that fits in one row, and positive and ascending for the others.
+    """
     items = F.sort_array(F.collect_list(F.struct(*groups.order, item.alias("_item"))))["_item"]
-    part_no = F.coalesce(BLOCK, F.lit(0)).alias("part_no")
+    part_no = F.coalesce(F.col(BLOCK) + 1, F.lit(0)).alias("part_no")
     return groups.split(rows).groupBy(*groups.keys, part_no).agg(items.alias(out))
 
 

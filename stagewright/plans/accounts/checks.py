@@ -99,7 +99,7 @@ def orphan_accounts(spark: SparkSession, data_dir: str, settings: Settings = TRI
 
 
 def _bare_id() -> Column:
-    return F.ltrim(F.trim("internal_mid"), F.lit("0")).alias("bare_id")
+    return F.regexp_replace(F.trim("internal_mid"), r"\A0+", "").alias("bare_id")
 
 
 def _stack(run: Run, tables: list[str], *columns: str) -> DataFrame:

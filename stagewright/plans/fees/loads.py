@@ -1,4 +1,4 @@
-"""Merging loaded fee lines into `stage_fees`, and keeping that table fit to be merged into."""
+"""Merging loaded fee lines into `stage_fees`."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewright.operators.dedupe import latest_per_key
-from stagewright.operators.filters import is_complete, require_keys
-from stagewright.operators.joins import MATCH, enrich, first_match, lookup, matched_value
+from stagewright.operators.filters import require_keys
+from stagewright.operators.joins import MATCH, enrich, first_match, matched_value
 from stagewright.operators.merge import OnRepeat, conflicting_rows, staged_by, upsert_audited
-from stagewright.operators.shaping import union_tagged
 from stagewright.plans.fees.categories import fee_definitions
 from stagewright.plans.run import TRIAL, Run, Settings, StrictModeError
 from stagewright.schemas import ACCOUNT_KEY, CATEGORIES, FEE_KEY, LINEAGE
@@ -103,22 +102,6 @@ def fee_catch_up_load(
     return stage.read().drop(*LINEAGE)
 
 
-def fee_stage_repair(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
-    """Cut `stage_fees` down to one row per key, with an insert time that later merges can match.
-
-    What is taken out goes to `removed_fees`, where `copies` says how many equal rows a row stands
-    for. Returns the repaired stage, with the number of rows that each key had.
-    """
-    run = Run(spark, data_dir, settings)
-    stage, run_id = run.target("stage_fees"), run.id("fee_stage_repair")
-    # The quarantine goes first: after a stop in between, the stage is still there to repair.
-    surplus = _surplus_rows(stage.read()).withColumn("removed_ts", run.time)
-    removed = run.append("removed_fees", surplus, run_id).where(F.col("removed_ts") == run.time)
-    stage.rewrite(lambda staged: _repaired(staged, run.time), run_id)
-    removed_per_key = removed.groupBy(*FEE_KEY).agg((F.sum("copies") + 1).alias("copies"))
-    return enrich(stage.read().drop(*LINEAGE), removed_per_key, FEE_KEY).fillna({"copies": 1})
-
-
 def first_staged_match(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
     """Route each raw fee by whether its account is staged, with that account's first staged fee.
 
@@ -138,30 +121,3 @@ def first_staged_match(spark: SparkSession, data_dir: str, settings: Settings =
     outputs = run.table("routed_fees").create_if_missing(routed.schema, partition_by="route")
     outputs.overwrite(routed)
     return outputs.read()
-
-
-def _survivors(staged: DataFrame, **aggregates: Column) -> DataFrame:
-    order = ["update_ts", *FEE_VALUES]
-    return latest_per_key(require_keys(staged, FEE_KEY), FEE_KEY, order, **aggregates)
-
-
-def _repaired(staged: DataFrame, as_of: Column) -> DataFrame:
-    first_staged = F.min(F.when(staged_by(as_of), F.col("insert_ts")))
-    survivors = _survivors(staged, first_staged=first_staged)
-    return survivors.withColumn("insert_ts", F.coalesce("first_staged", as_of))
-
-
-def _surplus_rows(staged: DataFrame) -> DataFrame:
-    """The distinct rows that `_repaired` leaves out, each with its `copies` and the `reason`."""
-    copies = F.count("*").alias("copies")
-    incomplete = staged.where(~is_complete(FEE_KEY)).groupBy(*staged.columns).agg(copies)
-    contested = _survivors(staged, size=F.count("*")).where(F.col("size") > 1).drop("size")
-    survives = (F.col(MATCH) == F.struct(*staged.columns)).cast("int").alias("survives")
-    repeats = (
-        lookup(staged, contested, FEE_KEY, "inner")
-        .groupBy(*staged.columns, survives)
-        .agg(copies)
-        .select(*staged.columns, (F.col("copies") - F.col("survives")).alias("copies"))
-        .where(F.col("copies") > 0)
-    )
-    return union_tagged({"incomplete_key": incomplete, "repeated_key": repeats}, "reason")

@@ -46,13 +46,19 @@ def _as_text(sheets: DataFrame) -> DataFrame:
     rendered = sheets.select(
         *_STATEMENT,
         "part_no",
-        F.size("lines").alias("line_count"),
-        F.aggregate("lines", money_or_zero(F.lit(0)), add).alias("amount"),
-        F.array_join(F.transform("lines", render), _SEPARATOR).alias("text"),
+        F.size("lines").cast("long").alias("line_count"),
+        F.aggregate("lines", money_or_zero(F.lit(0)), add).alias("fee_total"),
+        F.array_join(F.transform("lines", render), _SEPARATOR).alias("lines"),
     )
-    texts = F.sort_array(F.collect_list(F.struct("part_no", "text")))["text"]
-    return rendered.groupBy(*_STATEMENT).agg(
-        F.sum("line_count").alias("line_count"),
-        total("amount").alias("fee_total"),
-        F.array_join(texts, _SEPARATOR).alias("lines"),
+    is_whole = F.col("part_no") == 0
+    texts = F.sort_array(F.collect_list(F.struct("part_no", "lines")))["lines"]
+    put_together = (
+        rendered.where(~is_whole)
+        .groupBy(*_STATEMENT)
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            total("fee_total").alias("fee_total"),
+            F.array_join(texts, _SEPARATOR).alias("lines"),
+        )
     )
+    return rendered.where(is_whole).drop("part_no").unionByName(put_together)

@@ -11,12 +11,8 @@ from stagewright.plans.fees.categories import (
 )
 from stagewright.plans.fees.checks import fee_amount_outliers
 from stagewright.plans.fees.files import fee_file_ingest, fee_files_to_stage
-from stagewright.plans.fees.loads import (
-    fee_catch_up_load,
-    fee_incremental_load,
-    fee_stage_repair,
-    first_staged_match,
-)
+from stagewright.plans.fees.loads import fee_catch_up_load, fee_incremental_load, first_staged_match
+from stagewright.plans.fees.repair import fee_stage_repair
 from stagewright.plans.fees.statements import account_fee_statements
 from stagewright.plans.run import StrictModeError
 from stagewright.schemas import FEE_KEY
