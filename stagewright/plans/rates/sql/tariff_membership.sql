@@ -1,6 +1,8 @@
-SELECT internal_mid,
-       if(internal_mid IS NULL, is_member, EXISTS (
-           FROM raw_accounts a JOIN raw_members USING (external_mid)
-           WHERE a.internal_mid = t.internal_mid)) AS is_member,
+WITH enrolled AS (
+    SELECT DISTINCT internal_mid FROM raw_accounts
+    WHERE external_mid IN (SELECT DISTINCT external_mid FROM raw_members)
+)
+SELECT t.internal_mid,
+       if(t.internal_mid IS NULL, is_member, e.internal_mid IS NOT NULL) AS is_member,
        service_rate
-FROM stage_tariffs t
+FROM stage_tariffs t LEFT JOIN enrolled e ON t.internal_mid = e.internal_mid

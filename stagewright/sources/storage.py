@@ -30,6 +30,10 @@ class Storage:
         """Whether a folder is at the path."""
         return self._files.isDirectory(self._path(path))
 
+    def modified(self, path: str) -> int:
+        """When a file was last changed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path(path)).getModificationTime()
+
     def count_files(self, folder: str) -> int:
         """The number of files below a folder, at any depth."""
         return self._files.getContentSummary(self._path(folder)).getFileCount()

@@ -39,13 +39,14 @@ class Feed:
         A table that is a folder is watched for new files. One that is a single file can only be
         taken whole by Spark, so it is first rewritten, once, as a folder.
         """
-        spark, folder = self.run.spark, self.run.inputs.path(name)
-        if not Storage(spark, folder).is_folder(folder):
-            folder = self._copy_as_folder(name)
-        files = Storage(spark, folder).count_files(folder)
+        spark, rows, path = self.run.spark, self.run.read(name), self.run.inputs.path(name)
+        storage = Storage(spark, path)
+        if not storage.is_folder(path):
+            path = self._copy_as_folder(name, rows, storage.modified(path))
+        files = Storage(spark, path).count_files(path)
         files_per_batch = max(1, files // self.run.settings.backlog_batches)
         reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
     def consume(self, rows: DataFrame, handle: BatchHandler) -> None:
         """Pass every new row to `handle`, batch by batch, until the stream has caught up."""
@@ -57,11 +58,14 @@ class Feed:
         # often the handler reads the rows, and even if its tables hold them already.
         self._drain(aggregates, "update", lambda rows, batch: handle(materialise(rows), batch))
 
-    def _copy_as_folder(self, name: str) -> str:
-        rows = self.run.inputs.read_table(name)
-        files = max(self.run.settings.backlog_batches, shuffle_partitions(self.run.spark))
+    def _copy_as_folder(self, name: str, rows: DataFrame, modified: int) -> str:
         copy = self.run.table(f"streams/{self.job}/{name}").create_if_missing(rows.schema)
-        copy.append(rows.repartition(files), RunId("copy", name))
+        original = {"modified": str(modified)}
+        if not copy.state():
+            files = max(self.run.settings.backlog_batches, shuffle_partitions(self.run.spark))
+            copy.overwrite(rows.repartition(files), state=original)
+        elif copy.state() != original:
+            raise ValueError(f"{name} was replaced; a stream needs new rows as files in a folder")
         return copy.folders()[0]
 
     def _drain(self, rows: DataFrame, mode: str, handle: BatchHandler) -> None:

@@ -71,6 +71,14 @@ def test_a_batch_that_was_published_just_before_a_stop_is_not_applied_again(
     assert Path(output_dir, "streams", job, "checkpoint", "commits", "2").exists()
 
 
+def test_a_replaced_input_file_is_not_silently_ignored(spark, warehouse, publishing):
+    data = warehouse()
+    stream_load_sessions(spark, data, publishing(data))
+    warehouse(raw_fees=records("file_name load_ts", ("f", "2024-01-30")))
+    with pytest.raises(ValueError, match="raw_fees was replaced"):
+        stream_load_sessions(spark, data, publishing(data))
+
+
 def test_a_late_row_unites_two_sessions(spark, data, publishing):
     def sessions_after(*times):
         rows = [(f"2024-01-30 {time}",) for time in times]
