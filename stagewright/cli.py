@@ -1,4 +1,4 @@
-"""The command line: list the jobs, set up an output folder, run a job, or find old table files."""
+"""The command line: list the jobs, set up an output folder, run a job, or look after a table."""
 
 import argparse
 import inspect
@@ -58,6 +58,10 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--append-to", help="append the result to this catalog table")
     run.set_defaults(command=_run_job)
 
+    compact = commands.add_parser("compact", help="rewrite a table as few, well-sized files")
+    compact.add_argument("table", help="the path of a published table")
+    compact.set_defaults(command=_compact)
+
     superseded = commands.add_parser("superseded", help="list the folders a table no longer uses")
     superseded.add_argument("table", help="the path of a published table")
     superseded.set_defaults(command=_list_superseded)
@@ -107,6 +111,10 @@ def _run_job(options: argparse.Namespace) -> None:
         result.show()
 
 
+def _compact(options: argparse.Namespace) -> None:
+    Table(build_session("stagewright compact"), options.table).compact()
+
+
 def _list_superseded(options: argparse.Namespace) -> None:
     table = Table(build_session("stagewright superseded"), options.table)
     for folder in table.superseded_folders():

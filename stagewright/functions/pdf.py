@@ -82,14 +82,14 @@ def _decoded(entries: bytes, stream: bytes) -> bytes:
 
 
 def _shown_text(stream: bytes) -> str:
-    """The literal strings of a content stream, with a line feed wherever a new line starts."""
-    shown, depth = bytearray(), 0
+    """The literal strings of a content stream, with a line feed between lines."""
+    shown, depth, new_line = bytearray(), 0, False
     for token in _TOKEN.findall(stream):
         if token == b"(":
-            shown += token if depth else b""
-            depth += 1
+            shown += token if depth else b"\n" * new_line
+            depth, new_line = depth + 1, False
         elif not depth:
-            shown += b"\n" if shown and _NEW_LINE.search(token) else b""
+            new_line |= bool(shown and _NEW_LINE.search(token))
         elif token == b")":
             depth -= 1
             shown += token if depth else b""

@@ -47,6 +47,12 @@ def with_current_categories(fees: DataFrame, dimension: DataFrame) -> DataFrame:
     return backfill(fees, dimension, ["fee_id"], CATEGORIES)
 
 
+def mark_stale(fees: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Add `is_stale`: true where `with_current_categories` would change the row."""
+    found = lookup(fees, fee_definitions(dimension), ["fee_id"])
+    return found.withColumn("is_stale", F.col(MATCH) != F.struct("fee_id", *CATEGORIES)).drop(MATCH)
+
+
 def fee_categorise(
     spark: SparkSession,
     data_dir: str,
@@ -73,12 +79,17 @@ def fee_categorise(
 def fee_category_backfill(
     spark: SparkSession, data_dir: str, settings: Settings = TRIAL
 ) -> DataFrame:
-    """Apply the current dimension to the whole history in `stage_fees`, leaving its times alone."""
+    """Apply the current dimension to the whole history in `stage_fees`, leaving its times alone.
+
+    Only months that hold a stale row are rewritten, so an unchanged dimension costs a narrow scan.
+    """
     run = Run(spark, data_dir, settings)
     stage = run.target("stage_fees")
     dimension = run.read("fee_dimension")
     stage.rewrite(
-        lambda staged: with_current_categories(staged, dimension), run.id("fee_category_backfill")
+        lambda staged: with_current_categories(staged, dimension),
+        run.id("fee_category_backfill"),
+        touching=mark_stale(stage.read(), dimension).where("is_stale"),
     )
     return stage.read().drop(*LINEAGE)
 
@@ -108,14 +119,13 @@ def fee_category_audit(spark: SparkSession, data_dir: str, settings: Settings =
         .groupBy("fee_id", *CATEGORIES)
         .agg(F.count("*").alias("row_count"), total("fee_value").alias("amount"))
     )
-    is_stale = F.col(MATCH) != F.struct("fee_id", *CATEGORIES)
     usage = (
-        lookup(variants, fee_definitions(dimension), ["fee_id"])
+        mark_stale(variants, dimension)
         .groupBy("fee_id")
         .agg(
             F.sum("row_count").alias("staged_rows"),
             total("amount").alias("fee_total"),
-            F.sum(F.when(is_stale, F.col("row_count"))).alias("stale_rows"),
+            F.sum(F.when(F.col("is_stale"), F.col("row_count"))).alias("stale_rows"),
         )
     )
     rules = [

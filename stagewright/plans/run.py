@@ -16,8 +16,6 @@ from stagewright.sources.scratch import new_scratch_folder
 from stagewright.sources.storage import join_path
 from stagewright.sources.tables import MissingTableError, RunId, Table
 
-DEFAULT_RUN_TIME = datetime(2024, 2, 1)
-
 
 @dataclasses.dataclass(frozen=True)
 class Settings:
@@ -35,15 +33,20 @@ class Settings:
         backlog_batches: about how many batches a streaming job takes to read all present files.
     """
 
-    output_dir: str | None = None
-    run_time: datetime = DEFAULT_RUN_TIME
+    output_dir: str | None
+    run_time: datetime
     landing_dir: str | None = None
     strict: bool = False
     check_inputs: bool = True
     backlog_batches: int = 3
 
+    def __post_init__(self) -> None:
+        if self.run_time.tzinfo is not None:
+            raise ValueError("give the run time in UTC, without a zone")
+
 
-TRIAL = Settings()
+# What a job does when given no settings: a trial, on the day that the sample warehouses stand at.
+TRIAL = Settings(output_dir=None, run_time=datetime(2024, 2, 1))
 
 
 class StrictModeError(ValueError):
@@ -142,7 +145,7 @@ def create_targets(spark: SparkSession, data_dir: str, output_dir: str) -> None:
 
     No rows are copied: until a job has rewritten a target, it reads the files in `data_dir`.
     """
-    run = Run(spark, data_dir, Settings(output_dir))
+    run = Run(spark, data_dir, dataclasses.replace(TRIAL, output_dir=output_dir))
     available = run.inputs.table_names()
     for name, target in TARGETS.items():
         if target.seed is None or target.seed in available:

@@ -9,6 +9,7 @@ A table takes one writer at a time. Nothing is deleted here; see `Table.supersed
 
 import dataclasses
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from typing import NamedTuple
@@ -29,6 +30,8 @@ _PARTITION = "part_key"
 _RUNS_REMEMBERED_PER_JOB = 1000
 _FORMAT_OPTIONS = {"json": LOSSLESS_JSON}
 
+_logger = logging.getLogger(__name__)
+
 
 class MissingTableError(LookupError):
     """A table was used before it was created."""
@@ -52,9 +55,6 @@ class _Version:
     applied: dict[str, list[str]]
     state: dict[str, str]
 
-    def has_applied(self, run_id: RunId | None) -> bool:
-        return run_id is not None and run_id.key in self.applied.get(run_id.job, ())
-
 
 class Table:
     """A published table. Writes match columns by name and fail if the table does not exist.
@@ -102,12 +102,12 @@ class Table:
 
     def has_applied(self, run_id: RunId) -> bool:
         """Whether the table already holds the change of this run."""
-        return self._current().has_applied(run_id)
+        return self._holds(self._current(), run_id)
 
     def append(self, rows: DataFrame, run_id: RunId | None = None) -> None:
         """Add rows without rewriting the existing ones."""
         version = self._current()
-        if not version.has_applied(run_id):
+        if not self._holds(version, run_id):
             self._publish(version, version.folders | self._write(version, rows), run_id)
 
     def overwrite(
@@ -138,12 +138,23 @@ class Table:
         which those rows fall. The others are neither read nor written.
         """
         version = self._current()
-        if version.has_applied(run_id):
+        if self._holds(version, run_id):
             return
         kept = self._untouched_folders(version, touching)
         rows = self._load(version, [folder for folder in version.folders if folder not in kept])
         self._publish(version, kept | self._write(version, change(rows)), run_id, state)
 
+    def compact(self) -> None:
+        """Rewrite the same rows as well-sized files of the table's own, as after many appends."""
+        partition_by = self._current().partition_by
+
+        def rebalanced(rows: DataFrame) -> DataFrame:
+            if partition_by is None:
+                return rows.hint("rebalance")
+            return rows.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION)
+
+        self.rewrite(rebalanced)
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for readers outside this library."""
         return [self._locate(folder) for folder in self._current().folders]
@@ -160,6 +171,12 @@ class Table:
             if folder not in version.folders
         ]
 
+    def _holds(self, version: _Version, run_id: RunId | None) -> bool:
+        if run_id is None or run_id.key not in version.applied.get(run_id.job, ()):
+            return False
+        _logger.info("%s already holds run %s of %s", self.path, run_id.key, run_id.job)
+        return True
+
     def _seed_folder(self, seed: str) -> str:
         # The seed may lie on another file system than the table.
         storage = Storage(self.spark, seed)
@@ -231,6 +248,7 @@ class Table:
     def _save(self, version: _Version) -> None:
         path = join_path(self.path, _VERSIONS, f"{version.number:010d}.json")
         self._storage.create_text(path, json.dumps(dataclasses.asdict(version)))
+        _logger.info("published version %d of %s", version.number, self.path)
 
     def _latest_version_file(self) -> str | None:
         return self._storage.last_match(join_path(self.path, _VERSIONS, "*.json"))

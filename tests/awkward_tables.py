@@ -9,7 +9,7 @@ import random
 from stagewright.schemas import INPUT_SCHEMAS
 from tests.sample_pdf import make_pdf
 
-_IDS = [f"{n:03d}" for n in range(40)] + [None, "", " 001", "1", "007 ", "￿", "\U0001f600"]
+_IDS = [f"{n:03d}" for n in range(40)] + [None, "", " 001", "1", "007 ", "\uffff", "\U0001f600"]
 _BILLED_IDS = _IDS[:6] + _IDS[-7:] + ["02", " 3 ", "999"]
 _TIMES = [
     None,
@@ -97,8 +97,9 @@ FILES = {
     "deep/er/_empty.csv": b"",
     "wide.csv": _HEADER.decode().encode("utf-16"),
     "SHOUT.CSV": _HEADER + b"005,2023-01,8,1\n",
-    "print/one.txt": "﻿a\n\f\f b é\f".encode(),
+    "print/one.txt": "\ufeffa\n\f\f b é\f".encode(),
     "print/[two] 100%.TXT": b"",
+    "print/letter.txt": b"Account\n000000001",
     "print/latin.txt": b"caf\xe9",
     "print/surrogate.txt": b"\xed\xa0\x80",
     "pdf/relevé.pdf": make_pdf([["Café (net) \\ £5"], [], ["end"]], compressed=True),

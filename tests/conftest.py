@@ -1,11 +1,12 @@
 """Fixtures for all tests. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
 
+import dataclasses
 import os
 from pathlib import Path
 
 import pytest
 
-from stagewright.plans.run import Settings, create_targets
+from stagewright.plans.run import TRIAL, create_targets
 from stagewright.session import build_session
 from stagewright.sources.tables import Table
 from tests.awkward_tables import awkward_tables
@@ -69,7 +70,7 @@ def publishing(spark, output_dir):
 
     def set_up(data_dir, **choices):
         create_targets(spark, data_dir, output_dir)
-        return Settings(output_dir, **choices)
+        return dataclasses.replace(TRIAL, output_dir=output_dir, **choices)
 
     return set_up
 

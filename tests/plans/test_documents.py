@@ -10,7 +10,7 @@ from tests.support import assert_rows, bag, duck, records, tuples, write_tree
 
 def test_pdfs_in_a_folder_give_texts_or_reasons(spark, empty_dir, tmp_path, publishing, published):
     settings = publishing(empty_dir, landing_dir=write_tree(tmp_path / "landing", FILES))
-    text = "Café (net) \\ £5\nend\n"
+    text = "Café (net) \\ £5end"
     assert_rows(
         document_text(spark, empty_dir, settings),
         ("pdf/relevé.pdf", True, 3, text, "Café(net)\\£5end"),
@@ -50,7 +50,10 @@ def test_the_caller_may_supply_the_extractor(spark, awkward_dir):
 def test_print_texts_are_the_pages_without_separators(spark, awkward_dir, publishing, published):
     document_pages(spark, awkward_dir, publishing(awkward_dir))
     assert_rows(
-        published("print_texts").read(), ("print/one.txt", "﻿a\n b é"), ("print/[two] 100%.TXT", "")
+        published("print_texts").read(),
+        ("print/one.txt", "\ufeffa\n b é"),
+        ("print/[two] 100%.TXT", ""),
+        ("print/letter.txt", "Account\n000000001"),
     )
 
 

@@ -116,6 +116,20 @@ def test_backfill_keeps_the_other_columns(spark, contested_day, publishing, publ
     assert_rows(rows, *[("Repeatable", "old.csv", None)] * 3)
 
 
+def test_backfill_rewrites_only_months_with_stale_rows(spark, warehouse, publishing, published):
+    fees = [("2023-01", 8, "current"), ("2023-01", 9, "unlisted"), ("2023-02", 8, None)]
+    data = warehouse(
+        stage_fees=records("period fee_id category_l1", *fees),
+        fee_dimension=records("fee_id category_l1", (8, "current")),
+    )
+    settings, stage = publishing(data), published("stage_fees")
+    stage.compact()
+    january, february = stage.folders()
+    backfilled = fee_category_backfill(spark, data, settings)
+    assert_rows(backfilled.select("category_l1"), ("current",), ("unlisted",), ("current",))
+    assert january in stage.folders() and february not in stage.folders()
+
+
 def test_ambiguous_lookups_are_reported_or_fail(spark, warehouse, publishing, published):
     dimension = records("fee_id category_l1", (8, "a"), (8, None), (9, "b"), (9, "b"))
     data = warehouse(stage_fees=staged(("A", "1")), fee_dimension=dimension)

@@ -1,5 +1,6 @@
 """A job that is stopped and started again leaves the same tables as one that ran through."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,6 +15,8 @@ from stagewright.sources.tables import MissingTableError, Table
 from stagewright.sources.warehouse import SchemaMismatchError
 from tests.support import bag, duck, stop_before_change, tuples
 
+RUN_TIME = datetime(2024, 2, 1)
+
 # The jobs that merge into a target, with the target and the number of changes that each publishes.
 MERGING_JOBS = {
     "account_hierarchy": ("account_roles", 1),
@@ -38,7 +41,7 @@ MERGING_JOBS = {
 @pytest.mark.parametrize("job", MERGING_JOBS)
 def test_a_missing_target_fails_the_job(spark, awkward_dir, output_dir, job):
     with pytest.raises(MissingTableError):
-        JOBS[job](spark, awkward_dir, Settings(output_dir))
+        JOBS[job](spark, awkward_dir, Settings(output_dir, RUN_TIME))
     assert not Path(output_dir).exists()
 
 
@@ -61,7 +64,7 @@ def test_a_stop_leaves_the_target_whole_and_restarts_apply_the_run_once(
 
 def test_files_reach_each_table_once_whichever_step_is_stopped(spark, awkward_dir, tmp_path):
     def tables_after(folder, stops):
-        settings = Settings(str(tmp_path / folder))
+        settings = Settings(str(tmp_path / folder), RUN_TIME)
         create_targets(spark, awkward_dir, settings.output_dir)
         for stop in stops:
             with stop_before_change(stop):
@@ -74,7 +77,7 @@ def test_files_reach_each_table_once_whichever_step_is_stopped(spark, awkward_di
 
 
 def test_the_daily_run_resumes_where_it_stopped(spark, awkward_dir, output_dir, published):
-    settings = Settings(output_dir)
+    settings = Settings(output_dir, RUN_TIME)
     # The sixth change is the log entry of the third job, whose target is published by then.
     with stop_before_change(6):
         daily_curation_run(spark, awkward_dir, settings)
@@ -92,7 +95,7 @@ def test_inputs_are_checked_before_any_write(spark, warehouse, output_dir, publi
     managers = Path(data, "raw_managers.parquet")
     pq.write_table(pq.read_table(managers).drop_columns("team"), managers)
     with pytest.raises(SchemaMismatchError, match="raw_managers lacks team"):
-        daily_curation_run(spark, data, Settings(output_dir))
+        daily_curation_run(spark, data, Settings(output_dir, RUN_TIME))
     assert not Path(output_dir).exists()
     with pytest.raises(SchemaMismatchError, match="raw_managers lacks team"):
         JOBS["dimension_refresh"](spark, data, publishing(data))
@@ -100,10 +103,8 @@ def test_inputs_are_checked_before_any_write(spark, warehouse, output_dir, publi
 
 def test_the_rates_run_logs_its_six_jobs_once(spark, awkward_dir, output_dir):
     with stop_before_change(5):
-        rates_curation_run(spark, awkward_dir, Settings(output_dir))
-    log = sorted(
-        tuples(rates_curation_run(spark, awkward_dir, Settings(output_dir))), key=lambda r: r[1]
-    )
+        rates_curation_run(spark, awkward_dir, Settings(output_dir, RUN_TIME))
+    log = tuples(rates_curation_run(spark, awkward_dir, Settings(output_dir, RUN_TIME)))
     assert [step for _, step, *_ in log] == [1, 2, 3, 4, 5, 6]
     for job, _, row_count, _ in [*log[:3], log[5]]:
         assert row_count == duck(awkward_dir, sql_definition(job)).num_rows

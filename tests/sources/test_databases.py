@@ -4,12 +4,13 @@ import itertools
 import os
 import sqlite3
 import uuid
+from contextlib import closing
 from datetime import date
 
 import pytest
 
 from stagewright.sources.databases import MYSQL, POSTGRESQL, SQLITE, Database, JdbcDatabase
-from tests.support import assert_rows, bag
+from tests.support import assert_rows
 
 PEOPLE = "id STRING, name STRING, team STRING"
 STATUS = "id STRING, changed DATE, seen TIMESTAMP_NTZ"
@@ -103,18 +104,26 @@ def test_slices_hold_null_and_repeated_values_once(spark, frame, database):
     assert_rows(stored, *STATUS_ROWS)
 
 
+@pytest.fixture
+def derby_url(spark):
+    """A database whose `status` table is filled by plain SQL, so that Spark has no hand in it."""
+    jvm, url = spark._jvm, f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
+    jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    with closing(jvm.java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
+        sql = connection.createStatement()
+        sql.execute("CREATE TABLE status (id VARCHAR(9), changed DATE, seen TIMESTAMP)")
+        for row in STATUS_ROWS:
+            values = ", ".join("NULL" if value is None else f"'{value}'" for value in row)
+            sql.execute(f"INSERT INTO status VALUES ({values})")
+    return url
+
+
 @pytest.mark.parametrize("bounds", [None, (date(2024, 1, 1), date(2024, 1, 31))])
-def test_jdbc_slices_lose_no_row_outside_their_bounds(spark, frame, bounds):
-    spark._jvm.System.setProperty(
-        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-    )
-    url, rows = f"jdbc:derby:memory:test_{uuid.uuid4().hex}", frame(STATUS, *STATUS_ROWS)
-    rows.write.jdbc(f"{url};create=true", "status")
-    stored = JdbcDatabase(url, max_connections=4).read(
-        spark, "status", rows.schema, "CHANGED", bounds
-    )
+def test_jdbc_slices_lose_no_row_outside_their_bounds(spark, frame, derby_url, bounds):
+    database = JdbcDatabase(derby_url, max_connections=4)
+    stored = database.read(spark, "status", frame(STATUS).schema, "changed", bounds)
     assert stored.rdd.getNumPartitions() == 4
-    assert bag(stored) == bag(rows)
+    assert_rows(stored, *STATUS_ROWS)
 
 
 def test_credentials_are_not_shown():

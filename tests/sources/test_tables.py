@@ -97,6 +97,16 @@ def test_only_touched_partitions_are_rewritten(absent, frame):
     assert set(table.superseded_folders()) == before - set(table.folders())
 
 
+def test_compaction_keeps_the_rows_and_the_applied_runs(absent, frame):
+    table = absent.create_if_missing(SCHEMA, partition_by=BY_MONTH)
+    for key in "123":
+        table.append(frame(ROWS, ("2023-01", 1), (None, 2)), RunId("x", key))
+    table.compact()
+    assert len(table.read().inputFiles()) == 2
+    assert_rows(table.read(), *[("2023-01", 1), (None, 2)] * 3)
+    assert table.has_applied(RunId("x", "1"))
+
+
 def test_redefine_takes_over_new_columns(absent, frame):
     table = absent.create_if_missing(SCHEMA, file_format="json")
     table.redefine(frame("text STRING, at TIMESTAMP_NTZ", ("a\nb", "2024-01-01 00:00:00.000001")))

@@ -35,8 +35,9 @@ def test_a_job_is_set_up_run_and_tidied_from_the_command_line(
         ["run", "merchant_rate_change", *folders, "--run-date", "2024-03-03", "--result", result]
     )
     assert_rows(spark.read.parquet(result), ("M", "2024-03-01", "2024-03-02 05:00:00"))
+    cli.main(["compact", f"{output_dir}/stage_merchant_status"])
     cli.main(["superseded", f"{output_dir}/stage_merchant_status"])
-    assert len(capsys.readouterr().out.splitlines()) == 1
+    assert len(capsys.readouterr().out.splitlines()) == 2
 
 
 def test_job_parameters_are_read_in_their_declared_types(warehouse, capsys):
