@@ -9,8 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagewright.session import shuffle_partitions
-
 _LINES_PER_CHUNK = 2000
 
 
@@ -59,7 +57,7 @@ def _spread_lines(files: DataFrame) -> DataFrame:
     dealt = (
         files.select("*", F.posexplode(chunks).alias("chunk_no", "chunk"))
         .drop("lines")
-        .repartition(shuffle_partitions(files.sparkSession), "path", "chunk_no")
+        .repartition("path", "chunk_no")
     )
     line_no = F.col("chunk_no") * _LINES_PER_CHUNK + F.col("index") + 1
     lines = dealt.select("*", F.posexplode("chunk").alias("index", "line"))

@@ -5,7 +5,7 @@ suits computed rows, which it reads only once.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +18,6 @@ from stagewright.operators.skew import salted_join, splittable_join
 MATCH = "_match"
 
 
-class Routed(NamedTuple):
-    """Two disjoint parts that together hold the incoming rows."""
-
-    new: DataFrame
-    existing: DataFrame
-
-
 def enrich(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the dimension's other columns: nulls on a miss, one row per match if its keys repeat."""
     return splittable_join(rows, dimension, keys, "left")
@@ -59,9 +52,21 @@ def shared_keys(stage: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> D
     return stage.select(*keys).distinct().join(arriving, [*keys], "left_semi")
 
 
-def split_new_existing(incoming: DataFrame, stage: DataFrame, keys: Sequence[str]) -> Routed:
-    """Route each incoming row by whether its key is staged. Repeats of a new key are all new."""
-    return Routed(unmatched(incoming, stage, keys), matched(incoming, stage, keys))
+@dataclass(frozen=True)
+class Routing:
+    """Incoming rows as two parts that together hold them all. Only the parts used cost anything."""
+
+    incoming: DataFrame
+    stage: DataFrame
+    keys: Sequence[str]
+
+    def new(self) -> DataFrame:
+        """The rows whose key is not staged; all repeats of such a key count as new."""
+        return unmatched(self.incoming, self.stage, self.keys)
+
+    def existing(self) -> DataFrame:
+        """The rows whose key is staged."""
+        return matched(self.incoming, self.stage, self.keys)
 
 
 def mark_in(rows: DataFrame, column: str, values: DataFrame, out: str) -> DataFrame:

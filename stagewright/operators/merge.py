@@ -17,11 +17,11 @@ from stagewright.operators.dedupe import latest_per_key, one_per_key
 from stagewright.operators.filters import all_of, require_keys
 from stagewright.operators.joins import (
     MATCH,
+    Routing,
     lookup,
     matched,
     matched_value,
     shared_keys,
-    split_new_existing,
     unmatched,
 )
 from stagewright.operators.shaping import conform
@@ -196,7 +196,7 @@ def append_or_update(
 
     With `keep_staged`, the rows of known keys stay as they are.
     """
-    new_rows = split_new_existing(source, target, keys).new
+    new_rows = Routing(source, target, keys).new()
     shared = [name for name in source.columns if name in target.columns and name not in keys]
     # The update's own join picks out the existing rows, so they need not be routed first.
     known = target if keep_staged else update_by_key(target, source, keys, shared, order)

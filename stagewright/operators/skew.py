@@ -45,7 +45,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     This goes by rows, at the price of a first pass over the keys: use it where `left` is stored.
     Only the right rows of hot keys are repeated, once for each piece.
     """
-    if _input_bytes(left) < SMALL_LEFT_BYTES or _input_bytes(right) < SMALL_RIGHT_BYTES:
+    if _input_bytes(left) < SMALL_LEFT_BYTES or _is_broadcast(right):
         return splittable_join(left, right, keys, how)
     key_hash = F.xxhash64(*[F.col(key).try_cast(left.schema[key].dataType) for key in keys])
     hot = _pieces_of_hot_keys(left, key_hash)
@@ -74,6 +74,11 @@ def _pieces_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     return {key: min(enough, math.ceil(seen / SIGHTINGS_PER_PIECE)) for key, seen in heaviest}
 
 
+def _is_broadcast(rows: DataFrame) -> bool:
+    is_allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return is_allowed and _input_bytes(rows) < SMALL_RIGHT_BYTES
+
+
 def _input_bytes(rows: DataFrame) -> float:
     """The stored size of the tables from which the rows come, as Spark knows it without a job."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagewright.operators.joins import split_new_existing
+from stagewright.operators.joins import Routing
 from stagewright.operators.merge import append_or_update, upsert_partial
 from stagewright.operators.rules import flag_prefix
 from stagewright.plans.run import TRIAL, Run, Settings
@@ -74,6 +74,6 @@ def account_append_new(spark: SparkSession, data_dir: str, settings: Settings =
     run = Run(spark, data_dir, settings)
     stage = run.target("stage_accounts")
     incoming = run.read("raw_accounts").select(*_COLUMNS)
-    routed = split_new_existing(incoming, stage.read(), ACCOUNT_KEY)
-    stage.append(routed.new, run.id("account_append_new"))
+    routed = Routing(incoming, stage.read(), ACCOUNT_KEY)
+    stage.append(routed.new(), run.id("account_append_new"))
     return stage.read().select(*_COLUMNS)

@@ -93,6 +93,8 @@ class Table:
         version = self._current()
         if partitions is None:
             return self._load(version, version.folders)
+        if version.partition_by is None:
+            raise ValueError(f"{self.path} is not partitioned")
         folders = [f for f, held in version.folders.items() if held is None or held in partitions]
         return self._load(version, folders).where(F.expr(version.partition_by).isin(*partitions))
 

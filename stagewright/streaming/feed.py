@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stagewright.plans.run import Run
 from stagewright.schemas import INPUT_SCHEMAS
-from stagewright.session import defaults, shuffle_partitions
+from stagewright.session import defaults
 from stagewright.sources.scratch import materialise
 from stagewright.sources.storage import Storage, join_path
 from stagewright.sources.tables import RunId
@@ -62,7 +62,8 @@ class Feed:
         copy = self.run.table(f"streams/{self.job}/{name}").create_if_missing(rows.schema)
         original = {"modified": str(modified)}
         if not copy.state():
-            files = max(self.run.settings.backlog_batches, shuffle_partitions(self.run.spark))
+            cores = self.run.spark.sparkContext.defaultParallelism
+            files = max(self.run.settings.backlog_batches, cores)
             copy.overwrite(rows.repartition(files), state=original)
         elif copy.state() != original:
             raise ValueError(f"{name} was replaced; a stream needs new rows as files in a folder")

@@ -1,4 +1,5 @@
 from stagewright.operators.joins import (
+    Routing,
     enrich,
     first_match,
     flag_membership,
@@ -6,7 +7,6 @@ from stagewright.operators.joins import (
     mark_in,
     matched_value,
     reconcile,
-    split_new_existing,
 )
 from tests.support import assert_rows
 
@@ -19,9 +19,9 @@ def test_enrich_fans_out_and_null_matches_nothing(frame):
 
 def test_routing_parts_the_input(frame):
     incoming = frame("key INT", (1,), (2,), (2,), (None,))
-    routed = split_new_existing(incoming, frame("key INT", (1,), (1,), (None,)), ["key"])
-    assert_rows(routed.new, (2,), (2,), (None,))
-    assert_rows(routed.existing, (1,))
+    routed = Routing(incoming, frame("key INT", (1,), (1,), (None,)), ["key"])
+    assert_rows(routed.new(), (2,), (2,), (None,))
+    assert_rows(routed.existing(), (1,))
 
 
 def test_mark_in_works_against_the_same_table(frame):
