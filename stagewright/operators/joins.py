@@ -1,7 +1,7 @@
 """Equi-joins whose left side may be dominated by one key. A null key never matches.
 
 `lookup`, `matched` and `unmatched` are meant for stored tables, and salt their hot keys. `enrich`
-suits computed rows, which it reads only once.
+does so only on request, since it is often given computed rows that are costly to read twice.
 """
 
 from collections.abc import Sequence
@@ -18,9 +18,12 @@ from stagewright.operators.skew import salted_join, splittable_join
 MATCH = "_match"
 
 
-def enrich(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+def enrich(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], salt: bool = False
+) -> DataFrame:
     """Add the dimension's other columns: nulls on a miss, one row per match if its keys repeat."""
-    return splittable_join(rows, dimension, keys, "left")
+    join = salted_join if salt else splittable_join
+    return join(rows, dimension, keys, "left")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewright.operators.filters import require_keys
-from stagewright.operators.joins import enrich, mark_in
+from stagewright.operators.joins import enrich, matched, unmatched
 from stagewright.operators.rules import classify
-from stagewright.operators.shaping import union_tagged
+from stagewright.operators.shaping import union_all, union_tagged
 from stagewright.plans.accounts.ownership import is_outlet
 from stagewright.plans.run import TRIAL, Run, Settings
-from stagewright.schemas import ACCOUNT_KEY
+from stagewright.schemas import ACCOUNT_KEY, MERCHANT_KEY
 
 SORT_CODE_PATTERN = r"\A([0-9]{6}|[0-9]{2}-[0-9]{2}-[0-9]{2})\z"
 
@@ -55,25 +55,39 @@ def account_integrity_check(
     by_id = accounts.groupBy("internal_mid").agg(
         F.count("*").alias("row_count"), F.min(merchant).alias("low"), F.max(merchant).alias("high")
     )
-    shared = accounts.groupBy("external_mid").agg((F.min(own) != F.max(own)).alias("shared"))
-    rows = enrich(accounts, by_id.withColumnRenamed("internal_mid", "parent_mid"), ["parent_mid"])
-    rows = enrich(rows, shared.where("shared"), ["external_mid"])
-    rows = mark_in(rows, "merchant_mid", accounts.select(own), "merchant_known")
-    rows = mark_in(rows, "internal_mid", accounts.where(parent != own).select(parent), "is_parent")
-
-    problems = {
-        "unknown_parent": parent.isNotNull() & F.isnull("row_count"),
-        "unknown_merchant": merchant.isNotNull() & ~F.col("merchant_known"),
-        "own_parent": parent == own,
-        "no_merchant": merchant.isNull(),
-        "merchant_mismatch": (merchant != F.col("low")) | (merchant != F.col("high")),
-        "outlet_with_children": is_outlet() & F.col("is_parent"),
-        "shared_external_id": F.col("shared"),
-        "bad_sort_code": ~F.col("sort_code").rlike(SORT_CODE_PATTERN),
-    }
-    shown = F.array_compact(F.array(*[F.when(holds, name) for name, holds in problems.items()]))
-    of_rows = rows.select(own, F.explode(shown).alias("problem")).distinct()
-    return of_rows.union(by_id.where(F.col("row_count") > 1).select(own, F.lit("repeated_id")))
+    parents = by_id.withColumnRenamed("internal_mid", "parent_mid")
+    children = require_keys(accounts.select(own, parent, merchant), ["parent_mid"])
+    holders = accounts.groupBy("external_mid").agg((F.min(own) != F.max(own)).alias("several"))
+    shared = holders.where("several")
+    named = require_keys(accounts.select(own, merchant), MERCHANT_KEY)
+    outlets = accounts.where(is_outlet()).select(own)
+    others_parents = accounts.where(parent != own).select(parent.alias("internal_mid"))
+    always = F.lit(True)
+
+    findings = [
+        _problems(by_id, repeated_id=F.col("row_count") > 1),
+        _problems(
+            accounts,
+            own_parent=parent == own,
+            no_merchant=merchant.isNull(),
+            bad_sort_code=~F.col("sort_code").rlike(SORT_CODE_PATTERN),
+        ),
+        _problems(
+            enrich(children, parents, ["parent_mid"], salt=True),
+            unknown_parent=F.isnull("row_count"),
+            merchant_mismatch=(merchant != F.col("low")) | (merchant != F.col("high")),
+        ),
+        _problems(
+            unmatched(named, accounts.select(own.alias("merchant_mid")), MERCHANT_KEY),
+            unknown_merchant=always,
+        ),
+        _problems(matched(outlets, others_parents, ACCOUNT_KEY), outlet_with_children=always),
+        _problems(
+            matched(accounts.select(own, "external_mid"), shared, ["external_mid"]),
+            shared_external_id=always,
+        ),
+    ]
+    return union_all(findings).distinct()
 
 
 def orphan_accounts(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
@@ -98,6 +112,12 @@ def orphan_accounts(spark: SparkSession, data_dir: str, settings: Settings = TRI
     return suggested.select("table_name", "internal_mid", "row_count", "suggested_mid")
 
 
+def _problems(rows: DataFrame, **conditions: Column) -> DataFrame:
+    """Each row's account, once with the name of every condition that the row meets."""
+    shown = F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+    return rows.select("internal_mid", F.explode(shown).alias("problem"))
+
+
 def _bare_id() -> Column:
     return F.regexp_replace(F.trim("internal_mid"), r"\A0+", "").alias("bare_id")
 

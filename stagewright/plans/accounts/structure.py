@@ -34,7 +34,7 @@ def account_roots(spark: SparkSession, data_dir: str, settings: Settings = TRIAL
     roots = nearest_goal(links, unmatched(accounts.select("node"), links, ["node"]))
     agrees = F.coalesce(F.bool_or(F.col("merchant_mid") == F.col("goal")), F.lit(False))
     return (
-        enrich(accounts.select("node", "merchant_mid"), roots, ["node"])
+        enrich(accounts.select("node", "merchant_mid"), roots, ["node"], salt=True)
         .groupBy("node", "goal", "distance")
         .agg(agrees)
         .toDF("internal_mid", "root_mid", "depth", "merchant_agrees")
@@ -89,7 +89,7 @@ def linked_account_groups(
     ties = union_all(
         [
             _links(accounts, "parent_mid", "merchant_mid"),
-            enrich(holders, first_holder, ["external_mid"]).drop("external_mid"),
+            enrich(holders, first_holder, ["external_mid"], salt=True).drop("external_mid"),
         ]
     )
     grouped = materialise(connected_groups(accounts.select("node", "merchant_mid"), ties))
@@ -99,7 +99,7 @@ def linked_account_groups(
         F.count_distinct("merchant_mid").alias("merchants"),
     )
     members = grouped.select(F.col("node").alias("internal_mid"), "group").distinct()
-    return enrich(members, figures, ["group"]).drop("group")
+    return enrich(members, figures, ["group"], salt=True).drop("group")
 
 
 def _accounts(run: Run) -> DataFrame:

@@ -66,7 +66,7 @@ def fee_incremental_load(
     stage, run_id = run.target("stage_fees"), run.id("fee_incremental_load")
     if not stage.has_applied(run_id):
         day = require_keys(run.read_recent("raw_fees"), FEE_KEY).drop(*LINEAGE)
-        source = materialise(enrich(day, run.read("fee_dimension"), ["fee_id"]))
+        source = materialise(enrich(day, run.read("fee_dimension"), ["fee_id"], salt=True))
 
         def report_and_merge(staged: DataFrame) -> DataFrame:
             conflicts = conflicting_rows(staged.where(staged_by(run.time)), source, FEE_KEY)
@@ -94,6 +94,8 @@ def fee_catch_up_load(
     pending = materialise(pending_fees(run, merged_through))
     last_day = pending.agg(F.max("load_ts").cast("date")).first()[0]
     if last_day:
+        # The run's own day is not over, and a row dated in the future must not block later loads.
+        last_day = min(last_day, settings.run_time.date() - timedelta(days=1))
         stage.rewrite(
             lambda staged: merge_fees(staged, pending, run.time),
             touching=pending,

@@ -77,14 +77,15 @@ def rate_outlier_tagging(
     """
     run = Run(spark, data_dir, settings)
     industries = account_attribute(run.read("raw_accounts"), "industry_code")
-    tariffs = enrich(run.read("stage_tariffs").drop("is_member"), industries, ACCOUNT_KEY)
+    rates = run.read("stage_tariffs").drop("is_member")
+    tariffs = enrich(rates, industries, ACCOUNT_KEY, salt=True)
     # A struct matches even when its industry is null.
     tariffs = materialise(tariffs).withColumn("peers", F.struct("industry_code"))
 
     rate, q1, q3 = F.col("service_rate"), F.col("q1"), F.col("q3")
     reach = (q3 - q1) * F.lit(FENCE)
     rules = [(rate.isNull(), "missing"), (rate < q1 - reach, "low"), (rate > q3 + reach, "high")]
-    compared = enrich(tariffs, _quartiles(tariffs, block_rows), ["peers"]).drop("peers")
+    compared = enrich(tariffs, _quartiles(tariffs, block_rows), ["peers"], salt=True).drop("peers")
     return run.save("tagged_rates", classify(compared, rules, "tag", "normal"))
 
 

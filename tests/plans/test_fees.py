@@ -103,6 +103,13 @@ def test_catch_up_goes_on_from_the_stored_day_and_spares_other_months(
     assert set(january) < set(stage.folders())
 
 
+def test_a_row_from_the_future_does_not_block_catching_up(spark, warehouse, publishing, published):
+    data = warehouse(raw_fees=raw(("A", "1", "2099-01-01")))
+    for _ in range(2):
+        assert fee_catch_up_load(spark, data, publishing(data)).count() == 1
+    assert published("stage_fees").state() == {"last_merged_day": "2024-01-31"}
+
+
 def test_categorise_takes_a_code_list(spark, contested_day):
     merged = fee_categorise(spark, contested_day, codes={8: ("a", "b", "c")})
     assert_rows(
