@@ -18,6 +18,7 @@ from stagewright.sources.scratch import materialise, materialise_counting
 BLOCK = "_block"
 BLOCK_ROWS = 100_000
 _CARRIED = "_carried"
+_MOST_KEYS_TO_BROADCAST = 10_000
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,8 @@ class OrderedGroups:
         whole = F.lit(None).cast("long")
         if not found["groups"]:
             return rows.withColumn(BLOCK, whole)
+        if found["groups"] <= _MOST_KEYS_TO_BROADCAST:
+            large = F.broadcast(large)
         # The partition of origin breaks ties, so that copies of one row spread over tasks too.
         ranked = (
             _join_null_safe(rows, large, self.keys, "left_semi")

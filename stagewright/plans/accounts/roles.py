@@ -25,6 +25,7 @@ CHAIN_PREFIX = "Chain_L"
 TOP_CHAIN_LEVEL = 6
 ROLE = "current_mid_type"
 
+_PLACE = ("parent_mid", "merchant_mid", "account_type")
 _LAST_RUN = "last_run"
 
 
@@ -32,8 +33,7 @@ def direct_roles(
     today: DataFrame, previous: DataFrame, role_of_type: Mapping[str, str] = ROLE_OF_TYPE
 ) -> DataFrame:
     """The reconciled snapshots, with the roles that follow from an account's own row."""
-    columns = ["parent_mid", "merchant_mid", "account_type"]
-    accounts = reconcile(today, previous, ACCOUNT_KEY, columns, carry={ROLE: "previous_mid_type"})
+    accounts = reconcile(today, previous, ACCOUNT_KEY, _PLACE, carry={ROLE: "previous_mid_type"})
     rules = [(F.col("account_type") == kind, role) for kind, role in role_of_type.items()]
     rules.append((F.col("internal_mid") == F.col("merchant_mid"), "Merchant"))
     return materialise(classify(accounts, rules, ROLE))
@@ -53,11 +53,11 @@ def assign_roles(
 
 
 def current_roles(run: Run) -> DataFrame:
-    """What `account_hierarchy` has published for this run, or else what it would publish."""
+    """The rows that `account_hierarchy` gives for this run, though perhaps without repeats."""
     roles = run.published("account_roles")
     if roles and roles.has_applied(run.id("account_hierarchy")):
         return roles.read()
-    return assign_roles(run.read("raw_accounts"), _previous_snapshot(run))
+    return assign_roles(*_distinct_snapshots(run))
 
 
 def account_hierarchy(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
@@ -69,7 +69,8 @@ def account_hierarchy(spark: SparkSession, data_dir: str, settings: Settings = T
     run = Run(spark, data_dir, settings)
     roles, run_id = run.target("account_roles"), run.id("account_hierarchy")
     if not roles.has_applied(run_id):
-        roles.overwrite(current_roles(run), run_id, state={_LAST_RUN: run_id.key})
+        assigned = assign_roles(run.read("raw_accounts"), _previous_snapshot(run))
+        roles.overwrite(assigned, run_id, state={_LAST_RUN: run_id.key})
     return roles.read()
 
 
@@ -77,8 +78,7 @@ def chain_levels_unbounded(
     spark: SparkSession, data_dir: str, settings: Settings = TRIAL
 ) -> DataFrame:
     """Number the chain offices to any height, marking those above the highest role."""
-    run = Run(spark, data_dir, settings)
-    roles = direct_roles(run.read("raw_accounts"), _previous_snapshot(run))
+    roles = direct_roles(*_distinct_snapshots(Run(spark, data_dir, settings)))
     open_links, first_level = frontier(roles, "internal_mid", "parent_mid", ROLE, "Outlet")
     downward = open_links.select(F.col("parent").alias("node"), F.col("node").alias("next_node"))
     descents = nearest_goal(matched(downward, open_links, ["node"]), first_level)
@@ -102,6 +102,12 @@ def role_transitions(spark: SparkSession, data_dir: str, settings: Settings = TR
     )
 
 
+def _distinct_snapshots(run: Run) -> tuple[DataFrame, DataFrame]:
+    """Today's and the previous snapshot without copies, which pairing would only multiply."""
+    today = run.read("raw_accounts").select(*ACCOUNT_KEY, *_PLACE)
+    return today.distinct(), _previous_snapshot(run).select(*today.columns, ROLE).distinct()
+
+
 def _previous_snapshot(run: Run) -> DataFrame:
     roles = run.published("account_roles")
     if not roles:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stagewright.operators.filters import is_complete, require_keys
 from stagewright.operators.merge import upsert_newer
-from stagewright.plans.fees.loads import NEWEST_FEE, categorised
+from stagewright.plans.fees.loads import NEWEST_FEE, categorised, newest_fees
 from stagewright.plans.merchants.rate_changes import advance_rate_changes
 from stagewright.plans.profit.history import NEWEST_FIGURE
 from stagewright.plans.run import TRIAL, Run, Settings
@@ -30,11 +30,10 @@ def stream_fee_merge(spark: SparkSession, data_dir: str, settings: Settings = TR
 
     def merge_batch(batch: DataFrame, batch_id: RunId) -> None:
         run.append("rejected_fees", batch.where(~usable), batch_id)
-        lines = batch.where(usable).select(*FEE_KEY, *NEWEST_FEE)
+        lines = batch.where(usable)
+        winners = categorised(newest_fees(lines), dimension)
         current.rewrite(
-            lambda fees: upsert_newer(fees, categorised(lines, dimension), FEE_KEY, NEWEST_FEE),
-            batch_id,
-            touching=lines,
+            lambda fees: upsert_newer(fees, winners, FEE_KEY, NEWEST_FEE), batch_id, touching=lines
         )
 
     feed = Feed(run, "stream_fee_merge")
