@@ -50,14 +50,11 @@ def service_rate_check(
         )
     )
     is_recent = (calendar_month(run.time) - period_month()).between(1, recent_months)
+    recent_fees = fees_by_account(run.read("stage_fees").where(is_recent))
+    rated = outlets.join(tariff_rates(run.read("stage_tariffs")), "internal_mid", "left")
     status = run.read("stage_merchant_status")
-    facts = enrich(
-        outlets.join(tariff_rates(run.read("stage_tariffs")), "internal_mid", "left").join(
-            fees_by_account(run.read("stage_fees").where(is_recent)), "internal_mid", "left"
-        ),
-        max_date_by(status, MERCHANT_KEY, "rate_change_date", "recorded_change_date"),
-        MERCHANT_KEY,
-    )
+    recorded = max_date_by(status, MERCHANT_KEY, "rate_change_date", "recorded_change_date")
+    facts = enrich(rated.join(recent_fees, "internal_mid", "left"), recorded, MERCHANT_KEY)
 
     is_recorded = (F.col("recorded_change_date") >= F.col("rate_change_date")).eqNullSafe(True)
     rules = [

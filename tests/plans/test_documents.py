@@ -1,4 +1,6 @@
 import re
+import zlib
+from collections import Counter
 
 from stagewright.definitions import sql_definition
 from stagewright.plans.documents.text import document_account_index, document_pages, document_text
@@ -42,6 +44,20 @@ def test_sample_statements_show_their_page_footers_in_order(spark, large_dir):
         assert {pages for _, pages in footers} == ({document.pages} if document.text else set())
 
 
+def test_sample_statements_lose_and_gain_no_character(spark, medium_dir):
+    def shown_characters(content):
+        streams = re.findall(rb"(FlateDecode)? >>\nstream\n(.*?)\nendstream", content, re.DOTALL)
+        commands = b"\n".join(zlib.decompress(body) if packed else body for packed, body in streams)
+        strings = b"".join(re.findall(rb"^\((.*)\) Tj", commands, re.MULTILINE))
+        return Counter(re.sub(rb"\\(.)", rb"\1", strings).decode("cp1252").replace(" ", ""))
+
+    files = dict(tuples(duck(medium_dir, "SELECT path, content FROM landing_files")))
+    readable = document_text(spark, medium_dir).where("readable").collect()
+    assert readable
+    for document in readable:
+        assert Counter(document.bare_text) == shown_characters(files[document.path])
+
+
 def test_the_caller_may_supply_the_extractor(spark, awkward_dir):
     documents = document_text(spark, awkward_dir, extractor=lambda content: ["a b", "c"])
     assert_rows(documents.drop("path").distinct(), (True, 2, "a bc", "abc"))

@@ -106,5 +106,13 @@ def test_the_rates_run_logs_its_six_jobs_once(spark, awkward_dir, output_dir):
         rates_curation_run(spark, awkward_dir, Settings(output_dir, RUN_TIME))
     log = tuples(rates_curation_run(spark, awkward_dir, Settings(output_dir, RUN_TIME)))
     assert [step for _, step, *_ in log] == [1, 2, 3, 4, 5, 6]
-    for job, _, row_count, _ in [*log[:3], log[5]]:
-        assert row_count == duck(awkward_dir, sql_definition(job)).num_rows
+    counts = {job: figures for job, _, *figures in log}
+    marks = {
+        "merchant_performance": "pnl_total < 0",
+        "rate_outlier_tagging": "tag IN ('low', 'high')",
+        "missing_rates": "fee_rows > 0",
+        "service_rate_check": "outcome <> 'passed'",
+    }
+    for job, mark in marks.items():
+        query = f"SELECT count(*), count(*) FILTER ({mark}) FROM ({sql_definition(job)})"
+        assert [tuple(counts[job])] == tuples(duck(awkward_dir, query))
