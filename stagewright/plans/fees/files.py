@@ -79,6 +79,12 @@ def fee_files_to_stage(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def _ingest(run: Run) -> DataFrame:
-    files = with_content(run.unseen(run.landing_files().where(is_fee_file()), "raw_fee_lines"))
-    run.save("undecodable_fee_files", files.where(~is_decodable()).drop("content"))
-    return run.append("raw_fee_lines", parse_fee_files(files))
+    files = run.landing_files().where(is_fee_file())
+
+    def without_lines() -> DataFrame:
+        return with_content(run.unseen(files, "raw_fee_lines"))
+
+    lines = run.append("raw_fee_lines", parse_fee_files(without_lines()))
+    # By now only the few files that gave no line are left to be fetched a second time.
+    run.save("undecodable_fee_files", without_lines().where(~is_decodable()).drop("content"))
+    return lines

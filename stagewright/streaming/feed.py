@@ -18,6 +18,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# By default Spark passes over a new file that is dated a week before the newest one it has seen.
+_ANY_AGE = "100000d"
 
 BatchHandler = Callable[[DataFrame, RunId], None]
 
@@ -46,7 +48,7 @@ class Feed:
         files = Storage(spark, path).count_files(path)
         files_per_batch = max(1, files // self.run.settings.backlog_batches)
         reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(path)
 
     def consume(self, rows: DataFrame, handle: BatchHandler) -> None:
         """Pass every new row to `handle`, batch by batch, until the stream has caught up."""

@@ -1,5 +1,6 @@
 """Streaming results must not depend on arrival order, batch boundaries or restarts."""
 
+import os
 import random
 from pathlib import Path
 
@@ -79,6 +80,15 @@ def test_a_replaced_input_file_is_not_silently_ignored(spark, warehouse, publish
         stream_load_sessions(spark, data, publishing(data))
 
 
+def test_a_file_that_arrives_with_an_old_date_is_taken_up(spark, data, publishing):
+    deliver(data, "raw_fees", records("file_name load_ts", ("recent", "2024-01-30")))
+    stream_load_sessions(spark, data, publishing(data))
+    deliver(data, "raw_fees", records("file_name load_ts", ("restored", "2023-01-30")))
+    os.utime(Path(data, "raw_fees.parquet", "1.parquet"), (1, 1))
+    sessions = stream_load_sessions(spark, data, publishing(data))
+    assert_rows(sessions.select("file_name"), ("recent",), ("restored",))
+
+
 def test_a_late_row_unites_two_sessions(spark, data, publishing):
     def sessions_after(*times):
         rows = [(f"2024-01-30 {time}",) for time in times]
