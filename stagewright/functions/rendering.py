@@ -7,9 +7,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# By default Spark leaves out null members and cuts times to milliseconds.
+# By default Spark leaves out null members, cuts times to milliseconds, and reads malformed or very
+# long text as null.
 LOSSLESS_JSON = {
     "ignoreNullFields": "false",
+    "maxStringLen": str(2**31 - 1),
+    "mode": "FAILFAST",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
@@ -23,7 +26,7 @@ def render_row(columns: Sequence[str], indented: bool = False) -> Column:
 
 def parse_row(text: Column | str, schema: StructType) -> Column:
     """The struct that `render_row` rendered. Malformed text fails the job."""
-    return F.from_json(text, schema, {**LOSSLESS_JSON, "mode": "FAILFAST"})
+    return F.from_json(text, schema, LOSSLESS_JSON)
 
 
 def named_column(name: str) -> Column:

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stagewright.functions.rendering import LOSSLESS_JSON
-from stagewright.operators.shaping import conform, empty_frame
+from stagewright.functions.rendering import LOSSLESS_JSON, named_column
+from stagewright.operators.shaping import conform, empty_frame, union_all
 from stagewright.session import JOIN_SETTINGS, defaults
 from stagewright.sources.storage import Storage, join_path
 
@@ -197,9 +197,12 @@ class Table:
         schema = StructType.fromJson(version.schema)
         if not folders:
             return empty_frame(self.spark, schema)
-        options = _FORMAT_OPTIONS.get(version.file_format, {})
-        paths = [self._locate(folder) for folder in folders]
-        return self.spark.read.load(paths, version.file_format, schema, **options)
+        reader = self.spark.read.options(**_FORMAT_OPTIONS.get(version.file_format, {}))
+        # A seed may be laid out in partition folders of its own, so it is read separately.
+        own = [self._locate(folder) for folder in folders if _is_own(folder)]
+        seeds = [folder for folder in folders if not _is_own(folder)]
+        parts = [reader.load(paths, version.file_format, schema) for paths in (own, seeds) if paths]
+        return union_all([part.select(*map(named_column, schema.names)) for part in parts])
 
     def _write(self, version: _Version, rows: DataFrame) -> dict[str, str | None]:
         folder = join_path(_DATA, f"{version.number + 1}-{uuid.uuid4().hex}")
@@ -210,7 +213,7 @@ class Table:
             writer = labelled.write.partitionBy(_PARTITION)
         options = _FORMAT_OPTIONS.get(version.file_format, {})
         with defaults(rows.sparkSession, JOIN_SETTINGS):
-            writer.save(self._locate(folder), version.file_format, **options)
+            writer.options(**options).save(self._locate(folder), version.file_format)
         return self._written_folders(version, folder)
 
     def _written_folders(self, version: _Version, folder: str) -> dict[str, str | None]:
@@ -224,7 +227,7 @@ class Table:
         }
 
     def _locate(self, folder: str) -> str:
-        return join_path(self.path, folder) if folder.startswith(f"{_DATA}/") else folder
+        return join_path(self.path, folder) if _is_own(folder) else folder
 
     def _publish(
         self,
@@ -260,3 +263,8 @@ class Table:
         if path is None:
             raise MissingTableError(f"there is no table at {self.path}")
         return _Version(**json.loads(self._storage.read_text(path)))
+
+
+def _is_own(folder: str) -> bool:
+    """A table's own folders are listed relative to it, so that it can be moved; a seed is not."""
+    return folder.startswith(f"{_DATA}/")

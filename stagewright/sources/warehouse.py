@@ -36,7 +36,9 @@ class Warehouse:
         """A whole table, with its declared schema if it has one."""
         if name not in INPUT_SCHEMAS:
             return self._read_as_stored(name)
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+        schema = INPUT_SCHEMAS[name]
+        # Spark puts the columns by which a folder is partitioned last, declared or not.
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
 
     def read_recent(self, name: str, first_day: date | None = None) -> DataFrame:
         """The rows loaded on or after `first_day`, by default the table's latest load day.

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from stagewright.plans.run import Run
-from stagewright.schemas import INPUT_SCHEMAS
 from stagewright.session import defaults
 from stagewright.sources.scratch import materialise
 from stagewright.sources.storage import Storage, join_path
@@ -47,8 +46,8 @@ class Feed:
             path = self._copy_as_folder(name, rows, storage.modified(path))
         files = Storage(spark, path).count_files(path)
         files_per_batch = max(1, files // self.run.settings.backlog_batches)
-        reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-        return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(path)
+        reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+        return reader.schema(rows.schema).parquet(path).select(rows.columns)
 
     def consume(self, rows: DataFrame, handle: BatchHandler) -> None:
         """Pass every new row to `handle`, batch by batch, until the stream has caught up."""

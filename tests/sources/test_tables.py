@@ -111,3 +111,9 @@ def test_redefine_takes_over_new_columns(absent, frame):
     table = absent.create_if_missing(SCHEMA, file_format="json")
     table.redefine(frame("text STRING, at TIMESTAMP_NTZ", ("a\nb", "2024-01-01 00:00:00.000001")))
     assert_rows(table.read(), ("a\nb", "2024-01-01 00:00:00.000001"))
+
+
+def test_a_very_long_text_reads_back_from_json(spark, absent):
+    table = absent.create_if_missing(SCHEMA, file_format="json")
+    table.append(spark.range(1, 2).selectExpr("repeat(CAST(id AS STRING), 25000000) AS period"))
+    assert_rows(table.read().selectExpr("length(period)"), (25_000_000,))
