@@ -5,6 +5,7 @@ from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stagewright.functions.calendar import time_literal
 from stagewright.operators.joins import unmatched
@@ -78,7 +79,7 @@ class Run:
     def read(self, name: str) -> DataFrame:
         """An input table; a stage table as last published, if jobs have taken it over."""
         if name in TARGETS and (table := self.published(name)):
-            return table.read()
+            return table.read().select(TARGETS[name].schema.names)
         self._check(name)
         return self.inputs.read_table(name)
 
@@ -114,9 +115,16 @@ class Run:
 
     def create_target(self, name: str) -> Table:
         """One of `TARGETS`, set up from its input table unless it exists."""
-        target = TARGETS[name]
+        target, table = TARGETS[name], self.table(name)
+        if table.exists():
+            return table
+        schema = target.schema
+        if target.keeps_other_columns and self.settings.output_dir:
+            stored = self.inputs.read_as_stored(target.seed).schema
+            others = [field for field in stored if field.name.lower() not in schema.names]
+            schema = StructType([*schema, *others])
         seed = self.inputs.path(target.seed) if target.seed else None
-        return self.table(name).create_if_missing(target.schema, target.partition_by, seed)
+        return table.create_if_missing(schema, target.partition_by, seed)
 
     def save(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace the content of a derived table, creating it on first use, and read it back."""

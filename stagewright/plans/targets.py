@@ -19,10 +19,12 @@ class Target:
     schema: StructType
     seed: str | None = None
     partition_by: str | None = None
+    # Whether columns of the seed that no job knows are carried along, outside a trial.
+    keeps_other_columns: bool = False
 
 
 def _continuing(name: str, partition_by: str | None = None) -> Target:
-    return Target(INPUT_SCHEMAS[name], name, partition_by)
+    return Target(INPUT_SCHEMAS[name], name, partition_by, keeps_other_columns=True)
 
 
 TARGETS = {

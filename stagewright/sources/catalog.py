@@ -29,7 +29,7 @@ class CatalogWarehouse(Warehouse):
 
     def read_table(self, name: str) -> DataFrame:
         """A whole table, with its declared schema if it has one."""
-        table = self._read_as_stored(name)
+        table = self.read_as_stored(name)
         return conform(table, INPUT_SCHEMAS[name]) if name in INPUT_SCHEMAS else table
 
     def table_names(self, prefix: str = "") -> list[str]:
@@ -37,7 +37,8 @@ class CatalogWarehouse(Warehouse):
         tables = self.spark.catalog.listTables(self.namespace)
         return sorted(t.name for t in tables if not t.isTemporary and t.name.startswith(prefix))
 
-    def _read_as_stored(self, name: str) -> DataFrame:
+    def read_as_stored(self, name: str) -> DataFrame:
+        """A whole table with the columns it really has, declared or not."""
         return self.spark.table(self._full_name(name))
 
     def _full_name(self, name: str) -> str:

@@ -9,7 +9,8 @@ import sqlite3
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
-from functools import partial
+from datetime import date, datetime
+from decimal import Decimal
 from typing import Any
 
 import pyarrow as pa
@@ -119,7 +120,14 @@ class Database:
     @classmethod
     def sqlite(cls, path: str) -> "Database":
         """A SQLite file at a path that every executor has mounted; writers wait their turn."""
-        return cls(partial(sqlite3.connect, str(path), timeout=600), SQLITE)
+
+        def connect() -> sqlite3.Connection:
+            # SQLite has no types of its own for these; as text they lose nothing.
+            for kind in (Decimal, date, datetime):
+                sqlite3.register_adapter(kind, str)
+            return sqlite3.connect(path, timeout=600)
+
+        return cls(connect, SQLITE)
 
     def execute(self, statement: str) -> tuple | None:
         """Run and commit one statement; return its first row, if it has any."""

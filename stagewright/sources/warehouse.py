@@ -6,10 +6,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
 
 from stagewright.functions.calendar import day_start
 from stagewright.operators.filters import latest_load
-from stagewright.schemas import INPUT_SCHEMAS
+from stagewright.schemas import INPUT_SCHEMAS, WHOLE
 from stagewright.sources.scratch import materialise
 from stagewright.sources.storage import Storage, join_path
 
@@ -35,7 +36,7 @@ class Warehouse:
     def read_table(self, name: str) -> DataFrame:
         """A whole table, with its declared schema if it has one."""
         if name not in INPUT_SCHEMAS:
-            return self._read_as_stored(name)
+            return self.read_as_stored(name)
         schema = INPUT_SCHEMAS[name]
         # Spark puts the columns by which a folder is partitioned last, declared or not.
         return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
@@ -68,7 +69,7 @@ class Warehouse:
 
     def scan_tables(self, prefix: str) -> dict[str, DataFrame]:
         """Every table that starts with `prefix`, with all the columns it really has."""
-        return {name: self._read_as_stored(name) for name in self.table_names(prefix)}
+        return {name: self.read_as_stored(name) for name in self.table_names(prefix)}
 
     def check_columns(self, names: Iterable[str]) -> None:
         """Fail unless the tables exist with every declared column and type.
@@ -81,16 +82,17 @@ class Warehouse:
             if name not in present:
                 problems.append(f"{name} is missing")
                 continue
-            stored = {f.name.lower(): f.dataType for f in self._read_as_stored(name).schema}
+            stored = {f.name.lower(): f.dataType for f in self.read_as_stored(name).schema}
             problems += [
                 f"{name} lacks {field.name} {field.dataType.simpleString()}"
                 for field in INPUT_SCHEMAS[name]
-                if stored.get(field.name) != field.dataType
+                if not _reads_as(stored.get(field.name), field.dataType)
             ]
         if problems:
             raise SchemaMismatchError("; ".join(problems))
 
-    def _read_as_stored(self, name: str) -> DataFrame:
+    def read_as_stored(self, name: str) -> DataFrame:
+        """A whole table with the columns it really has, declared or not."""
         return self.spark.read.parquet(self.path(name))
 
 
@@ -106,3 +108,8 @@ def read_query(
     as `:name`. Parameters are bound as values, so no text in them can alter the query.
     """
     return spark.sql(query, args=dict(parameters or {}), **(tables or {}))
+
+
+def _reads_as(stored: DataType | None, declared: DataType) -> bool:
+    """Narrower whole numbers, such as Spark infers from partition folders, widen without loss."""
+    return stored == declared or (declared == WHOLE and isinstance(stored, IntegralType))

@@ -80,4 +80,7 @@ class Feed:
         writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(availableNow=True)
         with defaults(self.run.spark, _STATE_ON_DISK):
             query = writer.start(checkpointLocation=checkpoint)
-        query.awaitTermination()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -31,3 +31,10 @@ def partitioned_dir(spark, awkward_dir, tmp_path_factory):
 )
 def test_partitioned_input_gives_the_same_rows(spark, awkward_dir, partitioned_dir, job):
     assert bag(JOBS[job](spark, partitioned_dir)) == bag(duck(awkward_dir, sql_definition(job)))
+
+
+def test_a_stage_keeps_columns_that_no_job_knows(spark, partitioned_dir, publishing, published):
+    JOBS["fee_category_backfill"](spark, partitioned_dir, publishing(partitioned_dir))
+    original = Warehouse(spark, partitioned_dir).read_as_stored("stage_fees")
+    kept = ["internal_mid", "shard"]
+    assert bag(published("stage_fees").read().select(kept)) == bag(original.select(kept))

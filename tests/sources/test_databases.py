@@ -42,6 +42,14 @@ def test_upsert_updates_some_columns_and_alters_no_value(spark, frame, database)
     assert_rows(stored, ("1", None, "x"), *first[1:], ("3", "c", None))
 
 
+def test_amounts_and_times_make_the_trip_exactly(spark, frame, database):
+    row = (1, "9999999999999999.99", "2023-03-12 02:30:00.000001")
+    fees = frame("id BIGINT, amount DECIMAL(18,2), seen TIMESTAMP_NTZ", row)
+    database.execute("CREATE TABLE fees (id INTEGER PRIMARY KEY, amount TEXT, seen TEXT)")
+    database.upsert(fees, "fees", ["id"], ["amount"])
+    assert_rows(database.read(spark, "fees", fees.schema, slice_by="id"), row)
+
+
 def test_database_errors_fail_the_job(frame, database):
     with pytest.raises(Exception, match="no such table"):
         database.upsert(frame(PEOPLE, ("1", "a", "x")), "nobody", ["id"], ["name"])
@@ -126,6 +134,11 @@ def test_jdbc_slices_lose_no_row_outside_their_bounds(spark, frame, derby_url, b
     assert_rows(stored, *STATUS_ROWS)
 
 
+def test_jdbc_reads_only_the_columns_asked_for(spark, frame, derby_url):
+    ids = JdbcDatabase(derby_url).read(spark, "status", frame("id STRING").schema, "changed")
+    assert_rows(ids, *[row[:1] for row in STATUS_ROWS])
+
+
 def test_credentials_are_not_shown():
     # The password is made up for the test.
     assert "letmein" not in repr(
