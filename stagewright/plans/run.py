@@ -119,6 +119,8 @@ class Run:
         if table.exists():
             return table
         schema = target.schema
+        if target.seed:
+            self._check(target.seed)
         if target.keeps_other_columns and self.settings.output_dir:
             stored = self.inputs.read_as_stored(target.seed).schema
             others = [field for field in stored if field.name.lower() not in schema.names]

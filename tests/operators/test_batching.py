@@ -16,6 +16,15 @@ def test_batches_hold_every_row_once_and_are_few(spark, count, size):
     assert len(batches) <= 2 * math.ceil(count / size)
 
 
+def test_batches_are_the_same_after_all_shuffle_files_are_lost(spark):
+    rows = spark.range(2000, numPartitions=8).groupBy((F.col("id") % 700).alias("key")).count()
+    batches = batch_rows(rows, 3)
+    first = sorted(batches.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(batches.collect()) == first
+
+
 def test_batch_size_must_be_positive(spark):
     with pytest.raises(ValueError):
         batch_rows(spark.range(1), 0)

@@ -101,6 +101,17 @@ def test_inputs_are_checked_before_any_write(spark, warehouse, output_dir, publi
         JOBS["dimension_refresh"](spark, data, publishing(data))
 
 
+def test_a_target_is_not_started_from_a_stage_table_that_lacks_a_column(
+    spark, warehouse, output_dir, published
+):
+    data = warehouse()
+    figures = Path(data, "stage_pnl.parquet")
+    pq.write_table(pq.read_table(figures).drop_columns("value"), figures)
+    with pytest.raises(SchemaMismatchError, match="stage_pnl lacks value"):
+        create_targets(spark, data, output_dir)
+    assert not published("stage_pnl").exists()
+
+
 def test_the_rates_run_logs_its_six_jobs_once(spark, awkward_dir, output_dir):
     with stop_before_change(5):
         rates_curation_run(spark, awkward_dir, Settings(output_dir, RUN_TIME))
