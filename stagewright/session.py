@@ -6,13 +6,15 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # The library's own writes use these in any session that has not chosen other values.
-JOIN_SETTINGS = {
+WRITE_SETTINGS = {
     # One account can hold a third of a table, so splitting it is worth a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Decoded rows are several times larger than Parquet files; broadcasts are decided on this.
     "spark.sql.sources.fileCompressionFactor": "8",
     # Skip the sorts of a join once the partitions of one side are measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Once a table is written, nothing reads the shuffle files behind it again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 STARTUP_SETTINGS = {
@@ -32,7 +34,7 @@ def build_session(
     app_name: str, master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    settings = {**STARTUP_SETTINGS, **JOIN_SETTINGS, **(overrides or {})}
+    settings = {**STARTUP_SETTINGS, **WRITE_SETTINGS, **(overrides or {})}
     builder = SparkSession.builder.appName(app_name).config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 

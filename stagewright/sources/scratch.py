@@ -10,7 +10,7 @@ import tempfile
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stagewright.session import JOIN_SETTINGS, defaults
+from stagewright.session import WRITE_SETTINGS, defaults
 from stagewright.sources.storage import Storage, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -24,12 +24,9 @@ def is_single_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if not is_single_process(spark):
+    if not folder and not is_single_process(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stagewright-"))
-    return spark.sparkContext.getCheckpointDir()
+    return folder or tempfile.gettempdir()
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
@@ -38,19 +35,53 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return Storage(spark, parent).create_temporary_folder(parent, "stagewright-")
 
 
+class Workspace:
+    """Scratch tables that are removed when its `with` block ends, or else with the application."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._parent = shared_folder(spark)
+        self._storage = Storage(spark, self._parent)
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.discard(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once, into a scratch table, and read them from there."""
+        folder = self._storage.create_temporary_folder(self._parent, "stagewright-")
+        path = join_path(folder, "rows")
+        with defaults(self._spark, WRITE_SETTINGS):
+            rows.write.parquet(path)
+        table = self._spark.read.schema(rows.schema).parquet(path)
+        self._folders[table] = folder
+        return table
+
+    def store_counting(
+        self, rows: DataFrame, /, **conditions: Column
+    ) -> tuple[DataFrame, dict[str, int]]:
+        """`store`, counting in the same pass the rows that meet each named condition."""
+        observation = Observation()
+        counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+        return self.store(rows.observe(observation, *counts)), observation.get
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove those of the tables that this workspace stored. Nothing may read them again."""
+        for table in tables:
+            if table in self._folders:
+                self._storage.remove_temporary_folder(self._folders.pop(table))
+
+
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a scratch table, and read them from there."""
-    spark = rows.sparkSession
-    path = join_path(new_scratch_folder(spark), "rows")
-    with defaults(spark, JOIN_SETTINGS):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute the rows once, into a scratch table that lasts as long as the application."""
+    return Workspace(rows.sparkSession).store(rows)
 
 
 def materialise_counting(
     rows: DataFrame, /, **conditions: Column
 ) -> tuple[DataFrame, dict[str, int]]:
     """`materialise`, counting in the same pass the rows that meet each named condition."""
-    observation = Observation()
-    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    return materialise(rows.observe(observation, *counts)), observation.get
+    return Workspace(rows.sparkSession).store_counting(rows, **conditions)

@@ -17,6 +17,7 @@ class Storage:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path(location).getFileSystem(settings)
+        self._temporary = {}
 
     def absolute(self, path: str) -> str:
         """The path with its scheme, independent of the working directory."""
@@ -69,7 +70,14 @@ class Storage:
 
     def create_temporary_folder(self, parent: str, prefix: str) -> str:
         """Make a new, uniquely named folder that is removed when the application ends."""
-        folder = join_path(parent, f"{prefix}{uuid.uuid4().hex}")
-        self._files.mkdirs(self._path(folder))
-        self._files.deleteOnExit(self._path(folder))
-        return self.absolute(folder)
+        folder = self.absolute(join_path(parent, f"{prefix}{uuid.uuid4().hex}"))
+        made = self._temporary[folder] = self._path(folder)
+        self._files.mkdirs(made)
+        self._files.deleteOnExit(made)
+        return folder
+
+    def remove_temporary_folder(self, folder: str) -> None:
+        """Remove a temporary folder early. Only one that this object made itself is accepted."""
+        made = self._temporary.pop(folder)
+        self._files.delete(made, True)
+        self._files.cancelDeleteOnExit(made)

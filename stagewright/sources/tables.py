@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from stagewright.functions.rendering import LOSSLESS_JSON, named_column
 from stagewright.operators.shaping import conform, empty_frame, union_all
-from stagewright.session import JOIN_SETTINGS, defaults
+from stagewright.session import WRITE_SETTINGS, defaults
 from stagewright.sources.storage import Storage, join_path
 
 _DATA = "data"
@@ -212,7 +212,7 @@ class Table:
             labelled = rows.withColumn(_PARTITION, F.expr(version.partition_by))
             writer = labelled.write.partitionBy(_PARTITION)
         options = _FORMAT_OPTIONS.get(version.file_format, {})
-        with defaults(rows.sparkSession, JOIN_SETTINGS):
+        with defaults(rows.sparkSession, WRITE_SETTINGS):
             writer.options(**options).save(self._locate(folder), version.file_format)
         return self._written_folders(version, folder)
 
