@@ -55,9 +55,13 @@ class Words:
         hashed = map(xxhash.xxh3_64_intdigest, self.distinct)
         return np.fromiter(hashed, np.uint64, len(self.distinct))
 
+    def codes_by_text(self) -> list[np.ndarray]:
+        """The codes of each text's words, in order."""
+        return [self.codes[start:end] for start, end in itertools.pairwise(self.bounds.tolist())]
+
     def by_text(self, values: np.ndarray) -> list[np.ndarray]:
         """Given a value for each distinct word, the values of each text's words in order."""
-        return np.split(values[self.codes], self.bounds[1:-1])
+        return [values.take(codes, axis=0) for codes in self.codes_by_text()]
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Given a whole number for each distinct word, their sum over each text."""
