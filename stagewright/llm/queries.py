@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagewright.llm.decontamination import find_contamination
+from stagewright.llm.line_duplicates import remove_duplicate_lines
+from stagewright.llm.minhash import Similarity
 from stagewright.llm.mixing import MixSettings, plan_mix
+from stagewright.llm.near_duplicates import group_near_duplicates
 from stagewright.llm.quality_classifier import train_classifier
 from stagewright.llm.quality_rules import judge_quality
+from stagewright.llm.repeated_passages import remove_repeated_passages
 from stagewright.llm.token_counts import Vocabulary, count_tokens
 from stagewright.llm.url_filters import ALLOW, BLOCK, index_rules, judge_urls
 from stagewright.llm.warc import PAGE_ID_FIELD, read_records, write_archives
@@ -73,6 +77,23 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, at 80% similarity of four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return group_near_duplicates(docs, Similarity(shingle_words=4)).drop("doc")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing all later copies of 100-byte strings takes from each document, and leaves."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's URL judged by `URL_RULES`. What no rule fits is allowed."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
@@ -86,6 +107,11 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier one exactly or nearly."""
+    return remove_duplicate_lines(read_table(spark, data_dir, "documents")).drop("doc")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text statistics, and whether the quality rules keep it."""
     return judge_quality(read_table(spark, data_dir, "documents")).select(
