@@ -22,12 +22,12 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def beside_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Each input row whose `doc` is in `results`, as the struct `row` beside its result columns.
 
-    Packed like this, no input column can clash with a result.
+    Packed like this, no input column can clash with a result. Repeated rows come out once.
     """
     rows = docs.select(document_key(), F.struct("*").alias("row"))
-    return rows.join(results.dropDuplicates(["doc"]), "doc")
+    return rows.join(results.dropDuplicates(["doc"]), "doc").dropDuplicates(["doc"])
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The input rows, unchanged, whose `doc` is in `kept`."""
+    """One input row, unchanged, for each `doc` in `kept`."""
     return beside_results(docs, kept.select("doc")).select("row.*")
