@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stagewright.operators.joins import enrich, matched
 from stagewright.operators.shaping import union_all
-from stagewright.operators.skew import salted_join
+from stagewright.operators.skew import balanced_join
 from stagewright.sources.scratch import materialise, materialise_counting
 
 # Routes that circle a loop double in length with every pass; no shortest route is this long.
@@ -32,7 +32,7 @@ def reachable_pairs(links: DataFrame) -> DataFrame:
             return pairs
         far_ends = pairs.where(F.col("distance") == span).drop("distance").toDF("node", "via")
         beyond = (
-            salted_join(far_ends, pairs.withColumnRenamed("node", "via"), ["via"], "inner")
+            balanced_join(far_ends, pairs.withColumnRenamed("node", "via"), ["via"], "inner")
             .where(F.col("node") != F.col("reached"))
             .select("node", "reached", (F.col("distance") + span).alias("distance"))
         )
@@ -74,7 +74,7 @@ def loop_groups(links: DataFrame) -> DataFrame:
         members.append(partners.select(with_smallest, F.col("ahead").alias("group")))
         unsettled = marks.where(~settled)
         links = matched(
-            salted_join(links, unsettled, ["node"], "inner"),
+            balanced_join(links, unsettled, ["node"], "inner"),
             unsettled.withColumnRenamed("node", "next_node"),
             ["next_node", "ahead", "behind"],
         ).select("node", "next_node")
@@ -155,7 +155,7 @@ def _extend_routes(routes: DataFrame) -> DataFrame:
     arrival = _route(F.col("best.target"), length + F.col("best.length"), True)
     jump = _route(F.col("onward.target"), length + F.col("onward.length"), False)
     going_on = F.when(F.col("forks") > 1, _route(F.col("target"), length, False)).otherwise(jump)
-    at_target = salted_join(
+    at_target = balanced_join(
         routes.where(~arrived), outlooks.withColumnRenamed("node", "target"), ["target"], "inner"
     )
     extended = at_target.select("node", F.inline(F.array(arrival, going_on)))
@@ -200,7 +200,7 @@ def _leaders_within_two_links(ties: DataFrame, seed: int) -> DataFrame:
 
     neighbours = ties.select(F.inline(F.array(_link(node, other), _link(other, node))))
     lowest = F.min(F.least(rank(node), rank(other))).alias("lowest")
-    around = salted_join(
+    around = balanced_join(
         neighbours, neighbours.groupBy("next_node").agg(lowest), ["next_node"], "inner"
     )
     return around.groupBy("node").agg(F.min("lowest")["id"].alias("leader"))

@@ -1,7 +1,8 @@
 """Equi-joins whose left side may be dominated by one key. A null key never matches.
 
-`lookup`, `matched` and `unmatched` are meant for stored tables, and salt their hot keys. `enrich`
-does so only on request, since it is often given computed rows that are costly to read twice.
+`lookup`, `matched` and `unmatched` are meant for stored tables, and salt their hot keys if the
+session does not split them. `enrich` does so only on request, since it is often given computed rows
+that are costly to read twice.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from stagewright.operators.dedupe import first_per_key, latest_per_key
 from stagewright.operators.rules import classify
 from stagewright.operators.shaping import union_all
-from stagewright.operators.skew import salted_join, splittable_join
+from stagewright.operators.skew import balanced_join, splittable_join
 
 MATCH = "_match"
 
@@ -22,16 +23,22 @@ def enrich(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], salt: bool = False
 ) -> DataFrame:
     """Add the dimension's other columns: nulls on a miss, one row per match if its keys repeat."""
-    join = salted_join if salt else splittable_join
+    join = balanced_join if salt else splittable_join
     return join(rows, dimension, keys, "left")
 
 
+def add_dimension(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`enrich` from a small dimension, on plain keys so that a filter on them reaches both scans."""
+    added = [name for name in dimension.columns if name not in keys]
+    return rows.join(dimension, [*keys], "left").select(*rows.columns, *added)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the matching row of `table` as the struct `MATCH`.
 
     Unlike `enrich`, this tells a miss from a match that holds nulls, and column names may clash.
     """
-    return salted_join(rows, table.select(*keys, F.struct("*").alias(MATCH)), keys, how)
+    return balanced_join(rows, table.select(*keys, F.struct("*").alias(MATCH)), keys, how)
 
 
 def matched_value(column: str) -> Column:
@@ -41,12 +48,12 @@ def matched_value(column: str) -> Column:
 
 def matched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`."""
-    return salted_join(rows, other.select(*keys).distinct(), keys, "left_semi")
+    return balanced_join(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
 def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `other`, those with a null key included."""
-    return salted_join(rows, other.select(*keys).distinct(), keys, "left_anti")
+    return balanced_join(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
 def shared_keys(stage: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

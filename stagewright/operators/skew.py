@@ -1,28 +1,23 @@
-"""Two ways to keep a hot key from sending a large part of a join to one task.
+"""Joins that keep a hot key from sending a large part of the rows to one task.
 
-Both give exactly the rows of the plain inner, left, semi or anti join on equally named keys.
-Neither forces a broadcast: Spark chooses one only for a side that is under its size threshold.
+All give exactly the rows of the plain inner, left, semi or anti join on equally named keys. Where
+both sides have one row per key, or one is a small dimension, the plain join is the better choice.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewright.functions.rendering import named_column
-from stagewright.operators.filters import all_of
+from stagewright.operators.filters import all_of, require_keys
 from stagewright.session import shuffle_partitions
 
-# With less input than this, a left side is quick in any one task, and a right side is broadcast.
-SMALL_LEFT_BYTES = 8 * 1024 * 1024
-SMALL_RIGHT_BYTES = 1024 * 1024
 ROWS_PER_PIECE = 50_000
-# How many rows of each piece the first pass looks at.
-SIGHTINGS_PER_PIECE = 50
-# The keys that are salted are the heaviest few; all others are joined as they are.
-MOST_SALTED_KEYS = 100
-_SALT = "_salt"
+PIECES_PER_PARTITION = 8
+_SPLITTING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+_MATCHES_ONLY = ("inner", "semi", "left_semi")
+_PIECES, _SALT = "_pieces", "_salt"
 
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -31,57 +26,43 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     Spark splits a skewed partition only if both sides come straight from a shuffle. A side that was
     just aggregated by the same keys would keep its partitioning instead, and silently turn
     splitting off. So each key is wrapped in an expression that leaves its value as it is, but that
-    Spark does not know the side to be partitioned by.
+    Spark does not know the side to be partitioned by. Nor can it tell any more that null keys are
+    useless, so these are filtered here, where the filter can still reach the scans.
     """
     aliases = {key: f"_right_{key}" for key in keys}
     equal = all_of(F.least(key, key) == F.greatest(alias, alias) for key, alias in aliases.items())
-    return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
+    left = require_keys(left, keys) if how in _MATCHES_ONLY else left
+    right = require_keys(right, keys).withColumnsRenamed(aliases)
+    return left.join(right, equal, how).drop(*aliases.values())
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A `splittable_join` that deals out the left rows of each hot key over many tasks itself.
+    """A join that counts the left keys first, and deals out the rows of every hot one itself.
 
-    Adaptive execution goes by compressed bytes, and so underrates a key whose rows are near copies.
-    This goes by rows, at the price of a first pass over the keys: use it where `left` is stored.
-    Only the right rows of hot keys are repeated, once for each piece.
+    Only the right rows of hot keys are repeated, once for each piece. A piece holds at least a fixed
+    share of all rows, so the broadcast has at most `PIECES_PER_PARTITION` keys per partition.
     """
-    if _input_bytes(left) < SMALL_LEFT_BYTES or _is_broadcast(right):
-        return splittable_join(left, right, keys, how)
-    key_hash = F.xxhash64(*[F.col(key).try_cast(left.schema[key].dataType) for key in keys])
-    hot = _pieces_of_hot_keys(left, key_hash)
-    if not hot:
-        return splittable_join(left, right, keys, how)
-
-    pieces = F.coalesce(*[F.when(key_hash == key, n) for key, n in hot.items()], F.lit(1))
+    most_pieces = PIECES_PER_PARTITION * shuffle_partitions(left.sparkSession)
+    piece_rows = left.select(F.greatest(F.count("*") / most_pieces, F.lit(ROWS_PER_PIECE))).scalar()
+    counted = left.groupBy(*keys).agg(F.count("*").alias(_PIECES))
+    hot = counted.withColumn(_PIECES, F.ceil(F.col(_PIECES) / piece_rows)).where(F.col(_PIECES) > 1)
+
+    def with_pieces(rows: DataFrame) -> DataFrame:
+        return splittable_join(rows, F.broadcast(hot), keys, "left").fillna({_PIECES: 1})
+
     # Nothing here depends on row order, so a task that is run again deals out its rows as before.
     content = [named_column(name) for name, kind in left.dtypes if "map<" not in kind]
-    dealt = left.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *content), pieces))
-    repeated = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    one_piece = F.pmod(F.hash(F.spark_partition_id(), *content), _PIECES)
+    each_piece = F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1))
+    dealt = with_pieces(left).withColumn(_SALT, one_piece).drop(_PIECES)
+    repeated = with_pieces(right).withColumn(_SALT, each_piece).drop(_PIECES)
     return splittable_join(dealt, repeated, [*keys, _SALT], how).drop(_SALT)
 
 
-def _pieces_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """The number of pieces for each heavy key. An estimate will do: only speed depends on it."""
-    heaviest = (
-        rows.sample(min(1.0, SIGHTINGS_PER_PIECE / ROWS_PER_PIECE), seed=0)
-        .groupBy(key_hash)
-        .count()
-        .where(F.col("count") > 2 * SIGHTINGS_PER_PIECE)
-        .orderBy(F.desc("count"))
-        .take(MOST_SALTED_KEYS)
-    )
-    enough = 8 * shuffle_partitions(rows.sparkSession)
-    return {key: min(enough, math.ceil(seen / SIGHTINGS_PER_PIECE)) for key, seen in heaviest}
-
+def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """`splittable_join`, or `salted_join` in a session that has turned adaptive splitting off.
 
-def _is_broadcast(rows: DataFrame) -> bool:
-    is_allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    return is_allowed and _input_bytes(rows) < SMALL_RIGHT_BYTES
-
-
-def _input_bytes(rows: DataFrame) -> float:
-    """The stored size of the tables from which the rows come, as Spark knows it without a job."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = [tables.apply(n).computeStats().sizeInBytes() for n in range(tables.size())]
-    inflation = rows.sparkSession.conf.get("spark.sql.sources.fileCompressionFactor")
-    return sum(int(str(size)) for size in sizes) / float(inflation)
+    Salting reads `left` several times, so pass a stored table.
+    """
+    splits = all(left.sparkSession.conf.get(name).lower() == "true" for name in _SPLITTING_SETTINGS)
+    return (splittable_join if splits else salted_join)(left, right, keys, how)
