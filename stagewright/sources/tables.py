@@ -27,7 +27,6 @@ from stagewright.sources.storage import Storage, join_path
 _DATA = "data"
 _VERSIONS = "_versions"
 _PARTITION = "part_key"
-_RUNS_REMEMBERED_PER_JOB = 1000
 _FORMAT_OPTIONS = {"json": LOSSLESS_JSON}
 
 _logger = logging.getLogger(__name__)
@@ -38,10 +37,27 @@ class MissingTableError(LookupError):
 
 
 class RunId(NamedTuple):
-    """Names one change: the job that makes it, and its run time or batch number."""
+    """Names one change: the job that makes it, and its run time or its stream and batch."""
 
     job: str
     key: str
+    batch: int | None = None
+
+    def is_in(self, applied: Mapping[str, list[str]]) -> bool:
+        """Whether a table's record of applied runs covers this one."""
+        keys = applied.get(self.job, [])
+        if self.batch is None:
+            return self.key in keys
+        entries = (key.rpartition("/") for key in keys)
+        return any(stream == self.key and int(last) >= self.batch for stream, _, last in entries)
+
+    def added_to(self, applied: Mapping[str, list[str]]) -> dict[str, list[str]]:
+        """The record with this run. Batches come in order, so a stream's last stands for all."""
+        keys = applied.get(self.job, [])
+        if self.batch is None:
+            return {**applied, self.job: [*keys, self.key]}
+        others = [key for key in keys if key.rpartition("/")[0] != self.key]
+        return {**applied, self.job: [*others, f"{self.key}/{self.batch}"]}
 
 
 @dataclasses.dataclass(frozen=True)
@@ -98,10 +114,18 @@ class Table:
         folders = [f for f, held in version.folders.items() if held is None or held in partitions]
         return self._load(version, folders).where(F.expr(version.partition_by).isin(*partitions))
 
+    def partitions(self) -> list[str]:
+        """The sorted partitions that the table has written, found without reading a row."""
+        return sorted(set(self._current().folders.values()) - {None})
+
     def state(self) -> dict[str, str]:
         """The values that jobs have published together with the rows."""
         return self._current().state
 
+    def version(self) -> int:
+        """The number of changes published so far."""
+        return self._current().number
+
     def has_applied(self, run_id: RunId) -> bool:
         """Whether the table already holds the change of this run."""
         return self._holds(self._current(), run_id)
@@ -118,6 +142,16 @@ class Table:
         """Replace all rows."""
         self.rewrite(lambda _: rows, run_id, state=state)
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace exactly the partitions into which some of the rows fall."""
+        version = self._current()
+        if not version.partition_by or None in version.folders.values():
+            raise ValueError(f"{self.path} is not stored in partitions")
+        written = self._write(version, rows)
+        replaced = set(written.values())
+        kept = {folder: held for folder, held in version.folders.items() if held not in replaced}
+        self._publish(version, kept | written)
+
     def redefine(self, rows: DataFrame) -> None:
         """Replace all rows, and take over their columns as the table's schema."""
         version = dataclasses.replace(self._current(), schema=rows.schema.jsonValue())
@@ -148,14 +182,8 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the same rows as well-sized files of the table's own, as after many appends."""
-        partition_by = self._current().partition_by
-
-        def rebalanced(rows: DataFrame) -> DataFrame:
-            if partition_by is None:
-                return rows.hint("rebalance")
-            return rows.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION)
-
-        self.rewrite(rebalanced)
+        is_rebalanced = self._current().partition_by is not None
+        self.rewrite(lambda rows: rows if is_rebalanced else rows.hint("rebalance"))
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for readers outside this library."""
@@ -174,7 +202,7 @@ class Table:
         ]
 
     def _holds(self, version: _Version, run_id: RunId | None) -> bool:
-        if run_id is None or run_id.key not in version.applied.get(run_id.job, ()):
+        if run_id is None or not run_id.is_in(version.applied):
             return False
         _logger.info("%s already holds run %s of %s", self.path, run_id.key, run_id.job)
         return True
@@ -210,7 +238,8 @@ class Table:
         writer = rows.write
         if version.partition_by:
             labelled = rows.withColumn(_PARTITION, F.expr(version.partition_by))
-            writer = labelled.write.partitionBy(_PARTITION)
+            # Otherwise every task would write a file to every partition.
+            writer = labelled.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
         options = _FORMAT_OPTIONS.get(version.file_format, {})
         with defaults(rows.sparkSession, WRITE_SETTINGS):
             writer.options(**options).save(self._locate(folder), version.file_format)
@@ -236,16 +265,12 @@ class Table:
         run_id: RunId | None = None,
         state: Mapping[str, str] | None = None,
     ) -> None:
-        applied = dict(previous.applied)
-        if run_id:
-            keys = [*applied.get(run_id.job, ()), run_id.key]
-            applied[run_id.job] = keys[-_RUNS_REMEMBERED_PER_JOB:]
         self._save(
             dataclasses.replace(
                 previous,
                 number=previous.number + 1,
                 folders=folders,
-                applied=applied,
+                applied=run_id.added_to(previous.applied) if run_id else previous.applied,
                 state={**previous.state, **(state or {})},
             )
         )

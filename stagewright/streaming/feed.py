@@ -74,7 +74,7 @@ class Feed:
         def on_batch(batch: DataFrame, number: int) -> None:
             # Batch numbers start again with a new checkpoint, which has a new query id.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, RunId(self.job, f"{query_id}/{number}"))
+            handle(batch, RunId(self.job, query_id, number))
 
         checkpoint = join_path(self.run.output_dir, "streams", self.job, "checkpoint")
         writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(availableNow=True)

@@ -3,7 +3,7 @@ import pytest
 from stagewright.plans.targets import BY_MONTH
 from stagewright.schemas import TEXT, WHOLE, schema_of
 from stagewright.sources.tables import MissingTableError, RunId, Table
-from tests.support import assert_rows, stop_before_change
+from tests.support import assert_rows, session_settings, stop_before_change
 
 SCHEMA = schema_of(period=TEXT, value=WHOLE)
 ROWS = "period STRING, value BIGINT"
@@ -117,3 +117,26 @@ def test_a_very_long_text_reads_back_from_json(spark, absent):
     table = absent.create_if_missing(SCHEMA, file_format="json")
     table.append(spark.range(1, 2).selectExpr("repeat(CAST(id AS STRING), 25000000) AS period"))
     assert_rows(table.read().selectExpr("length(period)"), (25_000_000,))
+
+
+def test_no_run_is_forgotten_and_a_stream_is_remembered_by_its_last_batch():
+    applied = {}
+    for number in range(1002):
+        applied = RunId("job", str(number)).added_to(applied)
+        applied = RunId("stream", "query", number).added_to(applied)
+    assert RunId("job", "0").is_in(applied)
+    assert RunId("stream", "query", 0).is_in(applied)
+    assert not RunId("stream", "query", 1002).is_in(applied)
+    assert not RunId("stream", "new query", 0).is_in(applied)
+    assert applied["stream"] == ["query/1001"]
+
+
+def test_the_number_of_files_follows_the_data_and_not_the_tasks(spark, absent):
+    table = absent.create_if_missing(SCHEMA, BY_MONTH)
+    rows = spark.range(64_000, numPartitions=32).selectExpr(
+        "IF(id % 500 = 0, '2023-01', '2023-02') AS period", "xxhash64(id) AS value"
+    )
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        table.overwrite(rows)
+    assert len(table.read(["2023-01"]).inputFiles()) == 1
+    assert 2 <= len(table.read(["2023-02"]).inputFiles()) <= 8
