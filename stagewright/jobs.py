@@ -8,6 +8,7 @@ from stagewright.plans.accounts.checks import (
 from stagewright.plans.accounts.master import account_master
 from stagewright.plans.accounts.roles import (
     account_hierarchy,
+    account_role_repair,
     chain_levels_unbounded,
     role_transitions,
 )
@@ -84,6 +85,7 @@ _ALL = (
     orphan_accounts,
     account_master,
     account_hierarchy,
+    account_role_repair,
     chain_levels_unbounded,
     role_transitions,
     settlement_flag,

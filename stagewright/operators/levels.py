@@ -5,8 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagewright.operators.joins import enrich, matched
-from stagewright.operators.skew import splittable_join
+from stagewright.operators.joins import enrich, mark_in, matched
+from stagewright.operators.shaping import union_all
+from stagewright.sources.scratch import materialise
 
 
 class Frontier(NamedTuple):
@@ -35,18 +36,15 @@ def label_levels(
     `top_level` stay unlabelled. `rows` is read several times, so pass a stored table.
     """
     open_links, first_level = frontier(rows, node, parent, label, base)
-    # Staying put is a move as well, so each step uses the levels once and the plan stays linear.
-    stay = F.struct(F.col("node").alias("to"), F.lit(0).alias("rise"))
-    climb = F.struct(F.col("parent").alias("to"), F.lit(1).alias("rise"))
-    moves = open_links.select("node", F.inline(F.array(stay, climb)))
-
-    levels = first_level.withColumn("level", F.lit(1))
+    links = mark_in(open_links.distinct(), "node", first_level, "is_first")
+    links = materialise(links.where(F.isnotnull("node")))
+    # Each step goes on from the nodes that the one before reached, and from no earlier ones.
+    steps = [links.where("is_first").select("node")]
     for _ in range(top_level - 1):
-        levels = (
-            splittable_join(levels, moves, ["node"], "inner")
-            .groupBy(F.col("to").alias("node"))
-            .agg(F.min(F.col("level") + F.col("rise")).alias("level"))
-        )
+        climbed = links.where(F.isnotnull("parent")).join(steps[-1], "node", "left_semi")
+        steps.append(climbed.select(F.col("parent").alias("node")).distinct())
+    reached = union_all([nodes.withColumn("level", F.lit(n)) for n, nodes in enumerate(steps, 1)])
+    levels = reached.groupBy("node").agg(F.min("level"))
     found = enrich(rows, levels.toDF(node, "_level"), [node])
     height = F.concat(F.lit(prefix), F.col("_level").cast("string"))
     return found.withColumn(label, F.coalesce(label, height)).drop("_level")

@@ -26,7 +26,6 @@ TOP_CHAIN_LEVEL = 6
 ROLE = "current_mid_type"
 
 _PLACE = ("parent_mid", "merchant_mid", "account_type")
-_LAST_RUN = "last_run"
 
 
 def direct_roles(
@@ -64,13 +63,36 @@ def account_hierarchy(spark: SparkSession, data_dir: str, settings: Settings = T
     """Give every account its current and previous role, and replace `account_roles`.
 
     The table's old content is the previous snapshot, so each run builds on the one before. Accounts
-    that are missing today are kept, and a null today falls back on the previous value.
+    that are missing today are kept, and a null today falls back on the previous value. The rows of
+    a repeated id are paired in every combination, and so multiply from run to run unless
+    `account_role_repair` sets the copies aside.
     """
     run = Run(spark, data_dir, settings)
     roles, run_id = run.target("account_roles"), run.id("account_hierarchy")
     if not roles.has_applied(run_id):
         assigned = assign_roles(run.read("raw_accounts"), _previous_snapshot(run))
-        roles.overwrite(assigned, run_id, state={_LAST_RUN: run_id.key})
+        roles.overwrite(assigned, run_id)
+    return roles.read()
+
+
+def account_role_repair(
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL
+) -> DataFrame:
+    """Keep one of each set of equal rows in `account_roles`, so that repeated ids stop multiplying.
+
+    `quarantined_roles` records each such row with its number of `surplus_copies` and the run time.
+    """
+    run = Run(spark, data_dir, settings)
+    roles, run_id = run.target("account_roles"), run.id("account_role_repair")
+
+    def set_copies_aside(rows: DataFrame) -> DataFrame:
+        surplus = (F.count("*") - 1).alias("surplus_copies")
+        counted = materialise(rows.groupBy(rows.columns).agg(surplus))
+        copies = counted.where("surplus_copies > 0").withColumn("run_ts", run.time)
+        run.append("quarantined_roles", copies, run_id)
+        return counted
+
+    roles.rewrite(set_copies_aside, run_id)
     return roles.read()
 
 
@@ -110,9 +132,4 @@ def _distinct_snapshots(run: Run) -> tuple[DataFrame, DataFrame]:
 
 def _previous_snapshot(run: Run) -> DataFrame:
     roles = run.published("account_roles")
-    if not roles:
-        return run.inputs.read_table("stage_accounts")
-    if _LAST_RUN not in roles.state():
-        return roles.read()
-    # Pairing multiplies the rows of a repeated id. Fed back whole, they would double every day.
-    return roles.read().drop("previous_mid_type").distinct()
+    return roles.read() if roles else run.inputs.read_table("stage_accounts")

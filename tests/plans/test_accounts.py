@@ -7,6 +7,7 @@ from stagewright.definitions import sql_definition
 from stagewright.plans.accounts.checks import account_snapshot_diff, orphan_accounts
 from stagewright.plans.accounts.roles import (
     account_hierarchy,
+    account_role_repair,
     chain_levels_unbounded,
     role_transitions,
 )
@@ -77,10 +78,21 @@ def test_one_runs_roles_are_the_next_runs_previous_snapshot(spark, warehouse, pu
     )
 
 
-def test_a_repeated_id_does_not_multiply_from_day_to_day(spark, warehouse, publishing):
-    data = warehouse(raw_accounts=records("internal_mid account_type", ("A", "OUT"), ("A", "CHN")))
+def test_repeated_ids_give_every_combination_on_every_day_until_repaired(
+    spark, warehouse, publishing, published
+):
+    data = warehouse(
+        raw_accounts=records("internal_mid account_type", ("A", "OUT"), ("A", "OUT")),
+        stage_accounts=records("internal_mid", ("gone",), ("gone",)),
+    )
     days = [publishing(data, run_time=datetime(2024, 2, day)) for day in (1, 2, 3)]
-    assert [account_hierarchy(spark, data, day).count() for day in days] == [2, 4, 4]
+    for day, pairs in zip(days, (2, 4, 8)):
+        counts = account_hierarchy(spark, data, day).groupBy("internal_mid").count()
+        assert_rows(counts, ("A", pairs), ("gone", 2))
+
+    assert account_role_repair(spark, data, days[-1]).count() == 2
+    copies = published("quarantined_roles").read().select("internal_mid", "surplus_copies")
+    assert_rows(copies, ("A", 7), ("gone", 1))
 
 
 @pytest.fixture
