@@ -2,6 +2,7 @@
 
 import operator
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -47,3 +48,10 @@ def latest_load(rows: DataFrame, loaded: str = "load_ts") -> DataFrame:
     """The rows of the table's latest calendar day. Undated rows belong to no day."""
     start = max_load_day(rows, loaded).cast(rows.schema[loaded].dataType)
     return rows.where(F.col(loaded) >= start)
+
+
+def loaded_since(rows: DataFrame, first_day: date | None, loaded: str = "load_ts") -> DataFrame:
+    """The rows loaded on or after `first_day`; without one, the `latest_load`."""
+    if first_day is None:
+        return latest_load(rows, loaded)
+    return rows.where(F.col(loaded) >= F.lit(first_day).cast(rows.schema[loaded].dataType))

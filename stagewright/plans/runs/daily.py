@@ -16,7 +16,7 @@ from stagewright.plans.run import TRIAL, Run, Settings
 from stagewright.plans.runs.steps import Step, run_steps
 from stagewright.schemas import INPUT_SCHEMAS
 
-_INPUTS = [name for name in INPUT_SCHEMAS if name != "landing_files"]
+_INPUTS = ["fee_dimension", *(n for n in INPUT_SCHEMAS if n.startswith(("raw_", "stage_")))]
 
 
 def daily_curation_run(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:

@@ -33,6 +33,8 @@ FEE_KEY = ("internal_mid", "period", "fee_id")
 PNL_KEY = ("internal_mid", "period")
 CATEGORIES = ("category_l1", "category_l2", "category_l3")
 LINEAGE = ("file_name", "load_ts", "validation_errors")
+# The optional column by which a raw table is partitioned: the calendar day of `load_ts`.
+LOAD_DATE = "load_date"
 
 
 def schema_of(**columns: DataType) -> StructType:
@@ -76,6 +78,12 @@ INPUT_SCHEMAS = {
     "stage_merchant_status": schema_of(merchant_mid=TEXT, rate_change_date=DAY, update_ts=TIME),
     "stage_tariffs": schema_of(internal_mid=TEXT, is_member=FLAG, service_rate=RATE),
     "landing_files": schema_of(path=TEXT, modified_ts=TIME, content=BYTES),
+    "outlet_turnover": schema_of(
+        internal_mid=TEXT, period=TEXT, card_type=TEXT, turnover=MONEY, transactions=WHOLE
+    ),
+    "interchange_schedule": schema_of(
+        card_type=TEXT, industry_code=TEXT, valid_from=DAY, rate=RATE
+    ),
 }
 
 ACCOUNT_ROLES = schema_of(**_ACCOUNT, previous_mid_type=TEXT, current_mid_type=TEXT)
@@ -95,8 +103,9 @@ OUTLET_RATES = schema_of(
     internal_mid=TEXT,
     service_rate=RATE,
     authorisation_pence=MONEY,
+    authorisation_basis=TEXT,
     gateway_pence=MONEY,
-    months_observed=WHOLE,
+    gateway_basis=TEXT,
     insert_ts=TIME,
     update_ts=TIME,
 )

@@ -7,6 +7,7 @@ that Arrow supports (a shared mount, `hdfs://`, `s3://`, `gs://`).
 Listing is separate from reading, so that jobs filter by path first and fetch only what they need.
 """
 
+import itertools
 import os
 from collections.abc import Iterator
 
@@ -24,6 +25,7 @@ from stagewright.sources.scratch import materialise_counting
 _ENTRY = schema_of(path=TEXT, modified_ts=TIME, is_folder=FLAG)
 _FILE = INPUT_SCHEMAS["landing_files"]
 _BYTES_PER_BATCH = 32 * 1024 * 1024
+_ENTRIES_PER_BATCH = 10_000
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -79,15 +81,26 @@ def _entries(folders: DataFrame, root: str) -> DataFrame:
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(root)
         for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-            entries = [
-                {
-                    "path": f"{folder}/{entry.base_name}" if folder else entry.base_name,
-                    "modified_ts": entry.mtime_ns // 1000 if entry.is_file else None,
-                    "is_folder": not entry.is_file,
-                }
-                for entry in system.get_file_info(fs.FileSelector(f"{base.rstrip('/')}/{folder}"))
-                if entry.type in (fs.FileType.File, fs.FileType.Directory)
-            ]
-            yield pa.RecordBatch.from_pylist(entries, schema)
+            for piece in _listing(system, f"{base.rstrip('/')}/{folder}"):
+                entries = [
+                    {
+                        "path": f"{folder}/{entry.base_name}" if folder else entry.base_name,
+                        "modified_ts": entry.mtime_ns // 1000 if entry.is_file else None,
+                        "is_folder": not entry.is_file,
+                    }
+                    for entry in piece
+                    if entry.type in (fs.FileType.File, fs.FileType.Directory)
+                ]
+                yield pa.RecordBatch.from_pylist(entries, schema)
 
     return folders.mapInArrow(list_folders, _ENTRY)
+
+
+def _listing(system: fs.FileSystem, folder: str) -> Iterator[list[fs.FileInfo]]:
+    """A folder's entries in pieces. A mounted one is streamed; Arrow lists others only whole."""
+    if isinstance(system, fs.LocalFileSystem):
+        entries = (system.get_file_info(entry.path) for entry in os.scandir(folder))
+    else:
+        entries = iter(system.get_file_info(fs.FileSelector(folder)))
+    while piece := list(itertools.islice(entries, _ENTRIES_PER_BATCH)):
+        yield piece

@@ -1,5 +1,6 @@
 """The input side: a folder of Parquet tables, and SQL queries over them."""
 
+import re
 from collections.abc import Iterable, Mapping
 from datetime import date
 from typing import Any
@@ -8,14 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
-from stagewright.functions.calendar import day_start
-from stagewright.operators.filters import latest_load
-from stagewright.schemas import INPUT_SCHEMAS, WHOLE
-from stagewright.sources.scratch import materialise
+from stagewright.operators.filters import loaded_since
+from stagewright.operators.shaping import conform
+from stagewright.schemas import INPUT_SCHEMAS, LOAD_DATE, WHOLE
 from stagewright.sources.storage import Storage, join_path
 
 _SUFFIX = ".parquet"
-_FILE_ID = "xxhash64(_metadata.file_path)"
 
 
 class SchemaMismatchError(ValueError):
@@ -44,22 +43,14 @@ class Warehouse:
     def read_recent(self, name: str, first_day: date | None = None) -> DataFrame:
         """The rows loaded on or after `first_day`, by default the table's latest load day.
 
-        Spark does not use Parquet statistics for zone-free times, and would decode the whole
-        history to find one day. So a first pass over `load_ts` alone finds the files worth reading.
+        If the table is partitioned by `load_date`, the day of `load_ts`, only those days are read.
         """
-
-        def recent(rows: DataFrame) -> DataFrame:
-            if first_day is None:
-                return latest_load(rows)
-            return rows.where(F.col("load_ts") >= day_start(F.lit(first_day)))
-
-        table, path = self.read_table(name), self.path(name)
-        if not Storage(self.spark, path).is_folder(path):
-            return recent(table)
-        files = table.groupBy(F.expr(_FILE_ID).alias("id")).agg(F.max("load_ts").alias("load_ts"))
-        # One number per file: less than the listing that Spark itself holds.
-        wanted = [str(file.id) for file in recent(materialise(files)).select("id").collect()]
-        return recent(table.where(f"{_FILE_ID} IN ({', '.join(wanted) or 'NULL'})"))
+        stored = self.read_as_stored(name)
+        if LOAD_DATE not in stored.columns:
+            return loaded_since(self.read_table(name), first_day)
+        # Spark prunes partitions by a constant, which it finds without decoding a row.
+        first_day = first_day or stored.select(F.max(LOAD_DATE).cast("date")).first()[0]
+        return conform(loaded_since(stored, first_day, LOAD_DATE), INPUT_SCHEMAS[name])
 
     def table_names(self, prefix: str = "") -> list[str]:
         """The sorted names of the tables that start with `prefix`; case matters."""
@@ -105,8 +96,12 @@ def read_query(
     """A Spark SQL query as a source.
 
     The query may name catalog tables directly, entries of `tables` as `{name}`, and `parameters`
-    as `:name`. Parameters are bound as values, so no text in them can alter the query.
+    as `:name`. Parameters are bound as values, so no text in them can alter the query. All other
+    braces are ordinary text.
     """
+    if tables:
+        names = "|".join(map(re.escape, tables))
+        query = re.sub(rf"(\{{(?:{names})\}})|[{{}}]", lambda found: found[1] or 2 * found[0], query)
     return spark.sql(query, args=dict(parameters or {}), **(tables or {}))
 
 

@@ -58,6 +58,11 @@ _VALUES = {
     "category_l1": [None, "Repeatable", "Repeatable", "Non-Repeatable"],
     "category_l2": [None, "", "Chargebacks", "Gateway", "Service_Charge", "Authorisation"],
     "category_l3": [None, "Fees_ServiceCharge", "It's \\ odd"],
+    "card_type": [None, "DEBIT", "DEBIT", "CREDIT", "debit", "GIFT "],
+    "turnover": _AMOUNTS,
+    "transactions": [None, 0, 1, 7, 250, -3],
+    "valid_from": [None, "2022-01-01", "2023-01-01", "2023-01-15", "2024-02-01", "2024-04-01"],
+    "rate": [None, "0.0000", "0.2000", "0.0500", "1.5000"],
     "previous_mid_type": _ROLES,
     "current_mid_type": _ROLES,
     "file_name": [None, "", "a.csv", "A.csv", "b.csv"],
@@ -114,14 +119,18 @@ FILES = {
 def awkward_tables(seed):
     """The rows of every input table, by table name."""
     draw = random.Random(seed)
-    tables = {}
-    for name, count in _ROW_COUNTS.items():
+
+    def draw_rows(name, count):
         columns = INPUT_SCHEMAS[name].names
         values = _VALUES | ({"internal_mid": _BILLED_IDS} if "period" in columns else {})
         rows = [{column: draw.choice(values[column]) for column in columns} for _ in range(count)]
-        tables[name] = rows + draw.choices(rows, k=count // 8)
+        return rows + draw.choices(rows, k=count // 8)
+
+    tables = {name: draw_rows(name, count) for name, count in _ROW_COUNTS.items()}
     tables["landing_files"] = [
         {"path": path, "modified_ts": draw.choice(_TIMES[-2:]), "content": content}
         for path, content in FILES.items()
     ]
+    tables["outlet_turnover"] = draw_rows("outlet_turnover", 400)
+    tables["interchange_schedule"] = draw_rows("interchange_schedule", 40)
     return tables

@@ -4,7 +4,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from stagewright.sources.scratch import materialise_counting, shared_folder
+from stagewright.sources.scratch import Workspace, materialise, materialise_counting, shared_folder
+from stagewright.sources.storage import Storage
 from stagewright.sources.warehouse import SchemaMismatchError, Warehouse, read_query
 from tests.support import assert_rows, deliver, records, session_settings
 
@@ -20,20 +21,23 @@ def test_tables_are_found_by_exact_prefix(spark, frame, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("first_day", "days", "rows_decoded"),
-    [(None, [30, 30], 3), (date(2024, 1, 29), [29, 30, 30], 5), (date(2024, 2, 1), [], 0)],
+    ("first_day", "days"),
+    [(None, [30, 30]), (date(2024, 1, 29), [29, 30, 30]), (date(2024, 2, 1), [])],
 )
-def test_recent_rows_are_read_without_decoding_older_files(
-    spark, tmp_path, first_day, days, rows_decoded
-):
+def test_recent_rows_are_read_without_decoding_other_partitions(spark, tmp_path, first_day, days):
     for file in ([1, 2, 3], [28, 29], [24, 30], [30], [None]):
         times = [(day and f"2024-01-{day:02d}",) for day in file]
-        deliver(tmp_path, "raw_fees", records("load_ts", *times))
-    recent = Warehouse(spark, tmp_path).read_recent("raw_fees", first_day)
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        deliver(tmp_path / "flat", "raw_fees", records("load_ts", *times))
+    flat, divided = Warehouse(spark, tmp_path / "flat"), Warehouse(spark, tmp_path / "divided")
+    dated = flat.read_table("raw_fees").withColumn("load_date", F.to_date("load_ts"))
+    dated.write.partitionBy("load_date").parquet(divided.path("raw_fees"))
+
+    for warehouse in (flat, divided):
+        recent = warehouse.read_recent("raw_fees", first_day)
         assert sorted(row.load_ts.day for row in recent.collect()) == days
     scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() == rows_decoded
+    assert "PartitionFilters: [isnotnull(load_date" in scan.toString()
+    assert scan.metrics().apply("numOutputRows").value() == len(days)
 
 
 def test_column_check_names_every_problem(spark, frame, tmp_path):
@@ -53,6 +57,22 @@ def test_query_parameters_are_only_values(spark, frame):
     assert_rows(read_query(spark, query, {"name": attack}, {"names": names}), (attack,))
 
 
+def test_braces_that_name_no_table_are_plain_text(spark, frame):
+    ids = frame("id STRING", ("123",), ("1234",))
+    query = "SELECT id, '{x}}{{' FROM {ids} WHERE id RLIKE '^[0-9]{3}$'"
+    assert_rows(read_query(spark, query, tables={"ids": ids}), ("123", "{x}}{{"))
+    assert_rows(read_query(spark, "SELECT '{0}'"), ("{0}",))
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    lasting = materialise(spark.range(3))
+    with Workspace(spark) as work:
+        files = work.store(lasting).inputFiles()
+        work.discard(lasting)
+    assert not any(Storage(spark, path).exists(path) for path in files)
+    assert lasting.count() == 3
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     rows, counts = materialise_counting(spark.range(10), even=F.col("id") % 2 == 0)
     assert counts == {"even": 5}
