@@ -17,7 +17,7 @@ from stagewright.sources.tables import Table
 _INPUT_HELP = "a folder of NAME.parquet tables, or catalog:NAMESPACE"
 _PARSERS = {
     bool: {"true": True, "false": False}.__getitem__,
-    date: date.fromisoformat,
+    date | None: date.fromisoformat,
     Decimal: Decimal,
     float: float,
     int: int,
@@ -50,6 +50,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-date", required=True, type=_utc_time, help="an ISO date or time")
     run.add_argument("--landing", help="a folder tree to use in place of landing_files")
     run.add_argument("--strict", action="store_true", help="fail on conflicting input")
+    run.add_argument(
+        "--target",
+        action="append",
+        default=[],
+        metavar="TARGET=TABLE",
+        help="a catalog table to change in place of a target in the output folder",
+    )
+    run.add_argument("--from-archive", action="store_true", help="take fee loads from the archive")
     run.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
     )
@@ -99,7 +107,14 @@ def _create_targets(options: argparse.Namespace) -> None:
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    settings = Settings(options.output, options.run_date, options.landing, options.strict)
+    settings = Settings(
+        options.output,
+        options.run_date,
+        options.landing,
+        options.strict,
+        named_targets=dict(text.partition("=")[::2] for text in options.target),
+        from_archive=options.from_archive,
+    )
     job = JOBS[options.job]
     parameters = _job_parameters(job, options.set)
     result = job(build_session(f"stagewright {options.job}"), options.input, settings, **parameters)

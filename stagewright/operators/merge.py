@@ -35,6 +35,7 @@ class OnRepeat(Enum):
     FAIL = "the job fails if the key is matched; otherwise all the rows are new"
     SKIP = "matched rows stay as they are; otherwise all the rows are new"
     LATEST = "only the greatest of the rows, by a given order, counts"
+    NEVER = "the caller has reduced the source to one row per key"
 
 
 def merge(
@@ -48,6 +49,7 @@ def merge(
     update_if: Column | None = None,
     on_repeat: OnRepeat = OnRepeat.FAIL,
     order: Sequence[str] = (),
+    known_keys: DataFrame | None = None,
 ) -> DataFrame:
     """The target after merging `source` into it.
 
@@ -58,9 +60,14 @@ def merge(
         match_if: a condition on the target alone; rows that fail it cannot be matched.
         update_if: a condition on both sides; matched rows that fail it stay as they are.
         order: the source columns that rank rows for `OnRepeat.LATEST`, nulls lowest.
+        known_keys: the source's keys that have a matchable target row, if the caller has them
+            stored. The inserts then need no pass over the target.
     """
-    contenders = F.lit(1) if on_repeat is OnRepeat.LATEST else F.count("*")
-    winners = latest_per_key(source, keys, order, **{_CONTENDERS: contenders})
+    if on_repeat is OnRepeat.NEVER:
+        winners = source.withColumn(_CONTENDERS, F.lit(1))
+    else:
+        contenders = F.lit(1) if on_repeat is OnRepeat.LATEST else F.count("*")
+        winners = latest_per_key(source, keys, order, **{_CONTENDERS: contenders})
     paired = lookup(target, winners, keys)
     matchable = F.lit(True) if match_if is None else match_if
     if on_repeat is OnRepeat.FAIL:
@@ -75,7 +82,10 @@ def merge(
         return updated
 
     candidates = target.where(matchable)
-    if on_repeat is OnRepeat.LATEST:
+    is_reduced = on_repeat in (OnRepeat.LATEST, OnRepeat.NEVER)
+    if known_keys is not None:
+        new_rows = unmatched(winners if is_reduced else source, known_keys, keys)
+    elif is_reduced:
         # With one row per key on both sides there is nothing to split, and no further shuffle.
         new_rows = winners.join(candidates.select(*keys).distinct(), [*keys], "left_anti")
     else:
@@ -95,10 +105,15 @@ def from_source(columns: Sequence[str]) -> dict[str, Column]:
 
 
 def upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], columns: Sequence[str]
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    on_repeat: OnRepeat = OnRepeat.FAIL,
 ) -> DataFrame:
     """Overwrite `columns` of known keys and insert the other source rows."""
-    return merge(target, source, keys, update=from_source(columns), insert=True)
+    values = from_source(columns)
+    return merge(target, source, keys, update=values, insert=True, on_repeat=on_repeat)
 
 
 def upsert_latest(
@@ -157,6 +172,7 @@ def upsert_audited(
     columns: Sequence[str],
     as_of: Column,
     on_repeat: OnRepeat = OnRepeat.FAIL,
+    known_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Upsert, stamping `update_ts` on every match and both `insert_ts` and `update_ts` on inserts.
 
@@ -170,6 +186,7 @@ def upsert_audited(
         insert=True,
         match_if=staged_by(as_of),
         on_repeat=on_repeat,
+        known_keys=known_keys,
     )
 
 

@@ -1,6 +1,7 @@
 """Rows as upsert statements, for a database that is loaded by running SQL text.
 
-Values may hold line breaks, so statements are stored as JSON lines and always read back whole.
+Values may hold line breaks, so statements are stored as JSON lines and always read back whole. The
+folder of a batched export holds the statements of its last run and no others.
 """
 
 from datetime import date
@@ -12,7 +13,7 @@ from stagewright.functions.rendering import UpsertStatement, sql_tuple
 from stagewright.operators.batching import join_strings, render_upserts
 from stagewright.operators.joins import lookup, matched_value
 from stagewright.operators.merge import staged_by
-from stagewright.plans.fees.loads import DEFAULT_MERGED_THROUGH, FEE_VALUES, pending_fees
+from stagewright.plans.fees.loads import FEE_VALUES, last_merged_day, pending_fees
 from stagewright.plans.run import TRIAL, Run, Settings
 from stagewright.schemas import FEE_KEY, MANAGERS
 from stagewright.sources.scratch import materialise
@@ -64,7 +65,7 @@ def batched_export(
     run = Run(spark, data_dir, settings)
     managers = run.read("raw_managers").select(*MANAGERS.names)
     batches = materialise(render_upserts(managers, MANAGERS.names, statement, batch_size))
-    run.save("manager_upserts", batches.drop("rows"), "json")
+    run.export("manager_upserts", batches.drop("rows"))
     rows = batches.select(F.inline("rows"), "batch_id", "statement")
     return rows.select("manager_id", "sql_tuple", "batch_id", "statement")
 
@@ -73,13 +74,13 @@ def fee_change_export(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = TRIAL,
-    merged_through: date = DEFAULT_MERGED_THROUGH,
+    merged_through: date | None = None,
     batch_size: int = 1000,
     statement: UpsertStatement = FEE_UPSERT,
 ) -> DataFrame:
     """Write to `fee_upserts` only what the pending fee loads would really change in the stage."""
     run = Run(spark, data_dir, settings)
-    pending = materialise(pending_fees(run, merged_through).drop("load_ts"))
+    pending = materialise(pending_fees(run, last_merged_day(run, merged_through)).drop("load_ts"))
     offered = F.struct(*[matched_value(name).alias(name) for name in FEE_VALUES])
     compared = (
         lookup(run.read("stage_fees").where(staged_by(run.time)), pending, FEE_KEY, "inner")
@@ -91,6 +92,6 @@ def fee_change_export(
     changes = materialise(changes.where(F.isnotnull("action")).drop("differs"))
 
     batches = materialise(render_upserts(changes, [*FEE_KEY, *FEE_VALUES], statement, batch_size))
-    run.save("fee_upserts", batches.drop("rows"), "json")
+    run.export("fee_upserts", batches.drop("rows"))
     rows = batches.select(F.inline("rows"), "batch_id")
     return rows.select(*FEE_KEY, "fee_value", "action", "sql_tuple", "batch_id")

@@ -7,6 +7,7 @@ from stagewright.functions.calendar import PERIOD_PATTERN
 from stagewright.operators.dedupe import latest_per_key
 from stagewright.operators.delimited import delimited_lines, is_decodable
 from stagewright.operators.filters import clean_rows, error_rows
+from stagewright.operators.joins import matched
 from stagewright.plans.fees.loads import FEE_VALUES, categorised, merge_fees
 from stagewright.plans.run import TRIAL, Run, Settings
 from stagewright.schemas import FEE_KEY, MONEY, TEXT, WHOLE
@@ -20,6 +21,9 @@ FEE_FILE_COLUMNS = {
     "fee_id": (r"\A[0-9]{1,18}\z", WHOLE),
     "fee_value": (r"\A-?[0-9]{1,16}(\.[0-9]{1,2})?\z", MONEY),
 }
+# Each line is stored with the number of the append that brought it.
+_INGEST = "ingest_no"
+_MERGED_INGEST = "last_merged_ingest"
 
 
 def is_fee_file() -> Column:
@@ -54,27 +58,34 @@ def fee_file_ingest(spark: SparkSession, data_dir: str, settings: Settings = TRI
 
     Files that are not UTF-8 are listed in `undecodable_fee_files`. No path is loaded twice.
     """
-    return _ingest(Run(spark, data_dir, settings))
+    return _ingest(Run(spark, data_dir, settings)).drop(_INGEST)
 
 
 def fee_files_to_stage(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
     """Take fee files all the way: parse, quarantine bad lines, categorise and merge.
 
     Each step works from what the one before has published and can be repeated, so a restart at any
-    point doubles nothing in `raw_fee_lines`, `quarantined_fee_lines` or `stage_fees`.
+    point doubles nothing in `raw_fee_lines`, `quarantined_fee_lines` or `stage_fees`. The stage
+    remembers which lines it has been offered. New ones compete with those of all days, but no line
+    is merged twice, so a correction that another job made since is not undone.
     """
     run = Run(spark, data_dir, settings)
     stage = run.target("stage_fees")
     lines = _ingest(run)
     run.append("quarantined_fee_lines", run.unseen(error_rows(lines), "quarantined_fee_lines"))
 
-    winners = latest_per_key(clean_rows(lines), FEE_KEY, ["load_ts", "path", "line_no"])
-    source = categorised(winners.withColumnRenamed("path", "file_name"), run.read("fee_dimension"))
-    source = materialise(source.select(*FEE_KEY, *FEE_VALUES, "file_name"))
-    stage.rewrite(
-        lambda staged: merge_fees(staged, source, run.time, [*FEE_VALUES, "file_name"]),
-        touching=source,
-    )
+    is_unmerged = F.col(_INGEST) > int(stage.state().get(_MERGED_INGEST, 0))
+    unmerged = clean_rows(lines).where(is_unmerged)
+    if newest := unmerged.agg(F.max(_INGEST)).first()[0]:
+        rivals = matched(clean_rows(lines), unmerged, FEE_KEY)
+        winners = latest_per_key(rivals, FEE_KEY, ["load_ts", "path", "line_no"]).where(is_unmerged)
+        winners = winners.withColumnRenamed("path", "file_name")
+        source = materialise(categorised(winners, run.read("fee_dimension")))
+        stage.rewrite(
+            lambda staged: merge_fees(staged, source, run.time, [*FEE_VALUES, "file_name"]),
+            touching=source,
+            state={_MERGED_INGEST: str(newest)},
+        )
     return stage.read().select(*FEE_KEY, *FEE_VALUES, "insert_ts", "update_ts", "file_name")
 
 
@@ -84,7 +95,9 @@ def _ingest(run: Run) -> DataFrame:
     def without_lines() -> DataFrame:
         return with_content(run.unseen(files, "raw_fee_lines"))
 
-    lines = run.append("raw_fee_lines", parse_fee_files(without_lines()))
+    raw = run.table("raw_fee_lines")
+    number = F.lit(raw.version() + 1 if raw.exists() else 1).alias(_INGEST)
+    lines = run.append("raw_fee_lines", parse_fee_files(without_lines()).select("*", number))
     # By now only the few files that gave no line are left to be fetched a second time.
     run.save("undecodable_fee_files", without_lines().where(~is_decodable()).drop("content"))
     return lines

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from stagewright.operators.dedupe import latest_per_key
 from stagewright.operators.filters import require_keys
-from stagewright.operators.joins import MATCH, enrich, first_match, matched_value
+from stagewright.operators.joins import (
+    MATCH,
+    add_dimension,
+    first_match,
+    matched_value,
+    shared_keys,
+)
 from stagewright.operators.merge import OnRepeat, conflicting_rows, staged_by, upsert_audited
 from stagewright.plans.fees.categories import fee_definitions
 from stagewright.plans.run import TRIAL, Run, Settings, StrictModeError
@@ -17,7 +23,8 @@ from stagewright.sources.scratch import materialise
 
 FEE_VALUES = ("fee_value", *CATEGORIES)
 NEWEST_FEE = ("load_ts", "fee_value")
-DEFAULT_MERGED_THROUGH = date(2024, 1, 26)
+# The load day up to which the stage of the sample warehouses is merged.
+TRIAL_MERGED_THROUGH = date(2024, 1, 26)
 
 _MERGED_THROUGH = "last_merged_day"
 
@@ -30,27 +37,30 @@ def newest_fees(raw: DataFrame) -> DataFrame:
 
 def categorised(fees: DataFrame, dimension: DataFrame) -> DataFrame:
     """The fees, one row each, with the categories of their fee id or nulls."""
-    return enrich(fees, fee_definitions(dimension), ["fee_id"])
+    return add_dimension(fees, fee_definitions(dimension), ["fee_id"])
 
 
 def merge_fees(
-    staged: DataFrame, source: DataFrame, as_of: Column, columns: Sequence[str] = FEE_VALUES
+    staged: DataFrame, winners: DataFrame, as_of: Column, columns: Sequence[str] = FEE_VALUES
 ) -> DataFrame:
-    """The stage after an audited upsert in which competing source rows change nothing."""
-    lines = source.select(*FEE_KEY, *columns)
-    return upsert_audited(staged, lines, FEE_KEY, columns, as_of, OnRepeat.SKIP)
+    """The stage after an audited upsert of one line per key."""
+    lines = winners.select(*FEE_KEY, *columns)
+    return upsert_audited(staged, lines, FEE_KEY, columns, as_of, OnRepeat.NEVER)
 
 
-def pending_fees(run: Run, merged_through: date = DEFAULT_MERGED_THROUGH) -> DataFrame:
-    """The newest categorised line per key among the load days that are still to be merged.
-
-    `merged_through` applies until `stage_fees` has stored a last merged day of its own.
-    """
+def last_merged_day(run: Run, merged_through: date | None) -> date:
+    """The day that `stage_fees` has stored, or else the caller's. Only a trial may lack both."""
     stage = run.published("stage_fees")
     if stage and (stored := stage.state().get(_MERGED_THROUGH)):
-        merged_through = date.fromisoformat(stored)
-    later = run.read_recent("raw_fees", merged_through + timedelta(days=1))
-    return categorised(newest_fees(later), run.read("fee_dimension"))
+        return date.fromisoformat(stored)
+    if merged_through is None and (stage or run.settings.output_dir):
+        raise ValueError("stage_fees has not stored its last merged day yet; give merged_through")
+    return merged_through or TRIAL_MERGED_THROUGH
+
+
+def pending_fees(run: Run, merged_through: date) -> DataFrame:
+    """The newest categorised line per key among the load days after `merged_through`."""
+    return categorised(newest_fees(_loaded_after(run, merged_through)), run.read("fee_dimension"))
 
 
 def fee_incremental_load(
@@ -66,14 +76,17 @@ def fee_incremental_load(
     stage, run_id = run.target("stage_fees"), run.id("fee_incremental_load")
     if not stage.has_applied(run_id):
         day = require_keys(run.read_recent("raw_fees"), FEE_KEY).drop(*LINEAGE)
-        source = materialise(enrich(day, run.read("fee_dimension"), ["fee_id"], salt=True))
+        source = materialise(add_dimension(day, run.read("fee_dimension"), ["fee_id"]))
 
         def report_and_merge(staged: DataFrame) -> DataFrame:
-            conflicts = conflicting_rows(staged.where(staged_by(run.time)), source, FEE_KEY)
+            known = materialise(shared_keys(staged.where(staged_by(run.time)), source, FEE_KEY))
+            conflicts = conflicting_rows(known, source, FEE_KEY)
             if settings.strict and (example := conflicts.select(*FEE_KEY).first()):
                 raise StrictModeError(f"source rows conflict, for example on {example.asDict()}")
             run.save("fee_load_conflicts", conflicts)
-            return merge_fees(staged, source, run.time)
+            return upsert_audited(
+                staged, source, FEE_KEY, FEE_VALUES, run.time, OnRepeat.SKIP, known
+            )
 
         stage.rewrite(report_and_merge, run_id, touching=source)
     return stage.read().drop(*LINEAGE)
@@ -83,23 +96,27 @@ def fee_catch_up_load(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = TRIAL,
-    merged_through: date = DEFAULT_MERGED_THROUGH,
+    merged_through: date | None = None,
 ) -> DataFrame:
     """Recover from missed runs by merging, in one pass, every load day after the last merged one.
 
     The new last day is published in the same step as the rows, so neither gets ahead of the other.
+    It is the latest load day seen before the run's own, which is not over yet; so a row dated in the
+    future is merged but hides no load that is still to come. The first run needs `merged_through`.
     """
     run = Run(spark, data_dir, settings)
     stage = run.target("stage_fees")
-    pending = materialise(pending_fees(run, merged_through))
-    last_day = pending.agg(F.max("load_ts").cast("date")).first()[0]
-    if last_day:
-        # The run's own day is not over, and a row dated in the future must not block later loads.
-        last_day = min(last_day, settings.run_time.date() - timedelta(days=1))
+    merged_through = last_merged_day(run, merged_through)
+    day = F.col("load_ts").cast("date")
+    is_over = day < settings.run_time.date()
+    later = _loaded_after(run, merged_through)
+    lines, last_day = later.agg(F.count("*"), F.max(F.when(is_over, day))).first()
+    if lines:
+        pending = materialise(pending_fees(run, merged_through))
         stage.rewrite(
             lambda staged: merge_fees(staged, pending, run.time),
             touching=pending,
-            state={_MERGED_THROUGH: last_day.isoformat()},
+            state={_MERGED_THROUGH: (last_day or merged_through).isoformat()},
         )
     return stage.read().drop(*LINEAGE)
 
@@ -123,3 +140,7 @@ def first_staged_match(spark: SparkSession, data_dir: str, settings: Settings =
     outputs = run.table("routed_fees").create_if_missing(routed.schema, partition_by="route")
     outputs.overwrite(routed)
     return outputs.read()
+
+
+def _loaded_after(run: Run, day: date) -> DataFrame:
+    return run.read_recent("raw_fees", day + timedelta(days=1))

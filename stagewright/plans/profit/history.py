@@ -7,9 +7,10 @@ from stagewright.operators.dedupe import latest_per_key
 from stagewright.operators.filters import require_keys
 from stagewright.operators.groups import BLOCK_ROWS, OrderedGroups
 from stagewright.operators.joins import lookup, matched_value
-from stagewright.operators.merge import upsert_latest
+from stagewright.operators.merge import OnRepeat, upsert
 from stagewright.plans.run import TRIAL, Run, Settings
 from stagewright.schemas import MONEY_TOTAL, PNL_KEY
+from stagewright.sources.scratch import Workspace
 
 NEWEST_FIGURE = ("load_ts", "value")
 
@@ -26,13 +27,15 @@ def pnl_history(spark: SparkSession, data_dir: str, settings: Settings = TRIAL)
     figure is inserted.
     """
     run = Run(spark, data_dir, settings)
-    stage = run.target("stage_pnl")
-    raw = run.read("raw_pnl").select(*PNL_KEY, *NEWEST_FIGURE)
-    stage.rewrite(
-        lambda staged: upsert_latest(staged, raw, PNL_KEY, ["value"], NEWEST_FIGURE),
-        run.id("pnl_history"),
-        touching=raw,
-    )
+    stage, run_id = run.target("stage_pnl"), run.id("pnl_history")
+    if not stage.has_applied(run_id):
+        with Workspace(spark) as work:
+            winners = work.store(newest_figures(run.read("raw_pnl")).drop("load_ts"))
+            stage.rewrite(
+                lambda staged: upsert(staged, winners, PNL_KEY, ["value"], OnRepeat.NEVER),
+                run_id,
+                touching=winners,
+            )
     return stage.read()
 
 

@@ -1,6 +1,8 @@
 """What every job needs to know: where its tables are, and which run it belongs to."""
 
 import dataclasses
+import uuid
+from collections.abc import Mapping
 from datetime import date, datetime
 from functools import cached_property
 
@@ -11,10 +13,11 @@ from stagewright.functions.calendar import time_literal
 from stagewright.operators.joins import unmatched
 from stagewright.plans.targets import TARGETS
 from stagewright.schemas import INPUT_SCHEMAS
-from stagewright.sources.catalog import open_warehouse
+from stagewright.sources.archive import Archive
+from stagewright.sources.catalog import NamedTable, open_warehouse
 from stagewright.sources.folders import list_files
 from stagewright.sources.scratch import new_scratch_folder
-from stagewright.sources.storage import join_path
+from stagewright.sources.storage import Storage, join_path
 from stagewright.sources.tables import MissingTableError, RunId, Table
 
 
@@ -32,6 +35,9 @@ class Settings:
         check_inputs: outside a trial, verify an input's columns before using it, so that a renamed
             column cannot overwrite published values with nulls.
         backlog_batches: about how many batches a streaming job takes to read all present files.
+        max_batch_bytes: the most bytes of files in one such batch, however large the backlog.
+        named_targets: for some of `TARGETS`, the catalog table that jobs read and change instead.
+        from_archive: take recent loads from the archive in `output_dir`, not from the raw table.
     """
 
     output_dir: str | None
@@ -40,10 +46,15 @@ class Settings:
     strict: bool = False
     check_inputs: bool = True
     backlog_batches: int = 3
+    max_batch_bytes: int = 64 * 1024**3
+    named_targets: Mapping[str, str] = dataclasses.field(default_factory=dict)
+    from_archive: bool = False
 
     def __post_init__(self) -> None:
         if self.run_time.tzinfo is not None:
             raise ValueError("give the run time in UTC, without a zone")
+        if unknown := sorted(self.named_targets.keys() - TARGETS.keys()):
+            raise ValueError(f"no job has the target {unknown[0]}")
 
 
 # What a job does when given no settings: a trial, on the day that the sample warehouses stand at.
@@ -85,11 +96,19 @@ class Run:
 
     def read_recent(self, name: str, first_day: date | None = None) -> DataFrame:
         """A raw table's rows from `first_day` on, by default those of its latest load day."""
+        if self.settings.from_archive:
+            return self.archive(name).read_recent(first_day)
         self._check(name)
         return self.inputs.read_recent(name, first_day)
 
-    def published(self, name: str) -> Table | None:
-        """A table that earlier runs have left in the output folder. A trial finds none."""
+    def archive(self, name: str) -> Archive:
+        """The archive of a raw table, which need not exist."""
+        return Archive(self.table(f"{name}_archive"))
+
+    def published(self, name: str) -> Table | NamedTable | None:
+        """A named target, or a table that earlier runs have left in the output folder."""
+        if name in self.settings.named_targets:
+            return NamedTable(self.spark, self.settings.named_targets[name])
         if self.settings.output_dir and (table := self.table(name)).exists():
             return table
         return None
@@ -104,17 +123,19 @@ class Run:
         """A table in the output folder, which need not exist."""
         return Table(self.spark, join_path(self.output_dir, name))
 
-    def target(self, name: str) -> Table:
+    def target(self, name: str) -> Table | NamedTable:
         """One of `TARGETS`. Outside a trial it must exist, so that a mistyped folder is noticed."""
         if not self.settings.output_dir:
             return self.create_target(name)
-        table = self.table(name)
-        if not table.exists():
-            raise MissingTableError(f"there is no table at {table.path}; run create_targets first")
-        return table
+        if table := self.published(name):
+            return table
+        path = self.table(name).path
+        raise MissingTableError(f"there is no table at {path}; run create_targets first")
 
-    def create_target(self, name: str) -> Table:
+    def create_target(self, name: str) -> Table | NamedTable:
         """One of `TARGETS`, set up from its input table unless it exists."""
+        if name in self.settings.named_targets:
+            return self.published(name)
         target, table = TARGETS[name], self.table(name)
         if table.exists():
             return table
@@ -134,6 +155,19 @@ class Run:
         table.redefine(rows)
         return table.read()
 
+    def export(self, name: str, rows: DataFrame) -> None:
+        """Make a plain folder hold exactly these rows, as JSON lines, for a tool that walks it.
+
+        Its earlier content is not deleted, but kept under `_exports` for a retention job.
+        """
+        folder = join_path(self.output_dir, name)
+        draft = join_path(self.output_dir, "_exports", f"{name}-{uuid.uuid4().hex}")
+        rows.write.json(draft)
+        storage = Storage(self.spark, folder)
+        if storage.exists(folder):
+            storage.rename(folder, f"{draft}-replaced")
+        storage.rename(draft, folder)
+
     def append(self, name: str, rows: DataFrame, run_id: RunId | None = None) -> DataFrame:
         """Add rows to a growing table, creating it on first use, and read the whole of it back."""
         table = self.table(name).create_if_missing(rows.schema)

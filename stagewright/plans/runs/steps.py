@@ -44,10 +44,9 @@ def run_steps(run: Run, name: str, inputs: Sequence[str], steps: Sequence[Step])
             _logger.info("%s: step %d, %s, has finished before", name, number, job)
             continue
         _logger.info("%s: starting step %d, %s", name, number, job)
-        if step.table in TARGETS:
-            run.create_target(step.table)
+        table = run.create_target(step.table) if step.table in TARGETS else run.table(step.table)
         step.job(run.spark, run.inputs.location, settings)
-        counts = run.table(step.table).read().agg(
+        counts = table.read().agg(
             F.count("*").alias("row_count"), F.count_if(step.marked).alias("marked_rows")
         )
         labels = {"run": F.lit(name), "run_ts": run.time, "job": F.lit(job), "step": F.lit(number)}

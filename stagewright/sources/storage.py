@@ -35,9 +35,9 @@ class Storage:
         """When a file was last changed, in milliseconds since 1970."""
         return self._files.getFileStatus(self._path(path)).getModificationTime()
 
-    def count_files(self, folder: str) -> int:
-        """The number of files below a folder, at any depth."""
-        return self._files.getContentSummary(self._path(folder)).getFileCount()
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a folder, at any depth."""
+        return self._files.getContentSummary(self._path(folder)).getLength()
 
     def names(self, folder: str) -> list[str]:
         """The names directly in a folder, sorted."""
@@ -68,6 +68,11 @@ class Storage:
         if self.exists(path) or not self._files.rename(draft, self._path(path)):
             raise FileExistsError(f"{path} already exists")
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Move a file or folder to a path that is not in use."""
+        if self.exists(new_path) or not self._files.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"cannot move {path} to {new_path}")
+
     def create_temporary_folder(self, parent: str, prefix: str) -> str:
         """Make a new, uniquely named folder that is removed when the application ends."""
         folder = self.absolute(join_path(parent, f"{prefix}{uuid.uuid4().hex}"))

@@ -2,6 +2,8 @@ import dataclasses
 import json
 import math
 from collections import defaultdict
+from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -48,6 +50,12 @@ def assert_statement(statement, head, expected_tuples, tail):
     assert not remaining
 
 
+def statements_in(folder):
+    """What a loader finds that walks the whole folder."""
+    lines = [line for path in folder.rglob("*.json") for line in path.read_bytes().splitlines()]
+    return [(batch["batch_id"], batch["statement"]) for batch in map(json.loads, lines)]
+
+
 def assert_batches(exported, written, size, head, tail):
     batches = defaultdict(list)
     for row in exported:
@@ -74,12 +82,12 @@ def test_no_managers_give_no_statement(spark, empty_dir, publishing, published):
 
 
 def test_each_export_replaces_the_statements_of_the_one_before(
-    spark, awkward_dir, publishing, published
+    spark, awkward_dir, publishing, output_dir
 ):
     managers = tuples(duck(awkward_dir, "SELECT manager_id, name, team FROM raw_managers"))
     for size in (3, 10):
         exported = batched_export(spark, awkward_dir, publishing(awkward_dir), size).collect()
-        written = tuples(published("manager_upserts").read())
+        written = statements_in(Path(output_dir, "manager_upserts"))
         assert bag([row[:2] for row in exported]) == bag(
             [(row[0], as_tuple(row)) for row in managers]
         )
@@ -88,7 +96,7 @@ def test_each_export_replaces_the_statements_of_the_one_before(
 
 
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])
-def test_only_real_fee_changes_are_exported(request, spark, data, publishing, published):
+def test_only_real_fee_changes_are_exported(request, spark, data, publishing, output_dir):
     data = request.getfixturevalue(data)
     staged = defaultdict(set)
     for row in tuples(duck(data, "FROM stage_fees WHERE insert_ts < '2024-02-02'")):
@@ -98,9 +106,9 @@ def test_only_real_fee_changes_are_exported(request, spark, data, publishing, pu
         for row in tuples(duck(data, sql_definition("pending_fees")))
         if staged[row[:3]] != {row}
     ]
-    exported = fee_change_export(spark, data, publishing(data), batch_size=25).collect()
+    exported = fee_change_export(spark, data, publishing(data), date(2024, 1, 26), 25).collect()
     assert bag([row[:-1] for row in exported]) == bag(expected)
-    written = tuples(published("fee_upserts").read())
+    written = statements_in(Path(output_dir, "fee_upserts"))
     assert_batches(exported, written, 25, FEE_UPSERT.head, FEE_UPSERT.tail)
 
 

@@ -1,9 +1,12 @@
 import dataclasses
 from collections import Counter
+from datetime import date, datetime
 
 import pytest
 
 from stagewright.definitions import sql_definition
+from stagewright.plans.exchange.statements import fee_change_export
+from stagewright.plans.fees.archive import fee_load_archive
 from stagewright.plans.fees.categories import (
     fee_categorise,
     fee_category_backfill,
@@ -14,12 +17,13 @@ from stagewright.plans.fees.files import fee_file_ingest, fee_files_to_stage
 from stagewright.plans.fees.loads import fee_catch_up_load, fee_incremental_load, first_staged_match
 from stagewright.plans.fees.repair import fee_stage_repair
 from stagewright.plans.fees.statements import account_fee_statements
-from stagewright.plans.run import StrictModeError
+from stagewright.plans.run import Run, StrictModeError
 from stagewright.schemas import FEE_KEY
 from tests.awkward_tables import FILES
 from tests.support import assert_rows, bag, duck, records, write_tree
 
 FEE = {"period": "2024-01", "fee_id": 8}
+MERGED_THROUGH = date(2024, 1, 26)
 NOW, EARLIER = "2024-02-01 00:00:00", "2024-01-10 00:00:00"
 
 
@@ -88,7 +92,7 @@ def test_catch_up_goes_on_from_the_stored_day_and_spares_other_months(
     )
     data = warehouse(raw_fees=lines)
     settings, stage = publishing(data), published("stage_fees")
-    fee_catch_up_load(spark, data, settings)
+    fee_catch_up_load(spark, data, settings, MERGED_THROUGH)
     assert stage.state() == {"last_merged_day": "2024-01-28"}
     january = stage.folders()
 
@@ -103,11 +107,68 @@ def test_catch_up_goes_on_from_the_stored_day_and_spares_other_months(
     assert set(january) < set(stage.folders())
 
 
-def test_a_row_from_the_future_does_not_block_catching_up(spark, warehouse, publishing, published):
-    data = warehouse(raw_fees=raw(("A", "1", "2099-01-01")))
-    for _ in range(2):
-        assert fee_catch_up_load(spark, data, publishing(data)).count() == 1
-    assert published("stage_fees").state() == {"last_merged_day": "2024-01-31"}
+def test_a_row_from_the_future_hides_no_late_load(spark, warehouse, publishing, published):
+    lines = raw(("A", "1", "2030-01-01"), ("B", "2", "2024-01-27"))
+    data = warehouse(raw_fees=lines)
+    fee_catch_up_load(spark, data, publishing(data), MERGED_THROUGH)
+    assert published("stage_fees").state() == {"last_merged_day": "2024-01-27"}
+
+    warehouse(raw_fees=lines + raw(("C", "3", "2024-01-29")))
+    merged = fee_catch_up_load(spark, data, publishing(data))
+    assert_rows(merged.select("internal_mid"), ("A",), ("B",), ("C",))
+
+
+@pytest.mark.parametrize("job", [fee_catch_up_load, fee_change_export])
+def test_a_real_run_does_not_guess_the_last_merged_day(spark, empty_dir, publishing, job):
+    with pytest.raises(ValueError, match="give merged_through"):
+        job(spark, empty_dir, publishing(empty_dir))
+
+
+def test_merged_files_never_undo_a_later_correction(spark, warehouse, publishing, published):
+    files, correction = [], raw(("1", "99", "2024-02-01"))
+
+    def amounts_after(day, job, *arrivals):
+        for path, modified, amount in arrivals:
+            content = f"Internal_MID,Period,Fee_Id,Fee_Value\n1,2024-01,8,{amount}".encode()
+            files.append({"path": path, "modified_ts": modified, "content": content})
+        data = warehouse(landing_files=files, raw_fees=correction)
+        stage = job(spark, data, publishing(data, run_time=datetime(2024, 2, day)))
+        return [str(row.fee_value) for row in stage.collect()]
+
+    assert amounts_after(1, fee_files_to_stage, ("a.csv", "2024-01-31", 10)) == ["10.00"]
+    assert amounts_after(2, fee_incremental_load) == ["99.00"]
+    folders = published("stage_fees").folders()
+    assert amounts_after(3, fee_files_to_stage) == ["99.00"]
+    assert amounts_after(4, fee_files_to_stage, ("older.csv", "2024-01-30", 5)) == ["99.00"]
+    assert published("stage_fees").folders() == folders
+    assert amounts_after(5, fee_files_to_stage, ("newer.csv", "2024-02-04", 7)) == ["7.00"]
+
+
+def test_the_archive_replaces_only_the_days_brought_and_feeds_the_loads(
+    spark, warehouse, publishing, published
+):
+    data = warehouse(
+        raw_fees=raw(("A", "1", "2024-01-27"), ("B", "2", "2024-01-28"), ("C", "3", None))
+    )
+    settings = publishing(data, from_archive=True)
+    fee_load_archive(spark, data, settings)
+    before = set(published("raw_fees_archive").folders())
+
+    warehouse(raw_fees=raw(("B", "4", "2024-01-28 23:59:59"), (None, "1", "2024-01-28")))
+    assert_rows(
+        fee_load_archive(spark, data, settings),
+        ("2024-01-27", 1, 1, "1.00", False),
+        ("2024-01-28", 2, 1, "5.00", True),
+        (None, 1, 1, "3.00", False),
+    )
+    assert len(before & set(published("raw_fees_archive").folders())) == 2
+    (latest,) = Run(spark, data, settings).read_recent("raw_fees").inputFiles()
+    assert "2024-01-28" in latest
+
+    warehouse()
+    assert_rows(fee_incremental_load(spark, data, settings).select("fee_value"), ("4.00",))
+    caught_up = fee_catch_up_load(spark, data, settings, MERGED_THROUGH)
+    assert_rows(caught_up.select("fee_value"), ("1.00",), ("4.00",))
 
 
 def test_categorise_takes_a_code_list(spark, contested_day):

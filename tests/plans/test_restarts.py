@@ -1,6 +1,7 @@
 """A job that is stopped and started again leaves the same tables as one that ran through."""
 
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -51,15 +52,15 @@ def test_a_stop_leaves_the_target_whole_and_restarts_apply_the_run_once(
 ):
     target, changes = MERGING_JOBS[job]
     settings = publishing(awkward_dir)
+    parameters = {"merged_through": date(2024, 1, 26)} if job == "fee_catch_up_load" else {}
+    run = partial(JOBS[job], spark, awkward_dir, settings, **parameters)
     before = bag(published(target).read())
     with stop_before_change(changes):
-        JOBS[job](spark, awkward_dir, settings)
+        run()
     assert bag(published(target).read()) == before
 
-    JOBS[job](spark, awkward_dir, settings)
-    assert bag(JOBS[job](spark, awkward_dir, settings)) == bag(
-        duck(awkward_dir, sql_definition(job))
-    )
+    run()
+    assert bag(run()) == bag(duck(awkward_dir, sql_definition(job)))
 
 
 def test_files_reach_each_table_once_whichever_step_is_stopped(spark, awkward_dir, tmp_path):

@@ -1,9 +1,15 @@
+import dataclasses
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from stagewright.definitions import sql_definition
 from stagewright.jobs import JOBS
+from stagewright.plans.run import TRIAL
+from stagewright.plans.runs.named import named_table_publish
 from stagewright.sources.catalog import append_to_catalog, open_warehouse
+from stagewright.sources.storage import Storage
+from stagewright.sources.tables import MissingTableError
 from tests.support import assert_rows, bag, duck
 
 
@@ -34,3 +40,25 @@ def test_appending_needs_the_table_and_matches_columns_by_name(spark, frame, nam
     for copies in (1, 2):
         append_to_catalog(rows, "acquirer.results")
         assert_rows(spark.table("acquirer.results"), *[(None, 1)] * copies)
+
+
+def test_a_named_target_changes_in_one_step_and_once(spark, awkward_dir, namespace, monkeypatch):
+    spark.table("acquirer.stage_pnl").write.saveAsTable("acquirer.profit")
+    before = bag(spark.table("acquirer.profit"))
+    settings = dataclasses.replace(TRIAL, named_targets={"stage_pnl": "acquirer.profit"})
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Storage, "create_text", lambda *_: 1 / 0)
+        JOBS["pnl_history"](spark, namespace, settings)
+    assert bag(spark.table("acquirer.profit")) == before
+
+    for _ in range(2):
+        JOBS["pnl_history"](spark, namespace, settings)
+    expected = bag(duck(awkward_dir, sql_definition("pnl_history")))
+    assert bag(spark.newSession().sql("SELECT * FROM acquirer.profit")) == expected
+
+
+def test_no_named_table_changes_if_one_is_missing(spark, namespace):
+    files = spark.table("acquirer.stage_accounts").inputFiles()
+    with pytest.raises(MissingTableError, match="acquirer.pnl"):
+        named_table_publish(spark, namespace, TRIAL, "acquirer", "stage_accounts", "stage_fees")
+    assert spark.table("acquirer.stage_accounts").inputFiles() == files
