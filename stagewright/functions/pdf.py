@@ -1,7 +1,8 @@
 """The default page extractor, for plain PDFs such as machine-made statements.
 
-It understands uncompressed objects, content streams that are plain or FlateDecode, and literal
-strings in a WinAnsi font. For anything richer, pass an extractor built on a full PDF library.
+It understands uncompressed objects, content streams that are plain or FlateDecode, and strings in
+a WinAnsi font. Text in any other form makes a file unreadable rather than wrongly read; for such
+files, pass an extractor built on a full PDF library.
 """
 
 import re
@@ -10,8 +11,17 @@ import zlib
 _OBJECT = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(endobj|stream\r?\n|\Z)", re.DOTALL)
 _OBJECT_NUMBER = re.compile(rb"(\d+)\s+\d+\s+R")
 _DIRECT_LENGTH = re.compile(rb"/Length\s+(\d+)\s*[/>]")
-_TOKEN = re.compile(rb"\\(?:[0-7]{1,3}|\r\n|.)|[()]|[^\\()]+", re.DOTALL)
-_NEW_LINE = re.compile(rb"T\*|\bT[dD]\b|\bET\b")
+_STRING_TOKEN = re.compile(rb"\\(?:[0-7]{1,3}|\r\n|.)|[()]|[^\\()]+", re.DOTALL)
+# Comments, names, dictionary brackets and inline images are matched only to be passed over.
+_CONTENT_TOKEN = re.compile(
+    rb"%[^\r\n]*|/[^\s()<>\[\]/%]*|<<|ID\s.*?\sEI\b"
+    rb"|\(|<(?P<hex>[^>]*)>|(?P<operator>[A-Za-z]+\*?|['\"])",
+    re.DOTALL,
+)
+_OTHER_ENCODING = re.compile(rb"/(Type0|Type3|Differences|MacRomanEncoding|MacExpertEncoding)\b")
+# The text operators of a content stream that show their operands, and those that leave a line.
+_SHOWS_TEXT = {b"Tj", b"TJ", b"'", b'"'}
+_STARTS_LINE = {b"T*", b"Td", b"TD", b"Tm", b"ET", b"'", b'"'}
 
 # The escapes of a PDF literal string; a backslash before a line break continues the line.
 _ESCAPES = {
@@ -40,6 +50,11 @@ def plain_pdf_pages(content: bytes) -> list[str]:
 
 def _page_texts(content: bytes) -> list[str]:
     objects = _objects(content)
+    for entries, stream in objects.values():
+        if _OTHER_ENCODING.search(entries):
+            raise ValueError("a font has an encoding other than WinAnsi")
+        if re.search(rb"/Subtype\s*/Form\b", entries) and _shown_text(_decoded(entries, stream)):
+            raise ValueError("text is shown by a form")
     catalog = _linked(content[content.rfind(b"/Root") :], b"Root")[0]
     pending, pages = [_linked(objects[catalog][0], b"Pages")[0]], []
     while pending:
@@ -82,20 +97,35 @@ def _decoded(entries: bytes, stream: bytes) -> bytes:
 
 
 def _shown_text(stream: bytes) -> str:
-    """The literal strings of a content stream, with a line feed between lines."""
-    shown, depth, new_line = bytearray(), 0, False
-    for token in _TOKEN.findall(stream):
-        if token == b"(":
-            shown += token if depth else b"\n" * new_line
-            depth, new_line = depth + 1, False
-        elif not depth:
-            new_line |= bool(shown and _NEW_LINE.search(token))
-        elif token == b")":
-            depth -= 1
-            shown += token if depth else b""
-        else:
-            shown += _unescaped(token[1:]) if token.startswith(b"\\") else token
-    return shown.decode("cp1252", errors="replace")
+    """The strings that a content stream shows, with a line feed between lines."""
+    shown, operands, new_line, position = bytearray(), [], False, 0
+    while found := _CONTENT_TOKEN.search(stream, position):
+        position, operator = found.end(), found["operator"]
+        if found[0] == b"(":
+            string, position = _literal_string(stream, position)
+            operands.append(string)
+        elif found["hex"] is not None:
+            digits = b"".join(found["hex"].split()).decode()
+            operands.append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
+        elif operator:
+            new_line |= operator in _STARTS_LINE
+            if operator in _SHOWS_TEXT:
+                shown += b"\n" * bool(new_line and shown) + b"".join(operands)
+                new_line = False
+            operands = []
+    return shown.decode("cp1252")
+
+
+def _literal_string(stream: bytes, position: int) -> tuple[bytes, int]:
+    """The string whose opening bracket ends at `position`, and the position after it."""
+    string, depth = bytearray(), 1
+    for found in _STRING_TOKEN.finditer(stream, position):
+        token = found[0]
+        depth += (token == b"(") - (token == b")")
+        if not depth:
+            return bytes(string), found.end()
+        string += _unescaped(token[1:]) if token.startswith(b"\\") else token
+    raise ValueError("a string is not closed")
 
 
 def _unescaped(code: bytes) -> bytes:
