@@ -27,11 +27,16 @@ class Classifier:
     weights: Sequence[Sequence[float]]
 
     @classmethod
-    def fit(cls, train: DataFrame, features: Sequence[str], label: str) -> "Classifier":
-        """Learn the non-null column `label`; a null feature counts as zero."""
-        found = train.select(label).distinct().limit(MAX_LABELS + 1).collect()
-        if len(found) > MAX_LABELS:
-            raise ValueError(f"{label} has more than {MAX_LABELS} values, too many to learn")
+    def fit(
+        cls, train: DataFrame, features: Sequence[str], label: str, max_labels: int = MAX_LABELS
+    ) -> "Classifier":
+        """Learn the non-null column `label`; a null feature counts as zero.
+
+        The model has a row of weights per label, so more than `max_labels` of them are an error.
+        """
+        found = train.select(label).distinct().limit(max_labels + 1).collect()
+        if len(found) > max_labels:
+            raise ValueError(f"{label} has more than {max_labels} values, too many to learn")
         labels = sorted(value for (value,) in found)
         if len(labels) < 2:
             return cls(features, labels, [0.0] * len(labels), [[0.0] * len(features)] * len(labels))

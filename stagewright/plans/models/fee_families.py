@@ -7,7 +7,7 @@ from stagewright.operators.dedupe import latest_per_key
 from stagewright.operators.filters import require_keys
 from stagewright.operators.rules import classify
 from stagewright.plans.fees.loads import NEWEST_FEE, categorised
-from stagewright.plans.models.classifier import Classifier
+from stagewright.plans.models.classifier import MAX_LABELS, Classifier
 from stagewright.plans.run import TRIAL, Run, Settings
 from stagewright.schemas import FEE_KEY
 from stagewright.sources.scratch import materialise
@@ -18,11 +18,12 @@ _FLAT = 0.05
 
 
 def fee_category_suggest(
-    spark: SparkSession, data_dir: str, settings: Settings = TRIAL
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, max_families: int = MAX_LABELS
 ) -> DataFrame:
     """Suggest a family for every billed fee id, from how large, regular and steady its charges are.
 
-    Known fees whose id is divisible by five are held out as the 'test' split.
+    Known fees whose id is divisible by five are held out as the 'test' split. The job fails if the
+    dimension has more than `max_families` families.
     """
     run = Run(spark, data_dir, settings)
     fees = categorised(_billing_habits(run.read("raw_fees")), run.read("fee_dimension"))
@@ -31,7 +32,8 @@ def fee_category_suggest(
         classify(fees.withColumnRenamed("category_l2", "known_l2"), splits, "split", "train")
     )
 
-    model = Classifier.fit(fees.where(F.col("split") == "train"), _FEATURES, "known_l2")
+    train = fees.where(F.col("split") == "train")
+    model = Classifier.fit(train, _FEATURES, "known_l2", max_families)
     confidence = F.array_max("chances")
     likeliest = F.array_position("chances", confidence).cast("int") - 1
     return model.score(fees, "chances").select(
