@@ -51,6 +51,12 @@ def hour_start(moment: Column) -> Column:
     return day_start(moment) + F.make_dt_interval(hours=F.hour(moment))
 
 
+def clock_seconds(moment: Column) -> Column:
+    """The whole seconds since 1970 that a zone-free time shows, whatever the session's zone."""
+    hours = F.unix_date(moment.cast("date")).cast("long") * 24 + F.hour(moment)
+    return (hours * 60 + F.minute(moment)) * 60 + F.second(moment)
+
+
 def time_literal(moment: datetime) -> Column:
     """A constant zone-free time; `lit` would read it in the local zone."""
     return F.lit(moment.isoformat()).cast(TIME)

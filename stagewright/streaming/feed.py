@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stagewright.plans.run import Run
 from stagewright.session import defaults
-from stagewright.sources.scratch import materialise
+from stagewright.sources.scratch import Workspace
 from stagewright.sources.storage import Storage, join_path
 from stagewright.sources.tables import RunId
 
@@ -44,9 +44,10 @@ class Feed:
         storage = Storage(spark, path)
         if not storage.is_folder(path):
             path = self._copy_as_folder(name, rows, storage.modified(path))
-        files = Storage(spark, path).count_files(path)
-        files_per_batch = max(1, files // self.run.settings.backlog_batches)
-        reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+        settings = self.run.settings
+        share = Storage(spark, path).size(path) // settings.backlog_batches + 1
+        batch_bytes = min(share, settings.max_batch_bytes)
+        reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
         return reader.schema(rows.schema).parquet(path).select(rows.columns)
 
     def consume(self, rows: DataFrame, handle: BatchHandler) -> None:
@@ -55,9 +56,14 @@ class Feed:
 
     def consume_updates(self, aggregates: DataFrame, handle: BatchHandler) -> None:
         """Pass to `handle` the groups of a streaming aggregate that each batch has changed."""
-        # Spark saves the state as it computes the batch. That must happen exactly once, however
-        # often the handler reads the rows, and even if its tables hold them already.
-        self._drain(aggregates, "update", lambda rows, batch: handle(materialise(rows), batch))
+
+        def store_and_handle(rows: DataFrame, batch_id: RunId) -> None:
+            # Spark saves the state as it computes the batch. That must happen exactly once, however
+            # often the handler reads the rows, and even if its tables hold them already.
+            with Workspace(rows.sparkSession) as work:
+                handle(work.store(rows), batch_id)
+
+        self._drain(aggregates, "update", store_and_handle)
 
     def _copy_as_folder(self, name: str, rows: DataFrame, modified: int) -> str:
         copy = self.run.table(f"streams/{self.job}/{name}").create_if_missing(rows.schema)

@@ -9,8 +9,9 @@ from stagewright.operators.filters import clean_rows, error_rows
 from stagewright.operators.joins import enrich
 from stagewright.plans.fees.files import is_fee_file, parse_fee_files
 from stagewright.plans.run import TRIAL, Run, Settings
+from stagewright.plans.targets import HASH_PARTITIONS, by_hash
 from stagewright.schemas import FLAG, MONEY_TOTAL, TEXT, TIME, WHOLE, schema_of
-from stagewright.sources.scratch import materialise
+from stagewright.sources.scratch import Workspace
 from stagewright.sources.tables import RunId
 from stagewright.streaming.feed import Feed
 
@@ -26,25 +27,36 @@ FILE_LEDGER = schema_of(
 )
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
+def stream_file_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = TRIAL,
+    partitions: int = HASH_PARTITIONS,
+) -> DataFrame:
     """Load each arriving fee file once, and keep `fee_file_ledger`, which exposes resent copies.
 
     Good lines go to `streamed_fee_lines` and bad ones to `streamed_bad_lines`. The ledger is
-    written last, so a batch that is retried finds the same files to be new.
+    written last, so a batch that is retried finds the same files to be new. It is created with so
+    many `partitions` of content digests, and a batch rewrites only those of the files it brings.
     """
     if settings.landing_dir:
         raise ValueError("this job follows landing_files; fee_file_ingest reads a folder tree")
     run = Run(spark, data_dir, settings)
-    ledger = run.table("fee_file_ledger").create_if_missing(FILE_LEDGER)
+    ledger = run.table("fee_file_ledger")
+    ledger.create_if_missing(FILE_LEDGER, by_hash("sha256", partitions))
 
     def load_batch(batch: DataFrame, batch_id: RunId) -> None:
-        known = ledger.read().drop("copy_of")
-        files = batch.join(known, "path", "left_anti")
-        lines = materialise(parse_fee_files(files))
-        run.append("streamed_fee_lines", clean_rows(lines), batch_id)
-        run.append("streamed_bad_lines", error_rows(lines), batch_id)
-        entries = known.unionByName(_ledger_entries(files, lines))
-        ledger.overwrite(_with_originals(entries), batch_id)
+        files = batch.join(ledger.read().select("path"), "path", "left_anti")
+        with Workspace(batch.sparkSession) as work:
+            lines = work.store(parse_fee_files(files))
+            run.append("streamed_fee_lines", clean_rows(lines), batch_id)
+            run.append("streamed_bad_lines", error_rows(lines), batch_id)
+            entries = work.store(_ledger_entries(files, lines))
+            ledger.rewrite(
+                lambda known: _with_originals(known.drop("copy_of").unionByName(entries)),
+                batch_id,
+                touching=entries,
+            )
 
     feed = Feed(run, "stream_file_ingest")
     feed.consume(feed.stream("landing_files").where(is_fee_file()), load_batch)

@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stagewright.functions.calendar import hour_start
+from stagewright.functions.calendar import clock_seconds, hour_start
 from stagewright.functions.totals import total
 from stagewright.operators.filters import require_keys
 from stagewright.operators.merge import upsert
 from stagewright.operators.shaping import union_tagged
 from stagewright.plans.run import TRIAL, Run, Settings
+from stagewright.plans.targets import HASH_PARTITIONS, by_hash
 from stagewright.schemas import MONEY_TOTAL, TEXT, TIME, WHOLE, schema_of
 from stagewright.sources.tables import RunId
 from stagewright.streaming.feed import Feed
@@ -63,17 +64,23 @@ def stream_load_sessions(
     data_dir: str,
     settings: Settings = TRIAL,
     gap: timedelta = timedelta(minutes=30),
+    partitions: int = HASH_PARTITIONS,
 ) -> DataFrame:
     """Group each fee file's rows into `load_sessions`, exposing files loaded again or in pieces.
 
     A pause of more than `gap` starts a new session. A late row may extend a session or unite two,
-    which Spark's session windows allow only within a watermark.
+    which Spark's session windows allow only within a watermark. The table is created with so many
+    `partitions` of file names, and a batch rewrites only those of the names that it brings.
     """
     run = Run(spark, data_dir, settings)
-    sessions = run.table("load_sessions").create_if_missing(LOAD_SESSIONS)
+    sessions = run.table("load_sessions")
+    sessions.create_if_missing(LOAD_SESSIONS, by_hash("file_name", partitions))
 
     def merge_batch(batch: DataFrame, batch_id: RunId) -> None:
-        sessions.rewrite(lambda known: unite_sessions(known.unionByName(batch), gap), batch_id)
+        def with_batch(known: DataFrame) -> DataFrame:
+            return unite_sessions(known.unionByName(batch), gap)
+
+        sessions.rewrite(with_batch, batch_id, touching=batch)
 
     feed = Feed(run, "stream_load_sessions")
     single_rows = require_keys(feed.stream("raw_fees"), ["file_name", "load_ts"]).select(
@@ -99,7 +106,7 @@ def unite_sessions(sessions: DataFrame, gap: timedelta) -> DataFrame:
         F.sum("row_count").alias("row_count"),
         total("fee_total").alias("fee_total"),
     ]
-    seconds = F.timestamp_diff("SECOND", F.lit("0001-01-01").cast(TIME), "session_start")
+    seconds = clock_seconds(F.col("session_start"))
     slots = sessions.groupBy("file_name", F.floor(seconds / gap.total_seconds())).agg(*combined)
 
     in_order = Window.partitionBy("file_name").orderBy("session_start")

@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -9,9 +10,21 @@ import pytest
 from stagewright.definitions import sql_definition
 from stagewright.jobs import JOBS
 from stagewright.streaming.files import stream_file_ingest
-from stagewright.streaming.monitors import stream_error_monitor, stream_load_sessions
+from stagewright.streaming.monitors import (
+    stream_error_monitor,
+    stream_load_sessions,
+    unite_sessions,
+)
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_rows, bag, deliver, duck, records, stop_before_change
+from tests.support import (
+    assert_rows,
+    bag,
+    deliver,
+    duck,
+    records,
+    session_settings,
+    stop_before_change,
+)
 
 STREAMED = ["raw_fees", "raw_pnl", "raw_accounts", "landing_files"]
 REJECTED = "FROM raw_fees WHERE internal_mid || period || fee_id || load_ts IS NULL"
@@ -123,3 +136,38 @@ def test_an_original_may_arrive_after_its_copy_and_no_path_loads_twice(
     ledger = ledger_after(("b.csv", "2024-01-30"), ("a.csv", "2024-01-31"))
     assert_rows(ledger, ("a.csv", "b.csv"), ("b.csv", None))
     assert_rows(published("streamed_bad_lines").read().select("path"), ("a.csv",), ("b.csv",))
+
+
+def test_sessions_do_not_depend_on_daylight_saving_in_the_session_zone(spark, frame):
+    times = frame("session_start TIMESTAMP_NTZ", ("2023-03-26 01:05:00",), ("2023-03-26 02:20:00",))
+    rows = times.selectExpr(
+        "'f' AS file_name", "*", "session_start AS session_end", "1 AS row_count", "0 AS fee_total"
+    )
+    with session_settings(spark, {"spark.sql.session.timeZone": "Europe/London"}):
+        assert unite_sessions(rows, timedelta(minutes=30)).count() == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(stream_load_sessions, "load_sessions"), (stream_file_ingest, "fee_file_ledger")],
+)
+def test_a_batch_of_one_file_leaves_the_other_folders_alone(
+    spark, data, publishing, published, job, table
+):
+    def folders_after(*names):
+        deliver(data, "raw_fees", records("file_name", *zip(names), load_ts="2024-01-30"))
+        files = [(f"{name}.csv", name.encode()) for name in names]
+        deliver(data, "landing_files", records("path content", *files, modified_ts="2024-01-31"))
+        job(spark, data, publishing(data))
+        return set(published(table).folders())
+
+    before = folders_after(*"abcdefghij")
+    assert len(before) > 3
+    assert len(folders_after("k") - before) == 1
+
+
+def test_batches_are_bounded_by_bytes(spark, data, publishing, published):
+    for name in "abc":
+        deliver(data, "raw_fees", records("file_name load_ts", (name, "2024-01-30")))
+    stream_load_sessions(spark, data, publishing(data, backlog_batches=1, max_batch_bytes=100))
+    assert published("load_sessions").version() == 3
