@@ -2,19 +2,22 @@
 
 A node may have several links, and links may run in circles. Each pass is a few joins and
 aggregates, written to the shared scratch folder. Passes double the distance covered, or merge whole
-neighbourhoods, so a chain of n links takes about log(n) of them.
+neighbourhoods, so a chain of n links takes about log(n) of them. Only where routes fan out into
+dozens of branches does a walk advance by a fixed stride.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagewright.operators.joins import enrich, matched
+from stagewright.operators.joins import enrich, matched, unmatched
 from stagewright.operators.shaping import union_all
 from stagewright.operators.skew import balanced_join
-from stagewright.sources.scratch import materialise, materialise_counting
+from stagewright.sources.scratch import Workspace, materialise, materialise_counting
 
 # Routes that circle a loop double in length with every pass; no shortest route is this long.
 _LONGEST_ROUTE = 2**31 - 1
+# A route jumps past a node that has at most this many open routes, and waits at any other.
+_WIDEST_JUMP = 32
 
 
 def reachable_pairs(links: DataFrame) -> DataFrame:
@@ -25,9 +28,11 @@ def reachable_pairs(links: DataFrame) -> DataFrame:
     """
     direct = _between_different_nodes(links).distinct()
     pairs = direct.select("node", F.col("next_node").alias("reached"), F.lit(1).alias("distance"))
-    span = 1
+    work, stored, span = Workspace(links.sparkSession), None, 1
     while True:
-        pairs, found = materialise_counting(pairs, farthest=F.col("distance") == span)
+        pairs, found = work.store_counting(pairs, farthest=F.col("distance") == span)
+        work.discard(stored)
+        stored = pairs
         if not found["farthest"]:
             return pairs
         far_ends = pairs.where(F.col("distance") == span).drop("distance").toDF("node", "via")
@@ -87,11 +92,13 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     pseudo-random ranking, and the merged nodes become one. This is the local contraction of Lacki,
     Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions" (2018).
     """
-    mergers = []
+    work, stored, mergers = Workspace(links.sparkSession), None, []
     while True:
         ends = ("node", "next_node")
         ties = _between_different_nodes(links).select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
-        ties, found = materialise_counting(ties.distinct(), ties=F.lit(True))
+        ties, found = work.store_counting(ties.distinct(), ties=F.lit(True))
+        work.discard(stored)
+        stored = ties
         if not found["ties"]:
             break
         mergers.append(materialise(_leaders_within_two_links(ties, seed=len(mergers))))
@@ -113,52 +120,60 @@ def _link(node: Column, next_node: Column) -> Column:
     return F.struct(node.alias("node"), next_node.alias("next_node"))
 
 
-def _route(target: Column, length: Column, arrived: bool) -> Column:
-    return F.struct(
-        target.alias("target"), length.cast("long").alias("length"), F.lit(arrived).alias("arrived")
-    )
+def _route(target: Column, length: Column, arrived: bool | None) -> Column:
+    state = F.lit(arrived).cast("boolean").alias("arrived")
+    return F.struct(target.alias("target"), length.cast("long").alias("length"), state)
 
 
 def _follow_links(links: DataFrame, goals: DataFrame, link_length: int) -> DataFrame:
     """Routes of a `length` from a `node` to a `target`, extended until nothing changes.
 
     Each node keeps its best route that has `arrived` at a goal. Its other routes are still open;
-    those that remain at the end lead into a loop. Open routes never grow in number.
+    those that remain at the end lead into a loop.
     """
     at_goal = goals.select("node", _route(F.col("node"), F.lit(0), True).alias("route"))
     setting_out = links.select("node", _route(F.col("next_node"), F.lit(link_length), False))
     routes = at_goal.union(setting_out).select("node", "route.*").distinct()
     arrived = F.col("arrived")
-    routes, counts = materialise_counting(routes, open=~arrived)
+    work = Workspace(links.sparkSession)
+    routes, counts = work.store_counting(routes, open=~arrived)
     while counts["open"]:
-        open_before = counts["open"]
-        routes, counts = materialise_counting(
-            _extend_routes(routes), open=~arrived, better=arrived & F.col("is_new")
+        previous = routes
+        routes, counts = work.store_counting(
+            _extend_routes(routes),
+            open=~arrived,
+            better=arrived & F.col("is_new"),
+            ended=F.isnull("arrived"),
         )
-        if not counts["better"] and counts["open"] == open_before:
+        work.discard(previous)
+        if not counts["better"] and not counts["ended"]:
             break
-    return routes
+    return routes.where(F.isnotnull("arrived"))
 
 
 def _extend_routes(routes: DataFrame) -> DataFrame:
     """One pass, in which every open route takes over the best arrival known at its target.
 
-    The route then ends if the target has no open route, jumps past it if it has just one, and waits
-    at it if it forks: the rake and compress steps of Miller and Reif's parallel tree contraction.
+    The route then ends, leaving a row without `arrived`, if the target has no open route. If it has
+    a few, the route jumps past it along all of them. It waits only at a wide fork, where jumping
+    would multiply it. These are the rake and compress steps of Miller and Reif's tree contraction.
     """
-    arrived, length = F.col("arrived"), F.col("length")
+    arrived, length, forks = F.col("arrived"), F.col("length"), F.col("forks")
+    open_routes = routes.where(~arrived)
     outlooks = routes.groupBy("node").agg(
         F.min(F.when(arrived, F.struct("length", "target"))).alias("best"),
-        F.min(F.when(~arrived, F.struct("length", "target"))).alias("onward"),
         F.count_if(~arrived).alias("forks"),
     )
+    narrow = unmatched(open_routes, outlooks.where(forks > _WIDEST_JUMP), ["node"])
+    onward = narrow.groupBy("node").agg(F.collect_list(F.struct("length", "target")).alias("onward"))
+    outlooks = outlooks.join(onward, "node", "left").withColumnRenamed("node", "target")
+
     arrival = _route(F.col("best.target"), length + F.col("best.length"), True)
-    jump = _route(F.col("onward.target"), length + F.col("onward.length"), False)
-    going_on = F.when(F.col("forks") > 1, _route(F.col("target"), length, False)).otherwise(jump)
-    at_target = balanced_join(
-        routes.where(~arrived), outlooks.withColumnRenamed("node", "target"), ["target"], "inner"
-    )
-    extended = at_target.select("node", F.inline(F.array(arrival, going_on)))
+    jumps = F.transform("onward", lambda on: _route(on["target"], length + on["length"], False))
+    waiting, ending = (F.array(_route(F.col("target"), length, state)) for state in (False, None))
+    going_on = F.when(forks > _WIDEST_JUMP, waiting).when(forks > 0, jumps).otherwise(ending)
+    at_target = balanced_join(open_routes, outlooks, ["target"], "left")
+    extended = at_target.select("node", F.inline(F.array_append(going_on, arrival)))
     candidates = union_all(
         [
             extended.where(length <= _LONGEST_ROUTE).withColumn("is_new", F.lit(True)),

@@ -6,14 +6,14 @@ An account with several rows can have several parents. A parent that is no accou
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagewright.functions.totals import total
+from stagewright.functions.totals import money_or_zero, total
 from stagewright.operators.filters import require_keys
 from stagewright.operators.graph import connected_groups, loop_groups, nearest_goal, reachable_pairs
 from stagewright.operators.joins import enrich, matched, unmatched
+from stagewright.operators.rollup import subtree_totals
 from stagewright.operators.shaping import union_all
-from stagewright.operators.skew import splittable_join
 from stagewright.plans.run import TRIAL, Run, Settings
-from stagewright.schemas import ACCOUNT_KEY, PNL_KEY
+from stagewright.schemas import ACCOUNT_KEY, PNL_KEY, WHOLE
 from stagewright.sources.scratch import materialise
 
 
@@ -53,26 +53,25 @@ def hierarchy_fee_rollup(
 ) -> DataFrame:
     """Total each month's fees for every account together with all accounts beneath it.
 
-    Fees are summed per account and month before they meet the ancestors, and an account counts once
-    under an ancestor however many paths lead there.
+    An account counts once under an ancestor however many paths lead there.
     """
     run = Run(spark, data_dir, settings)
     accounts = _accounts(run)
-    itself = accounts.select("node", F.col("node").alias("reached")).distinct()
-    above = reachable_pairs(_links(accounts, "parent_mid")).drop("distance")
     monthly = (
         require_keys(run.read("stage_fees"), PNL_KEY)
         .groupBy(F.col("internal_mid").alias("node"), "period")
-        .agg(total("fee_value").alias("amount"))
+        .agg(total("fee_value").alias("own_total"))
     )
-    return (
-        splittable_join(monthly, itself.unionByName(above), ["node"], "inner")
-        .groupBy(F.col("reached").alias("internal_mid"), "period")
-        .agg(
-            total(F.when(F.col("node") == F.col("reached"), F.col("amount"))).alias("own_total"),
-            total("amount").alias("subtree_total"),
-            F.count("*").alias("billed_accounts"),
-        )
+    monthly = materialise(matched(monthly, accounts, ["node"]))
+    amounts = monthly.withColumnRenamed("own_total", "subtree_total")
+    amounts = amounts.withColumn("billed_accounts", F.lit(1).cast(WHOLE))
+    totals = subtree_totals(amounts, _links(accounts, "parent_mid"), ["period"])
+    return totals.join(monthly, ["node", "period"], "left").select(
+        F.col("node").alias("internal_mid"),
+        "period",
+        money_or_zero("own_total").alias("own_total"),
+        "subtree_total",
+        "billed_accounts",
     )
 
 

@@ -4,11 +4,13 @@ import itertools
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
-from stagewright.operators import graph
 from stagewright.operators.graph import connected_groups, loop_groups, nearest_goal, reachable_pairs
 from stagewright.operators.levels import label_levels
+from stagewright.operators.rollup import subtree_totals
+from stagewright.sources.scratch import Workspace
 from tests.support import assert_rows, tuples
 
 LINKS = "node INT, next_node INT"
@@ -49,13 +51,13 @@ REACH = _distances(TANGLE)
 @pytest.fixture
 def passes(monkeypatch):
     """The list of the passes made so far."""
-    made, original = [], graph.materialise_counting
+    made, original = [], Workspace.store_counting
 
-    def record(rows, **conditions):
+    def record(work, rows, **conditions):
         made.append(rows)
-        return original(rows, **conditions)
+        return original(work, rows, **conditions)
 
-    monkeypatch.setattr(graph, "materialise_counting", record)
+    monkeypatch.setattr(Workspace, "store_counting", record)
     return made
 
 
@@ -102,6 +104,40 @@ def test_a_long_loop_takes_few_passes(frame, passes):
     assert len(passes) <= 14
 
 
+def test_a_chain_in_which_every_node_has_two_parents_takes_few_passes(frame, passes):
+    ladder = [(node, node // 2 * 2 + step) for node in range(256) for step in (2, 3)]
+    found = nearest_goal(frame(LINKS, *ladder), frame("node INT", (256,)))
+    assert_rows(found, *[(node, 256, 128 - node // 2) for node in range(257)])
+    assert len(passes) <= 10
+
+
+def test_subtree_totals_count_each_node_once(frame):
+    amounts = [(node, node % 2, node) for node in REACH if node % 3]
+    expected = defaultdict(int)
+    for node, kind, amount in amounts:
+        for ancestor in REACH[node]:
+            expected[ancestor, kind] += amount
+    rows = frame("node INT, kind INT, amount BIGINT", *amounts)
+    totals = subtree_totals(rows, frame(LINKS, *TANGLE), ["kind"])
+    assert_rows(totals, *[(*key, amount) for key, amount in expected.items()])
+
+
+def test_a_long_chain_under_a_long_loop_is_totalled_without_pairs(spark, monkeypatch):
+    length, sizes, store = 20_000, [], Workspace.store
+
+    def record_size(work, rows):
+        table = store(work, rows)
+        sizes.append(sum(pq.read_metadata(path).num_rows for path in table.inputFiles()))
+        return table
+
+    monkeypatch.setattr(Workspace, "store", record_size)
+    nodes = spark.range(2 * length).toDF("node")
+    links = nodes.selectExpr("node", f"IF(node < {2 * length - 1}, node + 1, {length}) AS next_node")
+    totals = subtree_totals(nodes.selectExpr("node", "1 AS amount"), links, [])
+    assert_rows(totals, *[(n, n + 1 if n < length else 2 * length) for n in range(2 * length)])
+    assert max(sizes) <= 5 * 2 * length
+
+
 def test_levels_climb_only_through_unlabelled_rows(frame):
     labels = [("a", "b", "Base"), ("b", "c", None), ("b", "x", "Stop"), ("c", "d", None)]
     rows = frame(
