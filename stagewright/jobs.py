@@ -33,6 +33,7 @@ from stagewright.plans.exchange.statements import (
     dimension_refresh,
     fee_change_export,
 )
+from stagewright.plans.fees.archive import fee_load_archive
 from stagewright.plans.fees.categories import (
     fee_categorise,
     fee_category_audit,
@@ -70,7 +71,7 @@ from stagewright.plans.profit.reports import pnl_as_of, pnl_trailing_year
 from stagewright.plans.quality.audits import load_file_audit, table_key_audit
 from stagewright.plans.quality.errors import error_row_quarantine, validation_error_report
 from stagewright.plans.rates.checks import service_rate_check
-from stagewright.plans.rates.pricing import interchange_rates, pence_rates
+from stagewright.plans.rates.pricing import interchange_rates, merchant_margin, pence_rates
 from stagewright.plans.rates.tariffs import missing_rates, rate_outlier_tagging, tariff_membership
 from stagewright.plans.runs.daily import daily_curation_run
 from stagewright.plans.runs.rates import rates_curation_run
@@ -125,6 +126,7 @@ _ALL = (
     fee_files_to_stage,
     fee_incremental_load,
     fee_catch_up_load,
+    fee_load_archive,
     first_staged_match,
     fee_stage_repair,
     account_fee_statements,
@@ -149,6 +151,7 @@ _ALL = (
     service_rate_check,
     interchange_rates,
     pence_rates,
+    merchant_margin,
     tariff_membership,
     missing_rates,
     rate_outlier_tagging,

@@ -1,140 +1,198 @@
-"""The other parts of an outlet's price: interchange, and fixed pence per transaction.
+"""The other parts of an outlet's price, interchange and pence per transaction, and the margin."""
 
-The warehouse holds neither transactions nor turnover, so both are estimates from what was billed.
-A service charge is the service rate's share of turnover, which gives the turnover behind it.
-"""
-
-from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagewright.functions.calendar import is_valid_period
-from stagewright.operators.filters import eligible
-from stagewright.operators.joins import enrich
-from stagewright.operators.merge import upsert_audited
+from stagewright.functions.calendar import is_valid_period, month_start, period_month
+from stagewright.functions.totals import money_or_zero
+from stagewright.operators.dedupe import latest_per_key
+from stagewright.operators.filters import eligible, require_keys
+from stagewright.operators.joins import add_dimension, enrich
+from stagewright.operators.merge import OnRepeat, upsert_audited
 from stagewright.operators.rules import classify
+from stagewright.operators.shaping import union_all
 from stagewright.plans.accounts.ownership import account_attribute, live_outlets
+from stagewright.plans.fees.categories import fee_definitions
+from stagewright.plans.merchants.performance import totals_by_merchant
 from stagewright.plans.rates.tariffs import tariff_rates
 from stagewright.plans.run import TRIAL, Run, Settings
-from stagewright.schemas import ACCOUNT_KEY, MONEY, MONEY_TOTAL, PNL_KEY, RATE
+from stagewright.schemas import ACCOUNT_KEY, MONEY, PNL_KEY, RATE
 from stagewright.sources.scratch import materialise
 
-SERVICE_CHARGE = "Service_Charge"
-
-# Percent of turnover passed on to card issuers, by the kind of service charge. These are
-# placeholders of a typical size; pass the card schemes' current schedule.
-STANDARD_INTERCHANGE = Decimal("0.20")
-INTERCHANGE_SCHEDULE = {
-    "Fees_ServiceCharge": STANDARD_INTERCHANGE,
-    "Fees_ServiceChargeOnline": Decimal("0.30"),
-    "Fees_ServiceChargePremium": Decimal("0.80"),
-    "Fees_ServiceChargeAbroad": Decimal("1.15"),
-}
-
-# The fee families that are billed per transaction, and the column of each one's rate.
-PENCE_COLUMNS = {"Authorisation": "authorisation_pence", "Gateway": "gateway_pence"}
-AVERAGE_SALE = Decimal("40.00")
-
-
-def interchange_rates(
-    spark: SparkSession,
-    data_dir: str,
-    settings: Settings = TRIAL,
-    schedule: Mapping[str, Decimal] = INTERCHANGE_SCHEDULE,
-    standard_rate: Decimal = STANDARD_INTERCHANGE,
+# The fee families that are billed per transaction, and the prefix of each one's columns.
+PER_TRANSACTION = {"Authorisation": "authorisation", "Gateway": "gateway"}
+_PERCENT = Decimal("0.01")
+
+
+def with_interchange(
+    sales: DataFrame, accounts: DataFrame, schedule: DataFrame, day: Column
 ) -> DataFrame:
+    """The sales with their account's `industry_code` and the interchange `rate` in force on `day`.
+
+    That is the card type's latest rate for the industry, or else its latest general one, or null.
+    Of rates from the same day the highest counts. No sale is multiplied by repeated rows.
+    """
+    histories = (
+        require_keys(schedule, ["card_type", "valid_from", "rate"])
+        .groupBy("card_type", "industry_code")
+        .agg(F.collect_set(F.struct("valid_from", "rate")).alias("special"))
+    )
+    general = histories.where(F.isnull("industry_code")).drop("industry_code")
+
+    def in_force(history: str) -> Column:
+        return F.array_max(F.filter(history, lambda entry: entry["valid_from"] <= day))["rate"]
+
+    sales = enrich(sales, account_attribute(accounts, "industry_code"), ACCOUNT_KEY)
+    rated = add_dimension(sales, histories, ["card_type", "industry_code"])
+    rated = add_dimension(rated, general.toDF("card_type", "general"), ["card_type"])
+    rate = F.coalesce(in_force("special"), in_force("general"))
+    return rated.select(*sales.columns, rate.alias("rate"))
+
+
+def interchange_rates(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
     """Write `interchange_rates`: what each live outlet costs in interchange, and the margin left.
 
-    The rate is the schedule blended by the outlet's own mix of service charges. An outlet without
-    any takes its industry's blend, or failing that `standard_rate`; `basis` says which applied.
+    The rates in force on the run date are blended by the outlet's net sales per card type, and the
+    `basis` is then 'own'. Sales of a type without a rate are shown as `unpriced_turnover`. An outlet
+    with no priced sales takes the blend of its 'industry', or else the 'overall' one; if no sale at
+    all is priced, its rate is null and the basis 'none'.
     """
     run = Run(spark, data_dir, settings)
     accounts = run.read("raw_accounts")
-    kinds = [(F.col("category_l3") == kind, rate) for kind, rate in schedule.items()]
-    charges = classify(run.read("stage_fees"), kinds, "scheduled")
-    mix = (
-        eligible(charges, F.isnotnull("scheduled"), F.col("fee_value") > 0)
-        .groupBy("internal_mid")
+    sales = (
+        eligible(run.read("outlet_turnover"), F.isnotnull("internal_mid"), is_valid_period())
+        .groupBy("internal_mid", "card_type")
+        .agg(F.sum("turnover").alias("turnover"))
+    )
+    schedule, turnover = run.read("interchange_schedule"), F.col("turnover")
+    priced = F.when(F.isnotnull("rate") & (turnover > 0), turnover)
+    mixes = materialise(
+        with_interchange(sales, accounts, schedule, run.time.cast("date"))
+        .groupBy("internal_mid", "industry_code")
         .agg(
-            F.sum("fee_value").alias("charges"),
-            F.sum(F.col("fee_value") * F.col("scheduled")).alias("weighted"),
+            F.sum(turnover).alias("turnover_total"),
+            F.sum(F.when(F.isnull("rate"), turnover)).alias("unpriced_turnover"),
+            F.sum(priced).alias("priced"),
+            F.sum(priced * F.col("rate")).alias("weighted"),
         )
     )
+    blend = (F.sum("weighted") / F.sum("priced")).cast(RATE)
+    own = mixes.withColumn("own", (F.col("weighted") / F.col("priced")).cast(RATE))
     outlets = live_outlets(accounts)
-    for facts in (account_attribute(accounts, "industry_code"), _rates(run), mix):
+    for facts in (account_attribute(accounts, "industry_code"), _rates(run)):
         outlets = outlets.join(facts, "internal_mid", "left")
-    outlets = materialise(outlets)
+    outlets = outlets.join(own.drop("industry_code"), "internal_mid", "left")
+    industries = mixes.groupBy("industry_code").agg(blend.alias("industry"))
+    outlets = add_dimension(outlets, industries, ["industry_code"])
+    outlets = outlets.withColumn("overall", mixes.select(blend).scalar())
 
-    industries = outlets.groupBy("industry_code").agg(
-        (F.sum("weighted") / F.sum("charges")).cast(RATE).alias("industry_blend")
-    )
-    own_blend = (F.col("weighted") / F.col("charges")).cast(RATE)
-    rate = F.coalesce(own_blend, "industry_blend", F.lit(standard_rate).cast(RATE))
-    bases = [(own_blend.isNotNull(), "outlet"), (F.isnotnull("industry_blend"), "industry")]
-    rated = classify(enrich(outlets, industries, ["industry_code"]), bases, "basis", "standard")
+    bases = ["own", "industry", "overall"]
+    rated = classify(outlets, [(F.isnotnull(basis), basis) for basis in bases], "basis", "none")
     return run.save(
         "interchange_rates",
         rated.select(
             "internal_mid",
             "industry_code",
             "service_rate",
-            _turnover(F.col("charges")).try_cast(MONEY_TOTAL).alias("implied_turnover"),
-            rate.alias("interchange_rate"),
+            *[money_or_zero(name).alias(name) for name in ("turnover_total", "unpriced_turnover")],
+            F.coalesce(*bases).alias("interchange_rate"),
             "basis",
-            (F.col("service_rate") - rate).alias("margin_rate"),
+            (F.col("service_rate") - F.coalesce(*bases)).alias("margin_rate"),
         ),
     )
 
 
-def pence_rates(
-    spark: SparkSession,
-    data_dir: str,
-    settings: Settings = TRIAL,
-    average_sale: Decimal = AVERAGE_SALE,
-) -> DataFrame:
+def pence_rates(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
     """Merge each outlet's pence per transaction, by fee family, into `outlet_rates`.
 
-    A family's fees are divided by the transactions of the months in which it was billed, taken as
-    turnover over `average_sale`. A rate is null where billing or a usable service rate is lacking.
+    It lists every account with a tariff or such a fee. Each family's basis explains its rate:
+
+    - 'billed_months': its fees over the transactions, in the months that have both.
+    - 'other_months': no month has both, so its mean monthly fee over the mean monthly transactions.
+    - 'no_transactions': it is billed, but no transactions are reported, so the rate is null.
+    - 'not_billed': no month has a positive charge, so the rate is null.
     """
     run = Run(spark, data_dir, settings)
-    table = run.target("outlet_rates")
-    families = [SERVICE_CHARGE, *PENCE_COLUMNS]
-    months = (
-        eligible(run.read("stage_fees"), is_valid_period(), F.col("category_l2").isin(families))
-        .groupBy(*PNL_KEY)
-        .agg(*[_billed(family).alias(family) for family in families])
-        .where(F.col(SERVICE_CHARGE) > 0)
+    table, run_id = run.target("outlet_rates"), run.id("pence_rates")
+    if table.has_applied(run_id):
+        return table.read()
+    transactions = F.when(F.col("transactions") > 0, F.col("transactions"))
+    figures = {}
+    for prefix in PER_TRANSACTION.values():
+        pence = F.when(F.col(prefix) > 0, 100 * F.col(prefix))
+        has_both = pence.isNotNull() & transactions.isNotNull()
+        direct = F.sum(F.when(has_both, pence)) / F.sum(F.when(has_both, transactions))
+        by_means = F.avg(pence) / F.avg(transactions)
+        figures[f"{prefix}_pence"] = F.coalesce(direct.try_cast(MONEY), by_means.try_cast(MONEY))
+        figures[f"{prefix}_basis"] = (
+            F.when(direct.isNotNull(), "billed_months")
+            .when(by_means.isNotNull(), "other_months")
+            .when(F.count(pence) > 0, "no_transactions")
+        )
+    bases = [f"{prefix}_basis" for prefix in PER_TRANSACTION.values()]
+    billed = (
+        _monthly_billing(run)
+        .groupBy("internal_mid")
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .dropna("all", subset=bases)
     )
-    sums, rates = [F.count("*").alias("months_observed")], {}
-    for family, column in PENCE_COLUMNS.items():
-        was_billed = F.col(family) > 0
-        sums.append(F.sum(F.when(was_billed, F.col(family))).alias(f"{family}_fees"))
-        sums.append(F.sum(F.when(was_billed, F.col(SERVICE_CHARGE))).alias(f"{family}_charges"))
-        transactions = _turnover(F.col(f"{family}_charges")) / float(average_sale)
-        rates[column] = (100 * F.col(f"{family}_fees") / transactions).try_cast(MONEY)
-
-    observed = months.groupBy("internal_mid").agg(*sums)
-    source = _rates(run).join(observed, "internal_mid", "left").fillna({"months_observed": 0})
-    columns = ["service_rate", *rates, "months_observed"]
-    source = source.withColumns(rates).select("internal_mid", *columns)
+    source = materialise(_rates(run).join(billed, "internal_mid", "full").fillna("not_billed", bases))
+    columns = ["service_rate", *figures]
     table.rewrite(
-        lambda known: upsert_audited(known, source, ACCOUNT_KEY, columns, run.time),
-        run.id("pence_rates"),
+        lambda known: upsert_audited(known, source, ACCOUNT_KEY, columns, run.time, OnRepeat.NEVER),
+        run_id,
     )
     return table.read()
 
 
-def _rates(run: Run) -> DataFrame:
-    return tariff_rates(run.read("stage_tariffs")).drop("has_rate")
+def merchant_margin(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
+    """Show what each merchant's monthly fees leave after the interchange on its card sales.
 
+    Each line of turnover is priced, to the penny, at the rate in force on the first of its month.
+    Lines without a rate cost nothing, and are shown as `unpriced_turnover`.
+    """
+    run = Run(spark, data_dir, settings)
+    accounts, turnover = run.read("raw_accounts"), F.col("turnover")
+    sales = eligible(run.read("outlet_turnover"), is_valid_period(), turnover.isNotNull())
+    sales = sales.withColumn("day", month_start(period_month()))
+    sales = with_interchange(sales, accounts, run.read("interchange_schedule"), F.col("day"))
+    fees = eligible(run.read("stage_fees"), is_valid_period(), F.isnotnull("fee_value"))
+    totals = totals_by_merchant(
+        union_all([sales, fees]),
+        accounts,
+        turnover_total=turnover,
+        unpriced_turnover=F.when(F.isnull("rate"), turnover),
+        interchange_cost=F.round(turnover * F.col("rate") * _PERCENT, 2),
+        fee_total=F.col("fee_value"),
+    )
+    margin = money_or_zero(F.col("fee_total") - F.col("interchange_cost"))
+    return totals.drop("accounts").withColumn("margin", margin)
 
-def _billed(family: str) -> Column:
-    return F.sum(F.when(F.col("category_l2") == family, F.col("fee_value")))
+
+def _rates(run: Run) -> DataFrame:
+    return tariff_rates(run.read("stage_tariffs")).drop("has_rate")
 
 
-def _turnover(service_charges: Column) -> Column:
-    rate = F.col("service_rate").cast("double")
-    return F.when(rate > 0, 100 * service_charges / rate)
+def _monthly_billing(run: Run) -> DataFrame:
+    """Per account and month, the `transactions` and the amount billed in each family."""
+    staged = run.read("stage_fees")
+    fees = add_dimension(staged, _families(staged, run.read("fee_dimension")), ["fee_id"])
+    fees = fees.where(F.col("family").isin(*PER_TRANSACTION))
+    amounts = [
+        F.sum(F.when(F.col("family") == family, F.col("fee_value"))).alias(prefix)
+        for family, prefix in PER_TRANSACTION.items()
+    ]
+    lines = union_all([fees, run.read("outlet_turnover")])
+    months = eligible(lines, F.isnotnull("internal_mid"), is_valid_period()).groupBy(*PNL_KEY)
+    return months.agg(F.sum("transactions").alias("transactions"), *amounts)
+
+
+def _families(staged: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Each fee's `family`: the dimension's, or else the one that most of its staged rows name."""
+    named = require_keys(staged, ["fee_id", "category_l2"]).groupBy("fee_id", "category_l2").count()
+    listed = require_keys(fee_definitions(dimension), ["category_l2"])
+    offers = union_all([named, listed.withColumn("is_listed", F.lit(True))])
+    chosen = latest_per_key(offers, ["fee_id"], ["is_listed", "count"])
+    return chosen.select("fee_id", F.col("category_l2").alias("family"))

@@ -10,21 +10,31 @@ from stagewright.plans.rates.tariffs import missing_rates, rate_outlier_tagging
 from stagewright.plans.run import TRIAL, Run, Settings
 from stagewright.plans.runs.steps import Step, run_steps
 
-_INPUTS = ["raw_accounts", "stage_fees", "stage_pnl", "stage_tariffs", "stage_merchant_status"]
+_INPUTS = [
+    "raw_accounts",
+    "stage_fees",
+    "stage_pnl",
+    "stage_tariffs",
+    "stage_merchant_status",
+    "fee_dimension",
+    "outlet_turnover",
+    "interchange_schedule",
+]
 
 
 def rates_curation_run(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
     """Rebuild merchant performance and run the five rate jobs, resuming after a stop.
 
-    Returns one row per job, with the rows of its table and how many of them call for attention.
+    Returns one row per job, with the rows of its table and how many of them carry the job's mark.
     """
     run = Run(spark, data_dir, settings)
+    has_pence_rate = F.isnotnull("authorisation_pence") | F.isnotnull("gateway_pence")
     steps = [
-        Step(merchant_performance, "merchant_performance", F.col("pnl_total") < 0),
+        Step(merchant_performance, "merchant_performance", F.col("chargeback_total") != 0),
         Step(rate_outlier_tagging, "tagged_rates", F.col("tag").isin("low", "high")),
-        Step(missing_rates, "missing_rates", F.col("fee_rows") > 0),
-        Step(interchange_rates, "interchange_rates", F.col("margin_rate") < 0),
-        Step(pence_rates, "outlet_rates", F.col("months_observed") == 0),
+        Step(missing_rates, "missing_rates", F.col("reason") == "no_tariff"),
+        Step(interchange_rates, "interchange_rates", F.col("basis") == "own"),
+        Step(pence_rates, "outlet_rates", has_pence_rate),
         Step(service_rate_check, "service_rate_checks", F.col("outcome") != "passed"),
     ]
     return run_steps(run, "rates_curation_run", _INPUTS, steps)

@@ -1,79 +1,118 @@
-"""The estimated rates against a row-by-row calculation."""
-
-from collections import defaultdict
+"""Known rates must come back from billing that was made up from them."""
 
 import pytest
 
-from stagewright.plans.rates.pricing import INTERCHANGE_SCHEDULE, interchange_rates, pence_rates
-from tests.support import duck, tuples
-
-AGREED_RATES = """
-    SELECT internal_mid, if(count(DISTINCT service_rate) = 1, min(service_rate), NULL)
-    FROM stage_tariffs WHERE internal_mid IS NOT NULL GROUP BY 1
-"""
-LARGEST_AMOUNT = 1e16
+from stagewright.plans.rates.pricing import interchange_rates, merchant_margin, pence_rates
+from tests.support import assert_rows, duck, records, tuples
 
+SCHEDULE = records(
+    "card_type industry_code valid_from rate",
+    ("DEBIT", None, "2022-04-01", "0.1"),
+    ("DEBIT", None, "2023-02-01", "0.15"),
+    ("DEBIT", None, "2023-02-01", "0.2"),
+    ("DEBIT", None, "2023-02-01", "0.2"),
+    ("DEBIT", None, "2023-06-01", None),
+    ("DEBIT", None, "2024-04-01", "9"),
+    ("DEBIT", "5411", "2023-02-15", "0"),
+    ("CREDIT", None, "2022-04-01", "1"),
+    ("CREDIT", None, None, "9"),
+)
+OUTLETS = records(
+    "internal_mid industry_code",
+    *[("A", "0613"), ("A", "0613"), ("B", "5411"), ("C", "0613"), ("D", None)],
+    merchant_mid="M",
+    account_type="OUT",
+    open_closed="Open",
+    test_account=False,
+)
+SALES = "internal_mid period card_type turnover"
 
-@pytest.fixture(params=["medium_dir", "awkward_dir"])
-def data(request):
-    return request.getfixturevalue(request.param)
 
+def test_interchange_blends_the_rates_in_force_by_sales(spark, warehouse):
+    sales = [("A", "DEBIT", "300"), ("A", "CREDIT", "100"), ("A", "GIFT", "50")]
+    sales += [("B", "DEBIT", "600"), ("B", "CREDIT", "-10"), ("C", "GIFT", "5")]
+    turnover = records("internal_mid card_type turnover", *sales, period="2023-01")
+    data = warehouse(raw_accounts=OUTLETS, interchange_schedule=SCHEDULE, outlet_turnover=turnover)
+    assert_rows(
+        interchange_rates(spark, data).drop("industry_code", "service_rate", "margin_rate"),
+        ("A", "450.00", "50.00", "0.4000", "own"),
+        ("B", "590.00", "0.00", "0.0000", "own"),
+        ("C", "5.00", "5.00", "0.4000", "industry"),
+        ("D", "0.00", "0.00", "0.1600", "overall"),
+    )
 
-def blend(charges):
-    return sum(amount * rate for amount, rate in charges) / sum(amount for amount, _ in charges)
 
+def test_the_margin_prices_each_line_as_of_the_first_of_its_month(spark, warehouse):
+    data = warehouse(
+        raw_accounts=OUTLETS,
+        interchange_schedule=SCHEDULE,
+        outlet_turnover=records(
+            SALES,
+            *[("A", "2023-01", "DEBIT", "5")] * 2,
+            ("B", "2023-02", "DEBIT", "1000"),
+            ("B", "2023-02", "debit", "7"),
+            ("B", "2023-03", "DEBIT", "1000"),
+            ("D", "2023-03", "CREDIT", "-0.5"),
+            ("A", "2023-13", "DEBIT", "1"),
+            ("A", "2023-05", "DEBIT", None),
+        ),
+        stage_fees=records("period fee_value", ("2023-02", "5"), ("2023-04", "1"), internal_mid="A"),
+    )
+    assert_rows(
+        merchant_margin(spark, data),
+        ("M", "2023-01", "10.00", "0.00", "0.02", "0.00", "-0.02"),
+        ("M", "2023-02", "1007.00", "7.00", "2.00", "5.00", "3.00"),
+        ("M", "2023-03", "999.50", "0.00", "-0.01", "0.00", "0.01"),
+        ("M", "2023-04", "0.00", "0.00", "0.00", "1.00", "1.00"),
+    )
 
-def test_interchange_rates(spark, data):
-    live_outlets = """
-        SELECT internal_mid, min(industry_code) FROM raw_accounts WHERE internal_mid IS NOT NULL
-        GROUP BY 1
-        HAVING bool_or(account_type IN ('OUT', 'SING')
-                       AND open_closed = 'Open' AND NOT test_account)
-    """
-    industries = dict(tuples(duck(data, live_outlets)))
-    own, pooled = defaultdict(list), defaultdict(list)
-    billed = "SELECT internal_mid, category_l3, fee_value FROM stage_fees WHERE fee_value > 0"
-    for account, kind, amount in tuples(duck(data, billed)):
-        if account in industries and kind in INTERCHANGE_SCHEDULE:
-            own[account].append((amount, INTERCHANGE_SCHEDULE[kind]))
-            pooled[industries[account]].append(own[account][-1])
-    pooled[None] = []
 
-    rows = interchange_rates(spark, data).collect()
-    assert sorted(row.internal_mid for row in rows) == sorted(industries)
-    for row in rows:
-        options = [
-            ("outlet", own[row.internal_mid]),
-            ("industry", pooled[industries[row.internal_mid]]),
-            ("standard", [(1, 0.2)]),
-        ]
-        basis, charges = next(option for option in options if option[1])
-        assert row.basis == basis
-        assert float(row.interchange_rate) == pytest.approx(float(blend(charges)), abs=0.0001)
+def test_pence_rates_are_recovered_despite_missing_categories(spark, warehouse):
+    # A pays 2.5 pence to authorise and 4 for the gateway; fee 2 is missing from the dimension.
+    data = warehouse(
+        fee_dimension=records("fee_id category_l2", (1, "Authorisation"), (3, "Terminal")),
+        stage_fees=records(
+            "internal_mid period fee_id category_l2 fee_value",
+            ("A", "2023-01", 1, None, "5"),
+            ("A", "2023-02", 1, "Outdated", "25"),
+            ("A", "2023-03", 1, None, "99"),
+            ("A", "2023-01", 2, None, "8"),
+            ("A", "2023-01", 3, "Gateway", "99"),
+            ("B", "2023-01", 2, "Gateway", "3"),
+            ("C", "2023-01", 1, None, "3"),
+        ),
+        outlet_turnover=records(
+            "internal_mid period transactions",
+            *[("A", "2023-01", 100)] * 2,
+            ("A", "2023-02", 1000),
+            ("B", "2023-02", 50),
+            ("B", "2023-03", 150),
+            ("unknown", "2023-03", 1),
+        ),
+        stage_tariffs=records("internal_mid", ("A",), ("D",)),
+    )
+    assert_rows(
+        pence_rates(spark, data).drop("service_rate", "insert_ts", "update_ts"),
+        ("A", "2.50", "billed_months", "4.00", "billed_months"),
+        ("B", None, "not_billed", "3.00", "other_months"),
+        ("C", None, "no_transactions", None, "not_billed"),
+        ("D", None, "not_billed", None, "not_billed"),
+    )
 
 
-def test_pence_rates(spark, data):
-    rates = dict(tuples(duck(data, AGREED_RATES)))
-    monthly = """
-        SELECT internal_mid, period, category_l2, sum(fee_value) FROM stage_fees
-        WHERE regexp_full_match(period, '[0-9]{4}-(0[1-9]|1[0-2])')
-        GROUP BY ALL HAVING sum(fee_value) > 0
-    """
-    months = defaultdict(lambda: defaultdict(dict))
-    for account, period, family, amount in tuples(duck(data, monthly)):
-        months[account][period][family] = float(amount)
+@pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
+def test_every_missing_pence_rate_has_its_reason(request, spark, data):
+    for row in pence_rates(spark, request.getfixturevalue(data)).collect():
+        for family in ("authorisation", "gateway"):
+            basis = row[f"{family}_basis"]
+            assert basis in ("billed_months", "other_months", "no_transactions", "not_billed")
+            assert basis.endswith("_months") or row[f"{family}_pence"] is None
 
-    def pence(account, family):
-        billed = [m for m in months[account].values() if family in m and "Service_Charge" in m]
-        if not billed or (rates[account] or 0) <= 0:
-            return None
-        sales = sum(m["Service_Charge"] for m in billed) / (float(rates[account]) / 100) / 40
-        estimate = 100 * sum(m[family] for m in billed) / sales
-        return pytest.approx(estimate, abs=0.01, rel=1e-9) if estimate < LARGEST_AMOUNT else None
 
-    rows = pence_rates(spark, data).collect()
-    assert sorted(row.internal_mid for row in rows) == sorted(rates)
-    for row in rows:
-        stored = (row.authorisation_pence, row.gateway_pence)
-        found = [None if amount is None else float(amount) for amount in stored]
-        assert found == [pence(row.internal_mid, family) for family in ("Authorisation", "Gateway")]
+def test_no_turnover_of_a_live_outlet_is_ignored(spark, medium_dir):
+    query = """SELECT internal_mid, coalesce(sum(turnover), 0) FROM outlet_turnover
+        WHERE regexp_full_match(period, '[0-9]{4}-(0[1-9]|1[0-2])') GROUP BY 1"""
+    sales = dict(tuples(duck(medium_dir, query)))
+    rates = interchange_rates(spark, medium_dir).collect()
+    assert all(row.turnover_total == sales.get(row.internal_mid, 0) for row in rates)
+    assert sum(row.basis == "own" for row in rates) > 0.9 * len(rates)

@@ -120,9 +120,9 @@ def test_the_rates_run_logs_its_six_jobs_once(spark, awkward_dir, output_dir):
     assert [step for _, step, *_ in log] == [1, 2, 3, 4, 5, 6]
     counts = {job: figures for job, _, *figures in log}
     marks = {
-        "merchant_performance": "pnl_total < 0",
+        "merchant_performance": "chargeback_total <> 0",
         "rate_outlier_tagging": "tag IN ('low', 'high')",
-        "missing_rates": "fee_rows > 0",
+        "missing_rates": "reason = 'no_tariff'",
         "service_rate_check": "outcome <> 'passed'",
     }
     for job, mark in marks.items():
