@@ -27,7 +27,6 @@ from stagewright.plans.accounts.structure import (
 from stagewright.plans.documents.text import document_account_index, document_pages, document_text
 from stagewright.plans.documents.upload import folder_upload
 from stagewright.plans.exchange.extracts import query_source_extract, row_json_dump
-from stagewright.plans.exchange.relational import database_upsert_export
 from stagewright.plans.exchange.statements import (
     batched_export,
     dimension_refresh,
@@ -103,7 +102,6 @@ _ALL = (
     folder_upload,
     query_source_extract,
     row_json_dump,
-    database_upsert_export,
     dimension_refresh,
     batched_export,
     fee_change_export,

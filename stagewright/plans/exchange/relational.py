@@ -1,7 +1,6 @@
 """Copying tables to and from a relational database."""
 
 from collections.abc import Sequence
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +8,16 @@ from pyspark.sql.types import StructType
 
 from stagewright.operators.dedupe import latest_per_key
 from stagewright.operators.filters import max_load_day, require_keys
+from stagewright.plans.merchants.rate_changes import latest_rate_changes
 from stagewright.plans.run import TRIAL, Run, Settings
-from stagewright.schemas import MANAGERS
+from stagewright.schemas import INPUT_SCHEMAS, MANAGERS, MERCHANT_KEY
 from stagewright.sources.databases import Database, JdbcDatabase
-from stagewright.sources.scratch import new_scratch_folder
+from stagewright.sources.scratch import materialise
 
 
 def export_table(
     rows: DataFrame,
-    database: Database,
+    database: Database | JdbcDatabase,
     table: str,
     columns: Sequence[str],
     keys: Sequence[str],
@@ -39,20 +39,16 @@ def import_table(
 def database_upsert_export(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = TRIAL,
-    database: Database | None = None,
+    settings: Settings,
+    database: Database | JdbcDatabase,
     table: str = "managers",
 ) -> DataFrame:
     """Export the managers to a relational table keyed by `manager_id`, and read that table back.
 
     The earlier extracts are sent first, then the latest day's. A known manager's name is updated,
-    but the team stays as it was inserted. A trial without a `database` exports to a new SQLite
-    file in the scratch folder.
+    but the team stays as it was inserted.
     """
-    if settings.output_dir and not database:
-        raise ValueError("pass the database to export to")
     raw = Run(spark, data_dir, settings).read("raw_managers").select(*MANAGERS.names, "load_ts")
-    database = database or _scratch_database(spark, table)
     is_latest = F.coalesce(F.col("load_ts").cast("date") == max_load_day(raw), F.lit(False))
     for extract in (raw.where(~is_latest), raw.where(is_latest)):
         export_table(
@@ -67,11 +63,32 @@ def database_upsert_export(
     return database.read(spark, table, MANAGERS, slice_by="manager_id")
 
 
-def _scratch_database(spark: SparkSession, table: str) -> Database:
-    folder = urlsplit(new_scratch_folder(spark))
-    if folder.scheme != "file":
-        raise ValueError("pass a database: SQLite needs a checkpoint folder that is mounted")
-    database = Database.sqlite(f"{folder.path}/export.db")
-    name = database.dialect.name(table)
-    database.execute(f"CREATE TABLE {name} (manager_id TEXT PRIMARY KEY, name TEXT, team TEXT)")
-    return database
+def database_status_sync(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings,
+    database: Database | JdbcDatabase,
+    table: str = "merchant_status",
+) -> DataFrame:
+    """Bring a relational table of merchants' rate-change dates up to today's accounts.
+
+    Only the changes are sent: an 'insert' for a new merchant and an 'update' for a date that moves
+    forward, both stamped with the run time. Returns the table as read back, with each row's `action`;
+    the others are 'keep'. A second sync sends nothing, and one after a failure sends the rest.
+    """
+    run = Run(spark, data_dir, settings)
+    schema, changed = INPUT_SCHEMAS["stage_merchant_status"], "rate_change_date"
+    stored = database.read(spark, table, schema, slice_by=changed)
+    stored = stored.select(*MERCHANT_KEY, F.struct(changed).alias("stored"))
+    is_later = F.coalesce(F.col(changed) > F.col("stored")[changed], F.lit(True))
+    action = F.when(F.isnull("stored"), "insert").when(is_later, "update").alias("action")
+    changes = materialise(
+        require_keys(latest_rate_changes(run.read("raw_accounts")), MERCHANT_KEY)
+        .join(stored, [*MERCHANT_KEY], "left")
+        .select(*MERCHANT_KEY, changed, run.time.alias("update_ts"), action)
+        .where(F.isnotnull("action"))
+    )
+    database.upsert(changes.drop("action"), table, MERCHANT_KEY, [changed, "update_ts"])
+    synced = database.read(spark, table, schema, slice_by=changed)
+    actions = changes.select(*MERCHANT_KEY, "action")
+    return synced.join(actions, [*MERCHANT_KEY], "left").fillna({"action": "keep"})

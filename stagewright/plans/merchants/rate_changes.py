@@ -16,11 +16,15 @@ from stagewright.schemas import MERCHANT_KEY
 _CHANGED = "rate_change_date"
 
 
+def latest_rate_changes(accounts: DataFrame) -> DataFrame:
+    """Each merchant's `rate_change_date`: the day of the latest change among its live accounts."""
+    counting = eligible(accounts, is_live(), F.isnotnull("rate_change_ts"))
+    return max_date_by(counting, MERCHANT_KEY, "rate_change_ts", _CHANGED)
+
+
 def advance_rate_changes(status: DataFrame, accounts: DataFrame, as_of: Column) -> DataFrame:
     """The status rows, moved on to the latest rate change of each merchant's live accounts."""
-    counting = eligible(accounts, is_live(), F.isnotnull("rate_change_ts"))
-    latest = max_date_by(counting, MERCHANT_KEY, "rate_change_ts", _CHANGED)
-    return advance(status, latest, MERCHANT_KEY, _CHANGED, as_of)
+    return advance(status, latest_rate_changes(accounts), MERCHANT_KEY, _CHANGED, as_of)
 
 
 def merchant_rate_change(

@@ -1,11 +1,12 @@
 """Relational databases, read and written by the executors over a bounded number of connections.
 
-`JdbcDatabase` reads through Spark's JDBC source. That source cannot upsert, so `Database` does it
-through any Python DB-API module. Addresses and credentials always come from the caller.
+`JdbcDatabase` works through Spark's JDBC source, and `Database` through any Python DB-API module.
+Either one both reads and upserts. Addresses and credentials always come from the caller.
 """
 
 import itertools
 import sqlite3
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from stagewright.operators.shaping import conform
 from stagewright.schemas import BYTES, TEXT, TIME, schema_of
+from stagewright.sources.scratch import Workspace
 
 MAX_CONNECTIONS = 10
 BATCH_SIZE = 1000
@@ -45,10 +47,13 @@ class JdbcDatabase:
         """A whole table, in parallel ranges of a numeric or date column.
 
         `bounds` only places the cuts: rows outside them, or with a null, go to the outer slices.
+        Spark cannot cut ranges of text, so by a text column the table is one slice.
         """
         # As text, a time arrives as the database shows it, whatever the zone of the JVM.
         times = ", ".join(f"{column.name} STRING" for column in schema if column.dataType == TIME)
         options = {"dbtable": table, "fetchsize": BATCH_SIZE, "customSchema": times}
+        if slice_by in schema.names and schema[slice_by].dataType == TEXT:
+            return conform(self._load(spark, options), schema)
         lowest, highest = bounds or self._bounds(spark, table, slice_by)
         if lowest is not None:
             options |= {
@@ -59,11 +64,93 @@ class JdbcDatabase:
             }
         return conform(self._load(spark, options), schema)
 
+    def upsert(
+        self, rows: DataFrame, table: str, keys: Sequence[str], update_columns: Sequence[str]
+    ) -> int:
+        """Insert whole rows, one per key, or overwrite only `update_columns` where the key exists.
+
+        The executors fill a new staging table in batches. The database then applies it in one
+        transaction, so a failure changes nothing. Returns the number of rows sent.
+        """
+        spark, staging = rows.sparkSession, f"staged_{uuid.uuid4().hex[:20]}"
+        with Workspace(spark) as work:
+            rows, found = work.store_counting(rows, sent=F.lit(True))
+            if not found["sent"]:
+                return 0
+            target = self._quoted_columns(spark, table, rows.columns)
+            values = self._stage(rows, staging)
+        staged = self._quoted_columns(spark, staging, keys)
+        same_key = " AND ".join(f"s.{staged[key]} = {table}.{target[key]}" for key in keys)
+        of_row = f"FROM {staging} s WHERE {same_key}"
+        # DISTINCT removes the rows that a task has staged twice by being run again.
+        updates = [f"{target[c]} = (SELECT DISTINCT {values[c]} {of_row})" for c in update_columns]
+        update = f"UPDATE {table} SET {', '.join(updates)} WHERE EXISTS (SELECT 1 {of_row})"
+        insert = (
+            f"INSERT INTO {table} ({', '.join(target.values())}) "
+            f"SELECT DISTINCT {', '.join(values.values())} FROM {staging} s "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {table} WHERE {same_key})"
+        )
+        try:
+            index = f"CREATE INDEX {staging}_k ON {staging} ({', '.join(staged.values())})"
+            self._transact(spark, [index])
+            self._transact(spark, [update, insert] if updates else [insert])
+        finally:
+            self._transact(spark, [f"DROP TABLE {staging}"])
+        return found["sent"]
+
+    def _stage(self, rows: DataFrame, staging: str) -> dict[str, str]:
+        """Write the rows as a new table, and return the SQL that reads each column from it as `s`.
+
+        Spark binds a null text as a large object, which some databases refuse for VARCHAR. So texts
+        are staged without nulls, each beside a flag.
+        """
+        spark = rows.sparkSession
+        quoted = self._dialect(spark).quoteIdentifier
+        values = {name: f"s.{quoted(name)}" for name in rows.columns}
+        # Spark's writer moves zone-free times into the JVM's zone; undo that in advance.
+        zone = F.lit(spark._jvm.java.time.ZoneId.systemDefault().getId())
+        types = []
+        for column in rows.schema:
+            name, flag = column.name, f"has_{column.name}"
+            if column.dataType == TIME:
+                rows = rows.withColumn(name, F.convert_timezone(zone, F.lit("UTC"), name))
+            elif column.dataType == TEXT:
+                longest = rows.select(F.max(F.octet_length(name))).first()[0]
+                types.append(f"`{name}` VARCHAR({longest or 1})")
+                rows = rows.withColumn(flag, F.isnotnull(name).cast("int")).fillna({name: ""})
+                values[name] = f"CASE WHEN s.{quoted(flag)} = 1 THEN {values[name]} END"
+        options = {"batchsize": BATCH_SIZE, "numPartitions": self.max_connections}
+        options |= {"createTableColumnTypes": ", ".join(types)} if types else {}
+        rows.write.options(**options).jdbc(self.url, staging, properties=dict(self.properties))
+        return values
+
+    def _transact(self, spark: SparkSession, statements: Sequence[str]) -> None:
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.properties))
+        manager = spark._jvm.java.sql.DriverManager
+        with closing(manager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _quoted_columns(
+        self, spark: SparkSession, table: str, names: Sequence[str]
+    ) -> dict[str, str]:
+        """Columns as the database spells them, whatever the case of the given names."""
+        spellings = {name.lower(): name for name in self._load(spark, {"dbtable": table}).columns}
+        dialect = self._dialect(spark)
+        return {name: dialect.quoteIdentifier(spellings[name.lower()]) for name in names}
+
+    def _dialect(self, spark: SparkSession) -> Any:
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
     def _bounds(self, spark: SparkSession, table: str, slice_by: str) -> tuple[Any, Any]:
         """The column's extremes, worked out by the database itself."""
-        spellings = {name.lower(): name for name in self._load(spark, {"dbtable": table}).columns}
-        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        column = dialect.quoteIdentifier(spellings[slice_by.lower()])
+        column = self._quoted_columns(spark, table, [slice_by])[slice_by]
         query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
         return tuple(self._load(spark, {"query": query}).first())
 

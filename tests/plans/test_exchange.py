@@ -20,7 +20,7 @@ from stagewright.plans.exchange.statements import (
     dimension_refresh,
     fee_change_export,
 )
-from stagewright.plans.run import Run
+from stagewright.plans.run import TRIAL, Run
 from stagewright.schemas import INPUT_SCHEMAS, MANAGERS
 from stagewright.sources.databases import Database
 from tests.support import assert_rows, bag, duck, tuples
@@ -121,13 +121,13 @@ def test_a_half_applied_export_is_completed_and_can_be_imported(spark, awkward_d
     )
     one_by_one = dataclasses.replace(database, max_connections=1, batch_size=1)
     with pytest.raises(Exception, match="disk full"):
-        database_upsert_export(spark, awkward_dir, database=one_by_one)
+        database_upsert_export(spark, awkward_dir, TRIAL, one_by_one)
     assert database.execute("SELECT COUNT(*) FROM managers") == (4,)
 
     database.execute("DROP TRIGGER full")
     expected = bag(duck(awkward_dir, sql_definition("database_upsert_export")))
     for _ in range(2):
-        assert bag(database_upsert_export(spark, awkward_dir, database=database)) == expected
+        assert bag(database_upsert_export(spark, awkward_dir, TRIAL, database)) == expected
     imported = import_table(Run(spark, awkward_dir), database, "managers", MANAGERS, "team")
     assert bag(imported) == expected
 

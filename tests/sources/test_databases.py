@@ -9,8 +9,10 @@ from datetime import date
 
 import pytest
 
+from stagewright.plans.exchange.relational import database_status_sync
+from stagewright.plans.run import TRIAL
 from stagewright.sources.databases import MYSQL, POSTGRESQL, SQLITE, Database, JdbcDatabase
-from tests.support import assert_rows
+from tests.support import assert_rows, records
 
 PEOPLE = "id STRING, name STRING, team STRING"
 STATUS = "id STRING, changed DATE, seen TIMESTAMP_NTZ"
@@ -139,6 +141,44 @@ def test_jdbc_reads_only_the_columns_asked_for(spark, frame, derby_url):
     assert_rows(ids, *[row[:1] for row in STATUS_ROWS])
 
 
+def test_jdbc_upserts_insert_whole_rows_and_update_only_some_columns(spark, frame, derby_url):
+    database = JdbcDatabase(derby_url)
+    new = ("O'N\\é", None, "2024-06-30 23:59:59.000001")
+    rows = frame(STATUS, ("mid", None, "2024-02-01 00:00:00"), new)
+    for _ in range(2):
+        assert database.upsert(rows, "status", ["id"], ["changed"]) == 2
+    # The second id is too long for its column, so the first must not be updated either.
+    too_long = frame(STATUS, ("mid", "2000-01-01", None), ("x" * 10, None, None))
+    with pytest.raises(Exception, match="truncation"):
+        database.upsert(too_long, "status", ["id"], ["changed"])
+    database.upsert(frame(STATUS, (None, "2030-06-01", None)), "status", ["changed"], ["id"])
+
+    changed = [("mid", None, None), (None, *STATUS_ROWS[3][1:]), new]
+    untouched = [row for row in STATUS_ROWS if row[0] not in ("mid", "É")]
+    assert_rows(database.read(spark, "status", rows.schema, "id"), *untouched, *changed)
+
+
+def test_one_jdbc_address_serves_a_whole_status_sync(spark, warehouse, derby_url):
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(derby_url)) as connection:
+        connection.createStatement().execute(
+            "CREATE TABLE merchant_status "
+            "(merchant_mid VARCHAR(9) PRIMARY KEY, rate_change_date DATE, update_ts TIMESTAMP)"
+        )
+        connection.createStatement().execute(
+            "INSERT INTO merchant_status VALUES ('01', NULL, NULL), ('02', '2024-01-05', NULL)"
+        )
+    live = {"open_closed": "Open", "test_account": False, "rate_change_ts": "2024-01-05 10:00:00"}
+    data = warehouse(raw_accounts=records("merchant_mid", *zip(["01", "02", "03", None]), **live))
+    assert_rows(
+        database_status_sync(spark, data, TRIAL, JdbcDatabase(derby_url)),
+        ("01", "2024-01-05", "2024-02-01 00:00:00", "update"),
+        ("02", "2024-01-05", None, "keep"),
+        ("03", "2024-01-05", "2024-02-01 00:00:00", "insert"),
+    )
+    again = database_status_sync(spark, data, TRIAL, JdbcDatabase(derby_url))
+    assert_rows(again.select("action"), *[("keep",)] * 3)
+
+
 def test_credentials_are_not_shown():
     # The password is made up for the test.
     assert "letmein" not in repr(
