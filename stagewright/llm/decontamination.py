@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagewright.llm.corpus import keyed_texts, whole_text
-from stagewright.llm.expressions import ascii_lower, bind, following, gram_hashes, indexes, words
+from stagewright.llm.expressions import (
+    ascii_lower,
+    bind,
+    following,
+    gram_hashes,
+    indexes,
+    joined,
+    words,
+)
 from stagewright.operators.skew import splittable_join
 from stagewright.sources.scratch import Workspace, materialise
 
@@ -87,10 +95,6 @@ def _window_minima(all_words: Column, reach: int, gram_words: int) -> Column:
     return bind(hashes, minima) if grams > 1 else hashes
 
 
-def _window_text(all_words: Column, start: Column, length: Column) -> Column:
-    return F.concat_ws(" ", F.transform(indexes(length), lambda n: F.get(all_words, start + n)))
-
-
 def _item_windows(benchmark: DataFrame, reaches: list[int], gram_words: int) -> DataFrame:
     """Each item's windows: their text as `window`, `length`, `reach` and `fingerprint`."""
 
@@ -101,7 +105,7 @@ def _item_windows(benchmark: DataFrame, reaches: list[int], gram_words: int) ->
         return F.transform(
             F.slice(F.coalesce(*minima), 1, F.size(all_words) - length + 1),
             lambda fingerprint, start: F.struct(
-                _window_text(all_words, start, length).alias("window"),
+                joined(all_words, start, length, " ").alias("window"),
                 length.alias("length"),
                 reach.alias("reach"),
                 fingerprint.alias("fingerprint"),
@@ -148,7 +152,7 @@ def _occurrences(suspects: DataFrame, windows: DataFrame, work: Workspace) -> Da
             return F.transform(
                 indexes(last - hit["first"] + 1),
                 lambda n: F.struct(
-                    _window_text(all_words, hit["first"] + n, hit["length"]).alias("window"),
+                    joined(all_words, hit["first"] + n, hit["length"], " ").alias("window"),
                     (hit["first"] + n).alias("start"),
                     hit["length"].alias("length"),
                 ),

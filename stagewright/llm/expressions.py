@@ -44,3 +44,8 @@ def gram_hashes(items: Column, size: int) -> Column:
 def following(items: Column, at: Column, count: int) -> list[Column]:
     """The `count` elements of an array from index `at` on."""
     return [items[at], *[items[at + step] for step in range(1, count)]]
+
+
+def joined(items: Column, start: Column, count: Column, separator: str) -> Column:
+    """`count` texts of a bound array from `start` on, as one. `slice` would copy the whole array."""
+    return F.concat_ws(separator, F.transform(indexes(count), lambda n: items[start + n]))

@@ -10,11 +10,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stagewright.llm.corpus import document_key, keyed_texts, whole_text
-from stagewright.llm.expressions import WORD, words
+from stagewright.llm.expressions import WORD, bind, joined, words
 from stagewright.operators.skew import splittable_join
 from stagewright.session import shuffle_partitions
 from stagewright.sources.scratch import Workspace, materialise
@@ -58,14 +58,15 @@ class Mix:
         piece = F.struct([name for name in self.pieces.columns if name != "doc"])
         wanted = self.pieces.groupBy("doc").agg(F.collect_list(piece).alias("pieces"))
         texts = keyed_texts(docs).dropDuplicates(["doc"]).join(wanted, "doc")
-        spaced = texts.select("doc", "pieces", words(F.col("text"), WORD + r"\s*").alias("words"))
-        cut = F.transform(
-            "pieces",
-            lambda piece: piece.withField(
-                "text", F.concat_ws("", F.slice("words", piece["first_word"] + 1, piece["n_words"]))
-            ),
-        )
-        return spaced.select("doc.doc_id", F.inline(cut))
+
+        def cut(spaced_words: Column) -> Column:
+            def with_text(piece: Column) -> Column:
+                text = joined(spaced_words, piece["first_word"], piece["n_words"], "")
+                return piece.withField("text", text)
+
+            return F.transform("pieces", with_text)
+
+        return texts.select("doc.doc_id", F.inline(bind(words(F.col("text"), WORD + r"\s*"), cut)))
 
 
 def plan_mix(docs: DataFrame, weight: Column, settings: MixSettings = MixSettings()) -> Mix:
@@ -93,7 +94,7 @@ def plan_mix(docs: DataFrame, weight: Column, settings: MixSettings = MixSetting
         "blocks", _whole_part(F.col("source_size") + block_tokens - 1, block_tokens)
     )
     with Workspace(spark) as work:
-        turns = work.store(_turns(supply, settings.max_repeats))
+        turns = work.store(_turns(supply, block_tokens, settings.max_repeats))
         slots = materialise(_apportion(turns, total, block_tokens, settings.blocks_per_shard))
         filled = slots.join(_draw_blocks(turns, settings.seed), ["origin", "turn"])
         cuts = _cut_into_blocks(rows, block_tokens, settings.seed)
@@ -138,11 +139,15 @@ def _targets(rows: DataFrame, weight: Column, settings: MixSettings) -> DataFram
     return levels.select("origin", "source_size", target.alias("target"))
 
 
-def _turns(supply: DataFrame, max_repeats: int) -> DataFrame:
-    """A row for each block that a source could give, numbered by `turn` and made by many tasks."""
+def _turns(supply: DataFrame, block_tokens: int, max_repeats: int) -> DataFrame:
+    """A row for each block that a source could give, numbered by `turn` and made by many tasks.
+
+    Rounding never entitles a source to more than twice its target.
+    """
     tasks = shuffle_partitions(supply.sparkSession)
-    last = F.col("blocks") * max_repeats - 1
-    lanes = supply.withColumn("lane", F.explode(F.sequence(F.lit(0), F.least(last, F.lit(tasks - 1)))))
+    last = F.least(F.col("blocks") * max_repeats, F.ceil(2 * F.col("target") / block_tokens)) - 1
+    each_lane = F.explode(F.sequence(F.lit(0), F.least(last, F.lit(tasks - 1))))
+    lanes = supply.withColumn("lane", each_lane)
     turn = F.explode(F.sequence("lane", last, F.lit(tasks).cast("long"))).alias("turn")
     return lanes.repartition(tasks, "origin", "lane").select("origin", "target", "blocks", turn)
 
@@ -151,7 +156,7 @@ def _apportion(turns: DataFrame, total: int, block_tokens: int, blocks_per_shard
     """The turns with the highest quotients, each with its `slot` in that order and its `shard`."""
     quotient = F.col("target") / (2 * F.col("turn") + 1)
     # The inverse of a quotient grows in step with its rank, which makes the ranges equally full.
-    progress = F.least(block_tokens / (2 * quotient), F.lit(1e9))
+    progress = block_tokens / (2 * quotient)
     ranked = _with_offset(
         turns.withColumn("range", F.floor(progress * _range_count(turns))),
         groups=[],
@@ -220,8 +225,9 @@ def _with_offset(
     return placed.withColumn("offset", F.col("before") + within).drop("before", "range")
 
 
-def _sum_before(amount: Column, ordered) -> Column:
-    return F.coalesce(F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+def _sum_before(amount: Column, ordered: WindowSpec) -> Column:
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
 
 def _range_count(rows: DataFrame) -> int:
