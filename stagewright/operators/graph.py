@@ -159,13 +159,13 @@ def _extend_routes(routes: DataFrame) -> DataFrame:
     would multiply it. These are the rake and compress steps of Miller and Reif's tree contraction.
     """
     arrived, length, forks = F.col("arrived"), F.col("length"), F.col("forks")
-    open_routes = routes.where(~arrived)
+    open_routes, route = routes.where(~arrived), F.struct("length", "target")
     outlooks = routes.groupBy("node").agg(
-        F.min(F.when(arrived, F.struct("length", "target"))).alias("best"),
+        F.min(F.when(arrived, route)).alias("best"),
         F.count_if(~arrived).alias("forks"),
     )
     narrow = unmatched(open_routes, outlooks.where(forks > _WIDEST_JUMP), ["node"])
-    onward = narrow.groupBy("node").agg(F.collect_list(F.struct("length", "target")).alias("onward"))
+    onward = narrow.groupBy("node").agg(F.collect_list(route).alias("onward"))
     outlooks = outlooks.join(onward, "node", "left").withColumnRenamed("node", "target")
 
     arrival = _route(F.col("best.target"), length + F.col("best.length"), True)

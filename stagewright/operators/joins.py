@@ -28,7 +28,7 @@ def enrich(
 
 
 def add_dimension(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`enrich` from a small dimension, on plain keys so that a filter on them reaches both scans."""
+    """`enrich` from a small dimension, on plain keys so that their filters reach both scans."""
     added = [name for name in dimension.columns if name not in keys]
     return rows.join(dimension, [*keys], "left").select(*rows.columns, *added)
 

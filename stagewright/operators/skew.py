@@ -39,8 +39,8 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A join that counts the left keys first, and deals out the rows of every hot one itself.
 
-    Only the right rows of hot keys are repeated, once for each piece. A piece holds at least a fixed
-    share of all rows, so the broadcast has at most `PIECES_PER_PARTITION` keys per partition.
+    Only the right rows of hot keys are repeated, once for each piece. A piece holds at least a
+    fixed share of all rows, so the broadcast has at most `PIECES_PER_PARTITION` keys per partition.
     """
     most_pieces = PIECES_PER_PARTITION * shuffle_partitions(left.sparkSession)
     piece_rows = left.select(F.greatest(F.count("*") / most_pieces, F.lit(ROWS_PER_PIECE))).scalar()

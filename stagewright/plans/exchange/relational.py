@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from stagewright.operators.dedupe import latest_per_key
 from stagewright.operators.filters import max_load_day, require_keys
 from stagewright.plans.merchants.rate_changes import latest_rate_changes
-from stagewright.plans.run import TRIAL, Run, Settings
+from stagewright.plans.run import Run, Settings
 from stagewright.schemas import INPUT_SCHEMAS, MANAGERS, MERCHANT_KEY
 from stagewright.sources.databases import Database, JdbcDatabase
 from stagewright.sources.scratch import materialise
@@ -73,8 +73,9 @@ def database_status_sync(
     """Bring a relational table of merchants' rate-change dates up to today's accounts.
 
     Only the changes are sent: an 'insert' for a new merchant and an 'update' for a date that moves
-    forward, both stamped with the run time. Returns the table as read back, with each row's `action`;
-    the others are 'keep'. A second sync sends nothing, and one after a failure sends the rest.
+    forward, both stamped with the run time. Returns the table as read back, with each row's
+    `action`; the others are 'keep'. A second sync sends nothing, and one after a failure sends the
+    rest.
     """
     run = Run(spark, data_dir, settings)
     schema, changed = INPUT_SCHEMAS["stage_merchant_status"], "rate_change_date"

@@ -101,8 +101,9 @@ def fee_catch_up_load(
     """Recover from missed runs by merging, in one pass, every load day after the last merged one.
 
     The new last day is published in the same step as the rows, so neither gets ahead of the other.
-    It is the latest load day seen before the run's own, which is not over yet; so a row dated in the
-    future is merged but hides no load that is still to come. The first run needs `merged_through`.
+    It is the latest load day seen before the run's own, which is not over yet; so a row dated in
+    the future is merged but hides no load that is still to come. The first run needs
+    `merged_through`.
     """
     run = Run(spark, data_dir, settings)
     stage = run.target("stage_fees")

@@ -55,9 +55,9 @@ def interchange_rates(spark: SparkSession, data_dir: str, settings: Settings = T
     """Write `interchange_rates`: what each live outlet costs in interchange, and the margin left.
 
     The rates in force on the run date are blended by the outlet's net sales per card type, and the
-    `basis` is then 'own'. Sales of a type without a rate are shown as `unpriced_turnover`. An outlet
-    with no priced sales takes the blend of its 'industry', or else the 'overall' one; if no sale at
-    all is priced, its rate is null and the basis 'none'.
+    `basis` is then 'own'. Sales of a type without a rate are shown as `unpriced_turnover`. An
+    outlet with no priced sales takes the blend of its 'industry', or else the 'overall' one; if no
+    sale at all is priced, its rate is null and the basis 'none'.
     """
     run = Run(spark, data_dir, settings)
     accounts = run.read("raw_accounts")
@@ -138,7 +138,8 @@ def pence_rates(spark: SparkSession, data_dir: str, settings: Settings = TRIAL)
         .agg(*[figure.alias(name) for name, figure in figures.items()])
         .dropna("all", subset=bases)
     )
-    source = materialise(_rates(run).join(billed, "internal_mid", "full").fillna("not_billed", bases))
+    listed = _rates(run).join(billed, "internal_mid", "full")
+    source = materialise(listed.fillna("not_billed", bases))
     columns = ["service_rate", *figures]
     table.rewrite(
         lambda known: upsert_audited(known, source, ACCOUNT_KEY, columns, run.time, OnRepeat.NEVER),

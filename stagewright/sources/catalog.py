@@ -109,7 +109,7 @@ class NamedTable:
     def _record(self) -> dict:
         details = _parquet_details(self.spark, self.name)
         if details.get("partition_columns") or details.get("bucket_columns"):
-            raise ValueError(f"{self.name} has partitions or buckets, and cannot change in one step")
+            raise ValueError(f"{self.name} is partitioned or bucketed, so cannot change at once")
         location = details["location"].rstrip("/")
         storage, path = Storage(self.spark, location), join_path(location, _RECORD)
         if storage.exists(path):

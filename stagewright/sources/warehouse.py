@@ -101,7 +101,8 @@ def read_query(
     """
     if tables:
         names = "|".join(map(re.escape, tables))
-        query = re.sub(rf"(\{{(?:{names})\}})|[{{}}]", lambda found: found[1] or 2 * found[0], query)
+        table_or_brace = rf"(\{{(?:{names})\}})|[{{}}]"
+        query = re.sub(table_or_brace, lambda found: found[1] or 2 * found[0], query)
     return spark.sql(query, args=dict(parameters or {}), **(tables or {}))
 
 

@@ -132,7 +132,8 @@ def test_a_long_chain_under_a_long_loop_is_totalled_without_pairs(spark, monkeyp
 
     monkeypatch.setattr(Workspace, "store", record_size)
     nodes = spark.range(2 * length).toDF("node")
-    links = nodes.selectExpr("node", f"IF(node < {2 * length - 1}, node + 1, {length}) AS next_node")
+    next_node = f"IF(node < {2 * length - 1}, node + 1, {length})"
+    links = nodes.selectExpr("node", f"{next_node} AS next_node")
     totals = subtree_totals(nodes.selectExpr("node", "1 AS amount"), links, [])
     assert_rows(totals, *[(n, n + 1 if n < length else 2 * length) for n in range(2 * length)])
     assert max(sizes) <= 5 * 2 * length

@@ -56,7 +56,9 @@ def test_the_margin_prices_each_line_as_of_the_first_of_its_month(spark, warehou
             ("A", "2023-13", "DEBIT", "1"),
             ("A", "2023-05", "DEBIT", None),
         ),
-        stage_fees=records("period fee_value", ("2023-02", "5"), ("2023-04", "1"), internal_mid="A"),
+        stage_fees=records(
+            "period fee_value", ("2023-02", "5"), ("2023-04", "1"), internal_mid="A"
+        ),
     )
     assert_rows(
         merchant_margin(spark, data),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from stagewright.sources.scratch import Workspace, materialise, materialise_counting, shared_folder
 from stagewright.sources.storage import Storage
 from stagewright.sources.warehouse import SchemaMismatchError, Warehouse, read_query
-from tests.support import assert_rows, deliver, records, session_settings
+from tests.support import assert_rows, deliver, records
 
 
 def test_tables_are_found_by_exact_prefix(spark, frame, tmp_path):
