@@ -47,5 +47,5 @@ def following(items: Column, at: Column, count: int) -> list[Column]:
 
 
 def joined(items: Column, start: Column, count: Column, separator: str) -> Column:
-    """`count` texts of a bound array from `start` on, as one. `slice` would copy the whole array."""
+    """`count` texts of a bound array from `start` on, as one. `slice` would copy all of them."""
     return F.concat_ws(separator, F.transform(indexes(count), lambda n: items[start + n]))

@@ -22,8 +22,9 @@ _SHINGLES_AT_ONCE = 256
 class Similarity:
     """When two documents are near duplicates, and how surely their signatures must reveal it.
 
-    They are if their sets of `shingle_words` consecutive words have a Jaccard similarity of at least
-    `min_percent`. A pair exactly at that limit is missed with a probability of at most `miss_rate`.
+    They are if their sets of `shingle_words` consecutive words have a Jaccard similarity of at
+    least `min_percent`. A pair exactly at that limit is missed with a probability of at most
+    `miss_rate`.
     """
 
     shingle_words: int = 5
@@ -39,7 +40,7 @@ class Similarity:
         return max(1, sum(missed <= self.miss_rate for missed in itertools.accumulate(chances)))
 
     def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace each `text` by `n_shingles`, a 128-bit `digest` of the set, and its `signature`."""
+        """Replace each `text` by `n_shingles`, a 128-bit `digest` of its set and a `signature`."""
         seeds = [xxhash.xxh3_64_intdigest(b"", seed=n) | 1 for n in range(self.coordinates)]
         multipliers = np.array(seeds, np.uint64)
         for rows in slices(batches):

@@ -50,7 +50,7 @@ def source_weight() -> Column:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's learned quality score. The labels of a quarter are `held_out` of training."""
+    """Every document's learned quality score. A quarter of the labels are `held_out`."""
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     labels = read_table(spark, data_dir, "labels").where(~held_out)

@@ -54,7 +54,8 @@ def remove_repeated_passages(
         fresh = _first_occurrences(segments, length)
         fresh = fresh.groupBy("doc").agg(F.collect_list(F.struct("start", "count")).alias("fresh"))
         spans = _repeated_spans(F.col("runs"), F.coalesce("fresh", F.array()), length)
-        removed = materialise(suspects.join(fresh, "doc", "left").select("doc", spans.alias("spans")))
+        searched = suspects.join(fresh, "doc", "left")
+        removed = materialise(searched.select("doc", spans.alias("spans")))
 
     marked = texts.join(removed, "doc", "left").withColumn("spans", F.coalesce("spans", F.array()))
     return marked.select(
@@ -80,7 +81,8 @@ def _runs(pieces: DataFrame, length: int, gram: int, carried: list[str]) -> Data
                     parts.append((anchors, firsts + (start + at), counts, recurs))
                     offsets[-1] += len(anchors)
             runs = pa.StructArray.from_arrays(list(map(np.concatenate, zip(*parts))), _RUN_FIELDS)
-            yield rows.select(carried).append_column("runs", pa.ListArray.from_arrays(offsets, runs))
+            by_piece = pa.ListArray.from_arrays(offsets, runs)
+            yield rows.select(carried).append_column("runs", by_piece)
 
     runs = "runs array<struct<anchor long, start long, count long, recurs boolean>>"
     schema = StructType([*pieces.select(carried).schema, *StructType.fromDDL(runs)])
@@ -88,7 +90,7 @@ def _runs(pieces: DataFrame, length: int, gram: int, carried: list[str]) -> Data
 
 
 def _runs_with_company(runs: DataFrame, most_suffixes: int) -> DataFrame:
-    """For each `doc`, its `runs` whose anchor occurs more than once, and whether it `is_crowded`."""
+    """For each `doc`, its `runs` whose anchor occurs again, and whether that `is_crowded`."""
     flat = runs.select("doc", F.inline("runs"))
     anchors = (
         flat.groupBy("anchor")
@@ -140,8 +142,8 @@ def _split_crowded(
 
 
 def _first_of_equals(segments: DataFrame) -> DataFrame:
-    firsts = segments.groupBy("anchor", "count", "data").agg(F.min(F.struct("doc", "start")).alias("at"))
-    return firsts.select("anchor", "count", "data", "at.*")
+    content, first = ["anchor", "count", "data"], F.min(F.struct("doc", "start")).alias("first")
+    return segments.groupBy(content).agg(first).select(*content, "first.*")
 
 
 def _first_occurrences(segments: DataFrame, length: int) -> DataFrame:
@@ -211,7 +213,9 @@ def _repeated_spans(suspect: Column, fresh: Column, length: int) -> Column:
         ons = F.sequence(F.lit(0), F.size(ordered) - 2, F.lit(2))
         return F.transform(
             F.filter(ons, lambda n: ordered[n] < ordered[n + 1]),
-            lambda n: F.struct(ordered[n].alias("start"), (ordered[n + 1] + length - 1).alias("end")),
+            lambda n: F.struct(
+                ordered[n].alias("start"), (ordered[n + 1] + length - 1).alias("end")
+            ),
         )
 
     def merged(spans: Column) -> Column:

@@ -76,8 +76,8 @@ class RobustEstimator:
 
     def _start(self, rows: DataFrame, min_rows: int) -> DataFrame:
         # Rounded values are few, so each task sends a small histogram for an exact median.
-        medians = [F.median(F.rint(F.col("vector")[i])) for i in range(self._size)]
-        groups = rows.groupBy("group").agg(F.count("*").alias("n"), F.array(medians).alias("centre"))
+        medians = F.array([F.median(F.rint(F.col("vector")[i])) for i in range(self._size)])
+        groups = rows.groupBy("group").agg(F.count("*").alias("n"), medians.alias("centre"))
         return groups.where(F.col("n") >= min_rows).select(
             "*",
             F.lit([float(i == j) for i, j in self._triangle()]).alias("factor"),

@@ -42,9 +42,10 @@ def previous_smaller(values: np.ndarray) -> np.ndarray:
 def anchor_runs(data: bytes, length: int, gram: int) -> tuple[np.ndarray, ...]:
     """Cut the start positions of all `length`-byte strings into runs that have one anchor.
 
-    A string's anchor is the least hash of the `gram`-byte strings in it, so equal strings have equal
-    anchors wherever they stand. Returns each run's anchor, first position and number of positions,
-    and whether it meets its anchor more than once, without which no string can repeat inside it.
+    A string's anchor is the least hash of the `gram`-byte strings in it, so equal strings have
+    equal anchors wherever they stand. Returns each run's anchor, first position and number of
+    positions, and whether it meets its anchor more than once, without which no string can repeat
+    inside it.
     """
     hashes = minima = _gram_hashes(data, gram)
     for step in _doubling_steps(1, length - gram + 1):

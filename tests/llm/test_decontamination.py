@@ -40,9 +40,13 @@ def test_every_occurrence_of_a_window_is_found(corpus, frame, most_broadcast_row
     template = writer.text(12)
     items = [(n, writer.text(n)) for n in range(1, 31)]
     items += [(40 + n, f"{template} {writer.text(5)}") for n in range(3)]
-    items += [(50, "la " * 14), (51, None), (52, "?!"), (None, writer.text(15)), (7, writer.text(11))]
+    items += [(50, "la " * 14), (51, None), (52, "?!")]
+    items += [(None, writer.text(15)), (7, writer.text(11))]
     excerpts = [text.split()[cut:] for _, text in items if text for cut in (0, 1, 3)]
-    texts = [f"{writer.text(n % 7)} {', '.join(e)} {writer.text(n % 3)}" for n, e in enumerate(excerpts)]
+    texts = [
+        f"{writer.text(n % 7)} {', '.join(excerpt)} {writer.text(n % 3)}"
+        for n, excerpt in enumerate(excerpts)
+    ]
     texts += ["la " * 9, "LA-" * 300, f"{writer.text(30_000)} {template} and {template}"]
     rows = [*enumerate(texts), *ODD_ROWS]
 

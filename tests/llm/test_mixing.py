@@ -30,7 +30,8 @@ def mix(corpus, rows):
 def test_sources_get_their_capped_and_reshared_targets(mix):
     taken = Counter()
     for doc in mix.documents.collect():
-        assert (doc.source_size, doc.target) == pytest.approx((SIZES[doc.source], TARGETS[doc.source]))
+        assert doc.source_size == SIZES[doc.source]
+        assert doc.target == pytest.approx(TARGETS[doc.source])
         whole_passes = int(doc.target // doc.source_size)
         assert whole_passes * doc.size <= doc.taken <= min(whole_passes + 1, 2) * doc.size
         taken[doc.source] += doc.taken

@@ -17,7 +17,8 @@ def brute_force(rows, width):
     sets = [shingles(text) for _, text in docs]
     firsts = first_similar(sets, 80)
     results = {
-        doc: (doc[0], len(sets[n]), docs[firsts[n]][0], firsts[n] == n) for n, doc in enumerate(docs)
+        doc: (doc[0], len(sets[n]), docs[firsts[n]][0], firsts[n] == n)
+        for n, doc in enumerate(docs)
     }
     return [results[row] for row in rows]
 

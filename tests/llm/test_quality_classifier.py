@@ -40,7 +40,8 @@ def test_without_both_labels_all_scores_are_the_smoothed_share(corpus, frame):
 
 
 def test_words_in_the_same_contexts_get_the_same_vector_under_any_partitioning(corpus):
-    texts = ["red cat sleeps", "red dog sleeps", "many stones fall", *Writer(0).text(200).split("a")]
+    texts = ["red cat sleeps", "red dog sleeps", "many stones fall"]
+    texts += Writer(0).text(200).split("a")
     docs = corpus(list(enumerate(texts)))
     vectors = learn_word_vectors(docs)
     cat, dog, stones = vectors.pool(pa.array(["cat", "dog", "stones"]))

@@ -25,7 +25,8 @@ def test_report_equals_its_sql_definition(spark, medium_dir, name):
             connection.read_parquet(str(Path(medium_dir, f"{table}.parquet"))).create_view(table)
         expected = connection.sql(sql_definition(name)).to_arrow_table()
     actual = getattr(queries, name)(spark, medium_dir).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert bag(actual) == bag(expected)
 
 
@@ -38,15 +39,17 @@ def test_held_out_quality_labels_are_predicted(spark, medium_dir):
 
 
 def test_repeated_passages_equal_those_of_a_plain_search(spark, small_dir):
+    docs = stored(small_dir, "documents", "doc_id", "text")
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in plain_search(stored(small_dir, "documents", "doc_id", "text"), 100)
+        for doc_id, size, spans, kept in plain_search(docs, 100)
     ]
     assert_rows(queries.repeated_passages(spark, small_dir), *expected)
 
 
 def test_every_page_is_read_back_from_the_archives(spark, small_dir):
-    sizes = [(page, len(html.encode())) for page, html in stored(small_dir, "pages", "page_id", "html")]
+    pages = stored(small_dir, "pages", "page_id", "html")
+    sizes = [(page_id, len(html.encode())) for page_id, html in pages]
     assert_rows(queries.archived_pages(spark, small_dir).select("page_id", "payload_bytes"), *sizes)
 
 

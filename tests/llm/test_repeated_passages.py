@@ -33,7 +33,9 @@ def brute_force(rows, length):
 def test_removed_bytes_equal_those_of_a_plain_search(corpus, length, most_suffixes):
     writer = Writer(4)
     passage, header, long = writer.text(60), writer.text(12), writer.text(7000)
-    texts = [f"{header}\n{writer.text(n)} {passage[: 80 + 5 * n]}{writer.text(9)}" for n in range(30)]
+    texts = [
+        f"{header}\n{writer.text(n)} {passage[: 80 + 5 * n]}{writer.text(9)}" for n in range(30)
+    ]
     texts += [long, writer.edited(long, 200), passage * 3, "z" * 99, "z" * 100, "q" * 101]
     texts += ["abcdefghij" * 11 + "a", "é" * 20_000, passage[:70], passage[70:], "\x00" * 130]
     writer.random.shuffle(texts)
@@ -50,7 +52,10 @@ def test_an_empty_table_stays_empty(corpus):
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 1000), unique=True, min_size=1))
 def test_previous_smaller_values(values):
-    expected = [max((j for j in range(i) if values[j] < v), default=-1) for i, v in enumerate(values)]
+    expected = [
+        max((before for before in range(n) if values[before] < value), default=-1)
+        for n, value in enumerate(values)
+    ]
     assert previous_smaller(np.array(values)).tolist() == expected
 
 
@@ -63,7 +68,8 @@ def test_factors_are_the_longest_matches_with_any_earlier_suffix(data, depth):
         for n, suffix in enumerate(suffixes)
     ]
     starts = np.arange(len(suffixes))
-    assert longest_previous_factors(np.frombuffer(data, np.uint8), starts, depth).tolist() == expected
+    factors = longest_previous_factors(np.frombuffer(data, np.uint8), starts, depth)
+    assert factors.tolist() == expected
 
 
 @settings(deadline=None)

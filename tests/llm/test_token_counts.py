@@ -14,7 +14,8 @@ def greedy_count(word, vocabulary):
     """Tries every length at every place, longest first."""
     pieces, at, count = vocabulary.starting, 0, 0
     while at < len(word):
-        size = next((n for n in range(min(9, len(word) - at), 0, -1) if word[at : at + n] in pieces), 0)
+        sizes = range(min(9, len(word) - at), 0, -1)
+        size = next((n for n in sizes if word[at : at + n] in pieces), 0)
         if not size:
             return 0
         pieces, at, count = vocabulary.continuing, at + size, count + 1
@@ -45,7 +46,8 @@ def test_documents_of_any_kind_are_counted_whole(corpus):
 
 def test_vocabularies_are_read_from_both_kinds_of_file(tmp_path):
     (tmp_path / "pieces.txt").write_text("un\n##able\n##s\n")
-    assert Vocabulary.from_word_pieces(tmp_path / "pieces.txt") == Vocabulary({b"un"}, {b"able", b"s"})
+    vocabulary = Vocabulary.from_word_pieces(tmp_path / "pieces.txt")
+    assert vocabulary == Vocabulary({b"un"}, {b"able", b"s"})
 
     ranks = [b"%s %d" % (base64.b64encode(t), n) for n, t in enumerate([b"s", b" un", b"able"])]
     (tmp_path / "ranks").write_bytes(b"\n".join(ranks))

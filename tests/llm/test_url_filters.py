@@ -57,6 +57,7 @@ def test_odd_rules_have_defined_effects(frame):
     odd = [("A.net", None, "block"), ("b.net", "/", "allow"), ("b.net", "/", "block")]
     ignored = [(None, "/", "block"), ("c.net", "/", None), ("c.ne", "t/", "block")]
     judged = judge_urls(pages, index_rules(frame(RULE_COLUMNS, *odd, *ignored)))
-    assert_rows(judged.select("rule", "verdict"), ("a.net", "block"), ("b.net/", "block"), (None, "allow"))
+    expected = ("a.net", "block"), ("b.net/", "block"), (None, "allow")
+    assert_rows(judged.select("rule", "verdict"), *expected)
     without_rules = judge_urls(pages, index_rules(frame(RULE_COLUMNS)))
     assert_rows(without_rules.select("verdict").distinct(), ("allow",))
