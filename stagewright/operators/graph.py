@@ -120,9 +120,10 @@ def _link(node: Column, next_node: Column) -> Column:
     return F.struct(node.alias("node"), next_node.alias("next_node"))
 
 
-def _route(target: Column, length: Column, arrived: bool | None) -> Column:
-    state = F.lit(arrived).cast("boolean").alias("arrived")
-    return F.struct(target.alias("target"), length.cast("long").alias("length"), state)
+def _route(target: Column, length: Column, arrived: bool) -> Column:
+    return F.struct(
+        target.alias("target"), length.cast("long").alias("length"), F.lit(arrived).alias("arrived")
+    )
 
 
 def _follow_links(links: DataFrame, goals: DataFrame, link_length: int) -> DataFrame:
@@ -140,23 +141,26 @@ def _follow_links(links: DataFrame, goals: DataFrame, link_length: int) -> DataF
     while counts["open"]:
         previous = routes
         routes, counts = work.store_counting(
-            _extend_routes(routes),
-            open=~arrived,
-            better=arrived & F.col("is_new"),
-            ended=F.isnull("arrived"),
+            _extend_routes(routes), open=~arrived, better=arrived & F.col("is_new")
         )
+        is_idle = counts["open"] and not counts["better"]
+        only_loops_remain = is_idle and _open_nodes(routes) == _open_nodes(previous)
         work.discard(previous)
-        if not counts["better"] and not counts["ended"]:
+        if only_loops_remain:
             break
-    return routes.where(F.isnotnull("arrived"))
+    return routes
+
+
+def _open_nodes(routes: DataFrame) -> int:
+    return routes.where(~F.col("arrived")).select("node").distinct().count()
 
 
 def _extend_routes(routes: DataFrame) -> DataFrame:
     """One pass, in which every open route takes over the best arrival known at its target.
 
-    The route then ends, leaving a row without `arrived`, if the target has no open route. If it has
-    a few, the route jumps past it along all of them. It waits only at a wide fork, where jumping
-    would multiply it. These are the rake and compress steps of Miller and Reif's tree contraction.
+    The route then ends if the target has no open route. If it has a few, the route jumps past it
+    along all of them. It waits only at a wide fork, where jumping would multiply it. These are the
+    rake and compress steps of Miller and Reif's parallel tree contraction.
     """
     arrived, length, forks = F.col("arrived"), F.col("length"), F.col("forks")
     open_routes, route = routes.where(~arrived), F.struct("length", "target")
@@ -170,9 +174,9 @@ def _extend_routes(routes: DataFrame) -> DataFrame:
 
     arrival = _route(F.col("best.target"), length + F.col("best.length"), True)
     jumps = F.transform("onward", lambda on: _route(on["target"], length + on["length"], False))
-    waiting, ending = (F.array(_route(F.col("target"), length, state)) for state in (False, None))
-    going_on = F.when(forks > _WIDEST_JUMP, waiting).when(forks > 0, jumps).otherwise(ending)
-    at_target = balanced_join(open_routes, outlooks, ["target"], "left")
+    waiting = F.array(_route(F.col("target"), length, False))
+    going_on = F.when(forks > _WIDEST_JUMP, waiting).when(forks > 0, jumps).otherwise(F.array())
+    at_target = balanced_join(open_routes, outlooks, ["target"], "inner")
     extended = at_target.select("node", F.inline(F.array_append(going_on, arrival)))
     candidates = union_all(
         [
