@@ -5,6 +5,7 @@ their character shingles, and those that agree in a band of the signature are co
 sets. Union-find joins similar lines into components, of which the earliest line stays.
 """
 
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,15 +20,16 @@ from stagewright.sources.scratch import Workspace, materialise
 
 # Shingles are cut from this encoding, in which a position is found without reading up to it.
 _ENCODING, _CHARACTER_BYTES = "UTF-16LE", 2
+_SHINGLES_PER_ROW = 16
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """When two lines are near duplicates, and the banding that finds them.
 
-    They are if their sets of `shingle_chars` consecutive UTF-16 characters have a Jaccard similarity
-    of at least `min_percent`. A pair with similarity s shares a band with a probability of about
-    1 - (1 - s ** `band_size`) ** `bands`: by default 0.995 at 0.8, and 0.99998 at 0.9.
+    They are if their sets of `shingle_chars` consecutive UTF-16 characters have a Jaccard
+    similarity of at least `min_percent`. A pair with similarity s shares a band with a probability
+    of about 1 - (1 - s ** `band_size`) ** `bands`: by default 0.995 at 0.8, and 0.99998 at 0.9.
     """
 
     shingle_chars: int = 8
@@ -35,20 +37,25 @@ class LineSimilarity:
     bands: int = 10
     band_size: int = 4
 
+    @property
+    def shingle_bytes(self) -> int:
+        """The length of an encoded shingle."""
+        return self.shingle_chars * _CHARACTER_BYTES
+
 
 def remove_duplicate_lines(
     docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Per row: `doc`, `doc_id`, `n_lines`, `n_removed` and the `text` that is left.
 
-    Lines end at a line feed and are compared as they are; one that is shorter than a shingle matches
-    only its exact copies. Of each component the line in the document with the smallest id stays,
-    and within a document the earliest. Lines without a word always stay and are not counted, so a
-    null or empty text gives an empty one.
+    Lines end at a line feed and are compared as they are; one that is shorter than a shingle
+    matches only its exact copies. Of each component the line in the document with the smallest id
+    stays, and within a document the earliest. Lines without a word always stay and are not counted,
+    so a null or empty text gives an empty one.
     """
     texts = keyed_texts(docs)
     with Workspace(docs.sparkSession) as work:
-        lines = work.store(_distinct_lines(texts, similarity))
+        lines = work.store(_with_bands(_distinct_lines(texts), similarity))
         items = work.store(_with_content(_sharing_a_band(lines), lines, texts))
         links = link_similar(items, lambda tiles: _search(tiles, similarity), work, block_bytes)
         kept = materialise(_first_of_each_component(lines, component_roots(links, work)))
@@ -65,7 +72,8 @@ def remove_duplicate_lines(
                 F.concat_ws("\n", staying).alias("text"),
             )
 
-        return bind(F.filter(indexes(F.size(all_lines)), lambda n: ~_has_word(all_lines[n])), result)
+        all_numbers = indexes(F.size(all_lines))
+        return bind(F.filter(all_numbers, lambda n: ~_has_word(all_lines[n])), result)
 
     rebuilt = F.inline(F.array(bind(_lines(), rebuild)))
     return texts.join(kept, "doc", "left").select("doc", "doc.doc_id", rebuilt)
@@ -79,53 +87,77 @@ def _has_word(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
-def _shingle_hashes(line: Column, similarity: LineSimilarity) -> Column:
-    """A 64-bit hash of the shingle at every position of a line."""
-    width = similarity.shingle_chars * _CHARACTER_BYTES
+def _encoded(line: Column) -> Column:
+    return F.encode(F.make_valid_utf8(line), _ENCODING)
 
-    def hashes(encoded: Column) -> Column:
-        last = F.greatest(F.length(encoded) - width + 1, F.lit(1))
-        starts = F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(encoded, start, width)))
 
-    return bind(F.encode(F.make_valid_utf8(line), _ENCODING), hashes)
+def _last_start(encoded: Column, similarity: LineSimilarity) -> Column:
+    """The byte at which the last shingle of an encoded line starts, counting from 1."""
+    return F.greatest(F.length(encoded) - similarity.shingle_bytes + 1, F.lit(1))
 
 
-def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Add the `bands` of each `line`, hashed to one number each.
+def _shingle_hash(encoded: Column, start: Column, similarity: LineSimilarity) -> Column:
+    return F.xxhash64(F.substring(encoded, start, similarity.shingle_bytes))
 
-    The hashes form a circle, and each coordinate starts counting from another mark on it. So one
-    sort yields the minima of all coordinates: each is the first hash after its mark.
-    """
-    count = similarity.bands * similarity.band_size
-    marks = [(2 * n + 1) * 2**63 // count - 2**63 for n in range(count)]
-    hashes = F.col("hashes")
-    lines = lines.withColumn("hashes", F.sort_array(_shingle_hashes(F.col("line"), similarity)))
-    lines = lines.withColumn("marked", F.sort_array(F.concat(hashes, F.lit(marks))))
-    signature = [
-        F.get(hashes, (F.array_position("marked", mark).cast("int") - n - 1) % F.size(hashes))
-        for n, mark in enumerate(marks)
-    ]
-    bands = [F.xxhash64(F.lit(n), *signature[n :: similarity.bands]) for n in range(similarity.bands)]
-    return lines.withColumn("bands", F.array(bands))
 
+def _shingle_set(line: Column, similarity: LineSimilarity) -> Column:
+    def hashes(encoded: Column) -> Column:
+        starts = F.sequence(F.lit(1), _last_start(encoded, similarity), F.lit(_CHARACTER_BYTES))
+        return F.transform(starts, lambda start: _shingle_hash(encoded, start, similarity))
+
+    return F.array_distinct(bind(_encoded(line), hashes))
 
-def _distinct_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """An `id` for each distinct line, with its first `place`, its `copies` and its `bands`."""
+
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """Each distinct `line`, by a 128-bit digest, with its first `place` and its `copies`."""
     lines = texts.select("doc", F.posexplode(_lines()).alias("line_no", "line"))
     digest = [F.xxhash64(F.lit(seed), "line").alias(f"digest{seed}") for seed in range(2)]
     return (
-        _with_bands(lines.where(_has_word(F.col("line"))), similarity)
+        lines.where(_has_word(F.col("line")))
         .groupBy(digest)
         .agg(
             F.min(F.struct("doc", "line_no")).alias("place"),
             F.count("*").alias("copies"),
-            F.first("bands").alias("bands"),
+            F.first("line").alias("line"),
         )
-        .select(F.monotonically_increasing_id().alias("id"), "place", "copies", "bands")
     )
 
 
+def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """For each distinct line: an `id`, its `place` and `copies`, and a hash of each of its `bands`.
+
+    Lambdas over arrays are interpreted, which is several times too slow for every character of a
+    corpus. So a line becomes rows of several shingles each, whose minima an aggregate takes in
+    generated code. The rows of a line stay in its task, as they are grouped by its digest again.
+    """
+    carried = [name for name in lines.columns if name != "line"]
+    encoded, last = F.col("encoded"), F.col("last")
+    stride = _SHINGLES_PER_ROW * _CHARACTER_BYTES
+    hashes = {
+        f"hash{step}": _shingle_hash(encoded, F.least(F.col("start") + step, last), similarity)
+        for step in range(0, stride, _CHARACTER_BYTES)
+    }
+    shingles = (
+        lines.select(*carried, _encoded(F.col("line")).alias("encoded"))
+        .withColumn("last", _last_start(encoded, similarity))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(stride))))
+        .withColumns(hashes)
+    )
+    masks = random.Random(0)
+
+    def coordinate() -> Column:
+        """Flipping the bits of a mask of its own puts the hashes in another order."""
+        mask = masks.getrandbits(64) - 2**63
+        return F.min(F.least(*[F.col(name).bitwiseXOR(mask) for name in hashes]))
+
+    bands = [
+        F.xxhash64(*[coordinate() for _ in range(similarity.band_size)])
+        for _ in range(similarity.bands)
+    ]
+    signed = shingles.groupBy(carried).agg(F.array(bands).alias("bands"))
+    return signed.select(F.monotonically_increasing_id().alias("id"), "place", "copies", "bands")
+
+
 def _sharing_a_band(lines: DataFrame) -> DataFrame:
     """The lines that share a band with another, and those bands as their `keys`."""
     postings = lines.select("id", F.explode("bands").alias("key"))
@@ -148,24 +180,25 @@ def _with_content(candidates: DataFrame, lines: DataFrame, texts: DataFrame) ->
     def fetch(all_lines: Column) -> Column:
         return F.transform("wanted", lambda x: x.withField("content", all_lines[x["line_no"]]))
 
-    found = texts.join(wanted, "doc").dropDuplicates(["doc"]).select(F.inline(bind(_lines(), fetch)))
+    holders = texts.join(wanted, "doc").dropDuplicates(["doc"])
+    found = holders.select(F.inline(bind(_lines(), fetch)))
     return found.withColumn("bytes", F.octet_length("content").cast("long")).drop("line_no")
 
 
 def _search(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The links in each tile, from a left line to each label with a similar line on the right."""
+    percent = similarity.min_percent
 
     def with_sets(side: str) -> Column:
         def with_set(item: Column) -> Column:
-            shingles = F.array_distinct(_shingle_hashes(item["content"], similarity))
-            return item.withField("content", shingles)
+            return item.withField("content", _shingle_set(item["content"], similarity))
 
         return F.transform(side, with_set)
 
     def is_similar(one: Column, other: Column) -> Column:
         def suffices(common: Column) -> Column:
             both = (F.size(one) + F.size(other)).cast("long")
-            return (100 + similarity.min_percent) * common.cast("long") >= similarity.min_percent * both
+            return (100 + percent) * common.cast("long") >= percent * both
 
         smaller = F.least(F.size(one), F.size(other))
         return suffices(smaller) & suffices(F.size(F.array_intersect(one, other)))
