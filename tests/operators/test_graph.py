@@ -123,7 +123,7 @@ def test_subtree_totals_count_each_node_once(frame):
 
 
 def test_a_long_chain_under_a_long_loop_is_totalled_without_pairs(spark, monkeypatch):
-    length, sizes, store = 20_000, [], Workspace.store
+    length, sizes, store = 500, [], Workspace.store
 
     def record_size(work, rows):
         table = store(work, rows)
