@@ -1,17 +1,22 @@
 WITH sales AS (
-    SELECT row_number() OVER () AS line, t.*, industry
+    SELECT t.*, industry, try_cast(period || '-01' AS DATE) AS day
     FROM outlet_turnover t
     LEFT JOIN (SELECT internal_mid, min(industry_code) AS industry FROM raw_accounts GROUP BY 1)
         USING (internal_mid)
     WHERE turnover IS NOT NULL
 ),
+histories AS (
+    SELECT card_type,
+           list(s ORDER BY industry_code IS NULL, valid_from DESC, rate DESC) AS by_precedence
+    FROM interchange_schedule s WHERE rate IS NOT NULL GROUP BY 1
+),
 lines AS (
-    (SELECT internal_mid, period, turnover, rate, NULL AS fee_value
-     FROM sales t LEFT JOIN interchange_schedule s
-       ON s.card_type = t.card_type AND (s.industry_code IS NULL OR s.industry_code = industry)
-          AND valid_from <= try_cast(period || '-01' AS DATE) AND rate IS NOT NULL
-     QUALIFY row_number() OVER (
-         PARTITION BY line ORDER BY s.industry_code IS NULL, valid_from DESC, rate DESC) = 1)
+    SELECT internal_mid, period, turnover,
+           [s.rate FOR s IN by_precedence
+            IF s.valid_from <= day AND (s.industry_code IS NULL OR s.industry_code = industry)][1]
+               AS rate,
+           NULL AS fee_value
+    FROM sales LEFT JOIN histories USING (card_type)
     UNION ALL
     SELECT internal_mid, period, NULL, NULL, fee_value FROM stage_fees WHERE fee_value IS NOT NULL
 )
