@@ -1,4 +1,4 @@
-"""Union-find over a table of links, in rounds of joins."""
+"""Union-find over a table of links, in passes of joins."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from stagewright.sources.scratch import Workspace
 def component_roots(links: DataFrame, work: Workspace) -> DataFrame:
     """Each linked `id` with its `root`, the smallest id connected to it. Roots are not listed.
 
-    `links` has `id` and `other`. An id's parent is its smallest lower neighbour. In each round the
+    `links` has `id` and `other`. An id's parent is its smallest lower neighbour. In each pass the
     link to the parent moves on to the grandparent, which halves every path, and any other link
     moves to the parents of its ends, which unites their trees (Liu and Tarjan, 2019). Links never
     grow in number, and no component is gathered in one place.
