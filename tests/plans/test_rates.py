@@ -30,43 +30,43 @@ def test_a_rate_exactly_on_the_fence_is_normal(spark, warehouse):
 
 def test_interchange_blends_the_outlets_mix_and_falls_back(spark, warehouse):
     industries = [("mixed", "1"), ("mixed", "1"), ("unbilled", "1"), ("alone", None)]
-    charges = [
-        ("Fees_ServiceCharge", "30"), ("Fees_ServiceChargePremium", "10"), ("Fees_Other", "99")
-    ]
+    sales = [("DEBIT", "1500"), ("BUSINESS", "500")]
+    rates = [("DEBIT", "0.2"), ("BUSINESS", "0.8")]
     data = warehouse(
         raw_accounts=records("internal_mid industry_code", *industries, **LIVE_OUTLET),
         stage_tariffs=records("internal_mid service_rate", ("mixed", "2"), ("unbilled", "0")),
-        stage_fees=records("category_l3 fee_value", *charges, internal_mid="mixed"),
+        outlet_turnover=records(
+            "card_type turnover", *sales, internal_mid="mixed", period="2023-01"
+        ),
+        interchange_schedule=records("card_type rate", *rates, valid_from="2024-02-01"),
     )
     assert_rows(
         interchange_rates(spark, data),
-        ("mixed", "1", "2.0000", "2000.00", "0.3500", "outlet", "1.6500"),
-        ("unbilled", "1", "0.0000", None, "0.3500", "industry", "-0.3500"),
-        ("alone", None, None, None, "0.2000", "standard", None),
+        ("mixed", "1", "2.0000", "2000.00", "0.00", "0.3500", "own", "1.6500"),
+        ("unbilled", "1", "0.0000", "0.00", "0.00", "0.3500", "industry", "-0.3500"),
+        ("alone", None, None, "0.00", "0.00", "0.3500", "overall", None),
     )
 
 
 def test_pence_rates_are_derived_and_merged(spark, warehouse, publishing):
-    # 80 at 2% is a turnover of 4,000, or 100 sales of 40; February has no authorisation fee.
-    billed = [("2023-01", "Service_Charge", "80"), ("2023-01", "Authorisation", "3.5")]
-    billed += [("2023-02", "Service_Charge", "500"), ("2023-03", "Gateway", "9")]
-    fees = records("period category_l2 fee_value", *billed, internal_mid="A")
-    tariffs = records(
-        "internal_mid service_rate", ("A", "2"), ("A", "2"), ("gone", None), (None, "1")
-    )
-    data = warehouse(stage_fees=fees, stage_tariffs=tariffs)
+    def deliver(transactions, *tariffs):
+        fees = records("category_l2 fee_id fee_value", ("Authorisation", 1, "3.5"), **month)
+        return warehouse(
+            stage_fees=fees,
+            outlet_turnover=records("transactions", (transactions,), **month),
+            stage_tariffs=records("internal_mid service_rate", *tariffs),
+        )
+
+    month, bases = {"internal_mid": "A", "period": "2023-01"}, ("billed_months", None, "not_billed")
+    data = deliver(100, ("A", "2"), ("A", "2"), ("gone", None), (None, "1"))
     settings = publishing(data)
     first, second = "2024-02-01 00:00:00", "2024-02-02 00:00:00"
-    untouched = ("gone", None, None, None, 0, first, first)
-    assert_rows(
-        pence_rates(spark, data, settings),
-        ("A", "2.0000", "3.50", None, 2, first, first),
-        untouched,
-    )
+    untouched = ("gone", None, None, "not_billed", None, "not_billed", first, first)
+    rates = pence_rates(spark, data, settings)
+    assert_rows(rates, ("A", "2.0000", "3.50", *bases, first, first), untouched)
 
-    warehouse(stage_fees=fees, stage_tariffs=records("internal_mid service_rate", ("A", "1")))
-    merged = pence_rates(spark, data, next_day(settings))
-    assert_rows(merged, ("A", "1.0000", "1.75", None, 2, first, second), untouched)
+    merged = pence_rates(spark, deliver(200, ("A", "1")), next_day(settings))
+    assert_rows(merged, ("A", "1.0000", "1.75", *bases, first, second), untouched)
 
 
 def test_rate_checks_are_recorded_once_a_day(spark, warehouse, publishing, published):
