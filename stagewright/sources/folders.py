@@ -78,10 +78,19 @@ def _entries(folders: DataFrame, root: str) -> DataFrame:
     """The files and folders that lie directly in each of `folders`."""
     schema = to_arrow_schema(_ENTRY)
 
+    def listing(system: fs.FileSystem, folder: str) -> Iterator[list[fs.FileInfo]]:
+        """A folder's entries in pieces. Only a mounted folder can be listed as a stream."""
+        if isinstance(system, fs.LocalFileSystem):
+            entries = (system.get_file_info(entry.path) for entry in os.scandir(folder))
+        else:
+            entries = iter(system.get_file_info(fs.FileSelector(folder)))
+        while piece := list(itertools.islice(entries, _ENTRIES_PER_BATCH)):
+            yield piece
+
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(root)
         for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-            for piece in _listing(system, f"{base.rstrip('/')}/{folder}"):
+            for piece in listing(system, f"{base.rstrip('/')}/{folder}"):
                 entries = [
                     {
                         "path": f"{folder}/{entry.base_name}" if folder else entry.base_name,
@@ -94,13 +103,3 @@ def _entries(folders: DataFrame, root: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(entries, schema)
 
     return folders.mapInArrow(list_folders, _ENTRY)
-
-
-def _listing(system: fs.FileSystem, folder: str) -> Iterator[list[fs.FileInfo]]:
-    """A folder's entries in pieces. A mounted one is streamed; Arrow lists others only whole."""
-    if isinstance(system, fs.LocalFileSystem):
-        entries = (system.get_file_info(entry.path) for entry in os.scandir(folder))
-    else:
-        entries = iter(system.get_file_info(fs.FileSelector(folder)))
-    while piece := list(itertools.islice(entries, _ENTRIES_PER_BATCH)):
-        yield piece
