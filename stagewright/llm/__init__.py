@@ -8,3 +8,11 @@ Document operators take a DataFrame with `doc_id` and `text`, and share these ru
   result. Rows that share only the id are different documents. A null id is the smallest id.
 - Other columns are ignored, whatever they are called.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with the tasks, so executors need not have this package installed. It must
+# therefore call nothing from the rest of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,6 +1,7 @@
 """Helpers for tasks that work on Arrow batches."""
 
 import itertools
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -8,10 +9,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 4 * 1024 * 1024
 
 
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object together with the code of its class, which a plain pickle leaves out."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows, in slices with about `SLICE_BYTES` of `column`. No value is cut."""
     for batch in batches:

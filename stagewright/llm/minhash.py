@@ -4,7 +4,6 @@ import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,7 @@ class Similarity:
     coordinates: int = 128
     miss_rate: float = 1e-6
 
-    @cached_property
+    @property
     def min_collisions(self) -> int:
         """The match threshold: the number of coordinates in which two signatures must agree."""
         n, p = self.coordinates, self.min_percent / 100
@@ -57,11 +56,12 @@ class Similarity:
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The links in tiles whose items have a `signature` and a `text` as their content."""
+        needed = self.min_collisions
         for tiles in batches:
             links = [
                 link
-                for left, right, is_mirrored in zip(*tiles.columns)
-                for link in self._search_tile(left.values, right.values, is_mirrored.as_py())
+                for left, right, mirrored in zip(*tiles.columns)
+                for link in self._search_tile(left.values, right.values, mirrored.as_py(), needed)
             ]
             yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["id", "other"])
 
@@ -74,7 +74,7 @@ class Similarity:
         return _distinct(hashes)
 
     def _search_tile(
-        self, left: pa.StructArray, right: pa.StructArray, is_mirrored: bool
+        self, left: pa.StructArray, right: pa.StructArray, is_mirrored: bool, min_collisions: int
     ) -> Iterator[tuple[int, int]]:
         """Merge each left item's short posting lists, then count its collisions with those found.
 
@@ -94,7 +94,7 @@ class Similarity:
             found = len(left) + np.flatnonzero(np.bincount(owners[ranges(first, end - first)]))
             found = found[ids[found] > ids[probe]] if is_mirrored else found
             collisions = np.count_nonzero(signatures[found] == signatures[probe], axis=1)
-            for match in found[collisions >= self.min_collisions].tolist():
+            for match in found[collisions >= min_collisions].tolist():
                 if components[match] == components[probe]:
                     continue
                 sets = sets or _ExactSets(content.field("text"), self.shingle_words)

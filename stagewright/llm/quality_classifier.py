@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stagewright.llm.batches import slices
+from stagewright.llm.batches import broadcast_model, slices
 from stagewright.llm.corpus import whole_text
 from stagewright.llm.network import Network, fit_network
 from stagewright.llm.word_vectors import WordVectors, learn_word_vectors
@@ -26,7 +26,7 @@ class QualityClassifier:
 
         Null and empty texts get the score of a text without words; equal texts get equal scores.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = broadcast_model(docs.sparkSession, self)
 
         def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model = shared.value
@@ -54,7 +54,7 @@ def train_classifier(
     texts get one score, which is 0.5 without any label.
     """
     vectors = learn_word_vectors(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(vectors)
+    shared = broadcast_model(docs.sparkSession, vectors)
 
     def pool_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):

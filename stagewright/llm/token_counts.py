@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from stagewright.llm.batches import Words, slices
+from stagewright.llm.batches import Words, broadcast_model, slices
 from stagewright.llm.corpus import whole_text
 
 REMEMBERED_WORDS = 1 << 18
@@ -114,7 +114,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     of any length. A null or empty text has all counts 0, and repeated rows are each counted.
     """
     # The broadcast's size depends on the vocabulary alone: at most one node per byte of it.
-    counter = docs.sparkSession.sparkContext.broadcast(PieceCounter(vocabulary))
+    counter = broadcast_model(docs.sparkSession, PieceCounter(vocabulary))
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = lru_cache(REMEMBERED_WORDS)(counter.value.count)

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from stagewright.llm.expressions import ascii_lower
 from stagewright.llm.files import create_file
 from stagewright.sources.scratch import new_scratch_folder
-from stagewright.sources.storage import join_path
 
 ALLOW, BLOCK = "allow", "block"
 # The seed of Spark's xxhash64, with which the stored keys are made.
@@ -54,7 +53,7 @@ def index_rules(rules: DataFrame, shards: int = 16, key_bits: int = 64) -> RuleI
         shard = rows["shard"][0].as_py()
         name = f"url-rules-{stem}-{shard}.arrow"
         stored = rows.select(["key", "entry", "verdict", "path_lengths"]).sort_by("key")
-        with create_file(join_path(folder, name)) as stream:
+        with create_file(f"{folder}/{name}") as stream:
             with pa.ipc.new_file(stream, stored.schema) as writer:
                 writer.write_table(stored.combine_chunks())
         longest = pc.max(rows["host_length"]).as_py()
@@ -63,7 +62,7 @@ def index_rules(rules: DataFrame, shards: int = 16, key_bits: int = 64) -> RuleI
     listing = "shard long, name string, longest_host long"
     written = entries.groupBy("shard").applyInArrow(write_shard, listing).collect()
     for file in written:
-        spark.sparkContext.addFile(join_path(folder, file.name))
+        spark.sparkContext.addFile(f"{folder}/{file.name}")
     longest_host = max((file.longest_host for file in written), default=0)
     return RuleIndex({f.shard: f.name for f in written}, shards, 64 - key_bits, longest_host)
 

@@ -20,7 +20,7 @@ from stagewright.llm.warc_format import archive_chunks, record_bytes
 from stagewright.operators.skew import splittable_join
 from stagewright.session import shuffle_partitions
 from stagewright.sources.scratch import Workspace, materialise
-from stagewright.sources.storage import Storage, join_path
+from stagewright.sources.storage import Storage
 
 CHUNK_BYTES = 1024 * 1024
 ARCHIVE_BYTES = 256 * 1024 * 1024
@@ -63,7 +63,7 @@ def write_archives(
     def write_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, task = _records(batches, date), TaskContext.get().partitionId()
         for number, first in enumerate(records):
-            path = join_path(folder, f"part-{task:05}-{number:05}.warc.gz")
+            path = f"{folder}/part-{task:05}-{number:05}.warc.gz"
             with create_file(path) as archive:
                 for record in itertools.chain([first], records):
                     archive.writelines(record)
