@@ -113,16 +113,17 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 
 def _statistic_vector() -> list[Column]:
-    """Logs of sizes and square roots of shares, which are nearer to normal than plain counts.
+    """Logs and square roots of the statistics, which are nearer to normal than plain counts.
 
-    Each is divided by a difference that is ordinary between clean documents.
+    Each is divided by a difference that is ordinary between clean documents. The term for length is
+    bounded, so no document is an outlier merely for being long.
     """
 
     def share(part: str, whole: str) -> Column:
         return F.try_divide(part, whole)
 
     return [
-        F.log("n_words") / 0.5,
+        F.pow("n_words", -0.5) / 0.03,
         F.log(share("word_chars", "n_words")) / 0.1,
         F.sqrt(share("n_symbols", "word_chars")) / 0.03,
         F.sqrt(share("n_capitals", "word_chars")) / 0.05,

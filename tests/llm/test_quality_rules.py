@@ -61,6 +61,7 @@ def test_outliers_are_judged_within_their_own_group(corpus):
         (3, table, "too small a language", "news", False),
         (1, lambda: writer.text(49), "en", "news", False),
         (1, lambda: writer.text(50), "en", "news", True),
+        (1, lambda: writer.text(100_000), "en", "news", True),
         (1, lambda: writer.text(30) * 3, "en", "news", False),
     ]
     cases = [(make(), *rest) for count, make, *rest in kinds for _ in range(count)]
