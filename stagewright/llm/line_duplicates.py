@@ -56,7 +56,8 @@ def remove_duplicate_lines(
     texts = keyed_texts(docs)
     with Workspace(docs.sparkSession) as work:
         lines = work.store(_with_bands(_distinct_lines(texts), similarity))
-        items = work.store(_with_content(_sharing_a_band(lines), lines, texts))
+        candidates = work.store(_sharing_a_band(lines))
+        items = work.store(_with_content(candidates, lines, texts))
         links = link_similar(items, lambda tiles: _search(tiles, similarity), work, block_bytes)
         kept = materialise(_first_of_each_component(lines, component_roots(links, work)))
 
