@@ -20,7 +20,7 @@ from stagewright.sources.scratch import Workspace, materialise
 
 # Shingles are cut from this encoding, in which a position is found without reading up to it.
 _ENCODING, _CHARACTER_BYTES = "UTF-16LE", 2
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 32
 
 
 @dataclass(frozen=True)
@@ -101,12 +101,12 @@ def _shingle_hash(encoded: Column, start: Column, similarity: LineSimilarity) ->
     return F.xxhash64(F.substring(encoded, start, similarity.shingle_bytes))
 
 
-def _shingle_set(line: Column, similarity: LineSimilarity) -> Column:
+def _shingles(line: Column, similarity: LineSimilarity) -> Column:
     def hashes(encoded: Column) -> Column:
         starts = F.sequence(F.lit(1), _last_start(encoded, similarity), F.lit(_CHARACTER_BYTES))
         return F.transform(starts, lambda start: _shingle_hash(encoded, start, similarity))
 
-    return F.array_distinct(bind(_encoded(line), hashes))
+    return bind(_encoded(line), hashes)
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
@@ -181,46 +181,70 @@ def _with_content(candidates: DataFrame, lines: DataFrame, texts: DataFrame) ->
     def fetch(all_lines: Column) -> Column:
         return F.transform("wanted", lambda x: x.withField("content", all_lines[x["line_no"]]))
 
-    holders = texts.join(wanted, "doc").dropDuplicates(["doc"])
+    holders = wanted.join(texts, "doc").dropDuplicates(["doc"])
     found = holders.select(F.inline(bind(_lines(), fetch)))
     return found.withColumn("bytes", F.octet_length("content").cast("long")).drop("line_no")
 
 
 def _search(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The links in each tile, from a left line to each label with a similar line on the right."""
-    percent = similarity.min_percent
+    """The links in each tile, from a left line to each label with a similar line on the right.
 
-    def with_sets(side: str) -> Column:
-        def with_set(item: Column) -> Column:
-            return item.withField("content", _shingle_set(item["content"], similarity))
+    A tile's lines are much alike, so each set is held as its difference from one of them. Two sets
+    differ in exactly the shingles in which these much smaller differences do.
+    """
+
+    def links(reference: Column) -> Column:
+        def as_difference(shingles: Column) -> Column:
+            parts = F.array_except(shingles, reference), F.array_except(reference, shingles)
+            return bind(F.array(*parts), lambda two: _difference(F.size(reference), two[0], two[1]))
+
+        def reduced(item: Column) -> Column:
+            is_reference = item["id"] == F.col("right")[0]["id"]
+            content = F.when(is_reference, _difference(F.size(reference), F.array(), F.array()))
+            content = content.otherwise(bind(_shingles(item["content"], similarity), as_difference))
+            return item.withField("content", content)
+
+        def links_to(right: Column) -> Column:
+            def links_of(item: Column) -> Column:
+                return _links(item, right, similarity.min_percent)
+
+            return F.flatten(F.transform(F.transform("left", reduced), links_of))
 
-        return F.transform(side, with_set)
+        return bind(F.transform("right", reduced), links_to)
 
-    def is_similar(one: Column, other: Column) -> Column:
-        def suffices(common: Column) -> Column:
-            both = (F.size(one) + F.size(other)).cast("long")
-            return (100 + percent) * common.cast("long") >= percent * both
+    reference = F.array_distinct(_shingles(F.col("right")[0]["content"], similarity))
+    return tiles.select(F.inline(bind(reference, links))).toDF("id", "other")
+
+
+def _difference(reference_size: Column, extra: Column, missing: Column) -> Column:
+    size = (reference_size + F.size(extra) - F.size(missing)).cast("long")
+    return F.struct(size.alias("size"), F.concat(extra, missing).alias("changes"))
+
+
+def _links(item: Column, others: Column, min_percent: int) -> Column:
+    def add_label(labels: Column, other: Column) -> Column:
+        is_new_link = (
+            (~F.col("is_mirrored") | (other["id"] > item["id"]))
+            & ~F.array_contains(labels, other["label"])
+            & F.arrays_overlap(item["keys"], other["keys"])
+            & _is_similar(item["content"], other["content"], min_percent)
+        )
+        return F.when(is_new_link, F.array_append(labels, other["label"])).otherwise(labels)
 
-        smaller = F.least(F.size(one), F.size(other))
-        return suffices(smaller) & suffices(F.size(F.array_intersect(one, other)))
+    labels = F.aggregate(others, F.array().cast("array<long>"), add_label)
+    return F.transform(labels, lambda label: F.struct(item["id"], label))
 
-    def links(right: Column) -> Column:
-        def links_of(item: Column) -> Column:
-            def add_label(labels: Column, other: Column) -> Column:
-                is_new_link = (
-                    (~F.col("is_mirrored") | (other["id"] > item["id"]))
-                    & ~F.array_contains(labels, other["label"])
-                    & F.arrays_overlap(item["keys"], other["keys"])
-                    & is_similar(item["content"], other["content"])
-                )
-                return F.when(is_new_link, F.array_append(labels, other["label"])).otherwise(labels)
 
-            labels = F.aggregate(right, F.array().cast("array<long>"), add_label)
-            return F.transform(labels, lambda label: F.struct(item["id"], label))
+def _is_similar(one: Column, other: Column, min_percent: int) -> Column:
+    """The Jaccard similarity of two sets with n elements together, d unshared, is (n-d) / (n+d)."""
+    changes = [F.size(one["changes"]), F.size(other["changes"])]
 
-        return F.flatten(F.transform(with_sets("left"), links_of))
+    def suffices(common_changes: Column) -> Column:
+        unshared = (sum(changes) - 2 * common_changes).cast("long")
+        return (100 + min_percent) * unshared <= (100 - min_percent) * (one["size"] + other["size"])
 
-    return tiles.select(F.inline(bind(with_sets("right"), links))).toDF("id", "other")
+    at_best = F.least(*changes)
+    return suffices(at_best) & suffices(F.size(F.array_intersect(one["changes"], other["changes"])))
 
 
 def _first_of_each_component(lines: DataFrame, roots: DataFrame) -> DataFrame:

@@ -3,15 +3,16 @@
 First every item is compared with its anchor, the most central item that it shares a key with. That
 settles a group of near copies of any size with one comparison per member. What is left is searched
 in full: items are packed into blocks of bounded size by anchor, and two blocks meet in a tile if
-their groups share a key. Only items that are already linked to one anchor skip each other, so the
-links connect exactly what comparing every two items with a common key would connect.
+their groups share a key. Only items already linked or compared skip each other, so the links
+connect exactly what comparing every two items with a common key would connect.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagewright.llm.expressions import bind
 from stagewright.operators.skew import splittable_join
 from stagewright.session import shuffle_partitions
 from stagewright.sources.scratch import Workspace
@@ -19,6 +20,8 @@ from stagewright.sources.scratch import Workspace
 BLOCK_BYTES = 1024 * 1024
 # Each item counts as this much more than it is, which also bounds the number of items in a block.
 _ITEM_BYTES = 4096
+# How an item stands to its anchor: it is the anchor, is linked to it, or is not similar enough.
+_ANCHOR, _SETTLED, _STRAY = range(3)
 
 
 def link_similar(
@@ -38,19 +41,26 @@ def link_similar(
     anchored = work.store(_with_anchors(items))
     first_links = work.store(search(_anchor_tiles(items, anchored, block_bytes)))
 
-    is_settled = F.isnotnull("other") | (F.col("id") == F.col("anchor"))
+    standing = (
+        F.when(F.col("id") == F.col("anchor"), _ANCHOR)
+        .when(F.isnotnull("other"), _SETTLED)
+        .otherwise(_STRAY)
+    )
     placed = work.store(
         anchored.join(first_links, "id", "left").select(
             "id",
             "bytes",
-            F.struct("anchor", is_settled.alias("is_settled")).alias("group"),
+            F.struct("anchor", standing.alias("standing")).alias("group"),
             F.coalesce("other", "id").alias("label"),
         )
     )
     meetings, found = work.store_counting(_groups_with_a_common_key(items, placed), all=F.lit(True))
     if not found["all"]:
         return first_links
-    return first_links.unionByName(search(_group_tiles(items, placed, meetings, block_bytes)))
+    involved = meetings.select(F.explode(F.array("group", "partner")).alias("group")).distinct()
+    placed = splittable_join(placed, involved, ["group"], "semi")
+    blocks = work.store(_blocks(items, placed, block_bytes))
+    return first_links.unionByName(search(_group_tiles(blocks, meetings)))
 
 
 def _with_anchors(items: DataFrame) -> DataFrame:
@@ -64,7 +74,7 @@ def _anchor_tiles(items: DataFrame, anchored: DataFrame, block_bytes: int) -> Da
     followers = anchored.where(F.col("id") != F.col("anchor")).select(
         "id", "bytes", F.col("anchor").alias("group"), F.col("id").alias("label")
     )
-    blocks = _blocks(items, followers, _block_counts(followers, block_bytes))
+    blocks = _blocks(items, followers, block_bytes)
     anchor = F.struct("id", F.col("id").alias("label"), "keys", "content")
     anchors = items.select(F.col("id").alias("group"), F.array(anchor).alias("right"))
     return splittable_join(blocks, anchors, ["group"], "inner").select(
@@ -73,42 +83,51 @@ def _anchor_tiles(items: DataFrame, anchored: DataFrame, block_bytes: int) -> Da
 
 
 def _groups_with_a_common_key(items: DataFrame, placed: DataFrame) -> DataFrame:
-    """Each `group` with a `partner` to be searched against; for an unsettled one, also itself."""
-    keys = items.join(placed, "id").select("group", F.explode("keys").alias("key")).distinct()
+    """Each `group` with a `partner` to be searched against, which for strays may be itself.
+
+    Under one anchor, only strays have comparisons left: with each other and with settled items.
+    """
+    postings = items.join(placed, "id").select("group", F.explode("keys").alias("key"))
+    keys = postings.groupBy("group", "key").count()
+    pairs = splittable_join(keys, keys.drop("count").toDF("partner", "key"), ["key"], "inner")
     group, partner = F.col("group"), F.col("partner")
-    pairs = splittable_join(keys, keys.toDF("partner", "key"), ["key"], "inner")
-    wanted = (group < partner) | ((group == partner) & ~group["is_settled"])
+    is_open = (partner["standing"] == _STRAY) & (
+        (group["standing"] == _SETTLED) | ((group == partner) & (F.col("count") > 1))
+    )
+    wanted = F.when(group["anchor"] == partner["anchor"], is_open).otherwise(group < partner)
     return pairs.where(wanted).select("group", "partner").distinct()
 
 
-def _group_tiles(
-    items: DataFrame, placed: DataFrame, meetings: DataFrame, block_bytes: int
-) -> DataFrame:
-    involved = meetings.select(F.explode(F.array("group", "partner")).alias("group")).distinct()
-    placed = splittable_join(placed, involved, ["group"], "semi")
-    counts = _block_counts(placed, block_bytes)
-    blocks = _blocks(items, placed, counts)
-    each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+def _group_tiles(blocks: DataFrame, meetings: DataFrame) -> DataFrame:
     left, right = ["group", "block"], ["partner", "partner_block"]
     tiles = (
-        meetings.join(counts.select("group", each_block).toDF(*left), "group")
-        .join(counts.select("group", each_block).toDF(*right), "partner")
+        meetings.join(blocks.select(left), "group")
+        .join(blocks.select(left).toDF(*right), "partner")
+        .where((F.col("group") != F.col("partner")) | (F.col("block") <= F.col("partner_block")))
         .join(blocks.toDF(*left, "left"), left)
         .join(blocks.toDF(*right, "right"), right)
+        .where(F.arrays_overlap(F.flatten("left.keys"), F.flatten("right.keys")))
+        .select(*left, *right, _sharing_a_key("left", "right"), _sharing_a_key("right", "left"))
     )
     # A tile's cost lies in its comparisons, so tiles are dealt out evenly however small they are.
-    dealt = tiles.repartition(shuffle_partitions(items.sparkSession), *left, *right)
+    dealt = tiles.repartition(shuffle_partitions(blocks.sparkSession), *left, *right)
     is_mirrored = (F.col("group") == F.col("partner")) & (F.col("block") == F.col("partner_block"))
     return dealt.select("left", "right", is_mirrored.alias("is_mirrored"))
 
 
-def _block_counts(placed: DataFrame, block_bytes: int) -> DataFrame:
-    blocks = F.ceil(F.sum(F.col("bytes") + _ITEM_BYTES) / block_bytes)
-    return placed.groupBy("group").agg(F.least(blocks, F.count("*")).alias("blocks"))
+def _sharing_a_key(side: str, other_side: str) -> Column:
+    """Those items of one side of a tile that have a key which occurs on the other."""
+
+    def having_any(keys: Column) -> Column:
+        return F.filter(side, lambda item: F.arrays_overlap(item["keys"], keys))
+
+    return bind(F.array_distinct(F.flatten(f"{other_side}.keys")), having_any).alias(side)
 
 
-def _blocks(items: DataFrame, placed: DataFrame, counts: DataFrame) -> DataFrame:
+def _blocks(items: DataFrame, placed: DataFrame, block_bytes: int) -> DataFrame:
     """The `members` of each `block` of each `group`."""
+    by_size = F.ceil(F.sum(F.col("bytes") + _ITEM_BYTES) / block_bytes)
+    counts = placed.groupBy("group").agg(F.least(by_size, F.count("*")).alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
     numbered = splittable_join(placed, counts, ["group"], "inner")
     return (
