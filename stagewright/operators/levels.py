@@ -5,9 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagewright.operators.joins import enrich, mark_in, matched
+from stagewright.operators.joins import enrich, matched
 from stagewright.operators.shaping import union_all
-from stagewright.sources.scratch import materialise
+from stagewright.sources.scratch import materialise, materialise_counting
 
 
 class Frontier(NamedTuple):
@@ -36,15 +36,17 @@ def label_levels(
     `top_level` stay unlabelled. `rows` is read several times, so pass a stored table.
     """
     open_links, first_level = frontier(rows, node, parent, label, base)
-    links = mark_in(open_links.distinct(), "node", first_level, "is_first")
-    links = materialise(links.where(F.isnotnull("node")))
-    # Each step goes on from the nodes that the one before reached, and from no earlier ones.
-    steps = [links.where("is_first").select("node")]
-    for _ in range(top_level - 1):
-        climbed = links.where(F.isnotnull("parent")).join(steps[-1], "node", "left_semi")
-        steps.append(climbed.select(F.col("parent").alias("node")).distinct())
+    links = open_links.where(F.isnotnull("parent"))
+    # Each step goes on from the stored nodes that the one before reached, and from no earlier ones.
+    steps = [materialise(first_level)]
+    while len(steps) < top_level:
+        climbed = links.join(steps[-1], "node", "left_semi").select(F.col("parent").alias("node"))
+        parents, found = materialise_counting(climbed.distinct(), parents=F.lit(True))
+        if not found["parents"]:
+            break
+        steps.append(parents)
     reached = union_all([nodes.withColumn("level", F.lit(n)) for n, nodes in enumerate(steps, 1)])
     levels = reached.groupBy("node").agg(F.min("level"))
-    found = enrich(rows, levels.toDF(node, "_level"), [node])
+    placed = enrich(rows, levels.toDF(node, "_level"), [node])
     height = F.concat(F.lit(prefix), F.col("_level").cast("string"))
-    return found.withColumn(label, F.coalesce(label, height)).drop("_level")
+    return placed.withColumn(label, F.coalesce(label, height)).drop("_level")
