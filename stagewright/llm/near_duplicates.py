@@ -43,7 +43,8 @@ def group_near_duplicates(
             .agg(F.min("doc").alias("doc"), F.first("signature").alias("signature"))
             .withColumn("id", F.monotonically_increasing_id())
         )
-        items = work.store(_with_content(_prefixes(sets, similarity.min_collisions), sets, texts))
+        prefixes = work.store(_prefixes(sets, similarity.min_collisions))
+        items = work.store(_with_content(prefixes, sets, texts))
         roots = component_roots(link_similar(items, search, work, block_bytes), work)
 
         labelled = sets.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
@@ -86,7 +87,7 @@ def _prefixes(sets: DataFrame, min_collisions: int) -> DataFrame:
 def _with_content(prefixes: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = prefixes.join(sets.select("id", "doc", "signature"), "id")
     return (
-        texts.join(wanted, "doc")
+        wanted.join(texts, "doc")
         .dropDuplicates(["doc"])
         .select(
             *prefixes.columns,
