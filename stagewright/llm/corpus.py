@@ -25,7 +25,7 @@ def beside_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     Packed like this, no input column can clash with a result. Repeated rows come out once.
     """
     rows = docs.select(document_key(), F.struct("*").alias("row"))
-    return rows.join(results.dropDuplicates(["doc"]), "doc").dropDuplicates(["doc"])
+    return results.dropDuplicates(["doc"]).join(rows, "doc").dropDuplicates(["doc"])
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
