@@ -20,7 +20,7 @@ from stagewright.sources.scratch import Workspace, materialise
 
 # Shingles are cut from this encoding, in which a position is found without reading up to it.
 _ENCODING, _CHARACTER_BYTES = "UTF-16LE", 2
-_SHINGLES_PER_ROW = 32
+_SHINGLES_PER_ROW = 24
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,8 @@ def _lines() -> Column:
 
 
 def _has_word(line: Column) -> Column:
-    return line.rlike(r"\S")
+    """Most lines show it by their first byte, which spares decoding them for the pattern."""
+    return (line >= "!") | line.rlike(r"\S")
 
 
 def _encoded(line: Column) -> Column:
@@ -142,13 +143,13 @@ def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         lines.select(*carried, _encoded(F.col("line")).alias("encoded"))
         .withColumn("last", _last_start(encoded, similarity))
         .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(stride))))
-        .withColumns(hashes)
+        .withColumns({name: F.shiftright(full, 32).cast("int") for name, full in hashes.items()})
     )
     masks = random.Random(0)
 
     def coordinate() -> Column:
         """Flipping the bits of a mask of its own puts the hashes in another order."""
-        mask = masks.getrandbits(64) - 2**63
+        mask = masks.getrandbits(32) - 2**31
         return F.min(F.least(*[F.col(name).bitwiseXOR(mask) for name in hashes]))
 
     bands = [
@@ -189,36 +190,43 @@ def _with_content(candidates: DataFrame, lines: DataFrame, texts: DataFrame) ->
 def _search(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The links in each tile, from a left line to each label with a similar line on the right.
 
-    A tile's lines are much alike, so each set is held as its difference from one of them. Two sets
-    differ in exactly the shingles in which these much smaller differences do.
+    A tile's lines are much alike, so each set is held as the shingles that it has `extra` to, and
+    is `missing` from, a reference set. Two sets differ in exactly the shingles in which these much
+    smaller parts do. The reference is the union of the first few right sets.
     """
+    reference = F.col("reference")
+    in_reference = F.least(F.ceil(F.size("right") / 8), F.lit(3)).cast("int")
 
-    def links(reference: Column) -> Column:
-        def as_difference(shingles: Column) -> Column:
-            parts = F.array_except(shingles, reference), F.array_except(reference, shingles)
-            return bind(F.array(*parts), lambda two: _difference(F.size(reference), two[0], two[1]))
+    def shingles_of(item: Column) -> Column:
+        return _shingles(item["content"], similarity)
 
-        def reduced(item: Column) -> Column:
-            is_reference = item["id"] == F.col("right")[0]["id"]
-            content = F.when(is_reference, _difference(F.size(reference), F.array(), F.array()))
-            content = content.otherwise(bind(_shingles(item["content"], similarity), as_difference))
-            return item.withField("content", content)
+    def parts(shingles: Column) -> Column:
+        return F.array(F.array_except(shingles, reference), F.array_except(reference, shingles))
 
-        def links_to(right: Column) -> Column:
-            def links_of(item: Column) -> Column:
-                return _links(item, right, similarity.min_percent)
+    def with_parts(item: Column, both: Column) -> Column:
+        size = (F.size(reference) + F.size(both[0]) - F.size(both[1])).cast("long")
+        content = F.struct(size.alias("size"), both[0].alias("extra"), both[1].alias("missing"))
+        return item.withField("content", content)
 
-            return F.flatten(F.transform(F.transform("left", reduced), links_of))
+    def reduced(item: Column, n: Column) -> Column:
+        no_parts = F.when((n == 0) & (in_reference == 1), F.array(F.array(), F.array()))
+        own_parts = no_parts.otherwise(bind(shingles_of(item), parts))
+        return bind(own_parts, lambda both: with_parts(item, both))
 
-        return bind(F.transform("right", reduced), links_to)
+    def links(item: Column) -> Column:
+        return _links(item, F.col("right"), similarity.min_percent)
 
-    reference = F.array_distinct(_shingles(F.col("right")[0]["content"], similarity))
-    return tiles.select(F.inline(bind(reference, links))).toDF("id", "other")
-
-
-def _difference(reference_size: Column, extra: Column, missing: Column) -> Column:
-    size = (reference_size + F.size(extra) - F.size(missing)).cast("long")
-    return F.struct(size.alias("size"), F.concat(extra, missing).alias("changes"))
+    first_sets = F.transform(F.slice("right", 1, in_reference), shingles_of)
+    # Left lines get rows of their own, since set operations are far quicker outside a lambda.
+    return (
+        tiles.withColumn("reference", F.array_distinct(F.flatten(first_sets)))
+        .withColumn("right", F.transform("right", reduced))
+        .withColumn("left", F.explode_outer("left"))
+        .withColumn("shingles", shingles_of(F.col("left")))
+        .withColumn("parts", parts(F.col("shingles")))
+        .select(F.inline(bind(with_parts(F.col("left"), F.col("parts")), links)))
+        .toDF("id", "other")
+    )
 
 
 def _links(item: Column, others: Column, min_percent: int) -> Column:
@@ -237,18 +245,26 @@ def _links(item: Column, others: Column, min_percent: int) -> Column:
 
 def _is_similar(one: Column, other: Column, min_percent: int) -> Column:
     """The Jaccard similarity of two sets with n elements together, d unshared, is (n-d) / (n+d)."""
-    changes = [F.size(one["changes"]), F.size(other["changes"])]
+    extra, missing = ((one[part], other[part]) for part in ("extra", "missing"))
 
-    def suffices(common_changes: Column) -> Column:
-        unshared = (sum(changes) - 2 * common_changes).cast("long")
+    def suffices(common: Column) -> Column:
+        unshared = (sum(map(F.size, extra + missing)) - 2 * common).cast("long")
         return (100 + min_percent) * unshared <= (100 - min_percent) * (one["size"] + other["size"])
 
-    at_best = F.least(*changes)
-    return suffices(at_best) & suffices(F.size(F.array_intersect(one["changes"], other["changes"])))
+    # Two upper bounds spare most pairs the intersections.
+    most_extra, most_missing = (F.least(*map(F.size, pair)) for pair in (extra, missing))
+    return (
+        suffices(most_extra + most_missing)
+        & (suffices(most_missing) | F.arrays_overlap(*extra))
+        & suffices(F.size(F.array_intersect(*extra)) + F.size(F.array_intersect(*missing)))
+    )
 
 
 def _first_of_each_component(lines: DataFrame, roots: DataFrame) -> DataFrame:
     """For each `doc`, the `line_numbers` that stay."""
-    components = lines.select("id", "place").join(roots, "id", "left")
-    firsts = components.groupBy(F.coalesce("root", "id")).agg(F.min("place").alias("place"))
+    members = roots.union(roots.select(F.col("root").alias("id"), "root").distinct())
+    places = lines.select("id", "place")
+    alone = places.join(members, "id", "left_anti").drop("id")
+    earliest = places.join(members, "id").groupBy("root").agg(F.min("place")).drop("root")
+    firsts = alone.union(earliest)
     return firsts.groupBy("place.doc").agg(F.collect_list("place.line_no").alias("line_numbers"))

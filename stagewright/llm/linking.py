@@ -91,8 +91,8 @@ def _groups_with_a_common_key(items: DataFrame, placed: DataFrame) -> DataFrame:
     keys = postings.groupBy("group", "key").count()
     pairs = splittable_join(keys, keys.drop("count").toDF("partner", "key"), ["key"], "inner")
     group, partner = F.col("group"), F.col("partner")
-    is_open = (partner["standing"] == _STRAY) & (
-        (group["standing"] == _SETTLED) | ((group == partner) & (F.col("count") > 1))
+    is_open = (group["standing"] == _STRAY) & (
+        (partner["standing"] == _SETTLED) | ((group == partner) & (F.col("count") > 1))
     )
     wanted = F.when(group["anchor"] == partner["anchor"], is_open).otherwise(group < partner)
     return pairs.where(wanted).select("group", "partner").distinct()
