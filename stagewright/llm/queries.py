@@ -1,6 +1,6 @@
 """The operators with their production settings, as reports on a folder of corpus tables.
 
-The folder holds `documents`, `labels`, `benchmark` and `pages`, each as `NAME.parquet`.
+The folder holds `documents`, `labels`, `benchmark`, `pages` and `embeddings`, as `NAME.parquet`.
 """
 
 import os
@@ -9,14 +9,18 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stagewright.llm.clustering import cluster_vectors, quantise
 from stagewright.llm.decontamination import find_contamination
 from stagewright.llm.line_duplicates import remove_duplicate_lines
 from stagewright.llm.minhash import Similarity
 from stagewright.llm.mixing import MixSettings, plan_mix
 from stagewright.llm.near_duplicates import group_near_duplicates
+from stagewright.llm.packing import pack_documents, sequence_pieces
+from stagewright.llm.prefix_trie import build_trie
 from stagewright.llm.quality_classifier import train_classifier
 from stagewright.llm.quality_rules import judge_quality
 from stagewright.llm.repeated_passages import remove_repeated_passages
+from stagewright.llm.text_encoder import TextEncoder
 from stagewright.llm.token_counts import Vocabulary, count_tokens
 from stagewright.llm.url_filters import ALLOW, BLOCK, index_rules, judge_urls
 from stagewright.llm.warc import PAGE_ID_FIELD, read_records, write_archives
@@ -36,6 +40,7 @@ URL_RULES = [
     ("com", "/de/", BLOCK),
 ]
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,6 +48,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Warehouse(spark, data_dir).read_as_stored(name)
 
 
+def tokenizer_file(name: str) -> str:
+    """The path of a file in the folder that the environment variable TOKENIZER_DIR names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"give the path of {name}, or set TOKENIZER_DIR to its folder")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def source_weight() -> Column:
     """`SOURCE_WEIGHTS`, repeating, for the sources by code point with null last."""
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
@@ -129,8 +141,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Every document's length in word pieces, by default those of a file in TOKENIZER_DIR."""
-    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return count_tokens(read_table(spark, data_dir, "documents"), Vocabulary.from_ranks(ranks_path))
+    vocabulary = Vocabulary.from_ranks(ranks_path or tokenizer_file(VOCABULARY_FILE))
+    return count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,3 +159,45 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's cluster among 16 after three rounds, and how tight these are."""
+    vectors = quantise(read_table(spark, data_dir, "embeddings"), dimensions=64, scale=64)
+    clustering = cluster_vectors(vectors)
+    components = F.concat_ws(",", F.col("centroid").cast("array<string>"))
+    clusters = clustering.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        clustering.clusters.select(F.sum("inertia")).scalar().alias("inertia"),
+        F.sha2(components, 256).alias("centroid_sha256"),
+    )
+    members = clustering.members.join(F.broadcast(clusters), "cluster")
+    return members.select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
+    encoder = TextEncoder(tokenizer_path or tokenizer_file(TOKENIZER_FILE))
+    sequences = pack_documents(read_table(spark, data_dir, "documents"), encoder)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return sequence_pieces(sequences).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def shared_openings(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Every node of the prefix trie of some conversations. A byte of text counts as a token."""
+    trie = build_trie(turns, conv_ids)
+    return trie.nodes.join(trie.end_digests(), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )

@@ -5,8 +5,10 @@ import zlib
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from stagewright.definitions import sql_definition
 from stagewright.llm import queries
@@ -18,10 +20,12 @@ def stored(data_dir, name, *columns):
     return tuples(pq.read_table(Path(data_dir, f"{name}.parquet"), columns=list(columns)))
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_groups", "url_verdicts", "benchmark_overlap"])
+@pytest.mark.parametrize(
+    "name", ["near_duplicate_groups", "url_verdicts", "benchmark_overlap", "embedding_clusters"]
+)
 def test_report_equals_its_sql_definition(spark, medium_dir, name):
     with duckdb.connect() as connection:
-        for table in ("documents", "pages", "benchmark"):
+        for table in ("documents", "pages", "benchmark", "embeddings"):
             connection.read_parquet(str(Path(medium_dir, f"{table}.parquet"))).create_view(table)
         expected = connection.sql(sql_definition(name)).to_arrow_table()
     actual = getattr(queries, name)(spark, medium_dir).toArrow()
@@ -57,3 +61,20 @@ def test_a_byte_level_vocabulary_knows_every_word(spark, small_dir):
     counts = queries.token_counts(spark, small_dir).collect()
     assert len(counts) == len(stored(small_dir, "documents", "doc_id"))
     assert all(row.n_unknown == 0 and row.n_tokens >= row.n_words for row in counts)
+
+
+def test_packed_pieces_have_the_checksums_of_their_documents_ids(spark, small_dir):
+    tokenizer, expected = Tokenizer.from_file(queries.tokenizer_file(queries.TOKENIZER_FILE)), []
+    for doc_id, text in stored(small_dir, "documents", "doc_id", "text"):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        pieces = {start: ids[start:][:1024] for start in range(0, len(ids), 1024)}
+        expected += [(doc_id, n, len(p), zlib.crc32(p), len(ids)) for n, p in pieces.items()]
+    pieces = queries.packed_pieces(spark, small_dir).toArrow()
+    assert_rows(pieces.drop_columns(["sequence_id", "offset"]), *expected)
+    assert sum(row[2] for row in expected) > 0.98 * 1024 * len(pieces["sequence_id"].unique())
+
+
+def test_a_missing_tokenizer_folder_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        queries.tokenizer_file(queries.TOKENIZER_FILE)
