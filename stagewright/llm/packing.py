@@ -105,8 +105,8 @@ def pack_documents(
         "sequence_id long, n_tokens long, ids binary, "
         f"pieces array<struct<doc_id: {doc_id}, {piece}>>"
     )
-    # Tokenising costs far more than moving a text, so small partitions are not to be merged.
-    dealt = _in_groups(docs, settings).repartition(shuffle_partitions(spark), "group")
+    # Tokenising costs far more than moving a text, so every task gets equally many groups.
+    dealt = _in_groups(docs, settings).repartitionById(shuffle_partitions(spark), "group")
     return dealt.groupBy("group").applyInArrow(pack_group, schema)
 
 
@@ -133,8 +133,9 @@ def _in_groups(docs: DataFrame, settings: PackSettings) -> DataFrame:
     rows = texts.withColumn("partition", F.spark_partition_id())
     salt = F.when(F.isnotnull("copies"), F.col("partition"))
     draw = F.xxhash64(F.lit(settings.seed), "doc", salt)
+    group = F.pmod(draw, F.lit(groups)).cast("int")
     return splittable_join(rows, repeated, ["doc"], "left").select(
-        "doc.doc_id", "text", draw.alias("draw"), F.pmod(draw, F.lit(groups)).alias("group")
+        "doc.doc_id", "text", draw.alias("draw"), group.alias("group")
     )
 
 

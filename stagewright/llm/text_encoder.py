@@ -2,10 +2,13 @@
 
 A byte-level tokenizer first splits a text by a fixed pattern and never merges across the parts.
 Texts are therefore cut into fragments where that pattern is sure to split, and the ids of each
-distinct fragment are remembered. Any other tokenizer is given whole texts.
+distinct fragment are remembered. A fragment that is a plain word needs no splitting, and goes straight
+to the tokenizer's model. Any other kind of tokenizer is given whole texts.
 """
 
+import codecs
 import json
+import re
 import string
 from array import array
 from functools import cached_property
@@ -25,6 +28,10 @@ _KIND_OF_BYTE = np.full(256, _UNSURE, np.uint8)
 _KIND_OF_BYTE[list(string.ascii_letters.encode())] = _LETTER
 _KIND_OF_BYTE[list((string.digits + string.punctuation).encode())] = _SIGN
 _KIND_OF_BYTE[list(b" \t\r\n")] = _WHITE
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]*")
+# A byte-level vocabulary spells visible bytes as in Latin-1, and the others from U+0100 on.
+_UNSEEN = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
+_SPELLING = "".join(chr(256 + _UNSEEN.index(n) if n in _UNSEEN else n) for n in range(256))
 
 
 class TextEncoder:
@@ -44,6 +51,7 @@ class TextEncoder:
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
+            and not any(map(_PLAIN_WORD.fullmatch, self._added_tokens))
         )
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -75,7 +83,7 @@ class TextEncoder:
         is_cut[bounds] = True
         if not self._may_cut:
             return is_cut
-        kinds = _KIND_OF_BYTE.take(data)
+        kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
         before, after = kinds[:-1], kinds[1:]
         white_ends = (before == _WHITE) & ((after == _LETTER) | (after == _SIGN)) & ~is_cut[1:-1]
         is_cut[1:-1] |= (before != _UNSURE) & (after > before)
@@ -88,12 +96,16 @@ class TextEncoder:
 
     def _ids_of(self, fragments: list[bytes]) -> list[bytes]:
         found = list(map(self._known.get, fragments))
-        missing = [n for n, ids in enumerate(found) if ids is None]
-        texts = [fragments[n].decode(errors="replace") for n in missing]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         has_room = len(self._known) < _MOST_REMEMBERED
-        for n, encoding in zip(missing, encodings):
-            found[n] = array("I", encoding.ids).tobytes()
+        merge_word, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        for n in [n for n, ids in enumerate(found) if ids is None]:
+            text = fragments[n].decode(errors="replace")
+            if self._may_cut and _PLAIN_WORD.fullmatch(text):
+                spelled, _ = codecs.charmap_decode(fragments[n], "strict", _SPELLING)
+                ids = [token.id for token in merge_word(spelled)]
+            else:
+                ids = encode(text, add_special_tokens=False).ids
+            found[n] = array("I", ids).tobytes()
             if has_room and len(fragments[n]) <= _LONGEST_REMEMBERED:
                 self._known[fragments[n]] = found[n]
         return found

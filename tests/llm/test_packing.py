@@ -64,6 +64,14 @@ def test_fragments_give_the_ids_of_whole_texts(name):
     check()
 
 
+def test_every_latin_character_is_encoded_as_in_a_whole_text(encoder):
+    plain = Tokenizer.from_file(tokenizer_file(TOKENIZER_FILE))
+    texts = [f"{chr(n)} wo{chr(n)}rd" for n in range(0x300)]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == [
+        encoding.ids for encoding in plain.encode_batch(texts)
+    ]
+
+
 def test_sequences_hold_every_id_once_without_gaps_and_with_little_padding(corpus, encoder, rows):
     sequences = pack_documents(corpus(rows).selectExpr("*", "0 AS draw"), encoder, SETTINGS)
     packed = sequences.collect()
