@@ -11,10 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagewright.operators.buckets import plain_join
 from stagewright.operators.dedupe import first_per_key, latest_per_key
 from stagewright.operators.rules import classify
 from stagewright.operators.shaping import union_all
 from stagewright.operators.skew import balanced_join, splittable_join
+from stagewright.sources.scratch import Workspace
 
 MATCH = "_match"
 
@@ -59,7 +61,7 @@ def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFra
 def shared_keys(stage: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys of both tables. If `incoming` is small, `stage` is only scanned."""
     arriving = incoming.select(*keys).distinct()
-    return stage.select(*keys).distinct().join(arriving, [*keys], "left_semi")
+    return plain_join(stage.select(*keys).distinct(), arriving, keys, "left_semi")
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,13 @@ class Routing:
         """The rows whose key is staged."""
         return matched(self.incoming, self.stage, self.keys)
 
+    def both(self) -> tuple[DataFrame, DataFrame]:
+        """The `new` and the `existing` rows, stored apart by a single pass over the incoming ones."""
+        staged = self.stage.select(*self.keys).distinct().withColumn(MATCH, F.lit(True))
+        routed = enrich(self.incoming, staged, self.keys, salt=True)
+        routed = Workspace(routed.sparkSession).store(routed, partition_by=MATCH)
+        return routed.where(F.isnull(MATCH)).drop(MATCH), routed.where(F.col(MATCH)).drop(MATCH)
+
 
 def mark_in(rows: DataFrame, column: str, values: DataFrame, out: str) -> DataFrame:
     """Set `out` to whether `column` occurs in a one-column frame; never null, never fans out."""

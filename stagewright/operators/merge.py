@@ -4,7 +4,8 @@ The rules are those of SQL's MERGE: a key with a null matches nothing, and targe
 removed or multiplied.
 
 A merge is a left join for the updates and an anti join for the inserts. Unlike one full outer
-join, these let Spark broadcast a small source, or split a key that dominates either side.
+join, these let Spark broadcast a small source, or split a key that dominates either side. A
+target that is marked with `Buckets` of some of the keys is not shuffled at all.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,6 +14,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagewright.operators.buckets import plain_join
 from stagewright.operators.dedupe import latest_per_key, one_per_key
 from stagewright.operators.filters import all_of, require_keys
 from stagewright.operators.joins import (
@@ -87,7 +89,7 @@ def merge(
         new_rows = unmatched(winners if is_reduced else source, known_keys, keys)
     elif is_reduced:
         # With one row per key on both sides there is nothing to split, and no further shuffle.
-        new_rows = winners.join(candidates.select(*keys).distinct(), [*keys], "left_anti")
+        new_rows = plain_join(winners, candidates.select(*keys).distinct(), keys, "left_anti")
     else:
         new_rows = unmatched(source, shared_keys(candidates, source, keys), keys)
     return updated.unionByName(conform(new_rows, target.schema))
@@ -213,10 +215,12 @@ def append_or_update(
 
     With `keep_staged`, the rows of known keys stay as they are.
     """
-    new_rows = Routing(source, target, keys).new()
+    routing = Routing(source, target, keys)
+    if keep_staged:
+        return target.unionByName(conform(routing.new(), target.schema))
+    new_rows, existing = routing.both()
     shared = [name for name in source.columns if name in target.columns and name not in keys]
-    # The update's own join picks out the existing rows, so they need not be routed first.
-    known = target if keep_staged else update_by_key(target, source, keys, shared, order)
+    known = update_by_key(target, existing, keys, shared, order)
     return known.unionByName(conform(new_rows, target.schema))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewright.functions.rendering import named_column
+from stagewright.operators.buckets import Buckets, plain_join
 from stagewright.operators.filters import all_of, require_keys
 from stagewright.session import shuffle_partitions
 
@@ -62,7 +63,10 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """`splittable_join`, or `salted_join` in a session that has turned adaptive splitting off.
 
-    Salting reads `left` several times, so pass a stored table.
+    Salting reads `left` several times, so pass a stored table. A bucketed side is left in place.
     """
+    if Buckets.of(left, keys) or Buckets.of(right, keys):
+        joined = plain_join(left, require_keys(right, keys), keys, how)
+        return joined.select(*map(named_column, dict.fromkeys([*left.columns, *joined.columns])))
     splits = all(left.sparkSession.conf.get(name).lower() == "true" for name in _SPLITTING_SETTINGS)
     return (splittable_join if splits else salted_join)(left, right, keys, how)

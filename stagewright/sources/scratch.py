@@ -50,12 +50,15 @@ class Workspace:
     def __exit__(self, *failure) -> None:
         self.discard(*self._folders)
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once, into a scratch table, and read them from there."""
+    def store(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Compute the rows once, into a scratch table, and read them from there.
+
+        A filter on the column `partition_by`, which comes last, reads only the rows that it keeps.
+        """
         folder = self._storage.create_temporary_folder(self._parent, "stagewright-")
         path = join_path(folder, "rows")
         with defaults(self._spark, WRITE_SETTINGS):
-            rows.write.parquet(path)
+            rows.write.parquet(path, partitionBy=partition_by)
         table = self._spark.read.schema(rows.schema).parquet(path)
         self._folders[table] = folder
         return table

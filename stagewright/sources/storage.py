@@ -23,6 +23,11 @@ class Storage:
         """The path with its scheme, independent of the working directory."""
         return self._files.makeQualified(self._path(path)).toString()
 
+    def uri_parts(self, path: str) -> tuple[str, str]:
+        """The file system, and the absolute path on it as a URI spells it."""
+        place = self._files.makeQualified(self._path(path)).toUri().getRawPath()
+        return self._files.getUri().toString(), place
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is at the path."""
         return self._files.exists(self._path(path))
@@ -44,6 +49,10 @@ class Storage:
         entries = self._files.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def data_files(self, folder: str) -> list[str]:
+        """The `names` that Spark would not pass over as markers or checksums."""
+        return [name for name in self.names(folder) if not name.startswith(("_", "."))]
+
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those matching a glob pattern."""
         matches = self._files.globStatus(self._path(pattern))
@@ -68,6 +77,10 @@ class Storage:
         if self.exists(path) or not self._files.rename(draft, self._path(path)):
             raise FileExistsError(f"{path} already exists")
 
+    def make_folder(self, path: str) -> None:
+        """Make a folder and its parents, unless they exist."""
+        self._files.mkdirs(self._path(path))
+
     def rename(self, path: str, new_path: str) -> None:
         """Move a file or folder to a path that is not in use."""
         if self.exists(new_path) or not self._files.rename(self._path(path), self._path(new_path)):
