@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagewright.operators.joins import enrich, unmatched
+from stagewright.sources.scratch import Workspace
+
 _LINES_PER_CHUNK = 2000
 
 
@@ -17,6 +20,32 @@ def is_decodable() -> Column:
     return F.is_valid_utf8(F.col("content").cast("string"))
 
 
+def split_decodable(parts: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The parts of the files that are valid UTF-8 throughout, and the `path` of each other file."""
+    failed = work.store(parts.where(~is_decodable().eqNullSafe(True)).select("path").distinct())
+    return unmatched(parts, failed, ["path"]), failed
+
+
+def with_headers(parts: DataFrame) -> DataFrame:
+    """Parts that are cut at line feeds as files of their own, each under its file's header.
+
+    `skipped_lines` counts the lines that stand between the header and the part in the whole file.
+    """
+    text, before = F.col("content").cast("string"), F.col("records_before")
+    headers = parts.where((before == 0) & ~F.col("is_last")).select(
+        "path", F.substring_index(text, "\n", 1).alias("header")
+    )
+    later = enrich(parts.where(before > 0), headers, ["path"])
+    # The line feed at a cut is put back, since a carriage return before it belongs to it.
+    content = F.concat_ws("\n", "header", text, F.when(~F.col("is_last"), ""))
+    return parts.where(before == 0).unionByName(later, allowMissingColumns=True).select(
+        "path",
+        "modified_ts",
+        F.greatest(before - 1, F.lit(0)).cast("int").alias("skipped_lines"),
+        content.cast("binary").alias("content"),
+    )
+
+
 def delimited_lines(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per non-empty line after the header of each decodable file.
 
@@ -28,8 +57,14 @@ def delimited_lines(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     split = files.where(is_decodable()).withColumn("lines", F.split(text, r"\r?\n"))
     names = F.transform(F.split(F.col("lines")[0], ","), _plain_name)
     positions = F.array(*[F.array_position("names", name).cast("int") - 1 for name in columns])
+    skipped = F.col("skipped_lines") if "skipped_lines" in files.columns else F.lit(0)
     headed = split.withColumn("names", names).select(
-        "path", "modified_ts", "lines", F.size("names").alias("width"), positions.alias("positions")
+        "path",
+        "modified_ts",
+        "lines",
+        skipped.alias("skipped"),
+        F.size("names").alias("width"),
+        positions.alias("positions"),
     )
     lines = _spread_lines(headed).where((F.col("line_no") > 1) & (F.col("line") != ""))
     well_formed = F.size("fields") == F.col("width")
@@ -40,7 +75,7 @@ def delimited_lines(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     return lines.withColumn("fields", F.split("line", ",")).select(
         "path",
         "modified_ts",
-        "line_no",
+        (F.col("line_no") + F.col("skipped")).alias("line_no"),
         well_formed.alias("well_formed"),
         *[field.alias(name) for field, name in zip(fields, columns)],
     )

@@ -1,9 +1,11 @@
 """Files as pages of text.
 
 A *document* is a row of `path`, an array `pages` and `error`; exactly one of the last two is null.
-A document is one file, so its pages always fit in the task that holds the file's bytes.
+A document is one file, so its pages always fit in the task that holds the file's bytes. Files
+of any size come as blocks, and give page rows at once.
 """
 
+import itertools
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -11,14 +13,20 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, IntegerType
 
 from stagewright.functions import pdf
+from stagewright.operators.blocks import align_blocks
+from stagewright.operators.delimited import split_decodable
 from stagewright.schemas import TEXT, schema_of
+from stagewright.sources.scratch import Workspace
 
 Extractor = Callable[[bytes], Sequence[str]]
 
 _DOCUMENT = schema_of(path=TEXT, pages=ArrayType(TEXT), error=TEXT)
+_PAGE = schema_of(path=TEXT, page_no=IntegerType(), text=TEXT, error=TEXT)
+_PAGES_PER_BATCH = 1000
+_NOT_UTF8 = "not_utf8"
 
 # The default extractor travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(pdf)
@@ -26,16 +34,7 @@ cloudpickle.register_pickle_by_value(pdf)
 
 def extract_pages(files: DataFrame, extractor: Extractor = pdf.plain_pdf_pages) -> DataFrame:
     """Documents made by `extractor` from each file's bytes; what it raises becomes the `error`."""
-    schema = to_arrow_schema(_DOCUMENT)
-
-    def read_document(path: str, content: bytes) -> dict:
-        try:
-            return {"path": path, "pages": list(extractor(content))}
-        except (ImportError, MemoryError):
-            # These are faults of the executor, and say nothing about the file.
-            raise
-        except Exception as problem:
-            return {"path": path, "error": f"{type(problem).__name__}: {problem}"}
+    schema, read_document = to_arrow_schema(_DOCUMENT), _document_reader(extractor)
 
     def read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -46,11 +45,48 @@ def extract_pages(files: DataFrame, extractor: Extractor = pdf.plain_pdf_pages)
     return files.select("path", "content").mapInArrow(read_documents, _DOCUMENT)
 
 
+def extract_page_rows(blocks: DataFrame, extractor: Extractor = pdf.plain_pdf_pages) -> DataFrame:
+    """The `page_rows` of `extract_pages`. A file is put together only in its extractor's memory."""
+    schema, read_document = to_arrow_schema(_PAGE), _document_reader(extractor)
+
+    def pages_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
+        for path, pieces in itertools.groupby(pairs, lambda pair: pair[0]):
+            document = read_document(path, b"".join(content for _, content in pieces))
+            if "error" in document:
+                yield document | {"page_no": 0}
+            for page_no, text in enumerate(document.get("pages", []), 1):
+                yield {"path": path, "page_no": page_no, "text": text}
+
+    def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages = pages_of(batches)
+        while batch := list(itertools.islice(pages, _PAGES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(batch, schema)
+
+    in_order = blocks.repartition("path").sortWithinPartitions("path", "offset")
+    return in_order.select("path", "content").mapInArrow(read_pages, _PAGE)
+
+
+def print_page_rows(blocks: DataFrame, work: Workspace) -> DataFrame:
+    """The `page_rows` of `split_print_files`, from stored blocks that many tasks work on at once.
+
+    Page numbers are carried over from a count of each block's form feeds. `first_page` is the
+    number of the first page that was cut from the same stretch of the file.
+    """
+    parts, undecodable = split_decodable(align_blocks(blocks, "\f", work), work)
+    first_page = (F.col("records_before") + 1).cast("int").alias("first_page")
+    texts = F.posexplode(F.split(F.col("content").cast(TEXT), "\f")).alias("index", "text")
+    pages = parts.select("path", first_page, texts).selectExpr(
+        "path", "first_page + index AS page_no", "text", "NULL AS error", "first_page"
+    )
+    return pages.union(undecodable.select("path", *map(F.lit, (0, None, _NOT_UTF8, 0))))
+
+
 def split_print_files(files: DataFrame) -> DataFrame:
     """Documents from UTF-8 files that have a form feed between pages; nothing is trimmed."""
     text = F.try_validate_utf8(F.col("content").cast("string"))
     decoded = files.select("path", text.alias("text"))
-    error = F.when(F.isnull("text"), "not_utf8")
+    error = F.when(F.isnull("text"), _NOT_UTF8)
     return decoded.select("path", F.split("text", "\f").alias("pages"), error.alias("error"))
 
 
@@ -61,8 +97,23 @@ def page_rows(documents: DataFrame) -> DataFrame:
     return pages.select("path", page_no.alias("page_no"), "text", "error")
 
 
-def assemble_pages(pages: DataFrame, separator: str = "") -> DataFrame:
-    """Each readable document's `text`: its pages in page order."""
+def assemble_pages(
+    pages: DataFrame, separator: str = "", keys: Sequence[str] = ("path",)
+) -> DataFrame:
+    """The `text` of each readable document, or of each stretch of it: its pages in page order."""
     in_order = F.sort_array(F.collect_list(F.struct("page_no", "text")))["text"]
     readable = pages.where(F.isnull("error"))
-    return readable.groupBy("path").agg(F.array_join(in_order, separator).alias("text"))
+    return readable.groupBy(*keys).agg(F.array_join(in_order, separator).alias("text"))
+
+
+def _document_reader(extractor: Extractor) -> Callable[[str, bytes], dict]:
+    def read_document(path: str, content: bytes) -> dict:
+        try:
+            return {"path": path, "pages": list(extractor(content))}
+        except (ImportError, MemoryError):
+            # These are faults of the executor, and say nothing about the file.
+            raise
+        except Exception as problem:
+            return {"path": path, "error": f"{type(problem).__name__}: {problem}"}
+
+    return read_document

@@ -5,6 +5,7 @@ landing folder must be taken whole. So tasks list and read the files themselves,
 that Arrow supports (a shared mount, `hdfs://`, `s3://`, `gs://`).
 
 Listing is separate from reading, so that jobs filter by path first and fetch only what they need.
+Files that may be too large for one value, and streams, are read as blocks instead.
 """
 
 import itertools
@@ -13,13 +14,14 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stagewright.operators.shaping import union_all
 from stagewright.schemas import FLAG, INPUT_SCHEMAS, TEXT, TIME, schema_of
 from stagewright.session import shuffle_partitions
+from stagewright.sources.folder_source import FolderTreeSource
 from stagewright.sources.scratch import materialise_counting
 
 _ENTRY = schema_of(path=TEXT, modified_ts=TIME, is_folder=FLAG)
@@ -33,7 +35,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     The tree is walked level by level, with the folders of a level spread over tasks.
     """
-    root = str(root) if ":/" in str(root) else os.path.abspath(root)
+    root = _absolute(root)
     folders = spark.range(1).select(F.lit("").alias("path"))
     levels = []
     while True:
@@ -74,6 +76,29 @@ def with_content(files: DataFrame, spread: bool = False) -> DataFrame:
     return dealt.mapInArrow(fetch, _FILE)
 
 
+def read_blocks(
+    spark: SparkSession, root: str, condition: Column | str = "true", **options: str | int
+) -> DataFrame:
+    """The blocks below `root` that meet a condition; `folder_source` describes the options."""
+    # Spark reads this when it plans a query, and refuses a source that could use it otherwise.
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    spark.dataSource.register(FolderTreeSource)
+    blocks = spark.read.load(_absolute(root), FolderTreeSource.name(), **options).where(condition)
+    # No later filter is pushed past this one, so the result is safe to use in any number of ways.
+    return blocks.where(F.spark_partition_id() >= 0)
+
+
+def stream_blocks(spark: SparkSession, root: str, journal: str, **options: str | int) -> DataFrame:
+    """`read_blocks` as a stream in which each path comes once, with all its blocks in one batch."""
+    spark.dataSource.register(FolderTreeSource)
+    reader = spark.readStream.options(journal=_absolute(journal), **options)
+    return reader.load(_absolute(root), FolderTreeSource.name())
+
+
+def _absolute(folder: str) -> str:
+    return str(folder) if ":/" in str(folder) else os.path.abspath(folder)
+
+
 def _entries(folders: DataFrame, root: str) -> DataFrame:
     """The files and folders that lie directly in each of `folders`."""
     schema = to_arrow_schema(_ENTRY)
