@@ -11,7 +11,8 @@ from stagewright.operators.filters import max_load_day, require_keys
 from stagewright.plans.merchants.rate_changes import latest_rate_changes
 from stagewright.plans.run import Run, Settings
 from stagewright.schemas import INPUT_SCHEMAS, MANAGERS, MERCHANT_KEY
-from stagewright.sources.databases import Database, JdbcDatabase
+from stagewright.sources.databases import Database
+from stagewright.sources.jdbc import JdbcDatabase
 from stagewright.sources.scratch import materialise
 
 
@@ -73,13 +74,13 @@ def database_status_sync(
     """Bring a relational table of merchants' rate-change dates up to today's accounts.
 
     Only the changes are sent: an 'insert' for a new merchant and an 'update' for a date that moves
-    forward, both stamped with the run time. Returns the table as read back, with each row's
-    `action`; the others are 'keep'. A second sync sends nothing, and one after a failure sends the
-    rest.
+    forward, both stamped with the run time. The database merges them range by range. Returns the
+    table as read back, with each row's `action`; the others are 'keep'. A second sync sends nothing,
+    and one after a failure sends the rest.
     """
     run = Run(spark, data_dir, settings)
     schema, changed = INPUT_SCHEMAS["stage_merchant_status"], "rate_change_date"
-    stored = database.read(spark, table, schema, slice_by=changed)
+    stored = database.read(spark, table, schema, slice_by="merchant_mid")
     stored = stored.select(*MERCHANT_KEY, F.struct(changed).alias("stored"))
     is_later = F.coalesce(F.col(changed) > F.col("stored")[changed], F.lit(True))
     action = F.when(F.isnull("stored"), "insert").when(is_later, "update").alias("action")
@@ -89,7 +90,7 @@ def database_status_sync(
         .select(*MERCHANT_KEY, changed, run.time.alias("update_ts"), action)
         .where(F.isnotnull("action"))
     )
-    database.upsert(changes.drop("action"), table, MERCHANT_KEY, [changed, "update_ts"])
-    synced = database.read(spark, table, schema, slice_by=changed)
+    database.merge(changes.drop("action"), table, MERCHANT_KEY, [changed, "update_ts"])
+    synced = database.read(spark, table, schema, slice_by="merchant_mid")
     actions = changes.select(*MERCHANT_KEY, "action")
     return synced.join(actions, [*MERCHANT_KEY], "left").fillna({"action": "keep"})

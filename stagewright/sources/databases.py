@@ -1,13 +1,13 @@
 """Relational databases, read and written by the executors over a bounded number of connections.
 
-`JdbcDatabase` works through Spark's JDBC source, and `Database` through any Python DB-API module.
-Either one both reads and upserts. Addresses and credentials always come from the caller.
+`Database` works through any Python DB-API module; `JdbcDatabase` has the same methods for Spark's
+JDBC source. Addresses and credentials always come from the caller.
 """
 
 import itertools
 import sqlite3
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import date, datetime
@@ -22,142 +22,19 @@ from pyspark.sql.types import StructType
 
 from stagewright.operators.shaping import conform
 from stagewright.schemas import BYTES, TEXT, TIME, schema_of
+from stagewright.sources.key_ranges import (
+    RANGE,
+    RANGE_ROWS,
+    in_key_ranges,
+    slice_conditions,
+    tile_starts_query,
+)
 from stagewright.sources.scratch import Workspace
 
 MAX_CONNECTIONS = 10
 BATCH_SIZE = 1000
 
 
-@dataclass(frozen=True)
-class JdbcDatabase:
-    """A database behind a JDBC URL; `properties` holds `user`, `password` and the like."""
-
-    url: str = field(repr=False)
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = MAX_CONNECTIONS
-
-    def read(
-        self,
-        spark: SparkSession,
-        table: str,
-        schema: StructType,
-        slice_by: str,
-        bounds: tuple[Any, Any] | None = None,
-    ) -> DataFrame:
-        """A whole table, in parallel ranges of a numeric or date column.
-
-        `bounds` only places the cuts: rows outside them, or with a null, go to the outer slices.
-        Spark cannot cut ranges of text, so by a text column the table is one slice.
-        """
-        # As text, a time arrives as the database shows it, whatever the zone of the JVM.
-        times = ", ".join(f"{column.name} STRING" for column in schema if column.dataType == TIME)
-        options = {"dbtable": table, "fetchsize": BATCH_SIZE, "customSchema": times}
-        if slice_by in schema.names and schema[slice_by].dataType == TEXT:
-            return conform(self._load(spark, options), schema)
-        lowest, highest = bounds or self._bounds(spark, table, slice_by)
-        if lowest is not None:
-            options |= {
-                "partitionColumn": slice_by,
-                "lowerBound": str(lowest),
-                "upperBound": str(highest),
-                "numPartitions": self.max_connections,
-            }
-        return conform(self._load(spark, options), schema)
-
-    def upsert(
-        self, rows: DataFrame, table: str, keys: Sequence[str], update_columns: Sequence[str]
-    ) -> int:
-        """Insert whole rows, one per key, or overwrite only `update_columns` where the key exists.
-
-        The executors fill a new staging table in batches. The database then applies it in one
-        transaction, so a failure changes nothing. Returns the number of rows sent.
-        """
-        spark, staging = rows.sparkSession, f"staged_{uuid.uuid4().hex[:20]}"
-        with Workspace(spark) as work:
-            rows, found = work.store_counting(rows, sent=F.lit(True))
-            if not found["sent"]:
-                return 0
-            target = self._quoted_columns(spark, table, rows.columns)
-            values = self._stage(rows, staging)
-        staged = self._quoted_columns(spark, staging, keys)
-        same_key = " AND ".join(f"s.{staged[key]} = {table}.{target[key]}" for key in keys)
-        of_row = f"FROM {staging} s WHERE {same_key}"
-        # DISTINCT removes the rows that a task has staged twice by being run again.
-        updates = [f"{target[c]} = (SELECT DISTINCT {values[c]} {of_row})" for c in update_columns]
-        update = f"UPDATE {table} SET {', '.join(updates)} WHERE EXISTS (SELECT 1 {of_row})"
-        insert = (
-            f"INSERT INTO {table} ({', '.join(target.values())}) "
-            f"SELECT DISTINCT {', '.join(values.values())} FROM {staging} s "
-            f"WHERE NOT EXISTS (SELECT 1 FROM {table} WHERE {same_key})"
-        )
-        try:
-            index = f"CREATE INDEX {staging}_k ON {staging} ({', '.join(staged.values())})"
-            self._transact(spark, [index])
-            self._transact(spark, [update, insert] if updates else [insert])
-        finally:
-            self._transact(spark, [f"DROP TABLE {staging}"])
-        return found["sent"]
-
-    def _stage(self, rows: DataFrame, staging: str) -> dict[str, str]:
-        """Write the rows as a new table, and return the SQL that reads each column from it as `s`.
-
-        Spark binds a null text as a large object, which some databases refuse for VARCHAR. So texts
-        are staged without nulls, each beside a flag.
-        """
-        spark = rows.sparkSession
-        quoted = self._dialect(spark).quoteIdentifier
-        values = {name: f"s.{quoted(name)}" for name in rows.columns}
-        # Spark's writer moves zone-free times into the JVM's zone; undo that in advance.
-        zone = F.lit(spark._jvm.java.time.ZoneId.systemDefault().getId())
-        types = []
-        for column in rows.schema:
-            name, flag = column.name, f"has_{column.name}"
-            if column.dataType == TIME:
-                rows = rows.withColumn(name, F.convert_timezone(zone, F.lit("UTC"), name))
-            elif column.dataType == TEXT:
-                longest = rows.select(F.max(F.octet_length(name))).first()[0]
-                types.append(f"`{name}` VARCHAR({longest or 1})")
-                rows = rows.withColumn(flag, F.isnotnull(name).cast("int")).fillna({name: ""})
-                values[name] = f"CASE WHEN s.{quoted(flag)} = 1 THEN {values[name]} END"
-        options = {"batchsize": BATCH_SIZE, "numPartitions": self.max_connections}
-        options |= {"createTableColumnTypes": ", ".join(types)} if types else {}
-        rows.write.options(**options).jdbc(self.url, staging, properties=dict(self.properties))
-        return values
-
-    def _transact(self, spark: SparkSession, statements: Sequence[str]) -> None:
-        properties = spark._jvm.java.util.Properties()
-        properties.putAll(dict(self.properties))
-        manager = spark._jvm.java.sql.DriverManager
-        with closing(manager.getConnection(self.url, properties)) as connection:
-            connection.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    connection.createStatement().execute(statement)
-                connection.commit()
-            finally:
-                connection.rollback()
-
-    def _quoted_columns(
-        self, spark: SparkSession, table: str, names: Sequence[str]
-    ) -> dict[str, str]:
-        """Columns as the database spells them, whatever the case of the given names."""
-        spellings = {name.lower(): name for name in self._load(spark, {"dbtable": table}).columns}
-        dialect = self._dialect(spark)
-        return {name: dialect.quoteIdentifier(spellings[name.lower()]) for name in names}
-
-    def _dialect(self, spark: SparkSession) -> Any:
-        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-
-    def _bounds(self, spark: SparkSession, table: str, slice_by: str) -> tuple[Any, Any]:
-        """The column's extremes, worked out by the database itself."""
-        column = self._quoted_columns(spark, table, [slice_by])[slice_by]
-        query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
-        return tuple(self._load(spark, {"query": query}).first())
-
-    def _load(self, spark: SparkSession, options: Mapping[str, Any]) -> DataFrame:
-        return spark.read.load(format="jdbc", url=self.url, **{**options, **self.properties})
-
-
 @dataclass(frozen=True)
 class Dialect:
     """How a database spells names, bound values and the conflict clause of an upsert."""
@@ -185,9 +62,12 @@ class Dialect:
         self, table: str, columns: Sequence[str], keys: Sequence[str], update_columns: Sequence[str]
     ) -> str:
         """A statement that inserts one row, or overwrites `update_columns` if its key exists."""
-        conflict = self.on_conflict.format(keys=self.names(keys))
+        return f"{self.insert(table, columns)} {self.or_update(keys, update_columns)}"
+
+    def or_update(self, keys: Sequence[str], update_columns: Sequence[str]) -> str:
+        """The clause that makes an insert overwrite `update_columns` where a key exists."""
         updates = ", ".join(self.assignment.format(self.name(name)) for name in update_columns)
-        return f"{self.insert(table, columns)} {conflict} {updates}"
+        return f"{self.on_conflict.format(keys=self.names(keys))} {updates}"
 
 
 MYSQL = Dialect("`", "%s", "ON DUPLICATE KEY UPDATE", "{0} = VALUES({0})")
@@ -203,6 +83,7 @@ class Database:
     dialect: Dialect
     max_connections: int = MAX_CONNECTIONS
     batch_size: int = BATCH_SIZE
+    range_rows: int = RANGE_ROWS
 
     @classmethod
     def sqlite(cls, path: str) -> "Database":
@@ -218,11 +99,7 @@ class Database:
 
     def execute(self, statement: str) -> tuple | None:
         """Run and commit one statement; return its first row, if it has any."""
-        with closing(self.connect()) as connection, closing(connection.cursor()) as cursor:
-            cursor.execute(statement)
-            row = cursor.fetchone() if cursor.description else None
-            connection.commit()
-            return row
+        return next(iter(self._all_rows(statement)), None)
 
     def upsert(
         self, rows: DataFrame, table: str, keys: Sequence[str], update_columns: Sequence[str]
@@ -234,6 +111,35 @@ class Database:
         """
         return self.send(rows, self.dialect.upsert(table, rows.columns, keys, update_columns))
 
+    def merge(
+        self, rows: DataFrame, table: str, keys: Sequence[str], update_columns: Sequence[str]
+    ) -> int:
+        """`upsert` by way of a staging table, so that the executors do not contend for its locks.
+
+        The database merges the staged rows in key order, with one statement and one transaction for
+        every `range_rows`. After a stop, merging again gives the same table.
+        """
+        staging, name = f"staged_{uuid.uuid4().hex[:20]}", self.dialect.name(table)
+        columns = self.dialect.names(rows.columns)
+        with Workspace(rows.sparkSession) as work:
+            numbered, ranges = in_key_ranges(rows, keys, self.range_rows, work)
+            if not ranges:
+                return 0
+            self.execute(f"CREATE TABLE {staging} AS SELECT {columns} FROM {name} WHERE 1 = 0")
+            try:
+                self.execute(f"ALTER TABLE {staging} ADD {RANGE} BIGINT")
+                self.send(numbered, self.dialect.insert(staging, numbered.columns))
+                self.execute(f"CREATE INDEX {staging}_r ON {staging} ({RANGE})")
+                for number in ranges:
+                    # DISTINCT removes the rows that a task has staged twice by being run again.
+                    self.execute(
+                        f"INSERT INTO {name} ({columns}) SELECT DISTINCT {columns} FROM {staging} "
+                        f"WHERE {RANGE} = {number} {self.dialect.or_update(keys, update_columns)}"
+                    )
+            finally:
+                self.execute(f"DROP TABLE {staging}")
+        return sum(ranges.values())
+
     def send(self, rows: DataFrame, statement: str) -> int:
         """Run a statement with each row bound to it, one transaction per batch."""
         connect, batch_size = self.connect, self.batch_size
@@ -275,24 +181,17 @@ class Database:
 
     def _slices(self, table: str, slice_by: str) -> list[tuple[str, tuple]]:
         """WHERE clauses, with their bound values, of which every row meets exactly one."""
-        cuts = self._cuts(table, slice_by)
-        if not cuts:
+        if self.max_connections == 1:
             return [("", ())]
-        column, value = self.dialect.name(slice_by), self.dialect.placeholder
-        between = f" WHERE {column} >= {value} AND {column} < {value}"
-        return [
-            (f" WHERE {column} < {value} OR {column} IS NULL", (cuts[0],)),
-            *((between, pair) for pair in itertools.pairwise(cuts)),
-            (f" WHERE {column} >= {value}", (cuts[-1],)),
-        ]
-
-    def _cuts(self, table: str, slice_by: str) -> list[Any]:
-        """Evenly spaced values of a column, in the database's own order."""
         column = self.dialect.name(slice_by)
-        source = f"FROM {self.dialect.name(table)} WHERE {column} IS NOT NULL"
-        (count,) = self.execute(f"SELECT COUNT(*) {source}")
-        offsets = {count * n // self.max_connections for n in range(self.max_connections)} - {0}
-        return [
-            self.execute(f"SELECT {column} {source} ORDER BY {column} LIMIT 1 OFFSET {offset}")[0]
-            for offset in sorted(offsets)
-        ]
+        query = tile_starts_query(self.dialect.name(table), column, self.max_connections - 1)
+        starts = [start for (start,) in self._all_rows(query)]
+        conditions = slice_conditions(column, starts, self.dialect.placeholder)
+        return [(f" WHERE {condition}", cuts) for condition, cuts in conditions]
+
+    def _all_rows(self, statement: str) -> Sequence[tuple]:
+        with closing(self.connect()) as connection, closing(connection.cursor()) as cursor:
+            cursor.execute(statement)
+            rows = cursor.fetchall() if cursor.description else []
+            connection.commit()
+            return rows
