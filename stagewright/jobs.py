@@ -27,6 +27,7 @@ from stagewright.plans.accounts.structure import (
 from stagewright.plans.documents.text import document_account_index, document_pages, document_text
 from stagewright.plans.documents.upload import folder_upload
 from stagewright.plans.exchange.extracts import query_source_extract, row_json_dump
+from stagewright.plans.exchange.scripts import sql_script_export
 from stagewright.plans.exchange.statements import (
     batched_export,
     dimension_refresh,
@@ -57,6 +58,7 @@ from stagewright.plans.fees.estimates import (
 from stagewright.plans.fees.files import fee_file_ingest, fee_files_to_stage
 from stagewright.plans.fees.loads import fee_catch_up_load, fee_incremental_load, first_staged_match
 from stagewright.plans.fees.repair import fee_stage_repair
+from stagewright.plans.fees.rollback import fee_load_rollback
 from stagewright.plans.fees.statements import account_fee_statements
 from stagewright.plans.merchants.performance import merchant_performance, top_chargeback_merchants
 from stagewright.plans.merchants.portfolios import manager_portfolio
@@ -69,6 +71,7 @@ from stagewright.plans.profit.history import pnl_history, pnl_restatements, pnl_
 from stagewright.plans.profit.reports import pnl_as_of, pnl_trailing_year
 from stagewright.plans.quality.audits import load_file_audit, table_key_audit
 from stagewright.plans.quality.errors import error_row_quarantine, validation_error_report
+from stagewright.plans.quality.profiles import warehouse_column_profile
 from stagewright.plans.rates.checks import service_rate_check
 from stagewright.plans.rates.pricing import interchange_rates, merchant_margin, pence_rates
 from stagewright.plans.rates.tariffs import missing_rates, rate_outlier_tagging, tariff_membership
@@ -76,6 +79,7 @@ from stagewright.plans.runs.daily import daily_curation_run
 from stagewright.plans.runs.rates import rates_curation_run
 from stagewright.streaming.deduplicate import stream_fee_deduplicate
 from stagewright.streaming.files import stream_file_ingest
+from stagewright.streaming.intake import stream_landing_intake
 from stagewright.streaming.merges import stream_fee_merge, stream_pnl_history, stream_rate_change
 from stagewright.streaming.monitors import stream_error_monitor, stream_load_sessions
 
@@ -105,6 +109,7 @@ _ALL = (
     dimension_refresh,
     batched_export,
     fee_change_export,
+    sql_script_export,
     fee_categorise,
     fee_category_backfill,
     fee_lookup_enrich,
@@ -127,6 +132,7 @@ _ALL = (
     fee_load_archive,
     first_staged_match,
     fee_stage_repair,
+    fee_load_rollback,
     account_fee_statements,
     merchant_performance,
     top_chargeback_merchants,
@@ -146,6 +152,7 @@ _ALL = (
     load_file_audit,
     validation_error_report,
     error_row_quarantine,
+    warehouse_column_profile,
     service_rate_check,
     interchange_rates,
     pence_rates,
@@ -157,6 +164,7 @@ _ALL = (
     rates_curation_run,
     stream_fee_deduplicate,
     stream_file_ingest,
+    stream_landing_intake,
     stream_fee_merge,
     stream_pnl_history,
     stream_rate_change,

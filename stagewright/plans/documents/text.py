@@ -1,6 +1,6 @@
 """The text of delivered statements, from PDFs and from print files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewright.functions.pdf import plain_pdf_pages
@@ -10,13 +10,26 @@ from stagewright.operators.pages import (
     assemble_pages,
     extract_pages,
     page_rows,
+    print_page_rows,
     split_print_files,
 )
 from stagewright.plans.run import TRIAL, Run, Settings
 from stagewright.schemas import ACCOUNT_KEY
 from stagewright.sources.folders import with_content
+from stagewright.sources.scratch import Workspace
 
 ACCOUNT_MENTION = r"(?i)\baccount\s+([0-9]{9})(?![0-9])"
+_PDF_PATH, _PRINT_PATH = r"(?i)\.pdf(?![\s\S])", r"(?i)\.txt(?![\s\S])"
+
+
+def is_pdf() -> Column:
+    """Whether a delivered file is named as a PDF, in any case."""
+    return F.col("path").rlike(_PDF_PATH)
+
+
+def is_print_file() -> Column:
+    """Whether a delivered file is named as a print file, in any case."""
+    return F.col("path").rlike(_PRINT_PATH)
 
 
 def document_text(
@@ -45,15 +58,20 @@ def document_text(
     return documents.drop("error").withColumn("bare_text", bare_text)
 
 
-def document_pages(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
-    """Split print files into `print_pages`, and write one text per readable file to `print_texts`.
+def document_pages(
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, path_prefix: str = ""
+) -> DataFrame:
+    """Split print files into `print_pages`, and write each readable file's text to `print_texts`.
 
-    A file that is not UTF-8 gives one row with an error, and does not stop the run.
+    A file that is not UTF-8 gives one row with an error, and does not stop the run. A file that is
+    larger than a block is read by several tasks, and its text is several rows, in the order of
+    `first_page`. With a `path_prefix`, other folders of the landing tree are not even listed.
     """
     run = Run(spark, data_dir, settings)
-    pages = run.save("print_pages", page_rows(_print_documents(run)))
-    run.save("print_texts", assemble_pages(pages), "json")
-    return pages
+    with Workspace(spark) as work:
+        pages = print_page_rows(work.store(run.landing_blocks(_PRINT_PATH, path_prefix)), work)
+        run.save("print_texts", assemble_pages(pages, keys=["path", "first_page"]), "json")
+        return run.save("print_pages", pages.drop("first_page"))
 
 
 def document_account_index(
@@ -86,12 +104,8 @@ def document_account_index(
 
 
 def _pdf_documents(run: Run, extractor: Extractor) -> DataFrame:
-    return extract_pages(with_content(_files_ending_in(run, ".pdf"), spread=True), extractor)
+    return extract_pages(with_content(run.landing_files().where(is_pdf()), spread=True), extractor)
 
 
 def _print_documents(run: Run) -> DataFrame:
-    return split_print_files(with_content(_files_ending_in(run, ".txt")))
-
-
-def _files_ending_in(run: Run, extension: str) -> DataFrame:
-    return run.landing_files().where(F.lower("path").endswith(extension))
+    return split_print_files(with_content(run.landing_files().where(is_print_file())))

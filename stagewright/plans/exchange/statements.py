@@ -1,7 +1,7 @@
 """Rows as upsert statements, for a database that is loaded by running SQL text.
 
-Values may hold line breaks, so statements are stored as JSON lines and always read back whole. The
-folder of a batched export holds the statements of its last run and no others.
+Values may hold line breaks, so statements are stored as JSON lines and always read back whole. With
+`as_scripts`, a batched export is `.sql` files instead. Its folder holds only its last run.
 """
 
 from datetime import date
@@ -16,6 +16,7 @@ from stagewright.operators.merge import staged_by
 from stagewright.plans.fees.loads import FEE_VALUES, last_merged_day, pending_fees
 from stagewright.plans.run import TRIAL, Run, Settings
 from stagewright.schemas import FEE_KEY, MANAGERS
+from stagewright.sources.exports import Export
 from stagewright.sources.scratch import materialise
 
 # The receiving tables, their columns, and the columns that an upsert overwrites.
@@ -60,12 +61,13 @@ def batched_export(
     settings: Settings = TRIAL,
     batch_size: int = 3,
     statement: UpsertStatement = MANAGER_UPSERT,
+    as_scripts: bool = False,
 ) -> DataFrame:
     """Write the managers to `manager_upserts`, one statement per batch; show each row's batch."""
     run = Run(spark, data_dir, settings)
     managers = run.read("raw_managers").select(*MANAGERS.names)
     batches = materialise(render_upserts(managers, MANAGERS.names, statement, batch_size))
-    run.export("manager_upserts", batches.drop("rows"))
+    _write(batches, run.export("manager_upserts"), as_scripts)
     rows = batches.select(F.inline("rows"), "batch_id", "statement")
     return rows.select("manager_id", "sql_tuple", "batch_id", "statement")
 
@@ -77,6 +79,7 @@ def fee_change_export(
     merged_through: date | None = None,
     batch_size: int = 1000,
     statement: UpsertStatement = FEE_UPSERT,
+    as_scripts: bool = False,
 ) -> DataFrame:
     """Write to `fee_upserts` only what the pending fee loads would really change in the stage."""
     run = Run(spark, data_dir, settings)
@@ -92,6 +95,13 @@ def fee_change_export(
     changes = materialise(changes.where(F.isnotnull("action")).drop("differs"))
 
     batches = materialise(render_upserts(changes, [*FEE_KEY, *FEE_VALUES], statement, batch_size))
-    run.export("fee_upserts", batches.drop("rows"))
+    _write(batches, run.export("fee_upserts"), as_scripts)
     rows = batches.select(F.inline("rows"), "batch_id")
     return rows.select(*FEE_KEY, "fee_value", "action", "sql_tuple", "batch_id")
+
+
+def _write(batches: DataFrame, export: Export, as_scripts: bool) -> None:
+    if as_scripts:
+        export.write_scripts(batches.select("statement"))
+    else:
+        export.write_json(batches.drop("rows"))

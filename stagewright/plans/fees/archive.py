@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewright.functions.totals import total
-from stagewright.operators.filters import is_complete
+from stagewright.operators.filters import is_complete, max_load_day
 from stagewright.plans.run import TRIAL, Run, Settings
 from stagewright.schemas import FEE_KEY, LOAD_DATE
 from stagewright.sources.archive import Archive
+from stagewright.sources.scratch import materialise
 
 
 def fee_load_archive(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
@@ -24,14 +25,14 @@ def fee_load_archive(spark: SparkSession, data_dir: str, settings: Settings = TR
 
 def archive_ledger(archive: Archive) -> DataFrame:
     """Per load day, the archived rows, those with a complete key, and their total."""
-    is_latest = F.coalesce(F.col(LOAD_DATE).isin(archive.days()[-1:]), F.lit(False))
-    return (
-        archive.table.read()
+    days = materialise(
+        archive.read()
         .groupBy(LOAD_DATE)
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(is_complete(FEE_KEY)).alias("keyed_rows"),
             total("fee_value").alias("fee_total"),
         )
-        .withColumn("is_latest", is_latest)
     )
+    is_latest = F.col(LOAD_DATE) == max_load_day(days, LOAD_DATE)
+    return days.withColumn("is_latest", F.coalesce(is_latest, F.lit(False)))

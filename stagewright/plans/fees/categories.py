@@ -71,7 +71,7 @@ def fee_categorise(
     stage.rewrite(
         lambda staged: append_or_update(staged, incoming, FEE_KEY, _NEWEST_ROW, keep_staged),
         run.id("fee_categorise"),
-        touching=incoming,
+        touching=incoming.select(*FEE_KEY),
     )
     return stage.read().select(*incoming.columns)
 
@@ -89,7 +89,7 @@ def fee_category_backfill(
     stage.rewrite(
         lambda staged: with_current_categories(staged, dimension),
         run.id("fee_category_backfill"),
-        touching=mark_stale(stage.read(), dimension).where("is_stale"),
+        touching=mark_stale(stage.read(), dimension).where("is_stale").select(*FEE_KEY),
     )
     return stage.read().drop(*LINEAGE)
 

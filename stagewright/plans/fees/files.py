@@ -21,6 +21,7 @@ FEE_FILE_COLUMNS = {
     "fee_id": (r"\A[0-9]{1,18}\z", WHOLE),
     "fee_value": (r"\A-?[0-9]{1,16}(\.[0-9]{1,2})?\z", MONEY),
 }
+FEE_FILE_PATH = r"\.csv(?![\s\S])"
 # Each line is stored with the number of the append that brought it.
 _INGEST = "ingest_no"
 _MERGED_INGEST = "last_merged_ingest"
@@ -28,7 +29,7 @@ _MERGED_INGEST = "last_merged_ingest"
 
 def is_fee_file() -> Column:
     """Whether a delivered file holds fee lines."""
-    return F.col("path").endswith(".csv")
+    return F.col("path").rlike(FEE_FILE_PATH)
 
 
 def parse_fee_files(files: DataFrame) -> DataFrame:
@@ -74,7 +75,9 @@ def fee_files_to_stage(spark: SparkSession, data_dir: str, settings: Settings =
     lines = _ingest(run)
     run.append("quarantined_fee_lines", run.unseen(error_rows(lines), "quarantined_fee_lines"))
 
-    is_unmerged = F.col(_INGEST) > int(stage.state().get(_MERGED_INGEST, 0))
+    # A named stage may be fed from several output folders, each of which numbers its own appends.
+    mark = _MERGED_INGEST + run.table("raw_fee_lines").identity()
+    is_unmerged = F.col(_INGEST) > int(stage.state().get(mark, 0))
     unmerged = clean_rows(lines).where(is_unmerged)
     if newest := unmerged.agg(F.max(_INGEST)).first()[0]:
         rivals = matched(clean_rows(lines), unmerged, FEE_KEY)
@@ -83,8 +86,8 @@ def fee_files_to_stage(spark: SparkSession, data_dir: str, settings: Settings =
         source = materialise(categorised(winners, run.read("fee_dimension")))
         stage.rewrite(
             lambda staged: merge_fees(staged, source, run.time, [*FEE_VALUES, "file_name"]),
-            touching=source,
-            state={_MERGED_INGEST: str(newest)},
+            touching=source.select(*FEE_KEY),
+            state={mark: str(newest)},
         )
     return stage.read().select(*FEE_KEY, *FEE_VALUES, "insert_ts", "update_ts", "file_name")
 

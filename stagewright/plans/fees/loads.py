@@ -25,8 +25,8 @@ FEE_VALUES = ("fee_value", *CATEGORIES)
 NEWEST_FEE = ("load_ts", "fee_value")
 # The load day up to which the stage of the sample warehouses is merged.
 TRIAL_MERGED_THROUGH = date(2024, 1, 26)
-
-_MERGED_THROUGH = "last_merged_day"
+# The name under which the stage stores that day.
+MERGED_THROUGH = "last_merged_day"
 
 
 def newest_fees(raw: DataFrame) -> DataFrame:
@@ -51,16 +51,21 @@ def merge_fees(
 def last_merged_day(run: Run, merged_through: date | None) -> date:
     """The day that `stage_fees` has stored, or else the caller's. Only a trial may lack both."""
     stage = run.published("stage_fees")
-    if stage and (stored := stage.state().get(_MERGED_THROUGH)):
+    if stage and (stored := stage.state().get(MERGED_THROUGH)):
         return date.fromisoformat(stored)
     if merged_through is None and (stage or run.settings.output_dir):
         raise ValueError("stage_fees has not stored its last merged day yet; give merged_through")
     return merged_through or TRIAL_MERGED_THROUGH
 
 
+def loaded_after(run: Run, day: date) -> DataFrame:
+    """The raw fee lines of all later load days."""
+    return run.read_recent("raw_fees", day + timedelta(days=1))
+
+
 def pending_fees(run: Run, merged_through: date) -> DataFrame:
     """The newest categorised line per key among the load days after `merged_through`."""
-    return categorised(newest_fees(_loaded_after(run, merged_through)), run.read("fee_dimension"))
+    return categorised(newest_fees(loaded_after(run, merged_through)), run.read("fee_dimension"))
 
 
 def fee_incremental_load(
@@ -88,7 +93,7 @@ def fee_incremental_load(
                 staged, source, FEE_KEY, FEE_VALUES, run.time, OnRepeat.SKIP, known
             )
 
-        stage.rewrite(report_and_merge, run_id, touching=source)
+        stage.rewrite(report_and_merge, run_id, touching=source.select(*FEE_KEY))
     return stage.read().drop(*LINEAGE)
 
 
@@ -110,14 +115,14 @@ def fee_catch_up_load(
     merged_through = last_merged_day(run, merged_through)
     day = F.col("load_ts").cast("date")
     is_over = day < settings.run_time.date()
-    later = _loaded_after(run, merged_through)
+    later = loaded_after(run, merged_through)
     lines, last_day = later.agg(F.count("*"), F.max(F.when(is_over, day))).first()
     if lines:
         pending = materialise(pending_fees(run, merged_through))
         stage.rewrite(
             lambda staged: merge_fees(staged, pending, run.time),
-            touching=pending,
-            state={_MERGED_THROUGH: (last_day or merged_through).isoformat()},
+            touching=pending.select(*FEE_KEY),
+            state={MERGED_THROUGH: (last_day or merged_through).isoformat()},
         )
     return stage.read().drop(*LINEAGE)
 
@@ -141,7 +146,3 @@ def first_staged_match(spark: SparkSession, data_dir: str, settings: Settings =
     outputs = run.table("routed_fees").create_if_missing(routed.schema, partition_by="route")
     outputs.overwrite(routed)
     return outputs.read()
-
-
-def _loaded_after(run: Run, day: date) -> DataFrame:
-    return run.read_recent("raw_fees", day + timedelta(days=1))

@@ -34,7 +34,7 @@ def pnl_history(spark: SparkSession, data_dir: str, settings: Settings = TRIAL)
             stage.rewrite(
                 lambda staged: upsert(staged, winners, PNL_KEY, ["value"], OnRepeat.NEVER),
                 run_id,
-                touching=winners,
+                touching=winners.select(*PNL_KEY),
             )
     return stage.read()
 

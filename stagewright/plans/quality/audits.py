@@ -2,16 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewright.functions.rendering import named_column
 from stagewright.functions.totals import count_or_zero
 from stagewright.operators.filters import error_rows, is_complete, require_keys
-from stagewright.operators.shaping import union_tagged
+from stagewright.operators.shaping import union_all, union_tagged
 from stagewright.plans.quality.errors import RAW_PREFIX, lineage_columns, raw_tables
 from stagewright.plans.run import TRIAL, Run, Settings
 from stagewright.schemas import ACCOUNT_KEY, FEE_KEY, LINEAGE, MERCHANT_KEY, PNL_KEY
+from stagewright.sources.scans import TABLE
 
 # The key that each merge target, and the dimension, is meant to have.
 TABLE_KEYS = {
@@ -44,9 +45,9 @@ def load_file_audit(
 
     A message's kind is the text before its colon, which the loader uses for the field at fault.
     """
-    tables = raw_tables(Run(spark, data_dir, settings), prefix)
-    figures = union_tagged({name: _file_figures(table) for name, table in tables.items()})
-    lineage = union_tagged({name: t.select(lineage_columns(t)) for name, t in tables.items()})
+    groups = [tables.rows for tables in raw_tables(Run(spark, data_dir, settings), prefix)]
+    figures = union_all([_file_figures(rows) for rows in groups])
+    lineage = union_all([rows.select(_table_name(), *lineage_columns(rows)) for rows in groups])
     kinds = (
         error_rows(lineage)
         .withColumn("message", F.explode(F.split("validation_errors", "; ")))
@@ -83,10 +84,14 @@ def _file_figures(table: DataFrame) -> DataFrame:
         F.min("load_ts").alias("_first"),
         F.max("load_ts").alias("_last"),
     )
-    return distinct_rows.groupBy("file_name").agg(
+    return distinct_rows.groupBy(_table_name(), "file_name").agg(
         F.sum("_copies").alias("row_count"),
         F.count("*").alias("distinct_rows"),
         F.sum("_errors").alias("error_rows"),
         F.min("_first").alias("first_load"),
         F.max("_last").alias("last_load"),
     )
+
+
+def _table_name() -> Column:
+    return F.col(TABLE).alias("table_name")

@@ -1,7 +1,7 @@
 """The rows that failed validation, across all tables of the raw layer.
 
 Tables are found by name prefix, whatever their columns. One without `validation_errors` has no bad
-rows.
+rows. Tables with the same columns share a scan, so a plan does not grow with their number.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,17 +10,21 @@ from pyspark.sql import functions as F
 from stagewright.functions.rendering import named_column, render_row
 from stagewright.operators.batching import join_strings
 from stagewright.operators.filters import error_rows
-from stagewright.operators.shaping import column_or_null, empty_frame, union_tagged
+from stagewright.operators.shaping import column_or_null, empty_frame, union_all
 from stagewright.plans.run import TRIAL, Run, Settings
 from stagewright.schemas import TEXT, TIME, schema_of
+from stagewright.sources.scans import TABLE, LikeTables, scan_like_tables
 
 RAW_PREFIX = "raw_"
 ROW_SEPARATOR = " | "
 
 
-def raw_tables(run: Run, prefix: str) -> dict[str, DataFrame]:
-    """The tables with the prefix; one empty stand-in if there are none, so results keep columns."""
-    return run.inputs.scan_tables(prefix) or {"": empty_frame(run.spark, schema_of(id=TEXT))}
+def raw_tables(run: Run, prefix: str) -> list[LikeTables]:
+    """The tables with the prefix; an empty group if there are none, so that results keep columns."""
+    if groups := scan_like_tables(run.inputs, prefix):
+        return groups
+    nothing = empty_frame(run.spark, schema_of(id=TEXT))
+    return [LikeTables([], nothing.schema, nothing.withColumn(TABLE, F.lit("")))]
 
 
 def lineage_columns(table: DataFrame) -> list[Column]:
@@ -74,19 +78,21 @@ def error_row_quarantine(
     `row_json` restores a bad row exactly. Every output is replaced, so a restart doubles nothing.
     """
     run = Run(spark, data_dir, settings)
-    tables = raw_tables(run, prefix)
-    for name in filter(None, tables):
-        passed = column_or_null(tables[name], "validation_errors", TEXT).isNull()
-        run.save(f"clean_{name}", tables[name].where(passed))
-    return run.save("error_rows", _bad_rows(tables))
+    for name, table in run.inputs.scan_tables(prefix).items():
+        passed = column_or_null(table, "validation_errors", TEXT).isNull()
+        run.save(f"clean_{name}", table.where(passed))
+    return run.save("error_rows", _bad_rows(raw_tables(run, prefix)))
 
 
-def _bad_rows(tables: dict[str, DataFrame]) -> DataFrame:
+def _bad_rows(groups: list[LikeTables]) -> DataFrame:
     """The bad rows of all tables in one shape, each with its whole self as `row_json`."""
 
-    def described(table: DataFrame) -> DataFrame:
-        record_id = named_column(table.columns[0]).cast(TEXT).alias("record_id")
-        row_json = render_row(table.columns).alias("row_json")
-        return error_rows(table.select(record_id, *lineage_columns(table), row_json))
+    def described(tables: LikeTables) -> DataFrame:
+        return tables.rows.select(
+            F.col(TABLE).alias("table_name"),
+            named_column(tables.schema.names[0]).cast(TEXT).alias("record_id"),
+            *lineage_columns(tables.rows),
+            render_row(tables.schema.names).alias("row_json"),
+        )
 
-    return union_tagged({name: described(table) for name, table in tables.items()})
+    return error_rows(union_all([described(tables) for tables in groups]))

@@ -1,21 +1,25 @@
 """What every job needs to know: where its tables are, and which run it belongs to."""
 
 import dataclasses
-import uuid
 from collections.abc import Mapping
 from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stagewright.functions.calendar import time_literal
+from stagewright.operators.blocks import as_blocks
 from stagewright.operators.joins import unmatched
 from stagewright.plans.targets import TARGETS
 from stagewright.schemas import INPUT_SCHEMAS
 from stagewright.sources.archive import Archive
-from stagewright.sources.catalog import NamedTable, open_warehouse
-from stagewright.sources.folders import list_files
+from stagewright.sources.catalog import open_warehouse
+from stagewright.sources.exports import Export
+from stagewright.sources.folder_source import BLOCK_BYTES
+from stagewright.sources.folders import list_files, read_blocks
+from stagewright.sources.named_tables import NamedTable
 from stagewright.sources.scratch import new_scratch_folder
 from stagewright.sources.storage import Storage, join_path
 from stagewright.sources.tables import MissingTableError, RunId, Table
@@ -38,6 +42,8 @@ class Settings:
         max_batch_bytes: the most bytes of files in one such batch, however large the backlog.
         named_targets: for some of `TARGETS`, the catalog table that jobs read and change instead.
         from_archive: take recent loads from the archive in `output_dir`, not from the raw table.
+        block_bytes: the most bytes of a file in `landing_dir` that one task reads, in the jobs that
+            split files.
     """
 
     output_dir: str | None
@@ -49,6 +55,7 @@ class Settings:
     max_batch_bytes: int = 64 * 1024**3
     named_targets: Mapping[str, str] = dataclasses.field(default_factory=dict)
     from_archive: bool = False
+    block_bytes: int = BLOCK_BYTES
 
     def __post_init__(self) -> None:
         if self.run_time.tzinfo is not None:
@@ -56,6 +63,10 @@ class Settings:
         if unknown := sorted(self.named_targets.keys() - TARGETS.keys()):
             raise ValueError(f"no job has the target {unknown[0]}")
 
+    def with_targets(self, **tables: str) -> "Settings":
+        """The same settings with further `named_targets`."""
+        return dataclasses.replace(self, named_targets={**self.named_targets, **tables})
+
 
 # What a job does when given no settings: a trial, on the day that the sample warehouses stand at.
 TRIAL = Settings(output_dir=None, run_time=datetime(2024, 2, 1))
@@ -103,7 +114,7 @@ class Run:
 
     def archive(self, name: str) -> Archive:
         """The archive of a raw table, which need not exist."""
-        return Archive(self.table(f"{name}_archive"))
+        return Archive(self.spark, join_path(self.output_dir, f"{name}_archive"), INPUT_SCHEMAS[name])
 
     def published(self, name: str) -> Table | NamedTable | None:
         """A named target, or a table that earlier runs have left in the output folder."""
@@ -119,13 +130,22 @@ class Run:
             return list_files(self.spark, self.settings.landing_dir)
         return self.read("landing_files")
 
+    def landing_blocks(self, path_pattern: str, path_prefix: str = "") -> DataFrame:
+        """The delivered files whose paths hold a regular expression and a prefix, as blocks."""
+        has_prefix = F.col("path").startswith(path_prefix)
+        if root := self.settings.landing_dir:
+            options = {"pathFilter": path_pattern, "blockBytes": self.settings.block_bytes}
+            return read_blocks(self.spark, root, has_prefix, **options)
+        files = self.read("landing_files")
+        return as_blocks(files.where(has_prefix & F.col("path").rlike(path_pattern)))
+
     def table(self, name: str) -> Table:
         """A table in the output folder, which need not exist."""
         return Table(self.spark, join_path(self.output_dir, name))
 
     def target(self, name: str) -> Table | NamedTable:
         """One of `TARGETS`. Outside a trial it must exist, so that a mistyped folder is noticed."""
-        if not self.settings.output_dir:
+        if not self.settings.output_dir or name in self.settings.named_targets:
             return self.create_target(name)
         if table := self.published(name):
             return table
@@ -135,7 +155,7 @@ class Run:
     def create_target(self, name: str) -> Table | NamedTable:
         """One of `TARGETS`, set up from its input table unless it exists."""
         if name in self.settings.named_targets:
-            return self.published(name)
+            return self.published(name).recover()
         target, table = TARGETS[name], self.table(name)
         if table.exists():
             return table
@@ -155,18 +175,9 @@ class Run:
         table.redefine(rows)
         return table.read()
 
-    def export(self, name: str, rows: DataFrame) -> None:
-        """Make a plain folder hold exactly these rows, as JSON lines, for a tool that walks it.
-
-        Its earlier content is not deleted, but kept under `_exports` for a retention job.
-        """
-        folder = join_path(self.output_dir, name)
-        draft = join_path(self.output_dir, "_exports", f"{name}-{uuid.uuid4().hex}")
-        rows.write.json(draft)
-        storage = Storage(self.spark, folder)
-        if storage.exists(folder):
-            storage.rename(folder, f"{draft}-replaced")
-        storage.rename(draft, folder)
+    def export(self, name: str) -> Export:
+        """A folder of plain files in the output folder, for other tools."""
+        return Export(self.spark, self.output_dir, name)
 
     def append(self, name: str, rows: DataFrame, run_id: RunId | None = None) -> DataFrame:
         """Add rows to a growing table, creating it on first use, and read the whole of it back."""

@@ -1,7 +1,5 @@
 """Curating roles, fees and profit in place, in tables that anyone can query by name."""
 
-import dataclasses
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +23,13 @@ def named_table_publish(
 ) -> DataFrame:
     """Replace the roles and merge the fees and profit in three existing catalog tables.
 
-    Each table changes in one step, and once per run time. Returns control totals per table and
-    account, of what a reader who knows only the names then sees.
+    Each table changes once per run time, and a partitioned one only in the months that its source
+    brings. Returns control totals per table and account, as a reader who knows only the names sees
+    them.
     """
     tables = {"account_roles": roles, "stage_fees": fees, "stage_pnl": pnl}
     named = {target: f"{namespace}.{table}" for target, table in tables.items()}
-    settings = dataclasses.replace(settings, named_targets={**settings.named_targets, **named})
+    settings = settings.with_targets(**named)
     # A missing table fails the run before any other one has changed.
     for target in named:
         Run(spark, data_dir, settings).target(target)

@@ -11,13 +11,6 @@ from stagewright.schemas import INPUT_SCHEMAS
 # The period is part of every fee and profit key, so a merge touches only the months in its source.
 BY_MONTH = f"IF(period RLIKE r'{PERIOD_PATTERN}', period, 'other')"
 
-HASH_PARTITIONS = 16
-
-
-def by_hash(column: str, partitions: int) -> str:
-    """A partitioning under which a change to a few values of `column` touches few partitions."""
-    return f"CAST(PMOD(XXHASH64({column}), {partitions}) AS STRING)"
-
 
 @dataclass(frozen=True)
 class Target:

@@ -1,33 +1,50 @@
 """A raw table's history divided by load day, so that daily work touches only its own days."""
 
+import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stagewright.schemas import LOAD_DATE
-from stagewright.sources.tables import Table
-
-_UNDATED = "undated"
+from stagewright.schemas import DAY, LOAD_DATE
+from stagewright.sources.storage import Storage, join_path
 
 
 class Archive:
-    """A table with all raw columns and `load_date`. Undated rows form a division of their own."""
+    """A plain Parquet folder, partitioned by `load_date`, which is null for undated rows.
 
-    def __init__(self, table: Table):
-        self.table = table
+    Any Spark session can read it, and prunes its partitions.
+    """
 
-    def store(self, rows: DataFrame) -> None:
-        """Replace, in one step, exactly the days for which there are rows. Repeats are kept."""
-        dated = rows.withColumn(LOAD_DATE, F.col("load_ts").cast("date"))
-        by_day = f"COALESCE(CAST({LOAD_DATE} AS STRING), '{_UNDATED}')"
-        self.table.create_if_missing(dated.schema, by_day).replace_partitions(dated)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = path
+        self._schema = StructType([*schema]).add(LOAD_DATE, DAY)
 
-    def days(self) -> list[date]:
-        """The archived days in order, found without reading a row."""
-        return [date.fromisoformat(day) for day in self.table.partitions() if day != _UNDATED]
+    def store(self, rows: DataFrame) -> None:
+        """Replace exactly the days for which there are rows. Repeats are kept.
+
+        This is a dynamic partition overwrite that deletes nothing: a replaced day may be the only
+        copy of a delivery, so it is kept under `_replaced`. After a stop, store the rows again.
+        """
+        storage, change = Storage(self.spark, self.path), uuid.uuid4().hex
+        draft, replaced = (join_path(self.path, name, change) for name in ("_drafts", "_replaced"))
+        dated = rows.withColumn(LOAD_DATE, F.col("load_ts").cast(DAY))
+        dated.hint("rebalance", LOAD_DATE).write.partitionBy(LOAD_DATE).parquet(draft)
+        for day in storage.data_files(draft):
+            if storage.exists(join_path(self.path, day)):
+                storage.make_folder(replaced)
+                storage.rename(join_path(self.path, day), join_path(replaced, day))
+            storage.rename(join_path(draft, day), join_path(self.path, day))
+
+    def read(self) -> DataFrame:
+        """All rows, with `load_date`."""
+        return self.spark.read.schema(self._schema).parquet(self.path)
 
     def read_recent(self, first_day: date | None = None) -> DataFrame:
         """The raw rows from `first_day` on, by default those of the latest day."""
-        days = [day for day in self.days() if day >= first_day] if first_day else self.days()[-1:]
-        return self.table.read([day.isoformat() for day in days]).drop(LOAD_DATE)
+        rows = self.read()
+        # Spark prunes partitions by a constant, which it finds without decoding a row.
+        first_day = first_day or rows.select(F.max(LOAD_DATE)).first()[0]
+        return rows.where(F.col(LOAD_DATE) >= F.lit(first_day)).drop(LOAD_DATE)

@@ -1,20 +1,14 @@
 """Tables of the session's catalog, such as a Hive metastore, as inputs and as sinks."""
 
 import json
-import uuid
-from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stagewright.operators.shaping import conform
 from stagewright.schemas import INPUT_SCHEMAS
-from stagewright.session import WRITE_SETTINGS, defaults
-from stagewright.sources.storage import Storage, join_path
-from stagewright.sources.tables import MissingTableError, RunId
 from stagewright.sources.warehouse import Warehouse
 
 CATALOG_PREFIX = "catalog:"
-_RECORD = "_published.json"
 
 
 class CatalogWarehouse(Warehouse):
@@ -27,96 +21,36 @@ class CatalogWarehouse(Warehouse):
 
     def path(self, name: str) -> str:
         """The folder of a table, from which targets start and streams read. It must be Parquet."""
-        return _parquet_details(self.spark, self._full_name(name))["location"]
+        details = describe_table(self.spark, self._full_name(name))
+        if not _is_parquet(details):
+            raise ValueError(f"{self._full_name(name)} is not stored as plain Parquet")
+        return details["location"]
+
+    def plain_path(self, name: str) -> str | None:
+        """The folder of an unpartitioned Parquet table."""
+        details = describe_table(self.spark, self._full_name(name))
+        is_plain = _is_parquet(details) and not details.get("partition_columns")
+        return details["location"] if is_plain else None
 
     def read_table(self, name: str) -> DataFrame:
         """A whole table, with its declared schema if it has one."""
         table = self.read_as_stored(name)
         return conform(table, INPUT_SCHEMAS[name]) if name in INPUT_SCHEMAS else table
 
-    def table_names(self, prefix: str = "") -> list[str]:
-        """The sorted names of the tables that start with `prefix`; case matters."""
-        tables = self.spark.catalog.listTables(self.namespace)
-        return sorted(t.name for t in tables if not t.isTemporary and t.name.startswith(prefix))
-
     def read_as_stored(self, name: str) -> DataFrame:
         """A whole table with the columns it really has, declared or not."""
+        # The session may remember the files from before another session's change.
+        self.spark.catalog.refreshTable(self._full_name(name))
         return self.spark.table(self._full_name(name))
 
+    def _all_names(self) -> list[str]:
+        tables = self.spark.sql("SHOW TABLES IN IDENTIFIER(?)", [self.namespace]).collect()
+        return sorted(table.tableName for table in tables if not table.isTemporary)
+
     def _full_name(self, name: str) -> str:
         return f"{self.namespace}.{name}"
 
 
-class NamedTable:
-    """An unpartitioned Parquet table of the catalog, as the target of a job.
-
-    Spark cannot overwrite a table that it is reading, and a stop would leave it half written. So a
-    change is written to a new folder, together with the record of applied runs, and the catalog is
-    then pointed there in one step. Readers need only the name. Earlier folders are left in place.
-    """
-
-    def __init__(self, spark: SparkSession, name: str):
-        if not spark.catalog.tableExists(name):
-            raise MissingTableError(f"the catalog has no table {name}")
-        self.spark = spark
-        self.name = name
-
-    def read(self) -> DataFrame:
-        """The rows that a plain query by name gives."""
-        return self.spark.table(self.name)
-
-    def state(self) -> dict[str, str]:
-        """The values that jobs have published together with the rows."""
-        return self._record()["state"]
-
-    def has_applied(self, run_id: RunId) -> bool:
-        """Whether the table already holds the change of this run."""
-        return run_id.is_in(self._record()["applied"])
-
-    def append(self, rows: DataFrame, run_id: RunId | None = None) -> None:
-        """Add rows, as one change."""
-        self.rewrite(lambda known: known.union(conform(rows, known.schema)), run_id)
-
-    def overwrite(self, rows: DataFrame, run_id: RunId | None = None) -> None:
-        """Replace all rows."""
-        self.rewrite(lambda _: rows, run_id)
-
-    def truncate(self) -> None:
-        """Remove all rows, keeping the schema."""
-        self.rewrite(lambda rows: rows.limit(0))
-
-    def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        run_id: RunId | None = None,
-        touching: DataFrame | None = None,
-        state: Mapping[str, str] | None = None,
-    ) -> None:
-        """As `Table.rewrite`. Without partitions, `touching` spares nothing."""
-        record = self._record()
-        if run_id and run_id.is_in(record["applied"]):
-            return
-        rows, folder = self.read(), join_path(record["versions"], uuid.uuid4().hex)
-        changed = conform(change(rows), rows.schema)
-        with defaults(changed.sparkSession, WRITE_SETTINGS):
-            changed.write.parquet(folder)
-        record["state"] |= state or {}
-        if run_id:
-            record["applied"] = run_id.added_to(record["applied"])
-        Storage(self.spark, folder).create_text(join_path(folder, _RECORD), json.dumps(record))
-        self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [self.name, folder])
-
-    def _record(self) -> dict:
-        details = _parquet_details(self.spark, self.name)
-        if details.get("partition_columns") or details.get("bucket_columns"):
-            raise ValueError(f"{self.name} is partitioned or bucketed, so cannot change at once")
-        location = details["location"].rstrip("/")
-        storage, path = Storage(self.spark, location), join_path(location, _RECORD)
-        if storage.exists(path):
-            return json.loads(storage.read_text(path))
-        return {"versions": f"{location}.versions", "applied": {}, "state": {}}
-
-
 def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
     """The warehouse in a folder, or in `catalog:NAMESPACE`."""
     kind = CatalogWarehouse if str(location).startswith(CATALOG_PREFIX) else Warehouse
@@ -128,9 +62,11 @@ def append_to_catalog(rows: DataFrame, table: str) -> None:
     conform(rows, rows.sparkSession.table(table).schema).write.insertInto(table)
 
 
-def _parquet_details(spark: SparkSession, table: str) -> dict:
+def describe_table(spark: SparkSession, table: str) -> dict:
+    """All that the catalog knows of a table, such as its location, layout and properties."""
     described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?) AS JSON", [table])
-    details = json.loads(described.first()[0])
-    if details.get("provider", "").lower() != "parquet":
-        raise ValueError(f"{table} is not stored as plain Parquet")
-    return details
+    return json.loads(described.collect()[0][0])
+
+
+def _is_parquet(details: dict) -> bool:
+    return details.get("provider", "").lower() == "parquet"

@@ -70,6 +70,7 @@ class _Version:
     folders: dict[str, str | None]
     applied: dict[str, list[str]]
     state: dict[str, str]
+    identity: str = ""
 
 
 class Table:
@@ -101,22 +102,18 @@ class Table:
         """
         if not self.exists():
             folders = {self._seed_folder(seed): None} if seed else {}
-            self._save(_Version(0, schema.jsonValue(), file_format, partition_by, folders, {}, {}))
+            layout = schema.jsonValue(), file_format, partition_by
+            self._save(_Version(0, *layout, folders, {}, {}, uuid.uuid4().hex))
         return self
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows as of now, or those of some partitions. Later changes do not affect them."""
+    def read(self) -> DataFrame:
+        """The rows as of now. Later changes do not affect them."""
         version = self._current()
-        if partitions is None:
-            return self._load(version, version.folders)
-        if version.partition_by is None:
-            raise ValueError(f"{self.path} is not partitioned")
-        folders = [f for f, held in version.folders.items() if held is None or held in partitions]
-        return self._load(version, folders).where(F.expr(version.partition_by).isin(*partitions))
+        return self._load(version, version.folders)
 
-    def partitions(self) -> list[str]:
-        """The sorted partitions that the table has written, found without reading a row."""
-        return sorted(set(self._current().folders.values()) - {None})
+    def identity(self) -> str:
+        """A text that no other table has, not even an earlier one at the same path."""
+        return self._current().identity
 
     def state(self) -> dict[str, str]:
         """The values that jobs have published together with the rows."""
@@ -142,16 +139,6 @@ class Table:
         """Replace all rows."""
         self.rewrite(lambda _: rows, run_id, state=state)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace exactly the partitions into which some of the rows fall."""
-        version = self._current()
-        if not version.partition_by or None in version.folders.values():
-            raise ValueError(f"{self.path} is not stored in partitions")
-        written = self._write(version, rows)
-        replaced = set(written.values())
-        kept = {folder: held for folder, held in version.folders.items() if held not in replaced}
-        self._publish(version, kept | written)
-
     def redefine(self, rows: DataFrame) -> None:
         """Replace all rows, and take over their columns as the table's schema."""
         version = dataclasses.replace(self._current(), schema=rows.schema.jsonValue())

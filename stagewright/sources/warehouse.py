@@ -1,10 +1,12 @@
 """The input side: a folder of Parquet tables, and SQL queries over them."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
@@ -15,6 +17,8 @@ from stagewright.schemas import INPUT_SCHEMAS, LOAD_DATE, WHOLE
 from stagewright.sources.storage import Storage, join_path
 
 _SUFFIX = ".parquet"
+# Finding a table's schema is a tiny job that mostly waits, so several are run at once.
+_OPENED_AT_ONCE = 16
 
 
 class SchemaMismatchError(ValueError):
@@ -32,6 +36,12 @@ class Warehouse:
         """Where a table lies."""
         return join_path(self.location, name + _SUFFIX)
 
+    def plain_path(self, name: str) -> str | None:
+        """Where a table lies, if it is just a Parquet file or the Parquet files in a folder."""
+        path = self.path(name)
+        is_more = Storage(self.spark, path).last_match(join_path(path, "{*=*,_spark_metadata}"))
+        return None if is_more else path
+
     def read_table(self, name: str) -> DataFrame:
         """A whole table, with its declared schema if it has one."""
         if name not in INPUT_SCHEMAS:
@@ -52,15 +62,18 @@ class Warehouse:
         first_day = first_day or stored.select(F.max(LOAD_DATE).cast("date")).first()[0]
         return conform(loaded_since(stored, first_day, LOAD_DATE), INPUT_SCHEMAS[name])
 
-    def table_names(self, prefix: str = "") -> list[str]:
-        """The sorted names of the tables that start with `prefix`; case matters."""
-        entries = Storage(self.spark, self.location).names(self.location)
-        names = [entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX)]
-        return [name for name in names if name.startswith(prefix)]
+    def table_names(self, prefixes: str | Sequence[str] = "") -> list[str]:
+        """The sorted names of the tables that start with one of the prefixes; case matters."""
+        prefixes = prefixes if isinstance(prefixes, str) else tuple(prefixes)
+        return [name for name in self._all_names() if name.startswith(prefixes)]
 
-    def scan_tables(self, prefix: str) -> dict[str, DataFrame]:
-        """Every table that starts with `prefix`, with all the columns it really has."""
-        return {name: self.read_as_stored(name) for name in self.table_names(prefix)}
+    def scan_tables(self, prefixes: str | Sequence[str]) -> dict[str, DataFrame]:
+        """Every table that starts with one of the prefixes, with all the columns it really has."""
+        names = self.table_names(prefixes)
+        with ThreadPoolExecutor(_OPENED_AT_ONCE) as pool:
+            read = inheritable_thread_target(self.spark)
+            opened = {name: pool.submit(read(self.read_as_stored), name) for name in names}
+        return {name: table.result() for name, table in opened.items()}
 
     def check_columns(self, names: Iterable[str]) -> None:
         """Fail unless the tables exist with every declared column and type.
@@ -86,6 +99,10 @@ class Warehouse:
         """A whole table with the columns it really has, declared or not."""
         return self.spark.read.parquet(self.path(name))
 
+    def _all_names(self) -> list[str]:
+        entries = Storage(self.spark, self.location).names(self.location)
+        return [entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX)]
+
 
 def read_query(
     spark: SparkSession,

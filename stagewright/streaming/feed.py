@@ -3,9 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stagewright.operators.blocks import as_blocks
 from stagewright.plans.run import Run
 from stagewright.session import defaults
+from stagewright.sources.folders import stream_blocks
 from stagewright.sources.scratch import Workspace
 from stagewright.sources.storage import Storage, join_path
 from stagewright.sources.tables import RunId
@@ -33,6 +36,7 @@ class Feed:
     def __init__(self, run: Run, job: str):
         self.run = run
         self.job = job
+        self._reads_tree = False
 
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream that takes up its present files in several batches.
@@ -44,12 +48,27 @@ class Feed:
         storage = Storage(spark, path)
         if not storage.is_folder(path):
             path = self._copy_as_folder(name, rows, storage.modified(path))
-        settings = self.run.settings
-        share = Storage(spark, path).size(path) // settings.backlog_batches + 1
-        batch_bytes = min(share, settings.max_batch_bytes)
-        reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
+        options = {"maxBytesPerTrigger": self._batch_bytes(path), "maxFileAge": _ANY_AGE}
+        reader = spark.readStream.options(**options)
         return reader.schema(rows.schema).parquet(path).select(rows.columns)
 
+    def landing_blocks(self, path_pattern: str = "", block_bytes: int | None = None) -> DataFrame:
+        """The arriving files whose paths hold a regular expression, as a stream of blocks."""
+        root = self.run.settings.landing_dir
+        if not root:
+            return as_blocks(self.stream("landing_files").where(F.col("path").rlike(path_pattern)))
+        self._reads_tree = True
+        journal = join_path(self.run.output_dir, "streams", self.job, "journal")
+        return stream_blocks(
+            self.run.spark,
+            root,
+            Storage(self.run.spark, journal).absolute(journal),
+            pathFilter=path_pattern,
+            blockBytes=block_bytes or self.run.settings.block_bytes,
+            maxBytesPerTrigger=self._batch_bytes(root),
+            follow="false",
+        )
+
     def consume(self, rows: DataFrame, handle: BatchHandler) -> None:
         """Pass every new row to `handle`, batch by batch, until the stream has caught up."""
         self._drain(rows, "append", handle)
@@ -65,6 +84,11 @@ class Feed:
 
         self._drain(aggregates, "update", store_and_handle)
 
+    def _batch_bytes(self, folder: str) -> int:
+        settings = self.run.settings
+        share = Storage(self.run.spark, folder).size(folder) // settings.backlog_batches + 1
+        return min(share, settings.max_batch_bytes)
+
     def _copy_as_folder(self, name: str, rows: DataFrame, modified: int) -> str:
         copy = self.run.table(f"streams/{self.job}/{name}").create_if_missing(rows.schema)
         original = {"modified": str(modified)}
@@ -83,10 +107,13 @@ class Feed:
             handle(batch, RunId(self.job, query_id, number))
 
         checkpoint = join_path(self.run.output_dir, "streams", self.job, "checkpoint")
-        writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(availableNow=True)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch)
+        # Under this trigger Spark would take only one batch from a Python source.
+        writer = writer if self._reads_tree else writer.trigger(availableNow=True)
         with defaults(self.run.spark, _STATE_ON_DISK):
             query = writer.start(checkpointLocation=checkpoint)
+        wait = query.processAllAvailable if self._reads_tree else query.awaitTermination
         try:
-            query.awaitTermination()
+            wait()
         finally:
             query.stop()

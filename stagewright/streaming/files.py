@@ -7,9 +7,8 @@ from stagewright.functions.totals import count_or_zero, money_or_zero, total
 from stagewright.operators.delimited import is_decodable
 from stagewright.operators.filters import clean_rows, error_rows
 from stagewright.operators.joins import enrich
-from stagewright.plans.fees.files import is_fee_file, parse_fee_files
+from stagewright.plans.fees.files import FEE_FILE_PATH, parse_fee_files
 from stagewright.plans.run import TRIAL, Run, Settings
-from stagewright.plans.targets import HASH_PARTITIONS, by_hash
 from stagewright.schemas import FLAG, MONEY_TOTAL, TEXT, TIME, WHOLE, schema_of
 from stagewright.sources.scratch import Workspace
 from stagewright.sources.tables import RunId
@@ -17,7 +16,6 @@ from stagewright.streaming.feed import Feed
 
 FILE_LEDGER = schema_of(
     path=TEXT,
-    copy_of=TEXT,
     decodable=FLAG,
     good_rows=WHOLE,
     bad_rows=WHOLE,
@@ -25,42 +23,42 @@ FILE_LEDGER = schema_of(
     modified_ts=TIME,
     sha256=TEXT,
 )
+# A digest needs the file as one value, and this is about the largest that Spark can hold.
+_WHOLE_FILE_BYTES = 2_000_000_000
 
 
-def stream_file_ingest(
-    spark: SparkSession,
-    data_dir: str,
-    settings: Settings = TRIAL,
-    partitions: int = HASH_PARTITIONS,
-) -> DataFrame:
+def stream_file_ingest(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
     """Load each arriving fee file once, and keep `fee_file_ledger`, which exposes resent copies.
 
     Good lines go to `streamed_fee_lines` and bad ones to `streamed_bad_lines`. The ledger is
-    written last, so a batch that is retried finds the same files to be new. It is created with so
-    many `partitions` of content digests, and a batch rewrites only those of the files it brings.
+    written last, so a batch that is retried finds the same files to be new. It is only appended to:
+    an original may arrive after its copies, so `copy_of` is worked out when it is read.
     """
-    if settings.landing_dir:
-        raise ValueError("this job follows landing_files; fee_file_ingest reads a folder tree")
     run = Run(spark, data_dir, settings)
-    ledger = run.table("fee_file_ledger")
-    ledger.create_if_missing(FILE_LEDGER, by_hash("sha256", partitions))
+    ledger = run.table("fee_file_ledger").create_if_missing(FILE_LEDGER)
+    too_large = F.raise_error(F.concat("path", F.lit(" is too large; use stream_landing_intake")))
 
     def load_batch(batch: DataFrame, batch_id: RunId) -> None:
-        files = batch.join(ledger.read().select("path"), "path", "left_anti")
+        whole = batch.where(F.when(F.col("offset") > 0, too_large).otherwise(True))
+        files = whole.join(ledger.read().select("path"), "path", "left_anti")
         with Workspace(batch.sparkSession) as work:
             lines = work.store(parse_fee_files(files))
             run.append("streamed_fee_lines", clean_rows(lines), batch_id)
             run.append("streamed_bad_lines", error_rows(lines), batch_id)
-            entries = work.store(_ledger_entries(files, lines))
-            ledger.rewrite(
-                lambda known: _with_originals(known.drop("copy_of").unionByName(entries)),
-                batch_id,
-                touching=entries,
-            )
+            ledger.append(_ledger_entries(files, lines), batch_id)
 
     feed = Feed(run, "stream_file_ingest")
-    feed.consume(feed.stream("landing_files").where(is_fee_file()), load_batch)
-    return ledger.read().drop("modified_ts", "sha256")
+    feed.consume(feed.landing_blocks(FEE_FILE_PATH, _WHOLE_FILE_BYTES), load_batch)
+    figures = ["decodable", "good_rows", "bad_rows", "fee_total"]
+    return with_originals(ledger.read()).select("path", "copy_of", *figures)
+
+
+def with_originals(entries: DataFrame) -> DataFrame:
+    """Ledger entries with `copy_of`: the earliest file with the same bytes, unless it is this."""
+    originals = entries.groupBy("sha256").agg(
+        F.min(F.struct("modified_ts", "path"))["path"].alias("copy_of")
+    )
+    return enrich(entries, originals, ["sha256"]).withColumn("copy_of", F.nullif("copy_of", "path"))
 
 
 def _ledger_entries(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -82,11 +80,3 @@ def _ledger_entries(files: DataFrame, lines: DataFrame) -> DataFrame:
         count_or_zero("bad").alias("bad_rows"),
         money_or_zero("amount").alias("fee_total"),
     )
-
-
-def _with_originals(entries: DataFrame) -> DataFrame:
-    """Set `copy_of` afresh, since an original may arrive after its copies."""
-    originals = entries.groupBy("sha256").agg(
-        F.min(F.struct("modified_ts", "path"))["path"].alias("copy_of")
-    )
-    return enrich(entries, originals, ["sha256"]).withColumn("copy_of", F.nullif("copy_of", "path"))

@@ -33,7 +33,9 @@ def stream_fee_merge(spark: SparkSession, data_dir: str, settings: Settings = TR
         lines = batch.where(usable)
         winners = categorised(newest_fees(lines), dimension)
         current.rewrite(
-            lambda fees: upsert_newer(fees, winners, FEE_KEY, NEWEST_FEE), batch_id, touching=lines
+            lambda fees: upsert_newer(fees, winners, FEE_KEY, NEWEST_FEE),
+            batch_id,
+            touching=lines.select(*FEE_KEY),
         )
 
     feed = Feed(run, "stream_fee_merge")

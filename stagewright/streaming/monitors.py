@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from stagewright.functions.calendar import clock_seconds, hour_start
 from stagewright.functions.totals import total
 from stagewright.operators.filters import require_keys
+from stagewright.operators.joins import enrich
 from stagewright.operators.merge import upsert
 from stagewright.operators.shaping import union_tagged
 from stagewright.plans.run import TRIAL, Run, Settings
-from stagewright.plans.targets import HASH_PARTITIONS, by_hash
 from stagewright.schemas import MONEY_TOTAL, TEXT, TIME, WHOLE, schema_of
+from stagewright.sources.scratch import Workspace
 from stagewright.sources.tables import RunId
 from stagewright.streaming.feed import Feed
 
@@ -20,6 +21,7 @@ WATCHED_TABLES = ("raw_fees", "raw_pnl")
 LOAD_SESSIONS = schema_of(
     file_name=TEXT, session_start=TIME, session_end=TIME, row_count=WHOLE, fee_total=MONEY_TOTAL
 )
+BY_START_MONTH = "LEFT(CAST(session_start AS STRING), 7)"
 
 
 def stream_error_monitor(
@@ -64,23 +66,24 @@ def stream_load_sessions(
     data_dir: str,
     settings: Settings = TRIAL,
     gap: timedelta = timedelta(minutes=30),
-    partitions: int = HASH_PARTITIONS,
 ) -> DataFrame:
     """Group each fee file's rows into `load_sessions`, exposing files loaded again or in pieces.
 
     A pause of more than `gap` starts a new session. A late row may extend a session or unite two,
-    which Spark's session windows allow only within a watermark. The table is created with so many
-    `partitions` of file names, and a batch rewrites only those of the names that it brings.
+    which Spark's session windows allow only within a watermark. The table is partitioned by the
+    month in which sessions start, and a batch rewrites only those in which it adds or changes one.
     """
     run = Run(spark, data_dir, settings)
-    sessions = run.table("load_sessions")
-    sessions.create_if_missing(LOAD_SESSIONS, by_hash("file_name", partitions))
+    sessions = run.table("load_sessions").create_if_missing(LOAD_SESSIONS, BY_START_MONTH)
 
     def merge_batch(batch: DataFrame, batch_id: RunId) -> None:
-        def with_batch(known: DataFrame) -> DataFrame:
-            return unite_sessions(known.unionByName(batch), gap)
-
-        sessions.rewrite(with_batch, batch_id, touching=batch)
+        with Workspace(batch.sparkSession) as work:
+            arrived = work.store(unite_sessions(batch, gap))
+            sessions.rewrite(
+                lambda known: unite_sessions(known.unionByName(arrived), gap),
+                batch_id,
+                touching=arrived.unionByName(_within_reach(sessions.read(), arrived, gap)),
+            )
 
     feed = Feed(run, "stream_load_sessions")
     single_rows = require_keys(feed.stream("raw_fees"), ["file_name", "load_ts"]).select(
@@ -114,3 +117,13 @@ def unite_sessions(sessions: DataFrame, gap: timedelta) -> DataFrame:
     marked = slots.withColumn("opens", F.col("session_start") > busy_until + F.lit(gap))
     numbered = marked.withColumn("session_no", F.count_if("opens").over(in_order))
     return numbered.groupBy("file_name", "session_no").agg(*combined).drop("session_no")
+
+
+def _within_reach(known: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
+    """The known sessions that lie within `gap` of the time over which their file's new rows came."""
+    spans = arrived.groupBy("file_name").agg(
+        (F.min("session_start") - F.lit(gap)).alias("earliest"),
+        (F.max("session_end") + F.lit(gap)).alias("latest"),
+    )
+    spanned = enrich(known, spans, ["file_name"])
+    return spanned.where("session_end >= earliest AND session_start <= latest").select(known.columns)
