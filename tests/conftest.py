@@ -2,6 +2,7 @@
 
 import dataclasses
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -65,6 +66,14 @@ def output_dir(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def namespace(spark):
+    """An empty namespace of the session's catalog."""
+    name = f"test_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name}")
+    return name
+
+
 @pytest.fixture
 def publishing(spark, output_dir):
     """Sets up the targets for an input folder, and gives settings that publish to them."""

@@ -66,7 +66,7 @@ def test_the_caller_may_supply_the_extractor(spark, awkward_dir):
 def test_print_texts_are_the_pages_without_separators(spark, awkward_dir, publishing, published):
     document_pages(spark, awkward_dir, publishing(awkward_dir))
     assert_rows(
-        published("print_texts").read(),
+        published("print_texts").read().drop("first_page"),
         ("print/one.txt", "\ufeffa\n b é"),
         ("print/[two] 100%.TXT", ""),
         ("print/letter.txt", "Account\n000000001"),

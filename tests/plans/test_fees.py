@@ -1,5 +1,6 @@
 import dataclasses
 from collections import Counter
+import re
 from datetime import date, datetime
 
 import pytest
@@ -20,7 +21,7 @@ from stagewright.plans.fees.statements import account_fee_statements
 from stagewright.plans.run import Run, StrictModeError
 from stagewright.schemas import FEE_KEY
 from tests.awkward_tables import FILES
-from tests.support import assert_rows, bag, duck, records, write_tree
+from tests.support import assert_rows, bag, duck, executed_plan, records, write_tree
 
 FEE = {"period": "2024-01", "fee_id": 8}
 MERGED_THROUGH = date(2024, 1, 26)
@@ -145,14 +146,17 @@ def test_merged_files_never_undo_a_later_correction(spark, warehouse, publishing
 
 
 def test_the_archive_replaces_only_the_days_brought_and_feeds_the_loads(
-    spark, warehouse, publishing, published
+    spark, warehouse, publishing, output_dir
 ):
+    def plain_read():
+        return spark.read.parquet(f"{output_dir}/raw_fees_archive")
+
     data = warehouse(
         raw_fees=raw(("A", "1", "2024-01-27"), ("B", "2", "2024-01-28"), ("C", "3", None))
     )
     settings = publishing(data, from_archive=True)
     fee_load_archive(spark, data, settings)
-    before = set(published("raw_fees_archive").folders())
+    before = set(plain_read().inputFiles())
 
     warehouse(raw_fees=raw(("B", "4", "2024-01-28 23:59:59"), (None, "1", "2024-01-28")))
     assert_rows(
@@ -161,9 +165,10 @@ def test_the_archive_replaces_only_the_days_brought_and_feeds_the_loads(
         ("2024-01-28", 2, 1, "5.00", True),
         (None, 1, 1, "3.00", False),
     )
-    assert len(before & set(published("raw_fees_archive").folders())) == 2
-    (latest,) = Run(spark, data, settings).read_recent("raw_fees").inputFiles()
-    assert "2024-01-28" in latest
+    assert len(before & set(plain_read().inputFiles())) == 2
+    latest = Run(spark, data, settings).read_recent("raw_fees")
+    for rows in (latest, plain_read().where("load_date >= '2024-01-28'")):
+        assert re.search(r"PartitionFilters: \[[^]]*>= 2024-01-28", executed_plan(rows))
 
     warehouse()
     assert_rows(fee_incremental_load(spark, data, settings).select("fee_value"), ("4.00",))

@@ -8,9 +8,9 @@ from stagewright.jobs import JOBS
 from stagewright.plans.run import TRIAL
 from stagewright.plans.runs.named import named_table_publish
 from stagewright.sources.catalog import append_to_catalog, open_warehouse
-from stagewright.sources.storage import Storage
+from stagewright.sources.named_tables import NamedTable
 from stagewright.sources.tables import MissingTableError
-from tests.support import assert_rows, bag, duck
+from tests.support import assert_rows, bag, duck, stop_at_call
 
 
 @pytest.fixture(scope="module")
@@ -42,12 +42,11 @@ def test_appending_needs_the_table_and_matches_columns_by_name(spark, frame, nam
         assert_rows(spark.table("acquirer.results"), *[(None, 1)] * copies)
 
 
-def test_a_named_target_changes_in_one_step_and_once(spark, awkward_dir, namespace, monkeypatch):
+def test_a_named_target_changes_in_one_step_and_once(spark, awkward_dir, namespace):
     spark.table("acquirer.stage_pnl").write.saveAsTable("acquirer.profit")
     before = bag(spark.table("acquirer.profit"))
     settings = dataclasses.replace(TRIAL, named_targets={"stage_pnl": "acquirer.profit"})
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Storage, "create_text", lambda *_: 1 / 0)
+    with stop_at_call(NamedTable, "_commit", 1):
         JOBS["pnl_history"](spark, namespace, settings)
     assert bag(spark.table("acquirer.profit")) == before
 

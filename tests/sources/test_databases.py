@@ -1,5 +1,6 @@
 """Both databases are embedded: SQLite in a file, and Derby in the session's own JVM."""
 
+import dataclasses
 import itertools
 import os
 import sqlite3
@@ -8,11 +9,14 @@ from contextlib import closing
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from stagewright.plans.exchange.relational import database_status_sync
 from stagewright.plans.run import TRIAL
-from stagewright.sources.databases import MYSQL, POSTGRESQL, SQLITE, Database, JdbcDatabase
-from tests.support import assert_rows, records
+from stagewright.sources.databases import MYSQL, POSTGRESQL, SQLITE, Database
+from stagewright.sources.jdbc import JdbcDatabase, MergeStatement
+from tests.support import assert_rows, records, stop_at_call
 
 PEOPLE = "id STRING, name STRING, team STRING"
 STATUS = "id STRING, changed DATE, seen TIMESTAMP_NTZ"
@@ -179,6 +183,75 @@ def test_one_jdbc_address_serves_a_whole_status_sync(spark, warehouse, derby_url
     assert_rows(again.select("action"), *[("keep",)] * 3)
 
 
+@pytest.fixture(params=["jdbc", "db_api"])
+def either(request, spark):
+    """A database of either kind with an empty `people` table, and how to spot its merges."""
+    if request.param == "db_api":
+        return request.getfixturevalue("database"), "execute", "INSERT INTO"
+    database = JdbcDatabase(request.getfixturevalue("derby_url"))
+    columns = "id VARCHAR(20), name VARCHAR(20), team VARCHAR(20)"
+    database._execute(spark, f"CREATE TABLE people ({columns})")
+    return database, "_execute", "MERGE INTO"
+
+
+def test_a_text_key_gives_even_slices_and_nulls_are_read_once(spark, frame, either):
+    database = dataclasses.replace(either[0], max_connections=6)
+    ids = [f"{start}{n:03d}" for start in ("", "O'N ", "a%s", "Z", "é") for n in range(60)]
+    rows = [(key, "n", "t") for key in [*ids, "", "back\\slash"]]
+    rows += [(None, "first", None), (None, "second", None)]
+    database.upsert(frame(PEOPLE, *rows), "people", ["id"], ["name"])
+
+    stored = database.read(spark, "people", frame(PEOPLE).schema, slice_by="id")
+    assert_rows(stored, *rows)
+    sizes = sorted(row["count"] for row in stored.groupBy(F.spark_partition_id()).count().collect())
+    assert sizes == pytest.approx([2, 60, 60, 60, 60, 60], abs=2)
+    alone = dataclasses.replace(database, max_connections=1)
+    assert_rows(alone.read(spark, "people", stored.schema, slice_by="id"), *rows)
+
+
+def test_a_merge_commits_range_by_range_and_restarts_to_the_same_table(spark, frame, either):
+    database, method, opening = either
+    database, merges = dataclasses.replace(database, range_rows=10), []
+    old = [(f"{n:02d}", "old", "kept") for n in range(0, 40, 2)]
+    database.merge(frame(PEOPLE, *old), "people", ["id"], ["name"])
+    rows = frame(PEOPLE, *[(f"{n:02d}", None, "new") for n in reversed(range(35))])
+    merged = [(f"{n:02d}", None, "new" if n % 2 else "kept") for n in range(35)]
+
+    def is_merge(*arguments):
+        merges.extend([arguments[-1]] * arguments[-1].startswith(opening))
+        return arguments[-1].startswith(opening)
+
+    with stop_at_call(type(database), method, 3, is_merge):
+        database.merge(rows, "people", ["id"], ["name"])
+    assert len(set(merges)) == 3
+    assert_rows(database.read(spark, "people", rows.schema, "id"), *merged[:20], *old[10:])
+    assert database.merge(rows, "people", ["id"], ["name"]) == 35
+    assert_rows(database.read(spark, "people", rows.schema, "id"), *merged, *old[18:])
+
+
+def test_rows_that_a_retried_task_staged_twice_are_merged_once(spark, frame, derby_url, monkeypatch):
+    write, database = DataFrameWriter.jdbc, JdbcDatabase(derby_url)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *call: [write(*call), write(*call)])
+    rows = [("mid", "2000-01-01", None), ("new", None, None)]
+    database.merge(frame(STATUS, *rows), "status", ["id"], ["changed"])
+    stored = database.read(spark, "status", frame(STATUS).schema, "id")
+    assert_rows(stored, *rows, *[row for row in STATUS_ROWS if row[0] != "mid"])
+    own_tables = "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"
+    assert database._execute(spark, own_tables) == ["STATUS"]
+
+
+def test_each_product_gets_its_own_spelling_of_a_merge():
+    statement = MergeStatement("fees", "staged", {"k": "s.k", "v": "s.v"}, ["k"], ["v"])
+    assert statement.render("postgresql", "s.r = 1") == (
+        "MERGE INTO fees t USING (SELECT * FROM staged s WHERE s.r = 1) s ON (t.k = s.k) "
+        "WHEN MATCHED THEN UPDATE SET v = s.v WHEN NOT MATCHED THEN INSERT (k, v) VALUES (s.k, s.v)"
+    )
+    assert statement.render("mysql", "s.r = 1") == (
+        "INSERT INTO fees (k, v) SELECT s.k, s.v FROM staged s WHERE s.r = 1 "
+        "ON DUPLICATE KEY UPDATE fees.v = s.v"
+    )
+
+
 def test_credentials_are_not_shown():
     # The password is made up for the test.
     assert "letmein" not in repr(

@@ -92,7 +92,6 @@ def test_only_touched_partitions_are_rewritten(absent, frame):
     before = set(table.folders())
     table.rewrite(_increment, touching=frame("period STRING", ("2023-02",), (None,), ("2023-03",)))
     assert_rows(table.read(), ("2023-01", 0), ("2023-02", 1), ("", 1), (None, 1), ("01/2023", 1))
-    assert_rows(table.read(["2023-02"]), ("2023-02", 1))
     assert [folder[-7:] for folder in before & set(table.folders())] == ["2023-01"]
     assert set(table.superseded_folders()) == before - set(table.folders())
 

@@ -151,19 +151,24 @@ def test_sessions_do_not_depend_on_daylight_saving_in_the_session_zone(spark, fr
     ("job", "table"),
     [(stream_load_sessions, "load_sessions"), (stream_file_ingest, "fee_file_ledger")],
 )
-def test_a_batch_of_one_file_leaves_the_other_folders_alone(
+def test_a_batch_of_many_new_files_rewrites_no_earlier_history(
     spark, data, publishing, published, job, table
 ):
-    def folders_after(*names):
-        deliver(data, "raw_fees", records("file_name", *zip(names), load_ts="2024-01-30"))
+    def files_after(day):
+        names = [f"{day} {number}" for number in range(200)]
+        deliver(data, "raw_fees", records("file_name", *zip(names), load_ts=day))
         files = [(f"{name}.csv", name.encode()) for name in names]
-        deliver(data, "landing_files", records("path content", *files, modified_ts="2024-01-31"))
+        deliver(data, "landing_files", records("path content", *files, modified_ts=day))
         job(spark, data, publishing(data))
-        return set(published(table).folders())
+        return set(published(table).read().inputFiles())
 
-    before = folders_after(*"abcdefghij")
-    assert len(before) > 3
-    assert len(folders_after("k") - before) == 1
+    assert set() < files_after("2023-12-30") < files_after("2024-01-30")
+
+
+def test_a_session_goes_on_across_the_end_of_a_month(spark, data, publishing):
+    for count, time in enumerate(["2024-01-01 00:10", "2023-12-31 23:40", "2024-01-01 00:40"], 1):
+        deliver(data, "raw_fees", records("file_name load_ts", ("f", time)))
+        assert_rows(stream_load_sessions(spark, data, publishing(data)).select("row_count"), (count,))
 
 
 def test_batches_are_bounded_by_bytes(spark, data, publishing, published):

@@ -120,7 +120,7 @@ def stop_before_change(number, or_just_after=False):
     create_text, changes = Storage.create_text, itertools.count(1)
 
     def create_or_stop(storage, path, text):
-        is_new_table = int(Path(path).stem) == 0
+        is_new_table = Path(path).stem == "0" * 10
         stops = not is_new_table and next(changes) == number
         if or_just_after or not stops:
             create_text(storage, path, text)
@@ -130,3 +130,23 @@ def stop_before_change(number, or_just_after=False):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(Storage, "create_text", create_or_stop)
         yield
+
+
+@contextmanager
+def stop_at_call(owner, name, number, counts=lambda *_: True):
+    """Expect the enclosed job to be stopped at the `number`-th call of a method that `counts`."""
+    method, calls = getattr(owner, name), itertools.count(1)
+
+    def call_or_stop(*arguments, **options):
+        if counts(*arguments) and next(calls) == number:
+            raise RuntimeError("stopped on purpose")
+        return method(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(owner, name, call_or_stop)
+        yield
+
+
+def by_name(spark, table):
+    """A catalog table as another session sees it, without any code of the library."""
+    return spark.newSession().table(table)
