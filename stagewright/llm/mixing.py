@@ -3,7 +3,8 @@
 Each source's documents are laid end to end in a seeded order and cut into blocks of equally many
 tokens; a token is a word. The mix is a sequence of slots for such blocks. Slots go to the sources
 by the highest quotients target / (2k + 1), so every stretch of the mix, and thus every shard, holds
-the sources in nearly their target proportions. A seeded draw then fills each source's slots.
+the sources in nearly their target proportions. A source's last slot is shortened to meet its target
+exactly. A seeded draw then fills each source's slots.
 """
 
 import math
@@ -28,13 +29,12 @@ class MixSettings:
     """How large the mix is and how it is cut.
 
     The mix has `budget` times the tokens of the corpus, and no token more than `max_repeats` times.
-    Blocks have `block_tokens`, or fewer where that is needed to make `min_blocks` of them.
+    Blocks have `block_tokens`, except that each pass through a source ends in a shorter one.
     """
 
     budget: float = 1.0
     max_repeats: int = 1
     block_tokens: int = 2048
-    min_blocks: int = 100_000
     blocks_per_shard: int = 4096
     seed: int = 0
 
@@ -75,10 +75,12 @@ def plan_mix(docs: DataFrame, weight: Column, settings: MixSettings = MixSetting
     `weight` is evaluated on a table with one row per `source` and its `source_size`. Sources share
     the budget by weight. A target stops at `max_repeats` times its source's size, and the excess is
     shared among the others. A source is used up once before any of it is repeated, and what is
-    taken from it is within a few blocks of its target.
+    taken from it is its target, rounded. Of equal quotients the first source by name wins, null
+    before all others.
 
     Null is a source like any other. A null or negative weight counts as 0. Nothing is taken from a
-    text without words. Repeated rows each add to their source, and are drawn separately.
+    text without words, and a long one spans many blocks. Repeated rows each add to their source,
+    and are drawn separately.
     """
     spark = docs.sparkSession
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
@@ -88,17 +90,14 @@ def plan_mix(docs: DataFrame, weight: Column, settings: MixSettings = MixSetting
         docs.select(document_key(), origin, size, F.monotonically_increasing_id().alias("row"))
     )
     sources = materialise(_targets(rows, weight, settings))
-    total = round(sources.agg(F.sum("target")).first()[0] or 0)
-    block_tokens = max(1, min(settings.block_tokens, total // settings.min_blocks))
-    supply = sources.where("target > 0").withColumn(
-        "blocks", _whole_part(F.col("source_size") + block_tokens - 1, block_tokens)
-    )
+    block_tokens = settings.block_tokens
     with Workspace(spark) as work:
-        turns = work.store(_turns(supply, block_tokens, settings.max_repeats))
-        slots = materialise(_apportion(turns, total, block_tokens, settings.blocks_per_shard))
+        turns = work.store(_turns(sources, block_tokens))
+        slots = materialise(_apportion(turns, block_tokens, settings.blocks_per_shard))
         filled = slots.join(_draw_blocks(turns, settings.seed), ["origin", "turn"])
-        cuts = _cut_into_blocks(rows, block_tokens, settings.seed)
-        pieces = materialise(cuts.join(filled, ["origin", "block"]))
+        cuts = _cut_into_blocks(rows, block_tokens, settings.seed).join(filled, ["origin", "block"])
+        n_words = F.least("n_words", F.col("slot_tokens") - F.col("slot_offset"))
+        pieces = materialise(cuts.withColumn("n_words", n_words).where("n_words > 0"))
 
     taken = pieces.groupBy("row").agg(F.sum("n_words").alias("taken"))
     documents = splittable_join(rows, sources, ["origin"], "inner").join(taken, "row", "left")
@@ -139,24 +138,34 @@ def _targets(rows: DataFrame, weight: Column, settings: MixSettings) -> DataFram
     return levels.select("origin", "source_size", target.alias("target"))
 
 
-def _turns(supply: DataFrame, block_tokens: int, max_repeats: int) -> DataFrame:
-    """A row for each block that a source could give, numbered by `turn` and made by many tasks.
+def _turns(sources: DataFrame, block_tokens: int) -> DataFrame:
+    """A row for each block that a source must give, numbered by `turn` and made by many tasks.
 
-    Rounding never entitles a source to more than twice its target.
+    `slot_tokens` is a whole block, or what is left of the source or of its target.
     """
-    tasks = shuffle_partitions(supply.sparkSession)
-    last = F.least(F.col("blocks") * max_repeats, F.ceil(2 * F.col("target") / block_tokens)) - 1
-    each_lane = F.explode(F.sequence(F.lit(0), F.least(last, F.lit(tasks - 1))))
-    lanes = supply.withColumn("lane", each_lane)
-    turn = F.explode(F.sequence("lane", last, F.lit(tasks).cast("long"))).alias("turn")
-    return lanes.repartition(tasks, "origin", "lane").select("origin", "target", "blocks", turn)
+    tasks = shuffle_partitions(sources.sparkSession)
+    size, wanted, turn = F.col("source_size"), F.round("target").cast("long"), F.col("turn")
+    blocks = _whole_part(size + block_tokens - 1, block_tokens)
+    in_last_pass = _whole_part(wanted % size + block_tokens - 1, block_tokens)
+    last = _whole_part(wanted, size) * blocks + in_last_pass - 1
+    in_this_pass = F.least(size, wanted - _whole_part(turn, blocks) * size)
+    slot_tokens = F.least(F.lit(block_tokens), in_this_pass - turn % blocks * block_tokens)
+    return (
+        sources.where(wanted > 0)
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.least(last, F.lit(tasks - 1)))))
+        .repartition(tasks, "origin", "lane")
+        .withColumn("turn", F.explode(F.sequence("lane", last, F.lit(tasks).cast("long"))))
+        .select("origin", "target", turn, blocks.alias("blocks"), slot_tokens.alias("slot_tokens"))
+    )
 
 
-def _apportion(turns: DataFrame, total: int, block_tokens: int, blocks_per_shard: int) -> DataFrame:
-    """The turns with the highest quotients, each with its `slot` in that order and its `shard`."""
+def _apportion(turns: DataFrame, block_tokens: int, blocks_per_shard: int) -> DataFrame:
+    """Each turn's `slot`, in descending order of the quotients, and its `shard`."""
     quotient = F.col("target") / (2 * F.col("turn") + 1)
     # The inverse of a quotient grows in step with its rank, which makes the ranges equally full.
-    progress = block_tokens / (2 * quotient)
+    # It passes 1 only in last turns, and far only for sources with much less than a block.
+    inverse = block_tokens / (2 * quotient)
+    progress = F.when(inverse > 1, 2 - 1 / inverse).otherwise(inverse)
     ranked = _with_offset(
         turns.withColumn("range", F.floor(progress * _range_count(turns))),
         groups=[],
@@ -164,19 +173,23 @@ def _apportion(turns: DataFrame, total: int, block_tokens: int, blocks_per_shard
         amount=F.lit(1),
     )
     shard = _whole_part(F.col("offset"), blocks_per_shard).alias("shard")
-    winners = ranked.where(F.col("offset") < round(total / block_tokens))
-    return winners.select("origin", "turn", F.col("offset").alias("slot"), shard)
+    return ranked.select("origin", "turn", "slot_tokens", F.col("offset").alias("slot"), shard)
 
 
 def _draw_blocks(turns: DataFrame, seed: int) -> DataFrame:
-    """The `block` that a source gives at each `turn`: every pass is a new seeded permutation."""
+    """The `block` that a source gives at each `turn`.
+
+    Every pass is a new seeded permutation, in which the short block at the end stays last.
+    """
     blocks = F.col("blocks")
     passes = turns.select(
         "origin",
+        blocks,
         (F.col("turn") % blocks).alias("block"),
         (F.col("turn") - F.col("turn") % blocks).alias("first_turn"),
     )
-    draw = F.xxhash64(F.lit(seed), "origin", "first_turn", "block")
+    drawn = F.xxhash64(F.lit(seed), "origin", "first_turn", "block")
+    draw = F.when(F.col("block") < blocks - 1, drawn).otherwise(2**63 - 1)
     ranked = _in_drawn_order(passes, ["origin", "first_turn"], draw, ["block"], F.lit(1))
     return ranked.select("origin", "block", (F.col("first_turn") + F.col("offset")).alias("turn"))
 
@@ -234,5 +247,5 @@ def _range_count(rows: DataFrame) -> int:
     return _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 
-def _whole_part(amount: Column, divisor: int) -> Column:
+def _whole_part(amount: Column, divisor: Column | int) -> Column:
     return F.call_function("div", amount, F.lit(divisor))

@@ -1,3 +1,4 @@
+import math
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,7 +10,7 @@ from tests.llm.corpora import ODD_ROWS, Writer, split_words
 from tests.support import assert_rows, bag, session_settings
 
 COLUMNS = "doc_id long, text string, source string"
-SETTINGS = MixSettings(1.5, 2, block_tokens=20, min_blocks=1, blocks_per_shard=50)
+SETTINGS = MixSettings(1.5, 2, block_tokens=20, blocks_per_shard=50)
 SIZES = {"B": 1000, "a": 3000, "é": 6000, "\U0001f600": 2400, None: 5000}
 # The sources weigh 5, 2, 1, 5 and 2, and share 26,100 words. Three of them reach their limit.
 TARGETS = {"B": 2000, "a": 6000, "é": 13300 / 3, "\U0001f600": 4800, None: 26600 / 3}
@@ -35,15 +36,16 @@ def test_sources_get_their_capped_and_reshared_targets(mix):
         whole_passes = int(doc.target // doc.source_size)
         assert whole_passes * doc.size <= doc.taken <= min(whole_passes + 1, 2) * doc.size
         taken[doc.source] += doc.taken
-    assert taken == pytest.approx(TARGETS, abs=SETTINGS.block_tokens)
+    assert taken == pytest.approx(TARGETS, abs=0.5)
 
 
 def test_quotas_are_those_of_giving_each_slot_to_the_highest_quotient(mix):
     seats, quotas = Counter(), Counter()
-    for slot in range(26_100 // 20):
+    for slot in range(sum(math.ceil(target / 20) for target in TARGETS.values())):
         # Ties go to the first source by name, and null comes before all names.
         in_order = sorted(TARGETS, key=lambda source: source or "")
-        winner = max(in_order, key=lambda source: TARGETS[source] / (2 * seats[source] + 1))
+        unmet = [source for source in in_order if 20 * seats[source] < TARGETS[source]]
+        winner = max(unmet, key=lambda source: TARGETS[source] / (2 * seats[source] + 1))
         seats[winner] += 1
         quotas[slot // 50, winner] += 1
     assert_rows(mix.quotas, *[(*key, blocks) for key, blocks in quotas.items()])
@@ -55,14 +57,23 @@ def test_passages_fill_every_slot_with_words_of_their_documents(corpus, rows, mi
         words = split_words(rows[piece.doc_id][1])[piece.first_word :][: piece.n_words]
         assert split_words(piece.text) == words
         places[piece.slot] += range(piece.slot_offset, piece.slot_offset + len(words))
-    assert [sorted(places[slot]) for slot in range(len(places))] == [list(range(20))] * 1305
+    assert all(sorted(places[n]) == list(range(len(places[n]))) for n in range(len(places)))
+    assert Counter(map(len, places.values())) == {20: 1304, 4433 % 20: 1, 8867 % 20: 1}
+
+
+@pytest.mark.parametrize("words", [3, 900, 5000])
+def test_blocks_have_one_size_however_small_the_corpus_is(corpus, words):
+    docs = corpus([(1, Writer(0).text(2 * words), "only")], COLUMNS)
+    pieces = plan_mix(docs, F.lit(1), MIX).pieces.orderBy("slot").collect()
+    passes = [divmod(size, MIX.block_tokens) for size in (2 * words, words)]
+    assert [p.n_words for p in pieces] == [n for k, rest in passes for n in [2048] * k + [rest]]
 
 
 def test_the_mix_depends_on_the_seed_but_not_on_order_or_partitions(spark, corpus, rows, mix):
     docs = corpus(rows[::-1], COLUMNS)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert bag(plan_mix(docs, source_weight(), SETTINGS).pieces) == bag(mix.pieces)
-    reseeded = plan_mix(docs, source_weight(), MixSettings(1.5, 2, 20, 1, 50, seed=1))
+    reseeded = plan_mix(docs, source_weight(), MixSettings(1.5, 2, 20, 50, seed=1))
     assert bag(reseeded.quotas) == bag(mix.quotas)
     assert bag(reseeded.documents) != bag(mix.documents)
 
