@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stagewright.llm.corpus import document_key, whole_text
 from stagewright.llm.expressions import bind, gram_hashes, words
-from stagewright.llm.robust_distance import RobustEstimator, chi_square_quantile
+from stagewright.llm.robust_distance import RobustEstimator
 from stagewright.sources.scratch import Workspace, materialise
 
 STATISTICS = [
@@ -19,6 +19,7 @@ STATISTICS = [
     "n_repeat_words",
     "n_lines",
     "n_capitals",
+    "n_marks",
 ]
 _SYMBOLS = "#*$%&|<>"
 _REPEAT_WINDOW = 3
@@ -28,38 +29,40 @@ _REPEAT_WINDOW = 3
 class QualityRules:
     """The limits by which documents are rejected.
 
-    `support` is the share of a group that its estimate rests on. `tail` is the share of a normal
-    distribution that would be rejected; it is tiny because clean text has far heavier tails.
+    `support` is the share of a group that its estimate rests on. In a group of n documents that
+    estimate has the weight n / (n + `shrinkage`). `max_distance` is far beyond what a normal
+    distribution would call for, since clean text has much heavier tails.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     group_by: Sequence[str] = ("lang", "source")
-    min_group_size: int = 100
     support: float = 0.75
-    tail: float = 1e-6
+    shrinkage: float = 20.0
+    max_distance: float = 10.0
 
 
 def text_statistics(text: Column) -> Column:
     """A struct of the `STATISTICS` of a text that is not null.
 
-    `word_chars` counts the code points in words, `n_lines` the lines with a word, and `n_dup_lines`
-    those of them that equal an earlier line. `n_repeat_words` counts the words that lie in a run of
-    three words that the text has more than once.
+    `word_chars` counts the code points in words, and `n_marks` those that are not part of a letter
+    or number. `n_dup_lines` counts the lines with a word that equal an earlier line, and
+    `n_repeat_words` the words that lie in a run of three words that the text has more than once.
     """
 
-    def count(character_class: str) -> Column:
-        return F.length(F.regexp_replace(text, f"[^{character_class}]+", ""))
+    def count_without(pattern: str) -> Column:
+        return F.length(F.regexp_replace(text, f"{pattern}+", ""))
 
     def measure(parts: Column) -> Column:
         counts = [
             F.size(parts["words"]),
             F.length(F.concat_ws("", parts["words"])),
-            count(_SYMBOLS),
+            count_without(f"[^{_SYMBOLS}]"),
             F.size(parts["lines"]) - F.size(F.array_distinct(parts["lines"])),
             _repeated_words(parts["words"]),
             F.size(parts["lines"]),
-            count(r"\p{Lu}"),
+            count_without(r"\P{Lu}"),
+            count_without(r"[\p{L}\s\p{N}\p{M}]"),
         ]
         return F.struct([value.cast("long").alias(name) for name, value in zip(STATISTICS, counts)])
 
@@ -72,19 +75,19 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     A document fails the base rules if it is too short, as null and empty texts are, or repeats
     itself too much. Each other one gets the robust Mahalanobis `distance` of its statistics from
-    those of its group, and is kept unless that is extreme. Null is a language or source like any
-    other. If a group is too small for an estimate, its last grouping column is left out, and so on
-    up to the whole corpus. If that is too small as well, `distance` is null and the document stays.
-    Repeated rows each count in the estimates.
+    those of its group, and is kept unless that is extreme. Every group has an estimate of its own,
+    however small it is. The distance under it is shrunk, on a log scale, toward that in the group
+    without the last grouping column, and that in turn toward the next, up to the whole corpus.
+
+    Null is a language or source like any other, and repeated rows each count in the estimates.
     """
     n_words = F.col("n_words")
     base_failed = (n_words < max(rules.min_words, 1)) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     )
     labels = F.array([F.col(name).cast("string") for name in rules.group_by]).cast("array<string>")
-    vector = _statistic_vector()
+    vector = statistic_vector()
     estimator = RobustEstimator(len(vector), rules.support)
-    limit = chi_square_quantile(1 - rules.tail, len(vector)) ** 0.5
 
     with Workspace(docs.sparkSession) as work:
         statistics = F.inline(F.array(text_statistics(whole_text())))
@@ -93,13 +96,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         members = measured.where(~base_failed).select(
             "doc", F.explode(F.array(widening)).alias("group"), F.array(vector).alias("vector")
         )
-        estimates = estimator.fit(members.drop("doc"), rules.min_group_size, work)
-        in_closest_group = F.sqrt(F.max_by("squared_distance", F.size("group")))
-        distances = (
-            estimator.with_distance(members, estimates)
-            .groupBy("doc")
-            .agg(F.round(in_closest_group, 6).alias("distance"))
-        )
+        estimates = estimator.fit(members.drop("doc"), work)
+        distances = estimator.with_distance(members, estimates).groupBy("doc")
+        distances = distances.agg(F.round(_shrunk_distance(rules), 6).alias("distance"))
         return materialise(
             measured.join(distances, "doc", "left").select(
                 "doc",
@@ -107,16 +106,17 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
                 *STATISTICS,
                 base_failed.alias("base_failed"),
                 "distance",
-                (~base_failed & (F.coalesce("distance", F.lit(0.0)) <= limit)).alias("kept"),
+                (~base_failed & (F.col("distance") <= rules.max_distance)).alias("kept"),
             )
         )
 
 
-def _statistic_vector() -> list[Column]:
+def statistic_vector() -> list[Column]:
     """Logs and square roots of the statistics, which are nearer to normal than plain counts.
 
-    Each is divided by a difference that is ordinary between clean documents. The term for length is
-    bounded, so no document is an outlier merely for being long.
+    Most documents have no symbol, which leaves symbols no robust spread of their own; they count
+    among the marks. The term for length is bounded, so no document is an outlier merely for being
+    long. The divisors only bring the terms to a like scale.
     """
 
     def share(part: str, whole: str) -> Column:
@@ -125,13 +125,25 @@ def _statistic_vector() -> list[Column]:
     return [
         F.pow("n_words", -0.5) / 0.03,
         F.log(share("word_chars", "n_words")) / 0.1,
-        F.sqrt(share("n_symbols", "word_chars")) / 0.03,
+        F.sqrt(share("n_marks", "word_chars")) / 0.05,
         F.sqrt(share("n_capitals", "word_chars")) / 0.05,
-        F.sqrt(share("n_dup_lines", "n_lines")) / 0.2,
-        F.sqrt(share("n_repeat_words", "n_words")) / 0.15,
     ]
 
 
+def _shrunk_distance(rules: QualityRules) -> Column:
+    """Aggregate: one distance from a document's distances in its ever wider groups."""
+
+    def at_level(level: int, value: Column) -> Column:
+        return F.max(F.when(F.size("group") == level, value))
+
+    log_distance = F.log1p(F.sqrt("squared_distance"))
+    blended = at_level(0, log_distance)
+    for level in range(1, len(rules.group_by) + 1):
+        weight = at_level(level, F.col("n") / (F.col("n") + rules.shrinkage))
+        blended = weight * at_level(level, log_distance) + (1 - weight) * blended
+    return F.expm1(blended)
+
+
 def _repeated_words(all_words: Column) -> Column:
     """Sorting the windows by hash puts equal ones side by side, in n log n time for any text."""
     windows = F.transform(

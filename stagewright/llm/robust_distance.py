@@ -1,8 +1,8 @@
 """Mahalanobis distances under minimum-covariance-determinant estimates, for any number of groups.
 
 The estimates come from the concentration steps of Rousseeuw and Van Driessen (1999), started at the
-medians and regularised by a fixed diagonal. Everything, the Cholesky factors too, is a column
-expression: no group's rows or estimate leave Spark, and a large group is summed by many tasks.
+medians. Everything, the Cholesky factors too, is a column expression: no group's rows or estimate
+leave Spark, and a large group is summed by many tasks.
 """
 
 import math
@@ -16,8 +16,10 @@ from stagewright.sources.scratch import Workspace
 
 # A step ranks rows by distance to within this many bins per factor of e.
 _BINS_PER_LOG_UNIT = 16
-# A step that lowers no group's log determinant by this much is the last.
+# A step that lowers a group's log determinant by less than this is that group's last.
 _TOLERANCE = 0.01
+# Keeps a covariance regular when most rows agree on a value.
+RIDGE = 0.001
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
@@ -40,25 +42,32 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 class RobustEstimator:
     """Fits and applies estimates for rows of `group` and `vector`, an array of `size` numbers.
 
-    Vectors must be scaled so that a difference of 1 is never remarkable: the identity is added to
-    each covariance, which keeps it regular when most rows agree on a value. `support` is the share
-    of a group's rows that its estimate rests on, so the rest may be arbitrarily bad.
+    Vectors should be scaled to spread over about 1 or somewhat less. The scale only starts the
+    search and regularises: each variance of a group of n rows is raised by `RIDGE` + 1 / n.
+    `support` is the share of a group's rows that its estimate rests on, so the rest may be
+    arbitrarily bad.
     """
 
-    def __init__(self, size: int, support: float, max_steps: int = 30):
+    def __init__(self, size: int, support: float, max_steps: int = 100):
         self._size, self._support, self._max_steps = size, support, max_steps
         # The most central rows of a normal sample understate its covariance by this factor.
         self._consistency = support / chi_square_cdf(chi_square_quantile(support, size), size + 2)
 
-    def fit(self, rows: DataFrame, min_rows: int, work: Workspace) -> DataFrame:
-        """Each `group` of at least `min_rows`, with its `centre` and Cholesky `factor` by rows."""
-        estimates, found = work.store_counting(self._start(rows, min_rows), moving=F.lit(True))
+    def fit(self, rows: DataFrame, work: Workspace) -> DataFrame:
+        """Every `group` with its number of rows `n`, its `centre` and Cholesky `factor` by rows.
+
+        An estimate that still improves after `max_steps` is an error.
+        """
+        moving = F.col("gain") > _TOLERANCE
+        estimates = work.store(self._start(rows))
         for _ in range(self._max_steps):
+            improved = self._concentrate(rows, estimates.where(moving))
+            estimates, found = work.store_counting(
+                improved.unionByName(estimates.where(~moving)), moving=moving
+            )
             if not found["moving"]:
-                break
-            improved = self._concentrate(rows, estimates)
-            estimates, found = work.store_counting(improved, moving=F.col("gain") > _TOLERANCE)
-        return estimates.select("group", "centre", "factor")
+                return estimates.select("group", "n", "centre", "factor")
+        raise ArithmeticError(f"the estimates did not settle in {self._max_steps} steps")
 
     def with_distance(self, rows: DataFrame, estimates: DataFrame) -> DataFrame:
         """The rows whose group has an estimate, with their `squared_distance` from its centre."""
@@ -74,14 +83,15 @@ class RobustEstimator:
     def _triangle(self) -> Iterator[tuple[int, int]]:
         return ((i, j) for i in range(self._size) for j in range(i + 1))
 
-    def _start(self, rows: DataFrame, min_rows: int) -> DataFrame:
+    def _start(self, rows: DataFrame) -> DataFrame:
         # Rounded values are few, so each task sends a small histogram for an exact median.
-        medians = F.array([F.median(F.rint(F.col("vector")[i])) for i in range(self._size)])
-        groups = rows.groupBy("group").agg(F.count("*").alias("n"), medians.alias("centre"))
-        return groups.where(F.col("n") >= min_rows).select(
-            "*",
+        medians = [F.median(F.rint(8 * F.col("vector")[i])) / 8 for i in range(self._size)]
+        return rows.groupBy("group").agg(
+            F.count("*").alias("n"),
+            F.array(medians).alias("centre"),
             F.lit([float(i == j) for i, j in self._triangle()]).alias("factor"),
             F.lit(math.inf).alias("log_determinant"),
+            F.lit(math.inf).alias("gain"),
         )
 
     def _concentrate(self, rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -100,7 +110,8 @@ class RobustEstimator:
             .agg(F.count("*").alias("rows"), *[F.avg(x).alias(name) for name, x in moments.items()])
         )
         nearer = F.sum("rows").over(Window.partitionBy("group").orderBy("bin")) - F.col("rows")
-        weight = F.least("rows", F.ceil(F.col("n") * self._support) - nearer)
+        supporting = F.greatest(F.floor(F.col("n") * self._support), F.lit(1))
+        weight = F.least("rows", supporting - nearer)
         means = [(F.sum(F.col(m) * F.col("weight")) / F.sum("weight")).alias(m) for m in moments]
         nearest = bins.withColumn("weight", weight).where("weight > 0")
         return self._factorise(nearest.groupBy(*group).agg(*means))
@@ -114,7 +125,7 @@ class RobustEstimator:
         for i, j in self._triangle():
             covariance = F.col(f"m{i}_{j}") - F.col(f"m{i}") * F.col(f"m{j}")
             rest = self._consistency * covariance - sum(cell(i, k) * cell(j, k) for k in range(j))
-            value = F.sqrt(rest + 1) if i == j else rest / cell(j, j)
+            value = F.sqrt(rest + RIDGE + 1 / F.col("n")) if i == j else rest / cell(j, j)
             moments = moments.withColumn(f"l{i}_{j}", value)
         centre = F.array([F.col("centre")[i] + F.col(f"m{i}") for i in range(self._size)])
         log_determinant = 2 * sum(F.log(cell(i, i)) for i in range(self._size))

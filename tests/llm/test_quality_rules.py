@@ -5,8 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagewright.llm.corpus import whole_text
-from stagewright.llm.quality_rules import judge_quality, text_statistics
-from stagewright.llm.robust_distance import RobustEstimator, chi_square_quantile
+from stagewright.llm.quality_rules import judge_quality, statistic_vector, text_statistics
+from stagewright.llm.robust_distance import (
+    RIDGE,
+    RobustEstimator,
+    chi_square_cdf,
+    chi_square_quantile,
+)
 from stagewright.sources.scratch import Workspace
 from tests.llm.corpora import ODD_ROWS, Writer, split_words
 from tests.support import assert_rows
@@ -28,9 +33,69 @@ def brute_force(text):
         len(repeated),
         len(lines),
         sum(map(str.isupper, text)),
+        sum(not character.isalnum() for character in "".join(words)),
     )
 
 
+def plain_distances(points, support=0.75):
+    """Concentration steps on exactly the nearest points, until they change nothing."""
+    n, size = points.shape
+    consistency = support / chi_square_cdf(chi_square_quantile(support, size), size + 2)
+    centre, covariance = np.median(points, axis=0), np.eye(size)
+    for _ in range(100):
+        squared = np.sum((points - centre) @ np.linalg.inv(covariance) * (points - centre), axis=1)
+        nearest = points[squared.argsort()[: max(int(support * n), 1)]]
+        centre = nearest.mean(axis=0)
+        covariance = consistency * np.cov(nearest.T, bias=True) + np.eye(size) * (RIDGE + 1 / n)
+    return np.sqrt(squared)
+
+
+def sentences(writer, capitals, stops):
+    """600 words, of which these shares begin with a capital and end with a full stop."""
+    words = writer.text(600).split()
+    return " ".join(
+        (word.title() if n < 600 * capitals else word) + "." * (n < 600 * stops)
+        for n, word in enumerate(words)
+    )
+
+
+@pytest.fixture(scope="module")
+def correlated(corpus):
+    """Verdicts on texts with as many capitals as full stops, but for the last two."""
+    writer = Writer(4)
+    shares = [(root**2, root**2) for root in np.linspace(0.2, 0.7, 900).tolist()]
+    shares += [(0.06, 0.4), (0.4, 0.06)]
+    groups = writer.random.choices([("en", "a"), ("en", "b"), ("fr", "a")], k=len(shares) - 4)
+    groups = [("en", "alone"), *[("de", "few")] * 3, *groups]
+    rows = [(n, sentences(writer, *shares[n]), *groups[n]) for n in range(len(shares))]
+    verdicts = judge_quality(corpus(rows, COLUMNS)).withColumn("vector", F.array(statistic_vector()))
+    return groups, verdicts.orderBy("doc_id").collect()
+
+
+def test_a_document_that_is_odd_only_through_correlation_is_rejected(correlated):
+    _, verdicts = correlated
+    vectors = np.array([row.vector for row in verdicts])
+    assert (abs(vectors[-2:] - vectors.mean(axis=0)) <= 2.5 * vectors.std(axis=0) + 1e-9).all()
+    assert [row.kept for row in verdicts] == [True] * 900 + [False] * 2
+
+
+def test_distances_are_those_of_a_plain_fit_of_every_group_however_small(correlated):
+    groups, verdicts = correlated
+    vectors, blended = np.array([row.vector for row in verdicts]), np.zeros(len(groups))
+    for level in range(3):
+        for group in {labels[:level] for labels in groups}:
+            rows = [n for n, labels in enumerate(groups) if labels[:level] == group]
+            weight = len(rows) / (len(rows) + 20) if level else 1
+            blended[rows] += weight * (np.log1p(plain_distances(vectors[rows])) - blended[rows])
+    assert [row.distance for row in verdicts] == pytest.approx(np.expm1(blended), rel=0.1, abs=0.25)
+
+
+def test_an_estimate_that_has_not_settled_is_an_error(spark, frame):
+    rows = frame("group string, vector array<double>", ("a", [1.0]), ("a", [2.0]))
+    with Workspace(spark) as work, pytest.raises(ArithmeticError, match="did not settle"):
+        RobustEstimator(1, support=0.75, max_steps=1).fit(rows, work)
+
+
 def test_statistics_equal_plain_counts(corpus):
     writer = Writer(1)
     tokens = ["a", "b", "C", "#|", "<é>", "\n", "\n\n", "\r\n", "\t"]
@@ -76,13 +141,13 @@ def test_outliers_are_judged_within_their_own_group(corpus):
     )
 
 
-def test_without_enough_documents_only_the_base_rules_apply(corpus):
+def test_the_only_sound_document_is_no_outlier(corpus):
     writer = Writer(3)
     repeated, rest = writer.text(25), writer.text(50)
     half = f"{repeated} {rest} {repeated}"
     rows = [(1, half, "en", "a"), (2, half.replace(rest, writer.text(49)), "en", "a")]
-    verdicts = judge_quality(corpus(rows, COLUMNS)).select("base_failed", "distance", "kept")
-    assert_rows(verdicts, (False, None, True), (True, None, False))
+    verdicts = judge_quality(corpus(rows, COLUMNS)).selectExpr("base_failed", "distance < 1", "kept")
+    assert_rows(verdicts, (False, True, True), (True, None, False))
     assert_rows(judge_quality(corpus([], COLUMNS)))
 
 
@@ -95,7 +160,7 @@ def test_the_estimate_recovers_a_normal_distribution_despite_a_fifth_of_outliers
     rows = frame("group string, vector array<double>", *rows)
     estimator = RobustEstimator(3, support=0.75)
     with Workspace(spark) as work:
-        estimates = {row.group: row for row in estimator.fit(rows, 10, work).collect()}
+        estimates = {row.group: row for row in estimator.fit(rows, work).collect()}
 
     for estimate in estimates.values():
         assert estimate.centre == pytest.approx([50, -20, 0], abs=1.5)
