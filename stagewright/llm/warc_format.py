@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import math
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
@@ -53,12 +54,12 @@ def archive_chunks(file: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
 
 
 def _record_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
-    fields = _parse_fields(_header_lines(stream, MOST_HEADER_BYTES))
+    fields = _parse_fields(_header_lines(stream))
     if not fields.get("content-length", "").isdecimal():
         raise DamagedArchiveError("a record has no length")
     size, http_header = int(fields["content-length"]), b""
     if fields.get("content-type", "").startswith("application/http"):
-        http_header = b"".join(_header_lines(stream, min(size, MOST_HEADER_BYTES)))
+        http_header = b"".join(_header_lines(stream, size))
         size -= len(http_header)
 
     digest = hashlib.sha1()
@@ -79,14 +80,16 @@ def _record_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
         yield chunk | {"fields": fields, "http_header": http_header} if end == size else chunk
 
 
-def _header_lines(stream: BinaryIO, most_bytes: int) -> list[bytes]:
-    """The lines up to and including the first empty one, or up to `most_bytes`."""
-    lines = []
-    while most_bytes and (not lines or lines[-1].strip(_LINE_END)):
-        lines.append(stream.readline(most_bytes))
+def _header_lines(stream: BinaryIO, record_bytes: float = math.inf) -> list[bytes]:
+    """The lines up to and including the first empty one, or up to the end of the record."""
+    lines, size = [], 0
+    while size < record_bytes and (not lines or lines[-1].strip(_LINE_END)):
+        lines.append(stream.readline(min(record_bytes, MOST_HEADER_BYTES + 1) - size))
+        size += len(lines[-1])
         if not lines[-1]:
             raise DamagedArchiveError("a header is cut off")
-        most_bytes -= len(lines[-1])
+        if size > MOST_HEADER_BYTES:
+            raise DamagedArchiveError(f"a header is longer than {MOST_HEADER_BYTES} bytes")
     return lines
 
 

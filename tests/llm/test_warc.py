@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import io
 import random
 import tracemalloc
 import zlib
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagewright.llm.warc import list_archives, read_chunks, read_records, write_archives
-from stagewright.llm.warc_format import archive_chunks, record_bytes
+from stagewright.llm.warc_format import MOST_HEADER_BYTES, archive_chunks, record_bytes
 from tests.support import assert_rows
 
 COLUMNS = "page_id long, url string, html string"
@@ -87,6 +88,15 @@ def test_a_damaged_archive_gives_its_sound_records_and_an_error(spark, tmp_path)
         read_records(archives)
 
 
+def test_an_endless_http_header_is_an_error_rather_than_payload():
+    # The header is made too long on purpose.
+    header = b"HTTP/1.1 200 OK\r\nX: " + b"x" * MOST_HEADER_BYTES + b"\r\n\r\n"
+    fields = {"Content-Type": "application/http"}
+    archive = b"".join(record_bytes(fields, header, memoryview(b"payload"), 100))
+    (chunk,) = archive_chunks(io.BytesIO(archive), 100)
+    assert "header is longer" in chunk["error"]
+
+
 def test_no_pages_give_no_archives_and_a_used_folder_is_refused(corpus, tmp_path):
     assert_rows(read_records(write_archives(corpus([], COLUMNS), str(tmp_path), CAPTURED)))
     (tmp_path / "earlier.warc").touch()
