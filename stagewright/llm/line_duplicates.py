@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stagewright.llm.components import component_roots
 from stagewright.llm.corpus import keyed_texts
 from stagewright.llm.expressions import bind, indexes
-from stagewright.llm.linking import BLOCK_BYTES, link_similar
+from stagewright.llm.linking import BLOCK_BYTES, Comparison, link_similar
 from stagewright.operators.skew import splittable_join
 from stagewright.sources.scratch import Workspace, materialise
 
@@ -54,11 +54,17 @@ def remove_duplicate_lines(
     so a null or empty text gives an empty one.
     """
     texts = keyed_texts(docs)
+    elements = F.array_distinct(_shingles(F.col("content"), similarity)).alias("elements")
+    comparison = Comparison(
+        similarity.min_percent,
+        sets=lambda items: items.select("id", elements),
+        search=lambda tiles: _search(tiles, similarity),
+    )
     with Workspace(docs.sparkSession) as work:
         lines = work.store(_with_bands(_distinct_lines(texts), similarity))
         candidates = work.store(_sharing_a_band(lines))
         items = work.store(_with_content(candidates, lines, texts))
-        links = link_similar(items, lambda tiles: _search(tiles, similarity), work, block_bytes)
+        links = link_similar(items, comparison, work, block_bytes)
         kept = materialise(_first_of_each_component(lines, component_roots(links, work)))
 
     def rebuild(all_lines: Column) -> Column:

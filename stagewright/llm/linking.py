@@ -2,136 +2,151 @@
 
 First every item is compared with its anchor, the most central item that it shares a key with. That
 settles a group of near copies of any size with one comparison per member. What is left is searched
-in full: items are packed into blocks of bounded size by anchor, and two blocks meet in a tile if
-their groups share a key. Only items already linked or compared skip each other, so the links
+in tiles of two blocks of bounded size, and an item is fetched only for the tiles in which it may
+have a partner. Under a key with few unlinked items, any of them may be one. The items under a
+crowded key, as texts from one template are, must also pass an exact prefix filter. So the links
 connect exactly what comparing every two items with a common key would connect.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagewright.llm.expressions import bind
+from stagewright.llm.prefix_filter import (
+    contested_postings,
+    partner_blocks,
+    plain_postings,
+    prefix_postings,
+)
 from stagewright.operators.skew import splittable_join
 from stagewright.session import shuffle_partitions
 from stagewright.sources.scratch import Workspace
 
 BLOCK_BYTES = 1024 * 1024
 # Each item counts as this much more than it is, which also bounds the number of items in a block.
-_ITEM_BYTES = 4096
-# How an item stands to its anchor: it is the anchor, is linked to it, or is not similar enough.
-_ANCHOR, _SETTLED, _STRAY = range(3)
+_ITEM_BYTES = 1024
+
+
+@dataclass(frozen=True)
+class Comparison:
+    """How items are found to have a Jaccard similarity of at least `min_percent`.
+
+    `sets` turns items into their `id` and `elements`, distinct 64-bit hashes. `search` turns tiles
+    into links. A tile has the arrays `left` and `right` of structs of `id`, `label`, `keys` and
+    `content`, and `is_mirrored` if the two are the same. Items with one label are already connected
+    to the item with that id. A link leads from the `id` of a left item to the label, as `other`, of
+    a right one that shares a key and is similar; implied links may be left out.
+    """
+
+    min_percent: int
+    sets: Callable[[DataFrame], DataFrame]
+    search: Callable[[DataFrame], DataFrame]
 
 
 def link_similar(
-    items: DataFrame,
-    search: Callable[[DataFrame], DataFrame],
-    work: Workspace,
-    block_bytes: int = BLOCK_BYTES,
+    items: DataFrame, comparison: Comparison, work: Workspace, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Links of `id` and `other` among stored `items`.
 
     An item has an `id`, its search `keys`, a `centrality`, and a `content` of about `bytes`.
-    `search` turns tiles into links. A tile has the arrays `left` and `right` of structs of `id`,
-    `label`, `keys` and `content`, and `is_mirrored` if the two are one block. Items with one label
-    are already connected to the item with that id. A link leads from the id of a left item to the
-    label of a right one that shares a key and is similar; implied links may be left out.
     """
     anchored = work.store(_with_anchors(items))
-    first_links = work.store(search(_anchor_tiles(items, anchored, block_bytes)))
-
-    standing = (
-        F.when(F.col("id") == F.col("anchor"), _ANCHOR)
-        .when(F.isnotnull("other"), _SETTLED)
-        .otherwise(_STRAY)
-    )
-    placed = work.store(
-        anchored.join(first_links, "id", "left").select(
-            "id",
-            "bytes",
-            F.struct("anchor", standing.alias("standing")).alias("group"),
-            F.coalesce("other", "id").alias("label"),
-        )
+    first_links = work.store(comparison.search(_anchor_tiles(items, anchored, block_bytes)))
+    labelled = anchored.join(first_links, "id", "left")
+    labelled = labelled.withColumn("label", F.coalesce("other", "id")).drop("other")
+    unsettled, found = work.store_counting(
+        _unsettled(labelled, crowd=block_bytes // _ITEM_BYTES // 2),
+        all=F.lit(True),
+        crowded=F.col("is_crowded"),
     )
-    meetings, found = work.store_counting(_groups_with_a_common_key(items, placed), all=F.lit(True))
     if not found["all"]:
         return first_links
-    involved = meetings.select(F.explode(F.array("group", "partner")).alias("group")).distinct()
-    placed = splittable_join(placed, involved, ["group"], "semi")
-    blocks = work.store(_blocks(items, placed, block_bytes))
-    return first_links.unionByName(search(_group_tiles(blocks, meetings)))
+
+    postings = unsettled.select("id", plain_postings(F.col("keys"), F.col("is_crowded")))
+    if found["crowded"]:
+        crowded = items.join(unsettled.where("is_crowded"), "id", "left_semi")
+        sets = work.store(comparison.sets(crowded))
+        postings = postings.union(work.store(prefix_postings(sets, comparison.min_percent)))
+    is_settled = F.col("label") == F.col("anchor")
+    grouped = unsettled.withColumn("group", F.xxhash64("anchor", is_settled))
+    weight = F.when(is_settled, F.col("group_size")).otherwise(1).alias("weight")
+    placed = _in_blocks(grouped, block_bytes).join(postings, "id")
+    placed = work.store(placed.select("id", "label", "block", weight, F.inline("postings")))
+    wanted = partner_blocks(work.store(contested_postings(placed)))
+    tiles = _tiles(wanted, items.join(unsettled.select("id", "label"), "id"))
+    return first_links.unionByName(comparison.search(tiles))
 
 
 def _with_anchors(items: DataFrame) -> DataFrame:
     postings = items.select("id", "bytes", "centrality", F.explode("keys").alias("key"))
     leaders = postings.groupBy("key").agg(F.max(F.struct("centrality", "id")).alias("leader"))
-    led = splittable_join(postings, leaders, ["key"], "inner")
-    return led.groupBy("id", "bytes").agg(F.max("leader")["id"].alias("anchor"))
+    led = splittable_join(postings, leaders, ["key"], "inner").groupBy("id", "bytes")
+    return led.agg(F.max("leader")["id"].alias("anchor"), F.collect_list("key").alias("keys"))
 
 
 def _anchor_tiles(items: DataFrame, anchored: DataFrame, block_bytes: int) -> DataFrame:
     followers = anchored.where(F.col("id") != F.col("anchor")).select(
-        "id", "bytes", F.col("anchor").alias("group"), F.col("id").alias("label")
+        "id", "bytes", F.col("anchor").alias("group")
     )
-    blocks = _blocks(items, followers, block_bytes)
-    anchor = F.struct("id", F.col("id").alias("label"), "keys", "content")
-    anchors = items.select(F.col("id").alias("group"), F.array(anchor).alias("right"))
-    return splittable_join(blocks, anchors, ["group"], "inner").select(
-        F.col("members").alias("left"), "right", F.lit(False).alias("is_mirrored")
+    items = items.withColumn("label", F.col("id"))
+    blocks = (
+        items.join(_in_blocks(followers, block_bytes).select("id", "group", "block"), "id")
+        .groupBy("group", "block")
+        .agg(F.collect_list(_member()).alias("left"))
     )
+    anchors = items.select(F.col("id").alias("group"), F.array(_member()).alias("right"))
+    tiles = splittable_join(blocks, anchors, ["group"], "inner")
+    return tiles.select("left", "right", F.lit(False).alias("is_mirrored"))
 
 
-def _groups_with_a_common_key(items: DataFrame, placed: DataFrame) -> DataFrame:
-    """Each `group` with a `partner` to be searched against, which for strays may be itself.
+def _unsettled(labelled: DataFrame, crowd: int) -> DataFrame:
+    """The items with those `keys` under which some two have been neither linked nor compared.
 
-    Under one anchor, only strays have comparisons left: with each other and with settled items.
+    An item `is_crowded` if more than `crowd` labels meet under one of them.
     """
-    postings = items.join(placed, "id").select("group", F.explode("keys").alias("key"))
-    keys = postings.groupBy("group", "key").count()
-    pairs = splittable_join(keys, keys.drop("count").toDF("partner", "key"), ["key"], "inner")
-    group, partner = F.col("group"), F.col("partner")
-    is_open = (group["standing"] == _STRAY) & (
-        (partner["standing"] == _SETTLED) | ((group == partner) & (F.col("count") > 1))
-    )
-    wanted = F.when(group["anchor"] == partner["anchor"], is_open).otherwise(group < partner)
-    return pairs.where(wanted).select("group", "partner").distinct()
-
-
-def _group_tiles(blocks: DataFrame, meetings: DataFrame) -> DataFrame:
-    left, right = ["group", "block"], ["partner", "partner_block"]
-    tiles = (
-        meetings.join(blocks.select(left), "group")
-        .join(blocks.select(left).toDF(*right), "partner")
-        .where((F.col("group") != F.col("partner")) | (F.col("block") <= F.col("partner_block")))
-        .join(blocks.toDF(*left, "left"), left)
-        .join(blocks.toDF(*right, "right"), right)
-        .where(F.arrays_overlap(F.flatten("left.keys"), F.flatten("right.keys")))
-        .select(*left, *right, _sharing_a_key("left", "right"), _sharing_a_key("right", "left"))
+    item = ["id", "bytes", "anchor", "label"]
+    postings = labelled.select(*item, F.explode("keys").alias("key"))
+    has_stray = F.bool_or(F.col("label") != F.col("anchor"))
+    followers = F.count_if(F.col("id") != F.col("anchor"))
+    is_open = (F.min("anchor") < F.max("anchor")) | (has_stray & (followers > 1))
+    # Crowding decides only how the work is done, so a rough count will do.
+    labels = F.approx_count_distinct("label", rsd=0.2).alias("labels")
+    open_keys = postings.groupBy("key").agg(is_open.alias("is_open"), labels).where("is_open")
+    return (
+        splittable_join(postings, open_keys, ["key"], "inner")
+        .groupBy(item)
+        .agg(F.collect_list("key").alias("keys"), (F.max("labels") > crowd).alias("is_crowded"))
     )
-    # A tile's cost lies in its comparisons, so tiles are dealt out evenly however small they are.
-    dealt = tiles.repartition(shuffle_partitions(blocks.sparkSession), *left, *right)
-    is_mirrored = (F.col("group") == F.col("partner")) & (F.col("block") == F.col("partner_block"))
-    return dealt.select("left", "right", is_mirrored.alias("is_mirrored"))
-
-
-def _sharing_a_key(side: str, other_side: str) -> Column:
-    """Those items of one side of a tile that have a key which occurs on the other."""
-
-    def having_any(keys: Column) -> Column:
-        return F.filter(side, lambda item: F.arrays_overlap(item["keys"], keys))
 
-    return bind(F.array_distinct(F.flatten(f"{other_side}.keys")), having_any).alias(side)
 
-
-def _blocks(items: DataFrame, placed: DataFrame, block_bytes: int) -> DataFrame:
-    """The `members` of each `block` of each `group`."""
+def _in_blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
+    """Add the `group_size`, and a `block` that each row shares with some others of its `group`."""
     by_size = F.ceil(F.sum(F.col("bytes") + _ITEM_BYTES) / block_bytes)
-    counts = placed.groupBy("group").agg(F.least(by_size, F.count("*")).alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
-    numbered = splittable_join(placed, counts, ["group"], "inner")
+    counts = rows.groupBy("group").agg(by_size.alias("blocks"), F.count("*").alias("group_size"))
+    block = F.xxhash64("group", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    return splittable_join(rows, counts, ["group"], "inner").withColumn("block", block)
+
+
+def _tiles(wanted: DataFrame, items: DataFrame) -> DataFrame:
+    """For each two blocks, those items of each that want the other as their partner."""
+    sides = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
+    members = [
+        F.collect_list(F.when(F.col("block") == F.col(side), _member())).alias(f"{side}_members")
+        for side in sides
+    ]
+    # A tile's cost lies in its comparisons, so tiles are dealt out evenly however small they are.
     return (
-        items.join(numbered.select("id", "label", "group", block), "id")
-        .groupBy("group", "block")
-        .agg(F.collect_list(F.struct("id", "label", "keys", "content")).alias("members"))
+        splittable_join(wanted, items, ["id"], "inner")
+        .withColumns(sides)
+        .repartition(shuffle_partitions(items.sparkSession), *sides)
+        .groupBy(*sides)
+        .agg(*members)
+        .select("left_members", "right_members", F.col("left") == F.col("right"))
+        .toDF("left", "right", "is_mirrored")
     )
+
+
+def _member() -> Column:
+    return F.struct("id", "label", "keys", "content")

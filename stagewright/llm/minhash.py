@@ -43,8 +43,7 @@ class Similarity:
         seeds = [xxhash.xxh3_64_intdigest(b"", seed=n) | 1 for n in range(self.coordinates)]
         multipliers = np.array(seeds, np.uint64)
         for rows in slices(batches):
-            words = Words.of(pc.ascii_lower(rows["text"]))
-            sets = [self._hashed_shingles(hashes) for hashes in words.by_text(words.hashes())]
+            sets = self._sets(rows["text"])
             yield pa.record_batch(
                 {
                     "doc": rows["doc"],
@@ -54,6 +53,12 @@ class Similarity:
                 }
             )
 
+    def hashed_sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace each `text` by `elements`, the distinct hashes of its shingles."""
+        for rows in slices(batches):
+            sets = [shingles.view(np.int64) for shingles in self._sets(rows["text"])]
+            yield pa.record_batch({"id": rows["id"], "elements": sets})
+
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The links in tiles whose items have a `signature` and a `text` as their content."""
         needed = self.min_collisions
@@ -65,6 +70,10 @@ class Similarity:
             ]
             yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["id", "other"])
 
+    def _sets(self, texts: pa.Array) -> list[np.ndarray]:
+        words = Words.of(pc.ascii_lower(texts))
+        return [self._hashed_shingles(hashes) for hashes in words.by_text(words.hashes())]
+
     def _hashed_shingles(self, word_hashes: np.ndarray) -> np.ndarray:
         width = min(self.shingle_words, len(word_hashes))
         count = len(word_hashes) - width + 1

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from stagewright.llm.components import component_roots
 from stagewright.llm.corpus import keyed_texts
-from stagewright.llm.linking import BLOCK_BYTES, link_similar
+from stagewright.llm.linking import BLOCK_BYTES, Comparison, link_similar
 from stagewright.llm.minhash import Similarity
 from stagewright.operators.skew import splittable_join
 from stagewright.sources.scratch import Workspace, materialise
@@ -31,6 +31,10 @@ def group_near_duplicates(
     texts = keyed_texts(docs)
     sketch = StructType.fromDDL("n_shingles long, digest binary, signature array<long>")
 
+    def shingle_sets(items: DataFrame) -> DataFrame:
+        texts = items.select("id", "content.text")
+        return texts.mapInArrow(similarity.hashed_sets, "id long, elements array<long>")
+
     def search(tiles: DataFrame) -> DataFrame:
         return tiles.mapInArrow(similarity.search, "id long, other long")
 
@@ -45,7 +49,8 @@ def group_near_duplicates(
         )
         prefixes = work.store(_prefixes(sets, similarity.min_collisions))
         items = work.store(_with_content(prefixes, sets, texts))
-        roots = component_roots(link_similar(items, search, work, block_bytes), work)
+        comparison = Comparison(similarity.min_percent, shingle_sets, search)
+        roots = component_roots(link_similar(items, comparison, work, block_bytes), work)
 
         labelled = sets.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         firsts = labelled.groupBy("root").agg(F.min("doc").alias("first"))
