@@ -2,8 +2,8 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of corpus
 tables. All but the last return the columns they were given, extra ones too, whatever their names.
-Rows that repeat an id and a text come out once, an empty table stays empty, and nulls are treated
-as `stagewright.llm` describes.
+In these, rows that repeat an id and a text come out once; the last stage would draw each of them.
+An empty table stays empty, and nulls are treated as `stagewright.llm` describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from stagewright.llm.corpus import beside_results, keep_documents
 from stagewright.llm.decontamination import find_contamination
+from stagewright.llm.expressions import WORD
 from stagewright.llm.line_duplicates import remove_duplicate_lines
 from stagewright.llm.mixing import plan_mix
 from stagewright.llm.near_duplicates import group_near_duplicates
-from stagewright.llm.quality_rules import judge_quality
+from stagewright.llm.quality_rules import QualityRules, judge_quality
 from stagewright.llm.queries import MIX, read_table, source_weight
 from stagewright.sources.scratch import Workspace
 
@@ -25,15 +26,22 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines and update `n_chars`. A document that loses all its lines goes."""
+    """Remove repeated lines and update `n_chars`.
+
+    A document goes if that takes half of its bytes or leaves it too short for the quality rules.
+    What is left of such a near copy is a few stray lines, which no later stage would recognise.
+    """
     results = remove_duplicate_lines(docs).where("n_removed = 0 OR n_removed < n_lines")
     shortened = F.when(F.col("n_removed") > 0, F.col("text")).alias("shortened")
     text = F.coalesce("shortened", "row.text")
     row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    changed = beside_results(docs, results.select("doc", shortened)).select(row.alias("row"))
-    return changed.select("row.*")
+    is_remnant = (2 * F.octet_length("shortened") <= F.octet_length("row.text")) | (
+        F.regexp_count("shortened", F.lit(WORD)) < QualityRules().min_words
+    )
+    changed = beside_results(docs, results.select("doc", shortened))
+    return changed.where(F.isnull("shortened") | ~is_remnant).select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
