@@ -1,11 +1,15 @@
+import itertools
+import string
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from stagewright.llm.network import best_temperature, fit_network
 from stagewright.llm.quality_classifier import train_classifier
 from stagewright.llm.word_vectors import learn_word_vectors
-from tests.llm.corpora import ODD_ROWS, Writer
+from tests.llm.corpora import ODD_ROWS, Writer, split_words
 from tests.support import assert_rows
 
 LABEL_COLUMNS = "doc_id long, label int"
@@ -50,6 +54,33 @@ def test_words_in_the_same_contexts_get_the_same_vector_under_any_partitioning(c
     assert np.array_equal(learn_word_vectors(docs.repartition(5)).table, vectors.table)
 
 
+def test_contexts_and_pooling_equal_sums_taken_word_by_word(corpus):
+    rows, dimensions, writer = 64, 6, Writer(2)
+    texts = [writer.text(n).title() for n in (1, 2, 30)] + [writer.text(9000), "a 7b a", " ", ""]
+    classes = [string.ascii_lowercase, string.ascii_uppercase, string.digits]
+
+    def table_rows(word):
+        bits = {next((1 << n for n, c in enumerate(classes) if char in c), 128) for char in word}
+        return [sum(bits), 256 + (xxhash.xxh3_64_intdigest(word.encode()) >> 32) % rows]
+
+    sums = np.zeros((256 + rows, dimensions))
+    for pair in (pair for text in texts for pair in itertools.pairwise(split_words(text))):
+        for (word, neighbour), shift in itertools.product([pair, pair[::-1]], (0, 16)):
+            entry = (xxhash.xxh3_64_intdigest(neighbour.encode()) >> shift) % 2**16
+            sums[table_rows(word), entry % dimensions] += -1 if entry // dimensions % 2 else 1
+    common = sums.sum(axis=0) / np.linalg.norm(sums.sum(axis=0))
+    table = sums - np.outer(sums @ common, common)
+    table /= np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-6)
+
+    vectors = learn_word_vectors(corpus(list(enumerate(texts))), rows, dimensions)
+    assert vectors.table == pytest.approx(table, abs=1e-5)
+    for text, pooled in zip(texts[:-2], vectors.pool(pa.array(texts))):
+        words = np.array([table[table_rows(word)].sum(axis=0) for word in split_words(text)])
+        step = (np.diff(words, axis=0) ** 2).sum() / max(len(words) - 1, 1)
+        expected = [*words.mean(axis=0), *words.std(axis=0), step, len(words) ** -0.5]
+        assert pooled == pytest.approx(expected, abs=1e-3)
+
+
 def test_the_network_learns_what_no_single_layer_can():
     points = np.random.default_rng(0).normal(size=(3000, 2))
     labels = (points.prod(axis=1) > 0).astype(float)

@@ -1,18 +1,25 @@
 """The reports on the sample tables."""
 
 import hashlib
+import shutil
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from stagewright.definitions import sql_definition
 from stagewright.llm import queries
+from tests.llm.corpora import split_words
+from tests.llm.test_line_duplicates import brute_force as compare_all_lines
+from tests.llm.test_quality_rules import brute_force as plain_counts
 from tests.llm.test_repeated_passages import brute_force as plain_search
+from tests.llm.test_warc import digest
 from tests.support import assert_rows, bag, tuples
 
 
@@ -42,6 +49,58 @@ def test_held_out_quality_labels_are_predicted(spark, medium_dir):
     assert sum(right) >= 0.95 * len(right)
 
 
+def test_flipping_the_held_out_labels_changes_no_score(spark, small_dir, tmp_path):
+    shutil.copy(Path(small_dir, "documents.parquet"), tmp_path)
+    labels = dict(stored(small_dir, "labels", "doc_id", "quality"))
+    flipped = {n: label ^ (zlib.crc32(b"%d" % n) % 4 == 2) for n, label in labels.items()}
+    table = pa.table({"doc_id": [*flipped], "quality": [*flipped.values()]})
+    pq.write_table(table, tmp_path / "labels.parquet")
+    assert flipped != labels
+    scores = [bag(queries.quality_scores(spark, folder)) for folder in (small_dir, str(tmp_path))]
+    assert scores[0] == scores[1]
+
+
+def test_the_mix_meets_every_target_within_two_passes(spark, small_dir):
+    docs, sizes = stored(small_dir, "documents", "doc_id", "text", "source"), Counter()
+    for _, text, source in docs:
+        sizes[source] += len(split_words(text))
+    weights = {source: [5, 2, 1][n % 3] for n, source in enumerate(sorted(sizes))}
+    full = set()
+    for _ in sizes:
+        rest = 1.5 * sizes.total() - sum(2 * sizes[source] for source in full)
+        level = rest / sum(weights[source] for source in sizes.keys() - full)
+        full = {source for source in sizes if level * weights[source] > 2 * sizes[source]}
+    targets = {source: min(level * weights[source], 2 * sizes[source]) for source in sizes}
+
+    mixed, taken = queries.mixed_sources(spark, small_dir).collect(), Counter()
+    assert bag([row[:3] for row in mixed]) == bag(
+        [(doc_id, len(split_words(text)), sizes[source]) for doc_id, text, source in docs]
+    )
+    for row in mixed:
+        assert row.target == pytest.approx(targets[row.source]) and row.taken <= 2 * row.size
+        taken[row.source] += row.taken
+    assert taken == pytest.approx(targets, abs=0.5)
+
+
+def test_lines_are_removed_as_by_comparing_them_all(spark, small_dir):
+    docs = stored(small_dir, "documents", "doc_id", "text")
+    assert_rows(queries.deduplicated_lines(spark, small_dir), *compare_all_lines(docs))
+
+
+def test_quality_verdicts_have_plain_counts_and_agree_with_the_labels(spark, medium_dir):
+    texts = dict(stored(medium_dir, "documents", "doc_id", "text"))
+    labels = dict(stored(medium_dir, "labels", "doc_id", "quality"))
+    verdicts = queries.quality_verdicts(spark, medium_dir).collect()
+    assert bag([row[:6] for row in verdicts]) == bag(
+        [(doc_id, *plain_counts(text)[:5]) for doc_id, text in texts.items()]
+    )
+    for row in verdicts:
+        assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
+        assert not (row.base_failed and row.kept)
+    judged = [row for row in verdicts if not row.base_failed and row.doc_id in labels]
+    assert sum(row.kept == labels[row.doc_id] for row in judged) >= 0.99 * len(judged)
+
+
 def test_repeated_passages_equal_those_of_a_plain_search(spark, small_dir):
     docs = stored(small_dir, "documents", "doc_id", "text")
     expected = [
@@ -51,10 +110,17 @@ def test_repeated_passages_equal_those_of_a_plain_search(spark, small_dir):
     assert_rows(queries.repeated_passages(spark, small_dir), *expected)
 
 
-def test_every_page_is_read_back_from_the_archives(spark, small_dir):
-    pages = stored(small_dir, "pages", "page_id", "html")
-    sizes = [(page_id, len(html.encode())) for page_id, html in pages]
-    assert_rows(queries.archived_pages(spark, small_dir).select("page_id", "payload_bytes"), *sizes)
+def test_every_page_is_read_back_from_the_archives(spark, small_dir, tmp_path):
+    sample = pq.read_table(Path(small_dir, "pages.parquet")).drop_columns("page_id")
+    repeated = sample.take(np.random.default_rng(0).integers(0, len(sample), 300))
+    pq.write_table(repeated.append_column("page_id", [np.arange(300)]), tmp_path / "pages.parquet")
+    pages = stored(tmp_path, "pages", "page_id", "html")
+    firsts, expected = {}, []
+    for page_id, html in sorted(pages):
+        first = firsts.setdefault(html, page_id)
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(html.encode()), digest(html.encode()), *kind))
+    assert_rows(queries.archived_pages(spark, str(tmp_path)), *expected)
 
 
 def test_a_byte_level_vocabulary_knows_every_word(spark, small_dir):
