@@ -8,12 +8,14 @@ and an opening that a third of all conversations share costs one row per shard.
 
 Totals over subtrees take one further step, however deep the trie is. Each node's figures go to the
 shard of its smallest member, where a subtree is a range of the depth-first order.
+
+A very long conversation is cut into strands of a fixed number of turns, which lie in different
+shards. So no task holds more than one summary row per strand of it.
 """
 
 import hashlib
 import itertools
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import itemgetter
 
@@ -24,21 +26,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stagewright.llm.corpus import whole_text
+from stagewright.llm.turn_bitmaps import DIGEST_BYTES, ROOT, SHARD_NODE, ShardIndex, Strand, shards
+from stagewright.operators.groups import OrderedGroups
+from stagewright.operators.shaping import union_all
 from stagewright.operators.skew import splittable_join
 from stagewright.sources.scratch import Workspace, materialise
 
-SHARD_CONVERSATIONS = 2048
-# A shard also ends with the conversation that takes it to this many turns.
-_SHARD_TURNS = 50_000
-_DIGEST_BYTES = 16
+SHARD_STRANDS = 2048
+STRAND_TURNS = 1024
 _ROWS_PER_BATCH = 10_000
-# Within its shard, a node's subtree is the nodes whose `entered` is from its own to before `left`.
-_SHARD_NODE = """shard long, node binary, parent binary, depth long, last_turn binary, n_bytes long,
-    conv_id long, n_convs long, ends array<long>, entered int, left int"""
-
-# A turn is the digest of its role and text, and the bytes of its text.
-Turn = tuple[bytes, int]
-Conversation = tuple[int, list[Turn]]
 
 
 @dataclass(frozen=True)
@@ -87,81 +83,81 @@ class PrefixTrie:
 def build_trie(
     turns: DataFrame,
     conv_ids: DataFrame | None = None,
-    shard_conversations: int = SHARD_CONVERSATIONS,
+    shard_strands: int = SHARD_STRANDS,
+    strand_turns: int = STRAND_TURNS,
 ) -> PrefixTrie:
     """The trie of rows of `conv_id`, `turn`, `role` and `text`. Other columns are ignored.
 
     A conversation is its rows in order of `turn`, null first. Rows with the same `turn` each count,
     in the order of a digest of their content. A null role or text is empty, and texts of any length
     are compared whole, by digests, so no text is shuffled. A row without a `conv_id` belongs to no
-    conversation. `conv_ids` may name further conversations, which have no turns and end at the root.
-    Without any conversation there is no node, not even the root.
+    conversation. `conv_ids` may name further conversations, which have no turns and end at the
+    root. Without any conversation there is no node, not even the root. The two sizes bound the
+    memory of a task, and change no figure.
     """
     conv_id = F.col("conv_id").cast("long").alias("conv_id")
     size = F.octet_length(whole_text()).alias("n_bytes")
     digested = turns.select(conv_id, "turn", _turn_digest().alias("digest"), size)
     if conv_ids is not None:
         digested = digested.unionByName(conv_ids.select(conv_id), allowMissingColumns=True)
-    schema = StructType.fromDDL(_SHARD_NODE)
+    schema = StructType.fromDDL(SHARD_NODE)
     arrow_schema = to_arrow_schema(schema)
 
     def index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = _shards(_rows(batches), shard_conversations)
-        return _batches(itertools.chain.from_iterable(map(walk_shard, shards)), arrow_schema)
+        in_shards = shards(itertools.starmap(Strand, _rows(batches)), shard_strands)
+        walked = (node for shard in in_shards for node in ShardIndex(shard).nodes())
+        return _batches(walked, arrow_schema)
 
     with Workspace(turns.sparkSession) as work:
+        strands = _strands(work.store(digested.where(F.isnotnull("conv_id"))), strand_turns, work)
         ordered = (
-            work.store(digested.where(F.isnotnull("conv_id")))
-            .repartitionByRange("conv_id")
-            .sortWithinPartitions("conv_id", "turn", "digest")
+            strands.repartitionByRange("depth", "conv_id")
+            .sortWithinPartitions("depth", "conv_id")
+            .withColumn("number", F.monotonically_increasing_id())
         )
-        parts = materialise(ordered.drop("turn").mapInArrow(index_shards, schema))
+        parts = materialise(ordered.select(*Strand._fields).mapInArrow(index_shards, schema))
         merged = work.store(_merged(parts))
         parents = merged.select("node", "conv_id").toDF("parent", "parent_conv_id")
         nodes = splittable_join(merged, parents, ["parent"], "left").drop("shard", "entered")
-        nodes = materialise(nodes.join(_subtree_totals(parts, merged), "node").drop("n_bytes"))
+        totals = _subtree_totals(parts, merged, strand_turns)
+        nodes = materialise(nodes.join(totals, "node").drop("n_bytes"))
     return PrefixTrie(nodes, parts.select("node", F.explode("ends").alias("conv_id")))
 
 
-def walk_shard(conversations: list[Conversation]) -> Iterator[dict]:
-    """The nodes of the trie of one shard, whose conversations come in ascending order of id."""
-    postings, ending = defaultdict(int), defaultdict(int)
-    for bit, (_, turns) in enumerate(conversations):
-        member = 1 << bit
-        ending[len(turns)] |= member
-        for position, (digest, _) in enumerate(turns):
-            postings[position, digest] |= member
-
-    def enter(members: int, depth: int, parent: bytes | None, turn: Turn) -> list:
-        """A node, and the bitset of those members that go on to one of its children."""
-        ends = members & ending.get(depth, 0)
-        path = hashlib.blake2b(parent + turn[0] if parent else b"", digest_size=_DIGEST_BYTES)
-        node = {
-            "shard": conversations[0][0],
-            "node": path.digest(),
-            "parent": parent,
-            "depth": depth,
-            "last_turn": turn[0],
-            "n_bytes": turn[1],
-            "conv_id": conversations[_lowest_bit(members)][0],
-            "n_convs": members.bit_count(),
-            "ends": [conversations[bit][0] for bit in _bits(ends)],
-            "entered": visited,
-        }
-        return [node, members ^ ends]
-
-    visited = 0
-    stack = [enter((1 << len(conversations)) - 1, 0, None, (None, 0))]
-    while stack:
-        node, unplaced = stack[-1]
-        if not unplaced:
-            yield stack.pop()[0] | {"left": visited + 1}
-            continue
-        depth, visited = node["depth"], visited + 1
-        turn = conversations[_lowest_bit(unplaced)][1][depth]
-        child = unplaced & postings[depth, turn[0]]
-        stack[-1][1] ^= child
-        stack.append(enter(child, depth + 1, node["node"], turn))
+def _strands(digested: DataFrame, strand_turns: int, work: Workspace) -> DataFrame:
+    """Each `Strand`, but for its number.
+
+    The node between two strands is named by the exclusive or of the hashes of all strands before
+    it, which can be had without walking them.
+    """
+    in_order, is_turn = OrderedGroups(["conv_id"], ["turn", "digest"]), F.isnotnull("digest")
+    numbered = in_order.running_total(in_order.split(digested), is_turn.cast("long"), "place")
+    held = F.sort_array(F.collect_list(F.when(is_turn, F.struct("place", "digest", "n_bytes"))))
+    depth = _strand_depth(F.greatest("place", F.lit(1)), strand_turns)
+    strands = work.store(
+        numbered.groupBy("conv_id", depth).agg(
+            held["digest"].alias("turns"), held["n_bytes"].alias("sizes")
+        )
+    )
+
+    along = Window.partitionBy("conv_id").orderBy("depth")
+    hashes = {f"hash{seed}": F.xxhash64(F.lit(seed), "depth", "turns") for seed in range(2)}
+    so_far = [F.lpad(F.hex(F.bit_xor(name).over(along)), 16, "0") for name in hashes]
+    joints = (
+        strands.withColumns({**hashes, "is_full": F.size("turns") == strand_turns})
+        .where("is_full OR depth > 0")
+        .withColumn("end", F.when(F.col("is_full"), F.unhex(F.concat(*so_far))))
+        .withColumn("start", F.lag("end").over(along))
+        .withColumn("goes_on", F.lead("depth").over(along).isNotNull())
+        .select("conv_id", "depth", "start", "end", "goes_on")
+    )
+    joined = strands.join(work.store(joints), ["conv_id", "depth"], "left")
+    return joined.fillna({"goes_on": False}).withColumn("start", F.coalesce("start", F.lit(ROOT)))
+
+
+def _strand_depth(depth: Column, strand_turns: int) -> Column:
+    """The depth at which the strand starts that leads to a node below the root."""
+    return (depth - 1 - (depth - 1) % strand_turns).alias("depth")
 
 
 def _merged(parts: DataFrame) -> DataFrame:
@@ -174,27 +170,36 @@ def _merged(parts: DataFrame) -> DataFrame:
     )
 
 
-def _subtree_totals(parts: DataFrame, merged: DataFrame) -> DataFrame:
+def _subtree_totals(parts: DataFrame, merged: DataFrame, strand_turns: int) -> DataFrame:
     """`n_children`, `n_leaves` and `saved_bytes` of each `node`.
 
-    What a shard adds to a subtree is its running total on leaving it less that on entering it.
+    What a shard adds to a subtree is its running total on leaving it less that on entering it. The
+    figures that fall to a conversation's later strands count at the end of each earlier one.
     """
     figures = {
         "n_leaves": (F.col("n_ends") == F.col("n_convs")).cast("long"),
         "saved_bytes": (F.col("n_convs") - 1) * F.col("n_bytes"),
     }
-    own = merged.select(
-        "shard", F.col("entered").alias("at"), *[f.alias(name) for name, f in figures.items()]
+    own = merged.withColumns(figures)
+    by_strand = own.where(F.col("depth") > strand_turns).groupBy(
+        "conv_id", _strand_depth(F.col("depth"), strand_turns)
+    )
+    from_the_end = Window.partitionBy("conv_id").orderBy(F.desc("depth"))
+    later = (
+        parts.select("shard", "entered", "depth", F.explode("onward").alias("conv_id"))
+        .join(by_strand.agg(*[F.sum(n).alias(n) for n in figures]), ["conv_id", "depth"], "left")
+        .withColumns({name: F.sum(name).over(from_the_end) for name in figures})
     )
+    placed = [rows.select("shard", F.col("entered").alias("at"), *figures) for rows in (own, later)]
     edges = F.stack(F.lit(2), "entered", F.lit(-1), "left", F.lit(1)).alias("at", "sign")
-    events = parts.select("shard", "node", edges).unionByName(own, allowMissingColumns=True)
+    events = union_all([parts.select("shard", "node", edges), *placed])
     before = Window.partitionBy("shard").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     shares = events.select(
         "node", *[(F.col("sign") * F.sum(name).over(before)).alias(name) for name in figures]
     )
     children = merged.select(F.col("parent").alias("node"), F.lit(1).alias("n_children"))
     return (
-        shares.unionByName(children, allowMissingColumns=True)
+        union_all([shares, children])
         .where(F.isnotnull("node"))
         .groupBy("node")
         .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_children", *figures)])
@@ -208,29 +213,7 @@ def _role() -> Column:
 def _turn_digest() -> Column:
     """The role's length comes first, so that no other role and text give the same bytes."""
     content = F.concat_ws(":", F.octet_length(_role()), _role(), whole_text())
-    return F.substring(F.unhex(F.sha2(content, 256)), 1, _DIGEST_BYTES)
-
-
-def _shards(rows: Iterable[tuple], most_conversations: int) -> Iterator[list[Conversation]]:
-    shard, n_turns = [], 0
-    for conv_id, turns in itertools.groupby(rows, itemgetter(0)):
-        shard.append((conv_id, [(digest, size) for _, digest, size in turns if digest]))
-        n_turns += len(shard[-1][1])
-        if len(shard) >= most_conversations or n_turns >= _SHARD_TURNS:
-            yield shard
-            shard, n_turns = [], 0
-    if shard:
-        yield shard
-
-
-def _lowest_bit(bitset: int) -> int:
-    return (bitset & -bitset).bit_length() - 1
-
-
-def _bits(bitset: int) -> Iterator[int]:
-    while bitset:
-        yield _lowest_bit(bitset)
-        bitset &= bitset - 1
+    return F.substring(F.unhex(F.sha2(content, 256)), 1, DIGEST_BYTES)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

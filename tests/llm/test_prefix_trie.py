@@ -59,9 +59,9 @@ def tables(corpus, frame, conversations):
     return turns, frame("conv_id long", *zip(conversations))
 
 
-@pytest.mark.parametrize("shard_conversations", [1, 7, 1000])
-def test_nodes_equal_those_of_listing_all_prefixes(conversations, tables, shard_conversations):
-    trie, expected = build_trie(*tables, shard_conversations), brute_force(conversations)
+@pytest.mark.parametrize("sizes", [(1, 1), (7, 2), (1000, 3), (50, 1024)])
+def test_nodes_equal_those_of_listing_all_prefixes(conversations, tables, sizes):
+    trie, expected = build_trie(*tables, *sizes), brute_force(conversations)
     assert_rows(
         trie.with_texts(tables[0]).select(*FIGURES, "role", "text"),
         *[(*row[:-1], *(path[-1] if path else (None, None))) for path, row in expected.items()],
@@ -86,13 +86,15 @@ def test_rows_with_one_turn_number_each_count_in_a_repeatable_order(corpus):
     assert_rows(nodes.select("depth", "n_convs"), *[(depth, 2) for depth in range(4)])
 
 
-def test_a_very_deep_trie_takes_no_more_steps(spark):
-    depth = 20_000
-    turns = spark.range(2 * depth).selectExpr(
-        "id % 2 AS conv_id", "id DIV 2 AS turn", "'user' AS role", "'abc' AS text"
+def test_conversations_too_long_for_one_task_are_numbered_and_walked_in_parts(spark):
+    depth = 101_000
+    turns = spark.range(depth + 5000).selectExpr(
+        f"id DIV {depth} AS conv_id", f"id % {depth} AS turn", "'user' AS role", "'abc' AS text"
+    )
+    nodes = build_trie(turns).nodes.select("depth", "n_convs", "n_leaves", "saved_bytes")
+    assert bag(nodes) == bag(
+        [(n, 1 + (n <= 5000), 1, 3 * max(5001 - max(n, 1), 0)) for n in range(depth + 1)]
     )
-    saved = build_trie(turns, shard_conversations=1).nodes.select("depth", "saved_bytes")
-    assert bag(saved) == bag([(n, 3 * (depth - max(n - 1, 0))) for n in range(depth + 1)])
 
 
 def test_an_empty_table_has_no_nodes(corpus):
