@@ -72,11 +72,11 @@ class Mix:
 def plan_mix(docs: DataFrame, weight: Column, settings: MixSettings = MixSettings()) -> Mix:
     """Plan a mix of documents that also have a `source`. Equal input and settings give one result.
 
-    `weight` is evaluated on a table with one row per `source` and its `source_size`. Sources share
-    the budget by weight. A target stops at `max_repeats` times its source's size, and the excess is
-    shared among the others. A source is used up once before any of it is repeated, and what is
-    taken from it is its target, rounded. Of equal quotients the first source by name wins, null
-    before all others.
+    `weight` is evaluated on a table with one row per `source`, its `source_size`, and its `rank` by
+    name, from 0 and with null last. Sources share the budget by weight. A target stops at
+    `max_repeats` times its source's size, and the excess is shared among the others. A source is
+    used up once before any of it is repeated, and what is taken from it is its target, rounded. Of
+    equal quotients the first source by name wins, null before all others.
 
     Null is a source like any other. A null or negative weight counts as 0. Nothing is taken from a
     text without words, and a long one spans many blocks. Repeated rows each add to their source,
@@ -89,9 +89,9 @@ def plan_mix(docs: DataFrame, weight: Column, settings: MixSettings = MixSetting
     rows = materialise(
         docs.select(document_key(), origin, size, F.monotonically_increasing_id().alias("row"))
     )
-    sources = materialise(_targets(rows, weight, settings))
     block_tokens = settings.block_tokens
     with Workspace(spark) as work:
+        sources = materialise(_with_targets(work.store(_weighted(rows, weight, work)), settings))
         turns = work.store(_turns(sources, block_tokens))
         slots = materialise(_apportion(turns, block_tokens, settings.blocks_per_shard))
         filled = slots.join(_draw_blocks(turns, settings.seed), ["origin", "turn"])
@@ -117,25 +117,32 @@ def plan_mix(docs: DataFrame, weight: Column, settings: MixSettings = MixSetting
     )
 
 
-def _targets(rows: DataFrame, weight: Column, settings: MixSettings) -> DataFrame:
+def _weighted(rows: DataFrame, weight: Column, work: Workspace) -> DataFrame:
+    """Each source with its size and `weight`. There may be as many as there are web domains."""
+    sizes = rows.groupBy("origin").agg(F.sum("size").alias("source_size"))
+    by_name = [F.asc_nulls_last("origin.source")]
+    ranged = work.store(sizes.orderBy(by_name).withColumn("range", F.spark_partition_id()))
+    ranked = _with_offset(ranged, [], by_name, F.lit(1)).withColumnRenamed("offset", "rank")
+    usable = F.greatest(weight.cast("double"), F.lit(0.0))
+    return ranked.select("*", "origin.source").withColumn("weight", usable)
+
+
+def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
     """Each source's `target`: its weight times a common level, or its limit if that is less.
 
-    Sources reach their limits in order of limit per weight. Supposing that just those before it
-    have, each source gives a level that is not too high; the greatest of these is the true one.
+    The level rises as the sources that reach their limits leave their excess to the others.
     """
-    sizes = rows.groupBy("origin").agg(F.sum("size").alias("source_size"))
-    weighted = sizes.select("*", "origin.source").withColumn(
-        "weight", F.greatest(weight.cast("double"), F.lit(0.0))
-    )
-    limit = F.col("source_size") * settings.max_repeats
-    in_order = Window.orderBy(F.try_divide(limit, "weight").asc_nulls_last(), "origin")
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    budget = F.sum("source_size").over(everything) * settings.budget
-    open_weight = F.sum("weight").over(everything) - _sum_before(F.col("weight"), in_order)
-    level = F.try_divide(budget - _sum_before(limit, in_order), open_weight)
-    levels = weighted.withColumn("level", F.when(F.col("weight") > 0, level).otherwise(0.0))
-    target = F.least(limit, F.col("weight") * F.max("level").over(everything))
-    return levels.select("origin", "source_size", target.alias("target"))
+    weight, limit = F.col("weight"), F.col("source_size") * settings.max_repeats
+    level, n_full = 0.0, None
+    while True:
+        is_full = limit <= weight * level
+        left = F.sum("source_size") * settings.budget - F.sum(F.when(is_full, limit).otherwise(0))
+        open_weight = F.sum(F.when(~is_full, weight))
+        counted, raised = sources.agg(F.count_if(is_full), F.try_divide(left, open_weight)).first()
+        if counted == n_full or raised is None:
+            target = F.least(limit, weight * level).alias("target")
+            return sources.select("origin", "source_size", target)
+        level, n_full = max(level, raised), counted
 
 
 def _turns(sources: DataFrame, block_tokens: int) -> DataFrame:

@@ -6,7 +6,7 @@ The folder holds `documents`, `labels`, `benchmark`, `pages` and `embeddings`, a
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewright.llm.clustering import cluster_vectors, quantise
@@ -57,8 +57,7 @@ def tokenizer_file(name: str) -> str:
 
 def source_weight() -> Column:
     """`SOURCE_WEIGHTS`, repeating, for the sources by code point with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit(SOURCE_WEIGHTS)[place % len(SOURCE_WEIGHTS)]
+    return F.lit(SOURCE_WEIGHTS)[F.col("rank") % len(SOURCE_WEIGHTS)]
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
