@@ -41,7 +41,8 @@ def drop_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         F.regexp_count("shortened", F.lit(WORD)) < QualityRules().min_words
     )
     changed = beside_results(docs, results.select("doc", shortened))
-    return changed.where(F.isnull("shortened") | ~is_remnant).select(row.alias("row")).select("row.*")
+    kept = changed.where(F.isnull("shortened") | ~is_remnant)
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

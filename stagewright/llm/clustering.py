@@ -50,7 +50,7 @@ class Clustering:
 
     `members` has a row per input row: `vec_id`, its `cluster`, its squared `distance` from that
     centroid, and `n_checked`, the centroids that the bounds left to be checked. `clusters` has a
-    row per centroid: `cluster`, `centroid`, `size` and `inertia`, the sum of its members' distances.
+    row per centroid: `cluster`, `centroid`, `size` and `inertia`, its members' total distance.
     """
 
     members: DataFrame

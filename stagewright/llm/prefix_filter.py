@@ -4,8 +4,8 @@ Put the elements of all sets in one order, rare ones first. Two sets can share n
 has left from their first common element on, so that element lies in a short prefix of both. Texts
 that are alike only through a template have their own elements first, and so never meet.
 
-A posting is a set under one `key` of its prefix. It has the set's `size`, and as `reach` the size of
-the largest set that it can be similar to if this key is the first they share.
+A posting is a set under one `key` of its prefix. It has the set's `size`, and as `reach` the size
+of the largest set that it can be similar to if this key is the first they share.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -46,7 +46,7 @@ def prefix_postings(sets: DataFrame, min_percent: int) -> DataFrame:
 
 
 def plain_postings(keys: Column, has_prefix: Column) -> Column:
-    """`postings` under which a set meets any other, unless both are posted by their prefixes too."""
+    """`postings` under which a set meets any other, unless both have prefix postings too."""
     size = has_prefix.cast("long")
     posted = F.transform(keys, lambda key: _posting(key, size, reach=1 - size))
     return posted.alias("postings")

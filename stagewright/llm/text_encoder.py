@@ -2,8 +2,8 @@
 
 A byte-level tokenizer first splits a text by a fixed pattern and never merges across the parts.
 Texts are therefore cut into fragments where that pattern is sure to split, and the ids of each
-distinct fragment are remembered. A fragment that is a plain word needs no splitting, and goes straight
-to the tokenizer's model. Any other kind of tokenizer is given whole texts.
+distinct fragment are remembered. A fragment that is a plain word needs no splitting, and goes
+straight to the tokenizer's model. Any other kind of tokenizer is given whole texts.
 """
 
 import codecs

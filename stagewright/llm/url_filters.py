@@ -73,8 +73,9 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Data
     A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest
     rule wins, and of equally long ones that with the longer host. Without one, `rule` is null and
     the verdict is `default`. Hosts are compared with A to Z in lower case, and paths exactly. A
-    null URL, or one without `://`, has an empty host and path. Every row is judged on its own;
-    input columns with one of the four names are replaced.
+    null URL, or one without `://`, has an empty host and path. Every row is judged on its own, by
+    its whole URL however long, and an empty table stays empty. Input columns with one of the four
+    names are replaced.
     """
 
     def deciding_rules(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -53,7 +53,8 @@ def assert_as_brute_force(corpus, rows, choice):
 
 def test_separate_clusters_are_found_exactly_with_few_checks(corpus):
     random = np.random.default_rng(0)
-    points = random.integers(-1000, 1000, (12, 6)).repeat(50, 0) + random.integers(-30, 30, (600, 6))
+    centres = random.integers(-1000, 1000, (12, 6))
+    points = centres.repeat(50, axis=0) + random.integers(-30, 30, (600, 6))
     clustering = assert_as_brute_force(corpus, list(enumerate(points.tolist())), ClusterSettings())
     assert clustering.members.agg({"n_checked": "avg"}).first()[0] < 4
 

@@ -89,7 +89,8 @@ def test_sequences_hold_every_id_once_without_gaps_and_with_little_padding(corpu
     for doc_id, text in rows:
         ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 7], ID)
         expected += [(doc_id, n, len(ids), ids[n:][:96].tobytes()) for n in range(0, len(ids), 96)]
-    assert_rows(sequence_pieces(sequences).select("doc_id", "start", "doc_tokens", "ids"), *expected)
+    pieces = sequence_pieces(sequences).select("doc_id", "start", "doc_tokens", "ids")
+    assert_rows(pieces, *expected)
 
 
 def test_sequences_depend_on_the_seed_but_not_on_order_or_partitions(spark, corpus, encoder, rows):

@@ -68,8 +68,8 @@ def correlated(corpus):
     groups = writer.random.choices([("en", "a"), ("en", "b"), ("fr", "a")], k=len(shares) - 4)
     groups = [("en", "alone"), *[("de", "few")] * 3, *groups]
     rows = [(n, sentences(writer, *shares[n]), *groups[n]) for n in range(len(shares))]
-    verdicts = judge_quality(corpus(rows, COLUMNS)).withColumn("vector", F.array(statistic_vector()))
-    return groups, verdicts.orderBy("doc_id").collect()
+    verdicts = judge_quality(corpus(rows, COLUMNS)).orderBy("doc_id")
+    return groups, verdicts.withColumn("vector", F.array(statistic_vector())).collect()
 
 
 def test_a_document_that_is_odd_only_through_correlation_is_rejected(correlated):
@@ -146,7 +146,8 @@ def test_the_only_sound_document_is_no_outlier(corpus):
     repeated, rest = writer.text(25), writer.text(50)
     half = f"{repeated} {rest} {repeated}"
     rows = [(1, half, "en", "a"), (2, half.replace(rest, writer.text(49)), "en", "a")]
-    verdicts = judge_quality(corpus(rows, COLUMNS)).selectExpr("base_failed", "distance < 1", "kept")
+    verdicts = judge_quality(corpus(rows, COLUMNS))
+    verdicts = verdicts.selectExpr("base_failed", "distance < 1", "kept")
     assert_rows(verdicts, (False, True, True), (True, None, False))
     assert_rows(judge_quality(corpus([], COLUMNS)))
 

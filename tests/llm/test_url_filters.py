@@ -61,3 +61,10 @@ def test_odd_rules_have_defined_effects(frame):
     assert_rows(judged.select("rule", "verdict"), *expected)
     without_rules = judge_urls(pages, index_rules(frame(RULE_COLUMNS)))
     assert_rows(without_rules.select("verdict").distinct(), ("allow",))
+
+
+def test_input_columns_named_like_the_results_are_replaced(frame):
+    columns = "url string, host int, path int, rule int, verdict int"
+    pages = frame(columns, ("http://x.com/de/1", 1, 2, 3, 4), (None, 1, 2, 3, 4))
+    judged = judge_urls(pages, index_rules(frame(RULE_COLUMNS, *URL_RULES))).drop("url")
+    assert_rows(judged, ("x.com", "/de/1", "com/de/", "block"), ("", "", None, "allow"))

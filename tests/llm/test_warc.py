@@ -88,6 +88,12 @@ def test_a_damaged_archive_gives_its_sound_records_and_an_error(spark, tmp_path)
         read_records(archives)
 
 
+def test_null_paths_are_ignored_and_a_repeated_one_is_read_once(frame, tmp_path):
+    (tmp_path / "one.warc.gz").write_bytes(record(b"whole"))
+    paths = frame("path string", *[(f"file:{tmp_path}/one.warc.gz",)] * 2, (None,))
+    assert_rows(read_chunks(paths).select("data"), (b"whole",))
+
+
 def test_an_endless_http_header_is_an_error_rather_than_payload():
     # The header is made too long on purpose.
     header = b"HTTP/1.1 200 OK\r\nX: " + b"x" * MOST_HEADER_BYTES + b"\r\n\r\n"
