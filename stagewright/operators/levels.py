@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewright.operators.joins import enrich, matched
-from stagewright.operators.shaping import union_all
-from stagewright.sources.scratch import materialise, materialise_counting
 
 
 class Frontier(NamedTuple):
@@ -36,17 +34,15 @@ def label_levels(
     `top_level` stay unlabelled. `rows` is read several times, so pass a stored table.
     """
     open_links, first_level = frontier(rows, node, parent, label, base)
-    links = open_links.where(F.isnotnull("parent"))
-    # Each step goes on from the stored nodes that the one before reached, and from no earlier ones.
-    steps = [materialise(first_level)]
-    while len(steps) < top_level:
-        climbed = links.join(steps[-1], "node", "left_semi").select(F.col("parent").alias("node"))
-        parents, found = materialise_counting(climbed.distinct(), parents=F.lit(True))
-        if not found["parents"]:
-            break
-        steps.append(parents)
-    reached = union_all([nodes.withColumn("level", F.lit(n)) for n, nodes in enumerate(steps, 1)])
-    levels = reached.groupBy("node").agg(F.min("level"))
+    links, level = open_links.dropna().distinct(), F.col("level")
+    levels = first_level.withColumn("level", F.lit(1))
+    # Each step uses the one before just once, so the plan grows only in step with the height. Only
+    # nodes that were first reached in the last step climb on, and all steps share the narrow links.
+    for step in range(1, top_level):
+        climbed = F.when(level == step, F.col("parent"))
+        both = F.stack(F.lit(2), "node", level, climbed, level + 1).alias("node", "level")
+        reached = levels.join(links, "node", "left").select(both).dropna()
+        levels = reached.groupBy("node").agg(F.min(level).alias("level"))
     placed = enrich(rows, levels.toDF(node, "_level"), [node])
     height = F.concat(F.lit(prefix), F.col("_level").cast("string"))
     return placed.withColumn(label, F.coalesce(label, height)).drop("_level")
