@@ -1,6 +1,6 @@
 """Files as blocks, so that no value and no task has to hold a whole file.
 
-A *block* is a row of `path`, `modified_ts`, the file's `length`, and its `content` from `offset` on.
+A *block* is a row of `path`, `modified_ts`, the file's `length`, and `content` from `offset` on.
 An empty file is one empty block.
 """
 
@@ -26,9 +26,9 @@ def align_blocks(
 ) -> DataFrame:
     """The files of stored blocks in *parts* that are cut at a one-byte delimiter.
 
-    A part has `path`, `modified_ts`, the number of `records_before` it, whether it `is_last`, and as
-    `content` whole records with the delimiter between them. Only the record that crosses each cut is
-    shuffled. If it is over `longest` bytes, its content is null.
+    A part has `path`, `modified_ts`, the number of `records_before` it, whether it `is_last`, and
+    as `content` whole records with the delimiter between them. Only the record that crosses each
+    cut is shuffled. If it is over `longest` bytes, its content is null.
     """
     is_whole = F.octet_length("content") == F.col("length")
     whole = blocks.where(is_whole).withColumns(

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# By default Spark joins in place only on all of the keys, and reads buckets only when it sees a use.
+# By default Spark joins in place only on all the keys, and reads buckets only when it sees a use.
 IN_PLACE_SETTINGS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
@@ -35,7 +35,7 @@ class Buckets:
         return next((cls(**mark) for mark in marks if mark and {*mark["columns"]} <= {*keys}), None)
 
     def mark(self, rows: DataFrame) -> DataFrame:
-        """Tell the joins that the rows lie in these buckets. Filters and selections keep the mark."""
+        """Tell the joins that the rows lie in these buckets. The mark outlasts filters."""
         mark = {"count": self.count, "columns": [name.lower() for name in self.columns]}
         return rows.withMetadata(mark["columns"][0], {_MARK: mark})
 
@@ -45,7 +45,7 @@ class Buckets:
 
 
 def plain_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """The join on equally named keys. If a side is marked as bucketed, the other is brought to it."""
+    """The join on equally named keys. If a side is marked bucketed, the other is brought to it."""
     if buckets := Buckets.of(left, keys):
         return left.join(buckets.align(right), [*keys], how)
     if not (buckets := Buckets.of(right, keys)):

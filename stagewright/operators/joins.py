@@ -81,7 +81,7 @@ class Routing:
         return matched(self.incoming, self.stage, self.keys)
 
     def both(self) -> tuple[DataFrame, DataFrame]:
-        """The `new` and the `existing` rows, stored apart by a single pass over the incoming ones."""
+        """The `new` and the `existing` rows, stored apart by one pass over the incoming ones."""
         staged = self.stage.select(*self.keys).distinct().withColumn(MATCH, F.lit(True))
         routed = enrich(self.incoming, staged, self.keys, salt=True)
         routed = Workspace(routed.sparkSession).store(routed, partition_by=MATCH)

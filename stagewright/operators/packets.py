@@ -1,4 +1,4 @@
-"""Batches that are bounded by weight, such as statements that must fit a database's packet limit."""
+"""Batches bounded by weight, such as statements that must fit a database's packet limit."""
 
 import math
 from collections.abc import Sequence
@@ -26,7 +26,7 @@ class Packed(NamedTuple):
 
 
 def batch_by_weight(rows: DataFrame, weight: Column, capacity: int, max_rows: int) -> DataFrame:
-    """Stored rows as `batch_id` and an array `rows`, of at most `max_rows` and `capacity` in weight.
+    """Stored rows as `batch_id` and an array `rows`, within `max_rows` and `capacity`.
 
     Rows are hashed into lots. Each lot is sorted, and a batch is closed only when the next row does
     not fit; so two batches in a row always hold more than one could. A row that is too heavy for

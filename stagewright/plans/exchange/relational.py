@@ -75,8 +75,8 @@ def database_status_sync(
 
     Only the changes are sent: an 'insert' for a new merchant and an 'update' for a date that moves
     forward, both stamped with the run time. The database merges them range by range. Returns the
-    table as read back, with each row's `action`; the others are 'keep'. A second sync sends nothing,
-    and one after a failure sends the rest.
+    table as read back, with each row's `action`; the others are 'keep'. A second sync sends
+    nothing, and one after a failure sends the rest.
     """
     run = Run(spark, data_dir, settings)
     schema, changed = INPUT_SCHEMAS["stage_merchant_status"], "rate_change_date"

@@ -72,9 +72,9 @@ def partitioned_fee_merge(
     """Merge each load day after the last merged one into a named table, and log what it did.
 
     Days are merged oldest first, each from its own newest line per key, and rewrite only their own
-    months. `log` gets a row per day and period, with the rows inserted and matched, and the period's
-    count and total afterwards; it is returned whole. A day that is not over at the run time is
-    merged again by later runs. The first run needs `merged_through`.
+    months. `log` gets a row per day and period, with the rows inserted and matched, and the
+    period's count and total afterwards; it is returned whole. A day that is not over at the run
+    time is merged again by later runs. The first run needs `merged_through`.
     """
     run = Run(spark, data_dir, settings.with_targets(stage_fees=f"{namespace}.{fees}"))
     entries, stage = NamedTable(spark, f"{namespace}.{log}").recover(), run.target("stage_fees")
@@ -98,8 +98,8 @@ def fee_retention_move(
     """Move the months past retention from one named fee table to the end of another.
 
     The `months_kept` months before that of the run stay, as do later ones and rows without a valid
-    period. `history` only gains files. A month of `recent` is emptied once `history` holds its rows,
-    and the other months are not touched. Returns each table's rows, accounts and total per period.
+    period. `history` only gains files. A month of `recent` is emptied once `history` holds its
+    rows, and no other month is touched. Returns each table's rows, accounts and total per period.
     """
     source, sink = (NamedTable(spark, f"{namespace}.{name}") for name in (recent, history))
     _finish_open_move(source.recover(), sink.recover())

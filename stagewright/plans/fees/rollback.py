@@ -25,7 +25,7 @@ def fee_load_rollback(
 ) -> DataFrame:
     """Undo what one load day did to `stage_fees`, from the other loads of the keys that it brought.
 
-    Each such key goes back to the amount of its newest line on any other day up to `merged_through`,
+    Each such key goes back to the amount of its newest line of another day up to `merged_through`,
     by default the day that the stage has stored. A key without such a line is removed. Nothing is
     inserted, and the raw table stays as it is. `rolled_back_fees` first gets every removed or
     changed row as it was, with its `action`; the stage then changes in one step.
@@ -63,7 +63,8 @@ def fee_load_rollback(
 def _replacements(raw: DataFrame, withdrawn: date, last_day: date, work: Workspace) -> DataFrame:
     """Each key of the withdrawn day, with `fee_value` and `load_ts` of its replacement or nulls."""
     is_withdrawn = _loaded_by(withdrawn) & ~_loaded_by(withdrawn - timedelta(days=1))
-    affected = work.store(require_keys(raw, FEE_KEY).where(is_withdrawn).select(*FEE_KEY).distinct())
+    brought = require_keys(raw, FEE_KEY).where(is_withdrawn)
+    affected = work.store(brought.select(*FEE_KEY).distinct())
     others = matched(raw.where(_loaded_by(last_day) & ~is_withdrawn), affected, FEE_KEY)
     return work.store(affected.join(newest_fees(others), [*FEE_KEY], "left"))
 

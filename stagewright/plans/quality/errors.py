@@ -20,7 +20,7 @@ ROW_SEPARATOR = " | "
 
 
 def raw_tables(run: Run, prefix: str) -> list[LikeTables]:
-    """The tables with the prefix; an empty group if there are none, so that results keep columns."""
+    """The tables with the prefix; an empty group if there are none, so results keep columns."""
     if groups := scan_like_tables(run.inputs, prefix):
         return groups
     nothing = empty_frame(run.spark, schema_of(id=TEXT))

@@ -34,7 +34,7 @@ def warehouse_column_profile(
     settings: Settings = TRIAL,
     prefixes: Sequence[str] = ("raw_", "stage_"),
 ) -> DataFrame:
-    """Write `column_profile`: exact figures for every column of every table with one of the prefixes.
+    """Write `column_profile`: exact figures for every column of the tables with the prefixes.
 
     They are its rows, nulls and distinct values, and the rows of its most frequent value. A text
     column also has its empty values, and those with a space at either end, which break exact joins.

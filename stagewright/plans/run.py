@@ -21,7 +21,7 @@ from stagewright.sources.folder_source import BLOCK_BYTES
 from stagewright.sources.folders import list_files, read_blocks
 from stagewright.sources.named_tables import NamedTable
 from stagewright.sources.scratch import new_scratch_folder
-from stagewright.sources.storage import Storage, join_path
+from stagewright.sources.storage import join_path
 from stagewright.sources.tables import MissingTableError, RunId, Table
 
 
@@ -114,7 +114,8 @@ class Run:
 
     def archive(self, name: str) -> Archive:
         """The archive of a raw table, which need not exist."""
-        return Archive(self.spark, join_path(self.output_dir, f"{name}_archive"), INPUT_SCHEMAS[name])
+        path = join_path(self.output_dir, f"{name}_archive")
+        return Archive(self.spark, path, INPUT_SCHEMAS[name])
 
     def published(self, name: str) -> Table | NamedTable | None:
         """A named target, or a table that earlier runs have left in the output folder."""

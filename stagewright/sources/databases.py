@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stagewright.operators.shaping import conform
-from stagewright.schemas import BYTES, TEXT, TIME, schema_of
+from stagewright.schemas import BYTES, TEXT, schema_of
 from stagewright.sources.key_ranges import (
     RANGE,
     RANGE_ROWS,

@@ -33,7 +33,7 @@ class Export:
         self._replace(rows.write.options(**_WITHOUT_MARKER).json)
 
     def write_scripts(self, statements: DataFrame) -> None:
-        """Replace the export by UTF-8 `.sql` files that hold each text of a one-column frame whole."""
+        """Replace the export by UTF-8 `.sql` files with each text of a one-column frame."""
 
         def write(folder: str) -> None:
             statements.write.options(**_WITHOUT_MARKER).text(folder, compression="none")

@@ -1,4 +1,4 @@
-"""`folder_tree`, a Spark data source for every regular file below a folder, in batch or as a stream.
+"""`folder_tree`, a batch and streaming data source for every regular file below a folder.
 
 Unlike `binaryFile`, it takes empty files and names that start with `_` or `.`, and files of any
 size: a row is one *block* of a file, and different tasks read the blocks of a large one. A file
@@ -138,7 +138,7 @@ class _Tree:
 
 
 class TreeReader(_Tree, DataSourceReader):
-    """Reads the tree as it is now. Conditions on `path` and `length` decide what is opened at all."""
+    """Reads the tree as it is now. Conditions on `path` and `length` decide what is opened."""
 
     def __init__(self, options: Mapping[str, str]):
         super().__init__(options)

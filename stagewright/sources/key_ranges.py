@@ -16,7 +16,8 @@ RANGE_ROWS = 50_000
 def tile_starts_query(table: str, column: str, tiles: int) -> str:
     """SQL for the first values of so many equal shares of a column, in the database's own order."""
     return (
-        f"SELECT MIN(v) FROM (SELECT {column} AS v, NTILE({tiles}) OVER (ORDER BY {column}) AS tile "
+        "SELECT MIN(v) FROM ("
+        f"SELECT {column} AS v, NTILE({tiles}) OVER (ORDER BY {column}) AS tile "
         f"FROM {table} WHERE {column} IS NOT NULL) tiles GROUP BY tile ORDER BY tile"
     )
 

@@ -4,7 +4,7 @@ Spark's own overwrite deletes the old files before the new ones are in place, an
 whether an append that was stopped has happened. So a change takes three steps:
 
 1. Spark writes the new rows, in the table's layout, to a folder that no reader sees.
-2. One `ALTER TABLE` records the run, and that this folder is pending. Now the change counts as made.
+2. One `ALTER TABLE` records the run, and that this folder is pending. The change now counts.
 3. Each partition is pointed at its new files, or appended files are moved into their partitions.
 
 The last step can be repeated, and the next writer completes it after a stop. Every partition is
@@ -96,7 +96,7 @@ class _Layout:
         rows = conform(rows, self.schema).withColumns(derived)
         for name in self.partition_columns:
             if self.schema[name].dataType == TEXT and name not in derived:
-                refusal = F.raise_error(f"an empty {name} would be read back from its folder as null")
+                refusal = F.raise_error(f"an empty {name} would be read back as null")
                 value = named_column(name)
                 rows = rows.withColumn(name, F.when(value == "", refusal).otherwise(value))
         is_scattered = self.partition_columns and not self.buckets
@@ -139,7 +139,7 @@ class NamedTable:
         return table
 
     def read(self, touching: DataFrame | None = None) -> DataFrame:
-        """The present rows, whichever session wrote them, or those in the partitions of `touching`."""
+        """The present rows, whichever session wrote them, or the partitions of `touching`."""
         layout = self._layout()
         return self._rows(layout, layout.partitions_of(touching))
 
@@ -240,7 +240,7 @@ class NamedTable:
         return self.spark.table(self.name).where(condition).drop(*layout.entries(_DERIVED))
 
     def _write(self, layout: _Layout, rows: DataFrame, run_id: RunId | None) -> str:
-        """Write a draft and return its name. Spark writes buckets only to a table, so one is lent."""
+        """Write a draft; return its name. Spark writes buckets only to a table, so one is lent."""
         draft = _file_prefix(run_id) + uuid.uuid4().hex
         lent = f"{layout.namespace}.draft_{uuid.uuid4().hex}"
         like = f"CREATE TABLE {lent} LIKE {layout.namespace}.{layout.table} LOCATION ?"

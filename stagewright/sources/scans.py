@@ -21,7 +21,7 @@ _FOLDER = _FILE + "/"
 
 @dataclass(frozen=True)
 class LikeTables:
-    """Tables with one `schema`, and the `rows` of them all, each with its table's name as `TABLE`."""
+    """Tables with one `schema`, and all their `rows`, each with its table's name as `TABLE`."""
 
     names: Sequence[str]
     schema: StructType

@@ -59,7 +59,8 @@ def stream_landing_intake(
             run.append("intake_bad_lines", error_rows(lines), batch_id)
 
             print_pages = print_page_rows(filled.where(is_print_file()), work).drop("first_page")
-            pages = work.store(print_pages.union(extract_page_rows(filled.where(is_pdf()), extractor)))
+            pdf_pages = extract_page_rows(filled.where(is_pdf()), extractor)
+            pages = work.store(print_pages.union(pdf_pages))
             run.append("intake_pages", clean_rows(pages, "error").drop("error"), batch_id)
             ledger.append(_entries(blocks, lines, undecodable, pages), batch_id)
 

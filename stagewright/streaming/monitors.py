@@ -120,10 +120,11 @@ def unite_sessions(sessions: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _within_reach(known: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
-    """The known sessions that lie within `gap` of the time over which their file's new rows came."""
+    """The known sessions within `gap` of the time over which their file's new rows came."""
     spans = arrived.groupBy("file_name").agg(
         (F.min("session_start") - F.lit(gap)).alias("earliest"),
         (F.max("session_end") + F.lit(gap)).alias("latest"),
     )
     spanned = enrich(known, spans, ["file_name"])
-    return spanned.where("session_end >= earliest AND session_start <= latest").select(known.columns)
+    near = spanned.where("session_end >= earliest AND session_start <= latest")
+    return near.select(known.columns)

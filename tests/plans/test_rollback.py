@@ -35,8 +35,9 @@ def test_keys_are_restored_or_removed_and_audited_once(spark, data, publishing,
     next_day = dataclasses.replace(settings, run_time=datetime(2024, 2, 2))
     for run in (settings, settings, next_day):
         fee_load_rollback(spark, data, run, **DAYS)
+    stage = published("stage_fees").read()
     assert_rows(
-        published("stage_fees").read().select("internal_mid", "fee_value", "update_ts", "file_name"),
+        stage.select("internal_mid", "fee_value", "update_ts", "file_name"),
         *[("A", "2.00", NOW, "f")] * 2,
         ("A", None, None, None),
         ("C", None, NOW, "f"),

@@ -37,7 +37,7 @@ def whole_export(folder):
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
-def test_every_row_is_in_one_statement_within_the_limit(request, spark, data, publishing, output_dir):
+def test_every_row_is_in_one_statement_that_fits(request, spark, data, publishing, output_dir):
     data = request.getfixturevalue(data)
     exported = sql_script_export(spark, data, publishing(data)).collect()
     texts = {row[:3]: as_tuple(row) for row in tuples(duck(data, NEWEST))}
@@ -64,7 +64,8 @@ def test_a_row_one_byte_over_the_limit_is_reported_and_a_client_runs_the_rest(
     data = warehouse(stage_fees=staged)
     exported = sql_script_export(spark, data, publishing(data), max_bytes=300)
     assert_rows(exported.where("statement_bytes = 300").select("internal_mid"), ("A",))
-    assert_rows(published("oversized_fees").read().select("internal_mid", "needed_bytes"), ("B", 301))
+    report = published("oversized_fees").read()
+    assert_rows(report.select("internal_mid", "needed_bytes"), ("B", 301))
 
     with closing(sqlite3.connect(":memory:")) as client:
         client.execute(HEAD.replace("INSERT INTO", "CREATE TABLE").removesuffix("VALUES "))

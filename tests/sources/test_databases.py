@@ -229,7 +229,7 @@ def test_a_merge_commits_range_by_range_and_restarts_to_the_same_table(spark, fr
     assert_rows(database.read(spark, "people", rows.schema, "id"), *merged, *old[18:])
 
 
-def test_rows_that_a_retried_task_staged_twice_are_merged_once(spark, frame, derby_url, monkeypatch):
+def test_rows_that_a_retry_staged_twice_are_merged_once(spark, frame, derby_url, monkeypatch):
     write, database = DataFrameWriter.jdbc, JdbcDatabase(derby_url)
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *call: [write(*call), write(*call)])
     rows = [("mid", "2000-01-01", None), ("new", None, None)]

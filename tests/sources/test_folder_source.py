@@ -116,7 +116,7 @@ def test_parts_hold_every_record_wherever_the_cuts_fall(spark, in_blocks, size):
         for part in parts
         for number, record in enumerate(bytes(part.content).split(b"\f"), part.records_before)
     ]
-    expected = [(p, *record) for p, data in files.items() for record in enumerate(data.split(b"\f"))]
+    expected = [(p, *pair) for p, data in files.items() for pair in enumerate(data.split(b"\f"))]
     assert sorted(found) == sorted(expected)
     lasts = [(p.path, p.records_before + p.content.count(b"\f")) for p in parts if p.is_last]
     assert sorted(lasts) == sorted((path, content.count(b"\f")) for path, content in files.items())

@@ -38,7 +38,8 @@ def files(table):
 
 
 def merge_into(table, source, key):
-    table.rewrite(lambda rows: upsert(rows, source, KEY, ["n"]), RunId("m", key), source.select(KEY))
+    run_id = RunId("merge", key)
+    table.rewrite(lambda rows: upsert(rows, source, KEY, ["n"]), run_id, source.select(KEY))
 
 
 def increment(rows):
@@ -80,7 +81,7 @@ def test_a_merge_of_one_month_leaves_the_files_of_the_others_alone(frame, create
 
 
 @pytest.mark.parametrize("step, number, new_months", [("_commit", 1, 0), ("_point", 3, 2)])
-def test_a_stop_leaves_each_month_whole_and_a_restart_applies_once(create, step, number, new_months):
+def test_a_stop_leaves_months_whole_and_a_restart_applies_once(create, step, number, new_months):
     table = create(MONTHS)
     with stop_at_call(NamedTable, step, number):
         table.rewrite(increment, RunId("b", "1"))

@@ -168,7 +168,8 @@ def test_a_batch_of_many_new_files_rewrites_no_earlier_history(
 def test_a_session_goes_on_across_the_end_of_a_month(spark, data, publishing):
     for count, time in enumerate(["2024-01-01 00:10", "2023-12-31 23:40", "2024-01-01 00:40"], 1):
         deliver(data, "raw_fees", records("file_name load_ts", ("f", time)))
-        assert_rows(stream_load_sessions(spark, data, publishing(data)).select("row_count"), (count,))
+        sessions = stream_load_sessions(spark, data, publishing(data))
+        assert_rows(sessions.select("row_count"), (count,))
 
 
 def test_batches_are_bounded_by_bytes(spark, data, publishing, published):
