@@ -1,20 +1,23 @@
 """Totals over everything beneath each node of a hierarchy, without listing all ancestor pairs.
 
-Each loop becomes one node. Amounts then climb the links of nodes that have a single parent, twice
-as far in every pass. They come to rest at forks, the nodes with several parents, since from there
-two paths may meet again. Only forks are paired with their ancestors.
+Each loop becomes one node, and nodes with the same several parents are linked to one *fork* that
+stands for that set. Amounts then climb single links, twice as far in every pass. If all the paths
+from a fork meet again at the next one, its amounts climb on from there, and it is paired only with
+the nodes in between. Only the other forks are paired with all their ancestors.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagewright.operators.graph import loop_groups, nearest_goal, reachable_pairs
-from stagewright.operators.joins import enrich, matched
+from stagewright.operators.graph import loop_groups, reachable_pairs
+from stagewright.operators.joins import enrich, matched, unmatched
 from stagewright.operators.skew import balanced_join
 from stagewright.sources.scratch import Workspace, materialise
 
+_IS_FORK = "node.is_fork"
+
 
 def subtree_totals(amounts: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each `node` and `keys`, the sums of the other columns over all nodes that reach it.
@@ -32,34 +35,70 @@ def subtree_totals(amounts: DataFrame, links: DataFrame, keys: Sequence[str]) ->
         loops = work.store(loop_groups(links))
         links = _renamed(_renamed(links, "node", loops), "next_node", loops)
         links = work.store(links.where(F.col("node") != F.col("next_node")).distinct())
-        parents = links.groupBy("node").agg(F.min("next_node").alias("next_node"), F.count("*"))
-        parents = parents.toDF("node", "next_node", "parents")
-        single = parents.where("parents = 1").drop("parents")
-        above_forks = _entries(links, single, parents.where("parents > 1").select("node"), work)
-
-        totals = work.store(summed(_renamed(amounts, "node", loops)))
-        jumps, found = work.store_counting(single, jumps=F.lit(True))
-        while found["jumps"]:
-            previous = totals, above_forks, jumps
-            totals = work.store(summed(_and_moved(totals, jumps)))
-            above_forks = work.store(_and_moved(above_forks, jumps).distinct())
-            doubled = _moved(jumps.toDF("start", "node"), jumps).select("start", "node")
-            jumps, found = work.store_counting(doubled.toDF(*jumps.columns), jumps=F.lit(True))
-            work.discard(*previous)
-
-        totals = summed(_and_moved(totals, above_forks.toDF("node", "next_node")))
+        links, found = work.store_counting(_through_forks(links), branches=F.col(_IS_FORK))
+        single, beside = links.where(~F.col(_IS_FORK)), links.limit(0)
+        if found["branches"]:
+            shortcuts, beside = _fork_pairs(links.where(_IS_FORK), single, work)
+            single = single.union(shortcuts)
+
+        totals = summed(_renamed(amounts, "node", loops).withColumn("node", _tagged("node")))
+        totals = summed(_and_moved(_climbed(totals, single, summed, work), beside))
+        totals = totals.where(~F.col(_IS_FORK)).withColumn("node", F.col("node.id"))
         return materialise(_renamed(totals, "node", loops.select("group", "node")))
 
 
-def _entries(links: DataFrame, single: DataFrame, forks: DataFrame, work: Workspace) -> DataFrame:
-    """Each `fork` with every `node` that is its parent, or that of another fork above it."""
-    branches, found = work.store_counting(matched(links, forks, ["node"]), branches=F.lit(True))
-    entries = branches.select(F.col("node").alias("fork"), F.col("next_node").alias("node"))
-    if not found["branches"]:
-        return entries
-    next_forks = nearest_goal(single, forks).select("node", F.col("goal").alias("next_node"))
-    higher = reachable_pairs(_moved(entries, next_forks).toDF("node", "next_node"))
-    return work.store(entries.union(_moved(higher.drop("distance").toDF("fork", "node"), branches)))
+def _tagged(name: str, is_fork: bool = False) -> Column:
+    return F.struct(F.col(name).alias("id"), F.lit(is_fork).alias("is_fork"))
+
+
+def _through_forks(links: DataFrame) -> DataFrame:
+    """The same reach, by links in which only forks have several parents.
+
+    A set of parents is known by a 128-bit digest, and its fork is named after its first child.
+    """
+    digest = F.struct([F.bit_xor(F.xxhash64(F.lit(seed), "next_node")) for seed in range(2)])
+    parents = links.groupBy("node").agg(F.count("*"), F.min("next_node"), digest)
+    parents = parents.toDF("node", "count", "next_node", "digest")
+    several = parents.where("count > 1")
+    forks = several.groupBy("digest").agg(F.min("node").alias("fork"))
+    direct = parents.where("count = 1").select(_tagged("node"), _tagged("next_node"))
+    into = enrich(several, forks, ["digest"]).select(_tagged("node"), _tagged("fork", True))
+    branches = matched(links, forks.select(F.col("fork").alias("node")), ["node"])
+    out_of = branches.select(_tagged("node", True), _tagged("next_node"))
+    return direct.union(into).union(out_of).toDF("node", "next_node")
+
+
+def _fork_pairs(
+    branches: DataFrame, single: DataFrame, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """Links from forks to where their paths meet again, and to each ancestor this leaves out."""
+    near = _climbed(branches.toDF("fork", "node"), single, DataFrame.distinct, work)
+    ends = work.store(unmatched(near, single, ["node"]))
+    outlets = ends.groupBy("fork").agg(F.count("*").alias("count"), F.min("node").alias("node"))
+    shortcuts = outlets.where(f"count = 1 AND {_IS_FORK}").drop("count").toDF("node", "next_node")
+    shortcuts, open_forks = work.store(shortcuts), outlets.where("count > 1").select("fork")
+
+    next_forks = matched(ends.where(_IS_FORK), open_forks, ["fork"])
+    passed = _climbed(next_forks, shortcuts, DataFrame.distinct, work).toDF("node", "next_node")
+    higher = reachable_pairs(matched(passed, open_forks.toDF("next_node"), ["next_node"]))
+    beyond = _moved(higher.drop("distance").toDF("fork", "node"), passed).union(passed)
+    above = near.union(_moved(beyond.distinct(), near.toDF("node", "next_node")))
+    return shortcuts, work.store(above.where(~F.col(_IS_FORK)).distinct().toDF("node", "next_node"))
+
+
+def _climbed(
+    rows: DataFrame, single: DataFrame, combine: Callable[[DataFrame], DataFrame], work: Workspace
+) -> DataFrame:
+    """The rows with a copy at every node above theirs along `single` links, and `combine`d."""
+    rows, found = work.store_counting(rows, any=F.lit(True))
+    jumps, found = work.store_counting(single, any=F.lit(True)) if found["any"] else (None, found)
+    while found["any"]:
+        previous = rows, jumps
+        rows = work.store(combine(_and_moved(rows, jumps)))
+        doubled = _moved(jumps.toDF("start", "node"), jumps).select("start", "node")
+        jumps, found = work.store_counting(doubled.toDF(*jumps.columns), any=F.lit(True))
+        work.discard(*previous)
+    return rows
 
 
 def _moved(rows: DataFrame, links: DataFrame) -> DataFrame:

@@ -122,15 +122,34 @@ def test_subtree_totals_count_each_node_once(frame):
     assert_rows(totals, *[(*key, amount) for key, amount in expected.items()])
 
 
-def test_a_long_chain_under_a_long_loop_is_totalled_without_pairs(spark, monkeypatch):
-    length, sizes, store = 500, [], Workspace.store
+@pytest.fixture
+def sizes(monkeypatch):
+    """The number of rows in each scratch table that the test has stored."""
+    recorded, store = [], Workspace.store
 
     def record_size(work, rows):
         table = store(work, rows)
-        sizes.append(sum(pq.read_metadata(path).num_rows for path in table.inputFiles()))
+        recorded.append(sum(pq.read_metadata(path).num_rows for path in table.inputFiles()))
         return table
 
     monkeypatch.setattr(Workspace, "store", record_size)
+    return recorded
+
+
+def test_a_ladder_with_two_parents_each_is_totalled_without_pairs(frame, sizes):
+    height = 100
+    ladder = [(n, n - n % 2 + step) for n in range(2 * height) for step in (2, 3)]
+    # Two forks whose paths do not meet at the next fork, one beneath the other.
+    links = frame(LINKS, *ladder, (-1, 0), (-1, 51), (-2, -1), (-2, 1), (-2, 120))
+    nodes = range(-2, 2 * height + 2)
+    totals = subtree_totals(frame("node INT, amount BIGINT", *[(n, 1) for n in nodes]), links, [])
+    lowest = {-2: 1, -1: 2, 0: 3, 1: 2}
+    assert_rows(totals, *[(n, lowest.get(n, n - n % 2 + 3)) for n in nodes])
+    assert max(sizes) <= 5 * len(ladder)
+
+
+def test_a_long_chain_under_a_long_loop_is_totalled_without_pairs(spark, sizes):
+    length = 500
     nodes = spark.range(2 * length).toDF("node")
     next_node = f"IF(node < {2 * length - 1}, node + 1, {length})"
     links = nodes.selectExpr("node", f"{next_node} AS next_node")
