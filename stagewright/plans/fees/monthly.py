@@ -29,7 +29,7 @@ from stagewright.plans.fees.loads import (
     loaded_after,
 )
 from stagewright.plans.run import Run, Settings
-from stagewright.plans.targets import BY_MONTH
+from stagewright.plans.targets import BY_MONTH, with_month_column
 from stagewright.schemas import DAY, FEE_KEY, LOAD_DATE, MONEY_TOTAL, TEXT, WHOLE, schema_of
 from stagewright.sources.named_tables import NamedTable
 from stagewright.sources.scratch import Workspace
@@ -102,7 +102,7 @@ def fee_retention_move(
     rows, and no other month is touched. Returns each table's rows, accounts and total per period.
     """
     source, sink = (NamedTable(spark, f"{namespace}.{name}") for name in (recent, history))
-    _finish_open_move(source.recover(), sink.recover())
+    _finish_open_move(with_month_column(source.recover()), with_month_column(sink.recover()))
 
     first_kept = settings.run_time.year * 12 + settings.run_time.month - 1 - months_kept
     is_expired = F.coalesce(period_month() < first_kept, F.lit(False))

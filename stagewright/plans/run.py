@@ -1,6 +1,7 @@
 """What every job needs to know: where its tables are, and which run it belongs to."""
 
 import dataclasses
+import uuid
 from collections.abc import Mapping
 from datetime import date, datetime
 from functools import cached_property
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from stagewright.functions.calendar import time_literal
 from stagewright.operators.blocks import as_blocks
 from stagewright.operators.joins import unmatched
-from stagewright.plans.targets import TARGETS
+from stagewright.plans.targets import BY_MONTH, TARGETS, with_month_column
 from stagewright.schemas import INPUT_SCHEMAS
 from stagewright.sources.archive import Archive
 from stagewright.sources.catalog import open_warehouse
@@ -156,7 +157,8 @@ class Run:
     def create_target(self, name: str) -> Table | NamedTable:
         """One of `TARGETS`, set up from its input table unless it exists."""
         if name in self.settings.named_targets:
-            return self.published(name).recover()
+            table = self.published(name).recover()
+            return with_month_column(table) if TARGETS[name].partition_by == BY_MONTH else table
         target, table = TARGETS[name], self.table(name)
         if table.exists():
             return table
@@ -167,7 +169,7 @@ class Run:
             stored = self.inputs.read_as_stored(target.seed).schema
             others = [field for field in stored if field.name.lower() not in schema.names]
             schema = StructType([*schema, *others])
-        seed = self.inputs.path(target.seed) if target.seed else None
+        seed = self._seed(target.seed, table) if target.seed else None
         return table.create_if_missing(schema, target.partition_by, seed)
 
     def save(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
@@ -191,6 +193,14 @@ class Run:
         table = self.table(name)
         return unmatched(rows, table.read(), ["path"]) if table.exists() else rows
 
+    def _seed(self, name: str, table: Table) -> str:
+        """The files that a new target starts from: the input's own where possible, else a copy."""
+        if self.inputs.is_in_place(name):
+            return self.inputs.path(name)
+        copy = join_path(table.path, f"seed-{uuid.uuid4().hex}")
+        self.inputs.read_as_stored(name).write.parquet(copy)
+        return copy
+
     def _check(self, name: str) -> None:
         if self.settings.output_dir and self.settings.check_inputs and name in INPUT_SCHEMAS:
             self.inputs.check_columns([name])

@@ -2,16 +2,35 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stagewright import schemas
-from stagewright.functions.calendar import PERIOD_PATTERN
+from stagewright.functions.calendar import PERIOD_PATTERN, is_valid_period
 from stagewright.schemas import INPUT_SCHEMAS
+from stagewright.sources.named_tables import NamedTable
 
 # The period is part of every fee and profit key, so a merge touches only the months in its source.
 BY_MONTH = f"IF(period RLIKE r'{PERIOD_PATTERN}', period, 'other')"
 
 
+def with_month_column(table: NamedTable) -> NamedTable:
+    """Take over a table that others have partitioned by a column with 'month' in its name.
+
+    The rows are checked once: the column must hold each valid period, and one value for all others.
+    """
+    for name in (name for name in table.supplied_partitions() if "month" in name.lower()):
+        is_valid, month = is_valid_period().eqNullSafe(True), F.col(name).cast("string")
+        rows = table.read()
+        misplaced = rows.where(is_valid & ~month.eqNullSafe(F.col("period")))
+        others = rows.where(~is_valid).select(month).distinct().take(2) or [("other",)]
+        if len(others) > 1 or rows.schema[name].dataType != schemas.TEXT or not misplaced.isEmpty():
+            raise ValueError(f"say with NamedTable.derive how {table.name} gets its {name}")
+        other = "NULL" if others[0][0] is None else repr(others[0][0])
+        table.derive(name, BY_MONTH.replace("'other'", other))
+    return table
+
+
 @dataclass(frozen=True)
 class Target:
     """A table's schema, the input table whose rows it starts with, and its partitioning."""

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagewright.operators.shaping import conform
 from stagewright.schemas import INPUT_SCHEMAS
+from stagewright.sources.storage import Storage, join_path
 from stagewright.sources.warehouse import Warehouse
 
 CATALOG_PREFIX = "catalog:"
+# The folder, within that of a named target, to which its changed partitions are pointed.
+CHANGES = "_changes"
 
 
 class CatalogWarehouse(Warehouse):
@@ -20,11 +23,18 @@ class CatalogWarehouse(Warehouse):
         return self.location.removeprefix(CATALOG_PREFIX)
 
     def path(self, name: str) -> str:
-        """The folder of a table, from which targets start and streams read. It must be Parquet."""
+        """The folder of a table, from which targets start and streams read."""
+        if not self.is_in_place(name):
+            raise ValueError(f"{self._full_name(name)} is not stored as plain Parquet in a folder")
+        return describe_table(self.spark, self._full_name(name))["location"]
+
+    def is_in_place(self, name: str) -> bool:
+        """False too once jobs have changed some partitions: their old files are still there."""
         details = describe_table(self.spark, self._full_name(name))
-        if not _is_parquet(details):
-            raise ValueError(f"{self._full_name(name)} is not stored as plain Parquet")
-        return details["location"]
+        if not _is_parquet(details) or not details.get("partition_columns"):
+            return _is_parquet(details)
+        changes = join_path(details["location"], CHANGES)
+        return not Storage(self.spark, changes).exists(changes)
 
     def plain_path(self, name: str) -> str | None:
         """The folder of an unpartitioned Parquet table."""

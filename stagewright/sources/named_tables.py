@@ -31,7 +31,7 @@ from stagewright.operators.filters import all_of
 from stagewright.operators.shaping import conform
 from stagewright.schemas import TEXT
 from stagewright.session import WRITE_SETTINGS, defaults
-from stagewright.sources.catalog import describe_table
+from stagewright.sources.catalog import CHANGES, describe_table
 from stagewright.sources.storage import Storage, join_path
 from stagewright.sources.tables import MissingTableError, RunId
 
@@ -39,7 +39,6 @@ from stagewright.sources.tables import MissingTableError, RunId
 _PENDING = "stagewright.pending"
 _RUN, _STATE, _DERIVED = "stagewright.run.", "stagewright.state.", "stagewright.derived."
 _APPEND, _REPLACE = "append", "replace"
-_CHANGES = "_changes"
 _THIS = "IDENTIFIER(:this)"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -66,7 +65,7 @@ class _Layout:
         return last_batch is not None and int(last_batch) >= (run_id.batch or 0)
 
     def folder(self, name: str) -> str:
-        return join_path(self.location.partition(f"/{_CHANGES}/")[0], _CHANGES, name)
+        return join_path(self.location.partition(f"/{CHANGES}/")[0], CHANGES, name)
 
     def partitions_of(self, rows: DataFrame | None) -> Column:
         """A condition on the partition columns that holds for the partitions of all these rows.
@@ -134,10 +133,19 @@ class NamedTable:
             writer = rows.hint("rebalance", *derived).write
         writer.saveAsTable(name, "parquet", partitionBy=[*derived] or None)
         table = cls(rows.sparkSession, name)
-        if derived:
-            table._set({_DERIVED + column: value for column, value in derived.items()})
+        for column, value in derived.items():
+            table.derive(column, value)
         return table
 
+    def derive(self, column: str, value: str) -> None:
+        """Declare that a partition column always holds the value of some SQL over the others."""
+        self._set({_DERIVED + column: value})
+
+    def supplied_partitions(self) -> list[str]:
+        """The partition columns that are not derived, and so must come with the rows."""
+        layout = self._layout()
+        return [name for name in layout.partition_columns if name not in layout.entries(_DERIVED)]
+
     def read(self, touching: DataFrame | None = None) -> DataFrame:
         """The present rows, whichever session wrote them, or the partitions of `touching`."""
         layout = self._layout()

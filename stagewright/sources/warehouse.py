@@ -36,6 +36,10 @@ class Warehouse:
         """Where a table lies."""
         return join_path(self.location, name + _SUFFIX)
 
+    def is_in_place(self, name: str) -> bool:
+        """Whether reading the table's `path` as Parquet gives its rows."""
+        return True
+
     def plain_path(self, name: str) -> str | None:
         """Where a table lies, if it is just a Parquet file or the Parquet files in a folder."""
         path = self.path(name)

@@ -5,17 +5,19 @@ import dataclasses
 import pytest
 from pyspark.sql import functions as F
 
+from stagewright.definitions import sql_definition
 from stagewright.functions.calendar import time_literal
 from stagewright.operators.buckets import Buckets
 from stagewright.operators.merge import update_by_key, upsert, upsert_audited, upsert_latest
 from stagewright.plans.accounts.staging import account_append_new
 from stagewright.plans.fees.files import fee_files_to_stage
+from stagewright.plans.profit.history import pnl_history
 from stagewright.plans.run import TRIAL, Run
 from stagewright.plans.targets import BY_MONTH
 from stagewright.sources.named_tables import NamedTable
 from stagewright.sources.storage import Storage
 from stagewright.sources.tables import RunId
-from tests.support import assert_rows, bag, by_name, records, session_settings, stop_at_call
+from tests.support import assert_rows, bag, by_name, duck, records, session_settings, stop_at_call
 
 ROWS, KEY = "id STRING, period STRING, n INT", ["id", "period"]
 MONTHS, BUCKETS = {"month": BY_MONTH}, Buckets(3, ["id"])
@@ -184,3 +186,29 @@ def test_a_named_stage_takes_fee_files_from_several_output_folders(
         settings = dataclasses.replace(TRIAL, output_dir=str(tmp_path / day))
         fee_files_to_stage(spark, data, settings.with_targets(stage_fees=stage.name))
     assert_rows(stage.read().select("internal_mid"), ("1",), ("2",))
+
+
+@pytest.fixture
+def profit_by(spark, awkward_dir, namespace):
+    """Makes a profit table with plain Spark, partitioned by the value of some SQL."""
+
+    def create(month):
+        rows = Run(spark, awkward_dir).read("stage_pnl").withColumn("month", F.expr(month))
+        rows.write.saveAsTable(f"{namespace}.stage_pnl", partitionBy="month")
+        return TRIAL.with_targets(stage_pnl=f"{namespace}.stage_pnl")
+
+    return create
+
+
+def test_a_month_column_that_others_made_is_kept_up(spark, awkward_dir, namespace, profit_by):
+    month = BY_MONTH.replace("'other'", "NULL")
+    expected = bag(duck(awkward_dir, sql_definition("pnl_history")))
+    assert bag(pnl_history(spark, awkward_dir, profit_by(month))) == expected
+    assert by_name(spark, f"{namespace}.stage_pnl").where(f"NOT month <=> {month}").isEmpty()
+    # The table's folder still holds the old months, so a new target must not start from it.
+    assert bag(Run(spark, f"catalog:{namespace}").target("stage_pnl").read()) == expected
+
+
+def test_a_month_column_with_an_unknown_rule_is_refused(spark, awkward_dir, profit_by):
+    with pytest.raises(ValueError, match="NamedTable.derive"):
+        pnl_history(spark, awkward_dir, profit_by("LEFT(period, 4)"))
