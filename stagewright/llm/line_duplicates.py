@@ -21,6 +21,7 @@ from stagewright.sources.scratch import Workspace, materialise
 # Shingles are cut from this encoding, in which a position is found without reading up to it.
 _ENCODING, _CHARACTER_BYTES = "UTF-16LE", 2
 _SHINGLES_PER_ROW = 24
+_TINY_TILE_LINES = 12
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,7 @@ def remove_duplicate_lines(
     comparison = Comparison(
         similarity.min_percent,
         sets=lambda items: items.select("id", elements),
+        confirm=lambda tiles: _confirm(tiles, similarity),
         search=lambda tiles: _search(tiles, similarity),
     )
     with Workspace(docs.sparkSession) as work:
@@ -193,46 +195,60 @@ def _with_content(candidates: DataFrame, lines: DataFrame, texts: DataFrame) ->
     return found.withColumn("bytes", F.octet_length("content").cast("long")).drop("line_no")
 
 
+def _confirm(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The links from left lines to the one on the right.
+
+    Lines get rows of their own, since set operations are far quicker outside a lambda.
+    """
+    anchor = F.col("right")[0]
+    common = F.size(F.array_intersect("shingles", "anchor")).cast("long")
+    together = F.size(F.array_union("shingles", "anchor")).cast("long")
+    link = F.when(100 * common >= similarity.min_percent * together, F.array("other"))
+    anchor_set = _shingles(anchor["content"], similarity).alias("anchor")
+    anchors = tiles.select("left", anchor["label"].alias("other"), anchor_set)
+    lines = anchors.select("other", "anchor", F.inline_outer("left"))
+    lines = lines.withColumn("shingles", _shingles(F.col("content"), similarity))
+    # A filter in place of this generator would be moved before the sets, and compute them again.
+    return lines.select("id", F.explode(link).alias("other"))
+
+
 def _search(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The links in each tile, from a left line to each label with a similar line on the right.
 
     A tile's lines are much alike, so each set is held as the shingles that it has `extra` to, and
     is `missing` from, a reference set. Two sets differ in exactly the shingles in which these much
-    smaller parts do. The reference is the union of the first few right sets.
+    smaller parts do. The reference is what two of three of the lines have; a tiny tile needs none.
     """
-    reference = F.col("reference")
-    in_reference = F.least(F.ceil(F.size("right") / 8), F.lit(3)).cast("int")
+    everyone = F.concat("left", "right")
 
-    def shingles_of(item: Column) -> Column:
-        return _shingles(item["content"], similarity)
+    def majority(sets: Column) -> Column:
+        either = F.array_intersect(sets[2], F.concat(sets[0], sets[1]))
+        return F.array_union(F.array_intersect(sets[0], sets[1]), either)
 
-    def parts(shingles: Column) -> Column:
-        return F.array(F.array_except(shingles, reference), F.array_except(reference, shingles))
+    def reduced(side: str) -> Column:
+        def parts(shingles: Column) -> Column:
+            pair = shingles, F.col("reference")
+            return F.array(F.array_except(*pair), F.array_except(*pair[::-1]))
 
-    def with_parts(item: Column, both: Column) -> Column:
-        size = (F.size(reference) + F.size(both[0]) - F.size(both[1])).cast("long")
-        content = F.struct(size.alias("size"), both[0].alias("extra"), both[1].alias("missing"))
-        return item.withField("content", content)
+        def content(both: Column) -> Column:
+            size = (F.size("reference") + F.size(both[0]) - F.size(both[1])).cast("long")
+            return F.struct(size.alias("size"), both[0].alias("extra"), both[1].alias("missing"))
 
-    def reduced(item: Column, n: Column) -> Column:
-        no_parts = F.when((n == 0) & (in_reference == 1), F.array(F.array(), F.array()))
-        own_parts = no_parts.otherwise(bind(shingles_of(item), parts))
-        return bind(own_parts, lambda both: with_parts(item, both))
+        def with_parts(item: Column) -> Column:
+            shingles = _shingles(item["content"], similarity)
+            return item.withField("content", bind(bind(shingles, parts), content))
 
-    def links(item: Column) -> Column:
-        return _links(item, F.col("right"), similarity.min_percent)
+        return F.transform(side, with_parts)
 
-    first_sets = F.transform(F.slice("right", 1, in_reference), shingles_of)
-    # Left lines get rows of their own, since set operations are far quicker outside a lambda.
-    return (
-        tiles.withColumn("reference", F.array_distinct(F.flatten(first_sets)))
-        .withColumn("right", F.transform("right", reduced))
-        .withColumn("left", F.explode_outer("left"))
-        .withColumn("shingles", shingles_of(F.col("left")))
-        .withColumn("parts", parts(F.col("shingles")))
-        .select(F.inline(bind(with_parts(F.col("left"), F.col("parts")), links)))
-        .toDF("id", "other")
-    )
+    def links(right: Column) -> Column:
+        left = F.when(F.col("is_mirrored"), right).otherwise(reduced("left"))
+        return F.flatten(F.transform(left, lambda x: _links(x, right, similarity.min_percent)))
+
+    first_sets = F.transform(F.slice(everyone, 1, 3), lambda x: _shingles(x["content"], similarity))
+    is_tiny = F.size(everyone) <= _TINY_TILE_LINES
+    reference = F.when(is_tiny, F.array()).otherwise(bind(first_sets, majority))
+    found = F.inline(bind(reduced("right"), links))
+    return tiles.withColumn("reference", reference).select(found).toDF("id", "other")
 
 
 def _links(item: Column, others: Column, min_percent: int) -> Column:

@@ -2,7 +2,7 @@
 
 First every item is compared with its anchor, the most central item that it shares a key with. That
 settles a group of near copies of any size with one comparison per member. What is left is searched
-in tiles of two blocks of bounded size, and an item is fetched only for the tiles in which it may
+in tiles of two blocks of bounded size, and an item is sent only to the tiles in which it may
 have a partner. Under a key with few unlinked items, any of them may be one. The items under a
 crowded key, as texts from one template are, must also pass an exact prefix filter. So the links
 connect exactly what comparing every two items with a common key would connect.
@@ -26,7 +26,9 @@ from stagewright.sources.scratch import Workspace
 
 BLOCK_BYTES = 1024 * 1024
 # Each item counts as this much more than it is, which also bounds the number of items in a block.
-_ITEM_BYTES = 1024
+_ITEM_BYTES = 4096
+# Filtering an item costs about as much as searching it in a few tiles, so it pays from here on.
+_CROWD_BLOCKS = 2
 
 
 @dataclass(frozen=True)
@@ -37,11 +39,13 @@ class Comparison:
     into links. A tile has the arrays `left` and `right` of structs of `id`, `label`, `keys` and
     `content`, and `is_mirrored` if the two are the same. Items with one label are already connected
     to the item with that id. A link leads from the `id` of a left item to the label, as `other`, of
-    a right one that shares a key and is similar; implied links may be left out.
+    a right one that shares a key and is similar; implied links may be left out. `confirm` does the
+    same for tiles whose right side is a single item.
     """
 
     min_percent: int
     sets: Callable[[DataFrame], DataFrame]
+    confirm: Callable[[DataFrame], DataFrame]
     search: Callable[[DataFrame], DataFrame]
 
 
@@ -53,11 +57,11 @@ def link_similar(
     An item has an `id`, its search `keys`, a `centrality`, and a `content` of about `bytes`.
     """
     anchored = work.store(_with_anchors(items))
-    first_links = work.store(comparison.search(_anchor_tiles(items, anchored, block_bytes)))
+    first_links = work.store(comparison.confirm(_anchor_tiles(items, anchored, block_bytes)))
     labelled = anchored.join(first_links, "id", "left")
     labelled = labelled.withColumn("label", F.coalesce("other", "id")).drop("other")
     unsettled, found = work.store_counting(
-        _unsettled(labelled, crowd=block_bytes // _ITEM_BYTES // 2),
+        _unsettled(labelled, crowd=_CROWD_BLOCKS * block_bytes // _ITEM_BYTES),
         all=F.lit(True),
         crowded=F.col("is_crowded"),
     )
@@ -74,8 +78,7 @@ def link_similar(
     weight = F.when(is_settled, F.col("group_size")).otherwise(1).alias("weight")
     placed = _in_blocks(grouped, block_bytes).join(postings, "id")
     placed = work.store(placed.select("id", "label", "block", weight, F.inline("postings")))
-    wanted = partner_blocks(work.store(contested_postings(placed)))
-    tiles = _tiles(wanted, items.join(unsettled.select("id", "label"), "id"))
+    tiles = _tiles(work.store(contested_postings(placed)), items)
     return first_links.unionByName(comparison.search(tiles))
 
 
@@ -129,22 +132,25 @@ def _in_blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
     return splittable_join(rows, counts, ["group"], "inner").withColumn("block", block)
 
 
-def _tiles(wanted: DataFrame, items: DataFrame) -> DataFrame:
-    """For each two blocks, those items of each that want the other as their partner."""
-    sides = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
-    members = [
-        F.collect_list(F.when(F.col("block") == F.col(side), _member())).alias(f"{side}_members")
-        for side in sides
-    ]
+def _tiles(postings: DataFrame, items: DataFrame) -> DataFrame:
+    """For each two blocks, those items of each that may have a partner in the other."""
+    blocks = (
+        items.join(postings.select("id", "label", "block").distinct(), "id")
+        .groupBy("block")
+        .agg(F.collect_list(_member()).alias("members"))
+    )
+    ends = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    wanted = F.filter("members", lambda member: F.array_contains("ids", member["id"]))
+    sides = [F.flatten(F.collect_list(F.expr(f"IF(block = {end}, side, NULL)"))) for end in ends]
     # A tile's cost lies in its comparisons, so tiles are dealt out evenly however small they are.
     return (
-        splittable_join(wanted, items, ["id"], "inner")
-        .withColumns(sides)
-        .repartition(shuffle_partitions(items.sparkSession), *sides)
-        .groupBy(*sides)
-        .agg(*members)
-        .select("left_members", "right_members", F.col("left") == F.col("right"))
-        .toDF("left", "right", "is_mirrored")
+        splittable_join(partner_blocks(postings), blocks, ["block"], "inner")
+        .withColumns({**ends, "side": wanted})
+        .select(*ends, "block", "side")
+        .repartition(shuffle_partitions(items.sparkSession), *ends)
+        .groupBy(*ends)
+        .agg(sides[0].alias("left"), sides[1].alias("right"))
+        .select("left", "right", (F.col("low") == F.col("high")).alias("is_mirrored"))
     )
 
 

@@ -49,7 +49,7 @@ def group_near_duplicates(
         )
         prefixes = work.store(_prefixes(sets, similarity.min_collisions))
         items = work.store(_with_content(prefixes, sets, texts))
-        comparison = Comparison(similarity.min_percent, shingle_sets, search)
+        comparison = Comparison(similarity.min_percent, shingle_sets, confirm=search, search=search)
         roots = component_roots(link_similar(items, comparison, work, block_bytes), work)
 
         labelled = sets.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))

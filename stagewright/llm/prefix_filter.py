@@ -61,22 +61,33 @@ def contested_postings(postings: DataFrame) -> DataFrame:
     lists = lists.where("first_label < last_label AND least_size <= most_reach")
     marks = F.when(F.col("label") == F.col("leader"), _LEADING).otherwise(0)
     marks += F.when(F.col("reach") < F.col("size"), _SHORT_REACH).otherwise(0)
-    contested = splittable_join(postings, lists, ["key"], "inner").where(_may_link())
+    contested = splittable_join(postings, lists, ["key"], "inner")
+    contested = contested.where("least_size <= reach AND size <= most_reach")
     return contested.select(*postings.drop("weight").columns, marks.alias("marks"))
 
 
 def partner_blocks(postings: DataFrame) -> DataFrame:
-    """Each `id` and its `block`, with every `partner` block that may hold a new link for it.
+    """Each `block` and `partner` block, with the `ids` in the first that may have a new link there.
 
-    The relation is mutual: both sets of a similar pair get the other's block. A posting is joined
-    only with summaries that share no mark with it, so neither a large group that is linked already
-    nor a large group that is too unlike is compared with itself.
+    The relation is mutual: both sets of a similar pair get the other's block. Blocks meet as one
+    summary per key, and only if these share no mark. So neither a large group that is linked
+    already nor a large group that is too unlike is compared with itself.
     """
-    summaries = postings.groupBy("key", "marks", F.col("block").alias("partner")).agg(*_extremes())
+    summaries = postings.groupBy("key", "marks", "block").agg(
+        F.struct(_extremes()).alias("own"), F.collect_list("id").alias("ids")
+    )
     other_marks = F.lit([[m for m in _ALL_MARKS if not m & own] for own in _ALL_MARKS])
-    offers = summaries.withColumn("marks", F.explode(other_marks[F.col("marks")]))
-    met = splittable_join(postings, offers, ["key", "marks"], "inner").where(_may_link())
-    return met.select("id", "block", "partner").distinct()
+    offers = (
+        postings.groupBy("key", "marks", F.col("block").alias("partner"))
+        .agg(*_extremes())
+        .withColumn("marks", F.explode(other_marks[F.col("marks")]))
+    )
+    met = splittable_join(summaries, offers, ["key", "marks"], "inner").where(
+        "least_size <= own.most_reach AND own.least_size <= most_reach "
+        "AND (own.first_label != last_label OR own.last_label != first_label)"
+    )
+    ids = F.array_distinct(F.flatten(F.collect_list("ids")))
+    return met.groupBy("block", "partner").agg(ids.alias("ids"))
 
 
 def _posting(key: Column, size: Column, reach: Column) -> Column:
@@ -90,11 +101,3 @@ def _extremes() -> list[Column]:
         F.min("label").alias("first_label"),
         F.max("label").alias("last_label"),
     ]
-
-
-def _may_link() -> Column:
-    """Whether a posting may give a new link with one of those that `_extremes` has summed up."""
-    return F.expr(
-        "least_size <= reach AND size <= most_reach "
-        "AND (label != first_label OR label != last_label)"
-    )

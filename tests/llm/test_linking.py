@@ -50,7 +50,8 @@ def test_the_filter_passes_both_sets_of_every_similar_pair(frame, min_percent):
     postings = prefix_postings(stored, min_percent).selectExpr(
         "id", "IF(id % 3 = 0, 0, id) AS label", "id AS block", "-id AS weight", "inline(postings)"
     )
-    passed = set(partner_blocks(contested_postings(postings)).select("id", "partner").collect())
+    wanted = partner_blocks(contested_postings(postings))
+    passed = set(wanted.select(F.explode("ids"), "partner").collect())
     similar = {
         (a, b)
         for a, one in enumerate(sets)
