@@ -115,18 +115,18 @@ def statistic_vector() -> list[Column]:
     """Logs and square roots of the statistics, which are nearer to normal than plain counts.
 
     Most documents have no symbol, which leaves symbols no robust spread of their own; they count
-    among the marks. The term for length is bounded, so no document is an outlier merely for being
-    long. The divisors only bring the terms to a like scale.
+    among the marks. All terms are shares, so no document is an outlier merely for being long. The
+    divisors matter only for a term on which most of a group agrees exactly.
     """
 
     def share(part: str, whole: str) -> Column:
         return F.try_divide(part, whole)
 
     return [
-        F.pow("n_words", -0.5) / 0.03,
         F.log(share("word_chars", "n_words")) / 0.1,
         F.sqrt(share("n_marks", "word_chars")) / 0.05,
         F.sqrt(share("n_capitals", "word_chars")) / 0.05,
+        F.sqrt(share("n_dup_lines", "n_lines")) / 3,
     ]
 
 
