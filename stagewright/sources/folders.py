@@ -53,8 +53,10 @@ def with_content(files: DataFrame, spread: bool = False) -> DataFrame:
     A table of files has its content already. It is dealt out over the tasks only with `spread`,
     which pays when the work on a file costs more than moving it.
     """
+    # Spark sizes tasks by bytes, so left to choose it would give too many files to one.
+    dealt = files.repartition(shuffle_partitions(files.sparkSession), "path")
     if "content" in files.columns:
-        return (files.repartition("path") if spread else files).select(*_FILE.names)
+        return (dealt if spread else files).select(*_FILE.names)
     schema = to_arrow_schema(_FILE)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,8 +73,6 @@ def with_content(files: DataFrame, spread: bool = False) -> DataFrame:
                 fetched, size = [], 0
         yield pa.RecordBatch.from_pylist(fetched, schema)
 
-    # A listing is so small that Spark, left to choose, would fetch all its files in one task.
-    dealt = files.repartition(shuffle_partitions(files.sparkSession), "path")
     return dealt.mapInArrow(fetch, _FILE)
 
 

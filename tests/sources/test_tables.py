@@ -137,5 +137,5 @@ def test_the_number_of_files_follows_the_data_and_not_the_tasks(spark, absent):
     )
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
         table.overwrite(rows)
-    assert len(table.read(["2023-01"]).inputFiles()) == 1
-    assert 2 <= len(table.read(["2023-02"]).inputFiles()) <= 8
+    assert sum("=2023-01/" in path for path in table.read().inputFiles()) == 1
+    assert 2 <= sum("=2023-02/" in path for path in table.read().inputFiles()) <= 8
