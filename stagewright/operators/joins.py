@@ -80,11 +80,14 @@ class Routing:
         """The rows whose key is staged."""
         return matched(self.incoming, self.stage, self.keys)
 
+    def marked(self) -> DataFrame:
+        """All the rows, with `MATCH`: true for `existing` ones and null for `new` ones."""
+        staged = self.stage.select(*self.keys).distinct().withColumn(MATCH, F.lit(True))
+        return enrich(self.incoming, staged, self.keys, salt=True)
+
     def both(self) -> tuple[DataFrame, DataFrame]:
         """The `new` and the `existing` rows, stored apart by one pass over the incoming ones."""
-        staged = self.stage.select(*self.keys).distinct().withColumn(MATCH, F.lit(True))
-        routed = enrich(self.incoming, staged, self.keys, salt=True)
-        routed = Workspace(routed.sparkSession).store(routed, partition_by=MATCH)
+        routed = Workspace(self.incoming.sparkSession).store(self.marked(), partition_by=MATCH)
         return routed.where(F.isnull(MATCH)).drop(MATCH), routed.where(F.col(MATCH)).drop(MATCH)
 
 
