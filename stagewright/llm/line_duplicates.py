@@ -1,20 +1,26 @@
-"""Removing lines that repeat across a corpus, exactly or nearly, with built-in functions only.
+"""Removing lines that repeat across a corpus, exactly or nearly.
 
 Equal lines are reduced to their first occurrence. The distinct ones get MinHash signatures of all
 their character shingles, and those that agree in a band of the signature are compared on their full
 sets. Union-find joins similar lines into components, of which the earliest line stays.
+
+Everything is done with built-in functions, unless the caller asks for the `vectorised` form. That
+hands the work per character and per band to NumPy, and leaves the linking and union-find the same.
 """
 
 import random
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stagewright.llm.components import component_roots
 from stagewright.llm.corpus import keyed_texts
 from stagewright.llm.expressions import bind, indexes
+from stagewright.llm.line_signatures import LineHasher
 from stagewright.llm.linking import BLOCK_BYTES, Comparison, link_similar
+from stagewright.llm.shared_keys import shared_postings
 from stagewright.operators.skew import splittable_join
 from stagewright.sources.scratch import Workspace, materialise
 
@@ -45,7 +51,10 @@ class LineSimilarity:
 
 
 def remove_duplicate_lines(
-    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    similarity: LineSimilarity = LineSimilarity(),
+    block_bytes: int = BLOCK_BYTES,
+    vectorised: bool = False,
 ) -> DataFrame:
     """Per row: `doc`, `doc_id`, `n_lines`, `n_removed` and the `text` that is left.
 
@@ -53,18 +62,20 @@ def remove_duplicate_lines(
     matches only its exact copies. Of each component the line in the document with the smallest id
     stays, and within a document the earliest. Lines without a word always stay and are not counted,
     so a null or empty text gives an empty one.
+
+    The `vectorised` form needs Python workers, and much less processor time. Its hash functions are
+    different, so the two forms may differ in the rare similar pairs that share no band.
     """
     texts = keyed_texts(docs)
-    elements = F.array_distinct(_shingles(F.col("content"), similarity)).alias("elements")
-    comparison = Comparison(
-        similarity.min_percent,
-        sets=lambda items: items.select("id", elements),
-        confirm=lambda tiles: _confirm(tiles, similarity),
-        search=lambda tiles: _search(tiles, similarity),
-    )
+    signed, comparison = (_in_numpy if vectorised else _built_in)(texts, similarity)
     with Workspace(docs.sparkSession) as work:
-        lines = work.store(_with_bands(_distinct_lines(texts), similarity))
-        candidates = work.store(_sharing_a_band(lines))
+        lines = work.store(signed)
+        if vectorised:
+            keyed = lines.withColumnRenamed("bands", "keys")
+            postings = work.store(shared_postings(keyed, lines.count() * similarity.bands))
+        else:
+            postings = lines.select("id", F.explode("bands").alias("key"))
+        candidates = work.store(_sharing_a_band(postings))
         items = work.store(_with_content(candidates, lines, texts))
         links = link_similar(items, comparison, work, block_bytes)
         kept = materialise(_first_of_each_component(lines, component_roots(links, work)))
@@ -88,6 +99,44 @@ def remove_duplicate_lines(
     return texts.join(kept, "doc", "left").select("doc", "doc.doc_id", rebuilt)
 
 
+def _built_in(texts: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, Comparison]:
+    """The distinct lines with their bands, and the way to compare them."""
+    elements = F.array_distinct(_shingles(F.col("content"), similarity)).alias("elements")
+    comparison = Comparison(
+        similarity.min_percent,
+        sets=lambda items: items.select("id", elements),
+        confirm=lambda tiles: _confirm(tiles, similarity),
+        search=lambda tiles: _search(tiles, similarity),
+    )
+    return _with_bands(_distinct_lines(texts), similarity), comparison
+
+
+def _in_numpy(texts: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, Comparison]:
+    """As `_built_in`. Lines are signed where they are read, so only their bands are shuffled."""
+    hasher = LineHasher(**asdict(similarity))
+
+    def shingle_sets(items: DataFrame) -> DataFrame:
+        lines = items.select("id", "content")
+        return lines.mapInArrow(hasher.hashed_sets, "id long, elements array<long>")
+
+    def search(tiles: DataFrame) -> DataFrame:
+        return tiles.mapInArrow(hasher.search, "id long, other long")
+
+    line = StructType.fromDDL("line_no int, digest0 long, digest1 long, bands array<long>")
+    signed = (
+        texts.withColumn("text", F.col("text").cast("binary"))
+        .mapInArrow(hasher.sign, StructType([texts.schema["doc"], *line]))
+        .groupBy("digest0", "digest1")
+        .agg(
+            F.min(F.struct("doc", "line_no")).alias("place"),
+            F.count("*").alias("copies"),
+            F.first("bands").alias("bands"),
+        )
+        .select(F.monotonically_increasing_id().alias("id"), "place", "copies", "bands")
+    )
+    return signed, Comparison(similarity.min_percent, shingle_sets, confirm=search, search=search)
+
+
 def _lines() -> Column:
     return F.split("text", "\n")
 
@@ -168,9 +217,8 @@ def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return signed.select(F.monotonically_increasing_id().alias("id"), "place", "copies", "bands")
 
 
-def _sharing_a_band(lines: DataFrame) -> DataFrame:
+def _sharing_a_band(postings: DataFrame) -> DataFrame:
     """The lines that share a band with another, and those bands as their `keys`."""
-    postings = lines.select("id", F.explode("bands").alias("key"))
     buckets = postings.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     return (
         splittable_join(postings, buckets, ["key"], "inner")

@@ -1,7 +1,11 @@
+import pytest
+
 from stagewright.llm.line_duplicates import LineSimilarity, remove_duplicate_lines
 from tests.llm.corpora import ODD_ROWS, Writer, by_id, first_similar, split_words
 from tests.support import assert_rows
 
+both_forms = pytest.mark.parametrize("vectorised", [False, True])
+
 
 def shingles(line):
     return {line[n : n + 8] for n in range(max(len(line) - 7, 1))}
@@ -21,7 +25,8 @@ def brute_force(rows):
     return [result(row) for row in rows]
 
 
-def test_with_many_bands_the_result_is_that_of_comparing_all_lines(corpus):
+@both_forms
+def test_with_many_bands_the_result_is_that_of_comparing_all_lines(corpus, vectorised):
     writer = Writer(7)
     footer, long = writer.text(60), writer.text(20_000)
     lines = [writer.edited(footer, n % 6) for n in range(80)]
@@ -32,11 +37,14 @@ def test_with_many_bands_the_result_is_that_of_comparing_all_lines(corpus):
     rows = [(n, "\n".join(lines[n::40])) for n in range(40)] + ODD_ROWS
 
     similarity = LineSimilarity(bands=24, band_size=2)
-    result = remove_duplicate_lines(corpus(rows), similarity, block_bytes=60_000)
+    result = remove_duplicate_lines(corpus(rows), similarity, 60_000, vectorised)
     assert_rows(result.drop("doc"), *brute_force(rows))
 
 
-def test_default_banding_finds_nearly_all_pairs_just_above_the_limit_and_none_below(corpus):
+@both_forms
+def test_default_banding_finds_nearly_all_pairs_just_above_the_limit_and_none_below(
+    corpus, vectorised
+):
     writer, rows, similarities = Writer(8), [], {}
     while len(rows) < 1000:
         line = writer.text(writer.random.randint(15, 60))
@@ -46,11 +54,13 @@ def test_default_banding_finds_nearly_all_pairs_just_above_the_limit_and_none_be
             similarities[len(rows)] = similarity
             rows.append((len(rows), f"{line}\n{copy}"))
 
-    shortened = remove_duplicate_lines(corpus(rows)).where("n_removed > 0").collect()
+    result = remove_duplicate_lines(corpus(rows), vectorised=vectorised)
+    shortened = result.where("n_removed > 0").collect()
     found, similar = {r.doc_id for r in shortened}, {n for n, s in similarities.items() if s >= 0.8}
     assert found <= similar
     assert len(found) >= 0.98 * len(similar)
 
 
-def test_an_empty_table_stays_empty(corpus):
-    assert_rows(remove_duplicate_lines(corpus([])))
+@both_forms
+def test_an_empty_table_stays_empty(corpus, vectorised):
+    assert_rows(remove_duplicate_lines(corpus([]), vectorised=vectorised))
