@@ -25,11 +25,13 @@ def tile_pairs(monkeypatch):
     return counts
 
 
-def test_lines_from_one_template_are_not_compared_with_each_other(corpus, tile_pairs):
+@pytest.mark.parametrize("vectorised", [False, True])
+def test_lines_from_one_template_are_not_compared_with_each_other(corpus, tile_pairs, vectorised):
     draw = random.Random(0)
     template = "Thank you for your order, which has the reference number "
     rows = [(n, template + draw.randbytes(6).hex()) for n in range(6000)]
-    assert remove_duplicate_lines(corpus(rows)).where("n_removed > 0").count() < 3000
+    result = remove_duplicate_lines(corpus(rows), vectorised=vectorised)
+    assert result.where("n_removed > 0").count() < 3000
     assert tile_pairs[0] < 3 * len(rows)
 
 
