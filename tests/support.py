@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -99,6 +100,21 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def published_plans():
+    """The physical plans of the enclosed writes to partitioned tables."""
+    plans, save = [], DataFrameWriter.save
+
+    def record_and_save(writer, *arguments):
+        if "part_key" in writer._df.columns:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        save(writer, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "save", record_and_save)
+        yield plans
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}
