@@ -167,6 +167,16 @@ def test_merges_into_a_bucketed_table_do_not_shuffle_it(spark, frame, namespace,
     assert bag(table.read()) == bag(merge(staged, source))
 
 
+def test_rows_inserted_beside_known_keys_are_gathered_into_their_buckets(spark):
+    now, buckets = time_literal(TRIAL.run_time), Buckets(2, ["id"])
+    source = spark.range(1000, numPartitions=8).withColumn("n", F.lit(1))
+    staged = source.where("id = 0").withColumns({"insert_ts": now, "update_ts": now})
+    known = spark.range(1)
+    merged = upsert_audited(buckets.mark(staged), source, ["id"], ["n"], now, known_keys=known)
+    tasks = merged.select("id", F.pmod(F.hash("id"), F.lit(2))).rdd.glom().collect()
+    assert sum(len({bucket for key, bucket in task if key}) for task in tasks) == buckets.count
+
+
 def test_new_accounts_are_appended_to_a_named_stage_as_new_files(spark, awkward_dir, namespace):
     table = NamedTable.create(f"{namespace}.t", Run(spark, awkward_dir).read("stage_accounts"))
     before, settings = files(table), TRIAL.with_targets(stage_accounts=table.name)
