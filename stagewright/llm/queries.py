@@ -121,7 +121,7 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat an earlier one exactly or nearly."""
     docs = read_table(spark, data_dir, "documents")
-    return remove_duplicate_lines(docs, vectorised=True).drop("doc")
+    return remove_duplicate_lines(docs).drop("doc")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The reports on the sample tables."""
 
 import hashlib
+import re
 import shutil
 import zlib
 from collections import Counter
@@ -11,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from stagewright.definitions import sql_definition
@@ -87,6 +89,21 @@ def test_lines_are_removed_as_by_comparing_them_all(spark, small_dir):
     assert_rows(queries.deduplicated_lines(spark, small_dir), *compare_all_lines(docs))
 
 
+def test_lines_are_removed_without_python_workers(spark, small_dir, monkeypatch):
+    written, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        written.append(rows)
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    result = queries.deduplicated_lines(spark, small_dir)
+    assert written
+    for rows in [*written, result]:
+        plan = rows._jdf.queryExecution().analyzed().toString()
+        assert not re.search("Python|Pandas|Arrow", plan)
+
+
 def test_quality_verdicts_have_plain_counts_and_agree_with_the_labels(spark, medium_dir):
     texts = dict(stored(medium_dir, "documents", "doc_id", "text"))
     labels = dict(stored(medium_dir, "labels", "doc_id", "quality"))
