@@ -20,14 +20,18 @@ from stagewright.llm.corpus import keyed_texts
 from stagewright.llm.expressions import bind, indexes
 from stagewright.llm.line_signatures import LineHasher
 from stagewright.llm.linking import BLOCK_BYTES, Comparison, link_similar
+from stagewright.llm.repeated_keys import repeated_postings
 from stagewright.llm.shared_keys import shared_postings
 from stagewright.operators.skew import splittable_join
+from stagewright.session import defaults
 from stagewright.sources.scratch import Workspace, materialise
 
 # Shingles are cut from this encoding, in which a position is found without reading up to it.
 _ENCODING, _CHARACTER_BYTES = "UTF-16LE", 2
-_SHINGLES_PER_ROW = 24
+_SHINGLES_PER_ROW = 32
 _TINY_TILE_LINES = 12
+# The scratch tables hold ids and hashes, for which Parquet would build dictionaries in vain.
+_SCRATCH_SETTINGS = {"parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -68,17 +72,17 @@ def remove_duplicate_lines(
     """
     texts = keyed_texts(docs)
     signed, comparison = (_in_numpy if vectorised else _built_in)(texts, similarity)
-    with Workspace(docs.sparkSession) as work:
+    with Workspace(docs.sparkSession) as work, defaults(docs.sparkSession, _SCRATCH_SETTINGS):
         lines = work.store(signed)
+        keyed = lines.withColumnRenamed("bands", "keys")
         if vectorised:
-            keyed = lines.withColumnRenamed("bands", "keys")
-            postings = work.store(shared_postings(keyed, lines.count() * similarity.bands))
+            postings = shared_postings(keyed, lines.count() * similarity.bands)
         else:
-            postings = lines.select("id", F.explode("bands").alias("key"))
-        candidates = work.store(_sharing_a_band(postings))
+            postings = repeated_postings(keyed)
+        candidates = work.store(_sharing_a_band(work.store(postings)))
         items = work.store(_with_content(candidates, lines, texts))
         links = link_similar(items, comparison, work, block_bytes)
-        kept = materialise(_first_of_each_component(lines, component_roots(links, work)))
+        kept = materialise(_first_of_each_component(lines, items, component_roots(links, work)))
 
     def rebuild(all_lines: Column) -> Column:
         numbers = F.coalesce("line_numbers", F.array())
@@ -190,24 +194,29 @@ def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     generated code. The rows of a line stay in its task, as they are grouped by its digest again.
     """
     carried = [name for name in lines.columns if name != "line"]
-    encoded, last = F.col("encoded"), F.col("last")
+    encoded, start, last = F.col("encoded"), F.col("start"), F.col("last")
     stride = _SHINGLES_PER_ROW * _CHARACTER_BYTES
-    hashes = {
-        f"hash{step}": _shingle_hash(encoded, F.least(F.col("start") + step, last), similarity)
-        for step in range(0, stride, _CHARACTER_BYTES)
-    }
-    shingles = (
+    # Columns that cannot be null keep the generated code short enough for the JVM to compile.
+    piece = F.coalesce(F.substring(encoded, start, stride + similarity.shingle_bytes), F.lit(b""))
+    end = F.coalesce(last - start + 1, F.lit(1))
+    pieces = (
         lines.select(*carried, _encoded(F.col("line")).alias("encoded"))
         .withColumn("last", _last_start(encoded, similarity))
         .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(stride))))
-        .withColumns({name: F.shiftright(full, 32).cast("int") for name, full in hashes.items()})
+        .select(*carried, piece.alias("piece"), end.alias("end"))
     )
+    hashes = {
+        f"hash{at}": _shingle_hash(F.col("piece"), F.least(F.lit(at), "end"), similarity)
+        for at in range(1, stride, _CHARACTER_BYTES)
+    }
+    shingles = pieces.withColumns(hashes)
     masks = random.Random(0)
 
     def coordinate() -> Column:
-        """Flipping the bits of a mask of its own puts the hashes in another order."""
-        mask = masks.getrandbits(32) - 2**31
-        return F.min(F.least(*[F.col(name).bitwiseXOR(mask) for name in hashes]))
+        """Flipping the bits of a mask of its own puts the hashes' upper halves in another order."""
+        mask = (masks.getrandbits(32) - 2**31) << 32
+        flipped = ", ".join(f"{name} ^ {mask}L" for name in hashes)
+        return F.shiftright(F.min(F.expr(f"least({flipped})")), 32).cast("int")
 
     bands = [
         F.xxhash64(*[coordinate() for _ in range(similarity.band_size)])
@@ -218,12 +227,17 @@ def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _sharing_a_band(postings: DataFrame) -> DataFrame:
-    """The lines that share a band with another, and those bands as their `keys`."""
-    buckets = postings.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    """The lines that share a band with another, and as their `keys` the groups that they are in.
+
+    Near copies share many bands. Bands with the same members lead to the same pairs, so they get
+    one key, a hash of these members.
+    """
+    members = F.bit_xor(F.xxhash64("id")).alias("members")
+    buckets = postings.groupBy("key").agg(F.count("*").alias("size"), members).where("size > 1")
     return (
         splittable_join(postings, buckets, ["key"], "inner")
         .groupBy("id")
-        .agg(F.collect_list("key").alias("keys"), F.sum("size").alias("company"))
+        .agg(F.collect_set("members").alias("keys"), F.sum("size").alias("company"))
     )
 
 
@@ -239,33 +253,57 @@ def _with_content(candidates: DataFrame, lines: DataFrame, texts: DataFrame) ->
         return F.transform("wanted", lambda x: x.withField("content", all_lines[x["line_no"]]))
 
     holders = wanted.join(texts, "doc").dropDuplicates(["doc"])
-    found = holders.select(F.inline(bind(_lines(), fetch)))
-    return found.withColumn("bytes", F.octet_length("content").cast("long")).drop("line_no")
+    found = holders.select("doc", F.inline(bind(_lines(), fetch)))
+    return found.withColumn("bytes", F.octet_length("content").cast("long"))
 
 
 def _confirm(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The links from left lines to the one on the right.
 
-    Lines get rows of their own, since set operations are far quicker outside a lambda.
+    Lines get rows of their own, since set operations are far quicker outside a lambda. A union
+    lists a line's own shingles first, so the place of a mark before the anchor's gives their count.
     """
-    anchor = F.col("right")[0]
-    common = F.size(F.array_intersect("shingles", "anchor")).cast("long")
-    together = F.size(F.array_union("shingles", "anchor")).cast("long")
-    link = F.when(100 * common >= similarity.min_percent * together, F.array("other"))
-    anchor_set = _shingles(anchor["content"], similarity).alias("anchor")
+    anchor, mark = F.col("right")[0], F.lit(0).cast("long")
+    anchor_set = F.array_distinct(_shingles(anchor["content"], similarity)).alias("anchor")
     anchors = tiles.select("left", anchor["label"].alias("other"), anchor_set)
     lines = anchors.select("other", "anchor", F.inline_outer("left"))
-    lines = lines.withColumn("shingles", _shingles(F.col("content"), similarity))
+    marked = F.concat(F.array(mark), "anchor")
+    lines = lines.withColumn("both", F.array_union(_shingles(F.col("content"), similarity), marked))
+    together = F.size("both").cast("long") - 1
+    common = F.array_position("both", mark) - 1 + F.size("anchor") - together
+    link = F.when(100 * common >= similarity.min_percent * together, F.array("other"))
     # A filter in place of this generator would be moved before the sets, and compute them again.
     return lines.select("id", F.explode(link).alias("other"))
 
 
 def _search(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The links in each tile, from a left line to each label with a similar line on the right.
+    """The links in each tile, from a left line to each other label with a similar right line.
+
+    A tiny tile has too few pairs to share any work, so these are confirmed one by one.
+    """
+    is_tiny = F.size("left") + F.size("right") <= _TINY_TILE_LINES
+    others = tiles.where(is_tiny).withColumn("other", F.explode("right"))
+    partners = F.filter("left", lambda item: _is_open_pair(item, F.col("other")))
+    pairs = others.select(partners.alias("left"), F.array("other").alias("right"))
+    confirmed = _confirm(pairs.where(F.size("left") > 0), similarity)
+    return confirmed.union(_search_by_reference(tiles.where(~is_tiny), similarity))
+
+
+def _is_open_pair(item: Column, other: Column) -> Column:
+    """Whether two lines share a key but not a label. A mirrored tile has each pair once."""
+    return (
+        (~F.col("is_mirrored") | (other["id"] > item["id"]))
+        & (item["label"] != other["label"])
+        & F.arrays_overlap(item["keys"], other["keys"])
+    )
+
+
+def _search_by_reference(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """`_search` in tiles of at least three lines.
 
     A tile's lines are much alike, so each set is held as the shingles that it has `extra` to, and
     is `missing` from, a reference set. Two sets differ in exactly the shingles in which these much
-    smaller parts do. The reference is what two of three of the lines have; a tiny tile needs none.
+    smaller parts do. The reference is what two of three of the lines have.
     """
     everyone = F.concat("left", "right")
 
@@ -293,8 +331,7 @@ def _search(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
         return F.flatten(F.transform(left, lambda x: _links(x, right, similarity.min_percent)))
 
     first_sets = F.transform(F.slice(everyone, 1, 3), lambda x: _shingles(x["content"], similarity))
-    is_tiny = F.size(everyone) <= _TINY_TILE_LINES
-    reference = F.when(is_tiny, F.array()).otherwise(bind(first_sets, majority))
+    reference = bind(first_sets, majority)
     found = F.inline(bind(reduced("right"), links))
     return tiles.withColumn("reference", reference).select(found).toDF("id", "other")
 
@@ -302,9 +339,8 @@ def _search(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _links(item: Column, others: Column, min_percent: int) -> Column:
     def add_label(labels: Column, other: Column) -> Column:
         is_new_link = (
-            (~F.col("is_mirrored") | (other["id"] > item["id"]))
-            & ~F.array_contains(labels, other["label"])
-            & F.arrays_overlap(item["keys"], other["keys"])
+            ~F.array_contains(labels, other["label"])
+            & _is_open_pair(item, other)
             & _is_similar(item["content"], other["content"], min_percent)
         )
         return F.when(is_new_link, F.array_append(labels, other["label"])).otherwise(labels)
@@ -330,11 +366,18 @@ def _is_similar(one: Column, other: Column, min_percent: int) -> Column:
     )
 
 
-def _first_of_each_component(lines: DataFrame, roots: DataFrame) -> DataFrame:
-    """For each `doc`, the `line_numbers` that stay."""
+def _first_of_each_component(lines: DataFrame, items: DataFrame, roots: DataFrame) -> DataFrame:
+    """For each `doc`, the `line_numbers` that stay. Only `items` can have lost to another line."""
     members = roots.union(roots.select(F.col("root").alias("id"), "root").distinct())
-    places = lines.select("id", "place")
-    alone = places.join(members, "id", "left_anti").drop("id")
-    earliest = places.join(members, "id").groupBy("root").agg(F.min("place")).drop("root")
-    firsts = alone.union(earliest)
-    return firsts.groupBy("place.doc").agg(F.collect_list("place.line_no").alias("line_numbers"))
+    linked = items.join(members, "id").select("root", F.struct("doc", "line_no").alias("place"))
+    earliest = linked.groupBy("root").agg(F.min("place").alias("place"))
+    earliest = earliest.withColumn("first", F.col("place.line_no"))
+    numbers = F.collect_list("place.line_no")
+    later = (
+        linked.unionByName(earliest, allowMissingColumns=True)
+        .groupBy("place.doc")
+        .agg(F.array_except(numbers, F.collect_list("first")).alias("later"))
+    )
+    distinct = lines.groupBy("place.doc").agg(numbers.alias("numbers"))
+    staying = F.coalesce(F.array_except("numbers", "later"), "numbers")
+    return distinct.join(later, "doc", "left").select("doc", staying.alias("line_numbers"))

@@ -1,5 +1,9 @@
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
+from stagewright.llm import line_duplicates
 from stagewright.llm.line_duplicates import LineSimilarity, remove_duplicate_lines
 from tests.llm.corpora import ODD_ROWS, Writer, by_id, first_similar, split_words
 from tests.support import assert_rows
@@ -61,6 +65,42 @@ def test_default_banding_finds_nearly_all_pairs_just_above_the_limit_and_none_be
     assert len(found) >= 0.98 * len(similar)
 
 
+def test_only_bands_that_repeat_are_shuffled_as_rows(corpus, monkeypatch):
+    counts, group_by_band = [], line_duplicates._sharing_a_band
+
+    def counted(postings):
+        counts.append(postings.count())
+        return group_by_band(postings)
+
+    monkeypatch.setattr(line_duplicates, "_sharing_a_band", counted)
+    draw = random.Random(0)
+    rows = [(n, draw.randbytes(100).hex()) for n in range(300)]
+    rows.append((300, rows[0][1] + "!"))
+    assert_rows(remove_duplicate_lines(corpus(rows)).drop("doc"), *brute_force(rows))
+    assert 0 < counts[0] <= 2 * LineSimilarity().bands
+
+
+def test_bands_with_the_same_members_become_one_key(frame):
+    postings = [(id_, key) for id_ in (1, 2) for key in range(5)] + [(3, 4), (4, 5)]
+    found = line_duplicates._sharing_a_band(frame("id long, key long", *postings))
+    assert_rows(found.select("id", F.size("keys")), (1, 2), (2, 2), (3, 1))
+
+
+def test_a_band_holds_the_minima_of_all_shingles_at_every_line_length(frame):
+    similarity, draw, masks = LineSimilarity(bands=1), random.Random(1), random.Random(0)
+    texts = ["".join(draw.choices("abcdé語", k=length)) for length in range(1, 150)]
+    lines = frame("place string, copies long, line string", *[(t, 1, t) for t in texts])
+
+    def minimum(mask):
+        hashes = line_duplicates._shingles(F.col("place"), similarity)
+        flipped = F.transform(hashes, lambda h: F.shiftright(h, 32).cast("int").bitwiseXOR(mask))
+        return F.array_min(flipped)
+
+    band = F.xxhash64(*[minimum(masks.getrandbits(32) - 2**31) for _ in range(4)])
+    signed = line_duplicates._with_bands(lines, similarity)
+    assert signed.where(F.col("bands") == F.array(band)).count() == len(texts)
+
+
 @both_forms
 def test_an_empty_table_stays_empty(corpus, vectorised):
     assert_rows(remove_duplicate_lines(corpus([]), vectorised=vectorised))
