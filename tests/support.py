@@ -115,6 +115,24 @@ def published_plans():
         yield plans
 
 
+def rows_read(spark, action):
+    """The number of rows that Spark's tasks read from files during an action."""
+    context = spark.sparkContext._jsc.sc()
+
+    def by_stage():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            stage = stages.next()
+            yield stage.stageId(), stage.inputRecords()
+
+    # The newest stage comes first.
+    last, _ = next(by_stage(), (-1, 0))
+    action()
+    return sum(rows for _, rows in itertools.takewhile(lambda new: new[0] > last, by_stage()))
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}
