@@ -6,10 +6,9 @@ comes next after a stop, from any session and for any date, finishes it before g
 
 import json
 import uuid
-from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagewright.functions.calendar import period_month
@@ -80,9 +79,18 @@ def partitioned_fee_merge(
     entries, stage = NamedTable(spark, f"{namespace}.{log}").recover(), run.target("stage_fees")
     _log_last_merge(stage, entries)
     with Workspace(spark) as work:
-        for day, winners in _winners_by_day(run, last_merged_day(run, merged_through), work):
-            _merge_day(run, stage, day, winners)
+        winners = _winners_by_day(run, last_merged_day(run, merged_through), work)
+        loaded = sorted(winners.select(LOAD_DATE).distinct().collect())
+        days = [day for (day,) in loaded if not stage.has_applied(_day_id(run, day))]
+        expected_version = None
+        for number, day in enumerate(days):
+            # Matches are counted for all days at once, and again only after another writer's turn.
+            if (version := stage.version()) != expected_version:
+                pending = winners.where(F.col(LOAD_DATE).isin(days[number:]))
+                matches = _matches_by_day(run, stage, pending, work)
+            _merge_day(run, stage, day, winners, matches)
             _log_last_merge(stage, entries)
+            expected_version = version + 1
     return entries.read()
 
 
@@ -126,37 +134,53 @@ def fee_retention_move(
     return union_tagged({recent: per_period(source), history: per_period(sink)})
 
 
-def _winners_by_day(
-    run: Run, merged_through: date, work: Workspace
-) -> Iterator[tuple[date, DataFrame]]:
+def _winners_by_day(run: Run, merged_through: date, work: Workspace) -> DataFrame:
     """Each later load day with its newest categorised line per key, from one pass over the days."""
     lines = require_keys(loaded_after(run, merged_through), FEE_KEY).select(*FEE_KEY, *NEWEST_FEE)
     dated = lines.withColumn(LOAD_DATE, F.col("load_ts").cast(DAY))
     newest = latest_per_key(dated, [LOAD_DATE, *FEE_KEY], NEWEST_FEE).drop("load_ts")
-    winners = work.store(categorised(newest, run.read("fee_dimension")), partition_by=LOAD_DATE)
-    for (day,) in sorted(winners.select(LOAD_DATE).distinct().collect()):
-        yield day, winners.where(F.col(LOAD_DATE) == day).drop(LOAD_DATE)
+    return work.store(categorised(newest, run.read("fee_dimension")), partition_by=LOAD_DATE)
 
 
-def _merge_day(run: Run, stage: NamedTable, day: date, winners: DataFrame) -> None:
+def _matches_by_day(run: Run, stage: NamedTable, winners: DataFrame, work: Workspace) -> DataFrame:
+    """How many rows each day's winners will match, from one pass over their months.
+
+    An update leaves a row matchable, and so is an inserted row. A key therefore matches the rows
+    that it has now; without any, it matches none on its first day and one on each later day.
+    """
+    days_of_key = Window.partitionBy(*FEE_KEY).orderBy(LOAD_DATE)
+    inserted = (F.row_number().over(days_of_key) > 1).cast(WHOLE)
+    with stage.in_place(winners.select(*FEE_KEY)) as staged:
+        found = matched(staged.where(staged_by(run.time)).select(*FEE_KEY), winners, FEE_KEY)
+        held = found.groupBy(*FEE_KEY).agg(F.count("*").alias("held"))
+        matches = winners.join(held, [*FEE_KEY], "left").select(
+            *FEE_KEY, F.coalesce("held", inserted).alias("matches"), LOAD_DATE
+        )
+        return work.store(matches, partition_by=LOAD_DATE)
+
+
+def _day_id(run: Run, day: date) -> RunId:
+    return run.id(f"partitioned_fee_merge.{day}")
+
+
+def _merge_day(
+    run: Run, stage: NamedTable, day: date, winners: DataFrame, matches: DataFrame
+) -> None:
     """Merge one day. Its counts cannot be told afterwards, so they are published with the rows."""
     merge_id, is_over = uuid.uuid4().hex, day < run.settings.run_time.date()
     state = {_LAST_MERGE: merge_id} | ({MERGED_THROUGH: day.isoformat()} if is_over else {})
+    of_day = F.col(LOAD_DATE) == day
+    winners, matches = winners.where(of_day).drop(LOAD_DATE), matches.where(of_day)
 
     def count_and_merge(staged: DataFrame) -> DataFrame:
-        matches = matched(staged.where(staged_by(run.time)).select(*FEE_KEY), winners, FEE_KEY)
-        known = work.store(matches.groupBy(*FEE_KEY).agg(F.count("*").alias("matches")))
-        counts = winners.join(known, [*FEE_KEY], "left").groupBy("period")
-        counts.agg(
-            F.lit(day).alias(LOAD_DATE),
-            F.count_if(F.isnull("matches")).alias("inserted_rows"),
+        matches.groupBy(LOAD_DATE, "period").agg(
+            F.count_if(F.col("matches") == 0).alias("inserted_rows"),
             count_or_zero(F.sum("matches")).alias("updated_rows"),
         ).write.parquet(stage.side_folder(merge_id))
+        known = matches.where(F.col("matches") > 0)
         return upsert_audited(staged, winners, FEE_KEY, FEE_VALUES, run.time, OnRepeat.NEVER, known)
 
-    with Workspace(run.spark) as work:
-        run_id = run.id(f"partitioned_fee_merge.{day}")
-        stage.rewrite(count_and_merge, run_id, winners.select(*FEE_KEY), state)
+    stage.rewrite(count_and_merge, _day_id(run, day), winners.select(*FEE_KEY), state)
 
 
 def _log_last_merge(stage: NamedTable, entries: NamedTable) -> None:
@@ -164,7 +188,7 @@ def _log_last_merge(stage: NamedTable, entries: NamedTable) -> None:
     run_id = RunId("partitioned_fee_merge", merge_id)
     if merge_id is None or entries.has_applied(run_id):
         return
-    counts = stage.spark.read.parquet(stage.side_folder(merge_id))
+    counts = stage.spark.read.schema(MERGE_LOG).parquet(stage.side_folder(merge_id))
     months = stage.read(touching=counts.select("period")).groupBy("period")
     totals = months.agg(F.count("*").alias("rows"), F.sum("fee_value").alias("amount"))
     figures = {"row_count": count_or_zero("rows"), "fee_total": money_or_zero("amount")}

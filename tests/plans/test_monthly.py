@@ -18,7 +18,7 @@ from stagewright.schemas import LINEAGE
 from stagewright.sources.named_tables import NamedTable
 from stagewright.sources.storage import Storage
 from stagewright.sources.tables import MissingTableError
-from tests.support import assert_rows, bag, by_name, duck, records, stop_at_call
+from tests.support import assert_rows, bag, by_name, duck, records, rows_read, stop_at_call
 
 MERGED_THROUGH = date(2024, 1, 26)
 
@@ -69,6 +69,46 @@ def test_the_log_counts_each_day_and_an_open_day_is_merged_again(warehouse, merg
     assert_rows(run(on(2024, 2, 2)).drop("period"), *log, ("2024-02-01", 1, 1, 5, "13.00"))
 
 
+@pytest.mark.parametrize("buckets", [None, Buckets(2, ["internal_mid"])])
+def test_the_matches_of_all_days_take_one_pass_over_the_table(spark, warehouse, merge_run, buckets):
+    fee, days = {"period": "2024-01", "fee_id": 8}, ["2024-01-27", "2024-01-28", "2024-01-29"]
+    accounts = [*map(str, range(4996)), "twice", "twice", None]
+    staged = [*[(mid, "2024-01-01") for mid in accounts], ("undated", None)]
+    lines = [(mid, "1", day) for mid in ("new", "new", "twice", "undated", None) for day in days]
+    data = warehouse(
+        stage_fees=records("internal_mid insert_ts", *staged, **fee),
+        raw_fees=records("internal_mid fee_value load_ts", *lines, ("", None, days[1]), **fee),
+    )
+    run = merge_run(data, buckets)
+    # Besides that pass, each day reads its month to rewrite it and to total it.
+    assert rows_read(spark, run) // len(staged) == 1 + 2 * len(days)
+    assert_rows(
+        run().drop("period"),
+        (days[0], 2, 2, 5002, "4.00"),
+        (days[1], 1, 4, 5003, "4.00"),
+        (days[2], 0, 4, 5003, "4.00"),
+    )
+
+
+def test_a_row_that_another_session_adds_between_two_days_is_matched(
+    spark, warehouse, namespace, merge_run, frame, monkeypatch
+):
+    lines = [("A", "1", "2024-01-27"), ("B", "2", "2024-01-28")]
+    raw = records("internal_mid fee_value load_ts", *lines, period="2024-01", fee_id=8)
+    run, append = merge_run(warehouse(raw_fees=raw)), NamedTable.append
+    columns = "internal_mid STRING, period STRING, fee_id BIGINT, insert_ts TIMESTAMP_NTZ"
+    turns = [frame(columns, ("B", "2024-01", 8, "2024-01-01"))]
+
+    def log_and_give_way(*arguments):
+        append(*arguments)
+        if turns:
+            append(NamedTable(spark, f"{namespace}.fees"), turns.pop())
+
+    monkeypatch.setattr(NamedTable, "append", log_and_give_way)
+    log = [("2024-01-27", 1, 0, 1, "1.00"), ("2024-01-28", 0, 1, 2, "3.00")]
+    assert_rows(run().drop("period"), *log)
+
+
 def test_nothing_is_merged_without_the_log(spark, awkward_dir, namespace):
     fees = create_monthly_table(f"{namespace}.fees", Run(spark, awkward_dir).read("stage_fees"))
     with pytest.raises(MissingTableError, match="merge_log"):
