@@ -18,7 +18,7 @@ from stagewright.operators.dedupe import latest_per_key
 from stagewright.operators.filters import require_keys
 from stagewright.operators.joins import matched
 from stagewright.operators.merge import OnRepeat, staged_by, upsert_audited
-from stagewright.operators.shaping import empty_frame, union_tagged
+from stagewright.operators.shaping import empty_frame, union_all, union_tagged
 from stagewright.plans.fees.loads import (
     FEE_VALUES,
     MERGED_THROUGH,
@@ -148,15 +148,15 @@ def _matches_by_day(run: Run, stage: NamedTable, winners: DataFrame, work: Works
     An update leaves a row matchable, and so is an inserted row. A key therefore matches the rows
     that it has now; without any, it matches none on its first day and one on each later day.
     """
-    days_of_key = Window.partitionBy(*FEE_KEY).orderBy(LOAD_DATE)
-    inserted = (F.row_number().over(days_of_key) > 1).cast(WHOLE)
+    of_key = Window.partitionBy(*FEE_KEY)
+    inserted = (F.col(LOAD_DATE) > F.min(LOAD_DATE).over(of_key)).cast(WHOLE)
+    matches = F.coalesce(F.max("held").over(of_key), inserted).alias("matches")
     with stage.in_place(winners.select(*FEE_KEY)) as staged:
         found = matched(staged.where(staged_by(run.time)).select(*FEE_KEY), winners, FEE_KEY)
         held = found.groupBy(*FEE_KEY).agg(F.count("*").alias("held"))
-        matches = winners.join(held, [*FEE_KEY], "left").select(
-            *FEE_KEY, F.coalesce("held", inserted).alias("matches"), LOAD_DATE
-        )
-        return work.store(matches, partition_by=LOAD_DATE)
+        both = union_all([winners.select(*FEE_KEY, LOAD_DATE), held])
+        counted = both.select(*FEE_KEY, matches, LOAD_DATE).where(F.isnotnull(LOAD_DATE))
+        return work.store(counted, partition_by=LOAD_DATE)
 
 
 def _day_id(run: Run, day: date) -> RunId:
