stream_fee_merge: size each merge during the pass for rejected rows

Symptom: Every batch was read three times: for its rejected rows, to count its months, and to merge it.
Evidence: With 396,350 fee lines in four batches, the counting passes read every line again, in 12 of 47 stages.
Fix: The pass that writes the rejects also tallies the usable rows by month. A batch resumed after its rejects were published is counted by a scan, as before.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1137 -> 1143 s, shuffle 4.93 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.25 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5537 -> 5221 s, shuffle 30.84 -> 30.84 GB, spill 0.00 -> 0.00 GB, read 20.99 -> 14.58 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 926 -> 988 s, shuffle 3.68 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 1.86 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from stagewright.operators.filters import is_complete, require_keys
 from stagewright.operators.merge import upsert_newer
+from stagewright.operators.tally import Tally
 from stagewright.plans.fees.loads import NEWEST_FEE, categorised, newest_fees
 from stagewright.plans.merchants.rate_changes import advance_rate_changes
 from stagewright.plans.profit.history import NEWEST_FIGURE
 from stagewright.plans.run import TRIAL, Run, Settings
+from stagewright.plans.targets import BY_MONTH
 from stagewright.schemas import FEE_KEY, PNL_KEY
 from stagewright.sources.tables import RunId
 from stagewright.streaming.feed import Feed
@@ -29,7 +31,10 @@ def stream_fee_merge(spark: SparkSession, data_dir: str, settings: Settings = TR
     usable = is_complete([*FEE_KEY, "load_ts"])
 
     def merge_batch(batch: DataFrame, batch_id: RunId) -> None:
-        run.append("rejected_fees", batch.where(~usable), batch_id)
+        # The pass for the rejects also counts the other rows, unless it was made before a stop.
+        rejected, tally = run.table("rejected_fees"), Tally(batch, BY_MONTH, usable)
+        is_resumed = rejected.exists() and rejected.has_applied(batch_id)
+        run.append("rejected_fees", tally.rows.where(~usable), batch_id)
         lines = batch.where(usable)
         winners = categorised(newest_fees(lines), dimension)
         current.rewrite(
@@ -38,6 +43,7 @@ def stream_fee_merge(spark: SparkSession, data_dir: str, settings: Settings = TR
             touching=lines.select(*FEE_KEY),
             merge_keys=FEE_KEY,
             unique_keys=True,
+            tally=None if is_resumed else tally,
         )
 
     feed = Feed(run, "stream_fee_merge")

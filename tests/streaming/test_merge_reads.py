@@ -5,6 +5,7 @@ import pytest
 from stagewright.definitions import sql_definition
 from stagewright.operators import slices
 from stagewright.schemas import INPUT_SCHEMAS
+from stagewright.sources.tables import Table
 from stagewright.streaming.merges import stream_fee_merge
 from tests.support import bag, deliver, duck, records, rows_read
 
@@ -31,10 +32,10 @@ def accounts(number, period="2024-01"):
     return [(str(account), period) for account in range(number)]
 
 
-def test_a_batch_is_read_three_times_and_its_months_once(spark, merge_batch):
+def test_a_batch_is_read_twice_and_its_months_once(spark, merge_batch):
     merge_batch(accounts(5000) + accounts(3000, "2023-12"))
     read = rows_read(spark, lambda: merge_batch(accounts(1000), "2024-01-31"))
-    assert round(read, -2) == 3 * 1000 + 5000
+    assert round(read, -2) == 2 * 1000 + 5000
 
 
 def test_the_stored_rows_count_towards_the_slices(merge_batch, monkeypatch):
@@ -53,3 +54,17 @@ def test_odd_rejected_and_hot_batches_give_the_batch_result(
     current = merge_batch([("A", "2023-12"), ("hot", "2024-01"), ("A", "2024-01 ")], "2024-01-31")
     assert bag(current) == bag(duck(data, sql_definition("stream_fee_merge")))
     assert published("rejected_fees").read().count() == 3
+
+
+def test_a_batch_resumed_after_its_rejects_is_still_merged(
+    spark, data, publishing, published, monkeypatch
+):
+    settings = publishing(data, backlog_batches=1)
+    lines = records("internal_mid period", *accounts(2), (None, ""), fee_id=8, load_ts="2024-01-30")
+    deliver(data, "raw_fees", lines)
+    with monkeypatch.context() as stop:
+        stop.setattr(Table, "rewrite", lambda *_, **__: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            stream_fee_merge(spark, data, settings)
+    assert stream_fee_merge(spark, data, settings).count() == 2
+    assert published("rejected_fees").read().count() == 1
