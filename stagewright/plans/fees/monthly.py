@@ -80,15 +80,17 @@ def partitioned_fee_merge(
     _log_last_merge(stage, entries)
     with Workspace(spark) as work:
         winners = _winners_by_day(run, last_merged_day(run, merged_through), work)
-        loaded = sorted(winners.select(LOAD_DATE).distinct().collect())
+        months = stage.partitions_by(winners.select(*FEE_KEY, LOAD_DATE), F.col(LOAD_DATE))
+        loaded = sorted(months.select(LOAD_DATE).distinct().collect())
         days = [day for (day,) in loaded if not stage.has_applied(_day_id(run, day))]
         expected_version = None
         for number, day in enumerate(days):
             # Matches are counted for all days at once, and again only after another writer's turn.
             if (version := stage.version()) != expected_version:
-                pending = winners.where(F.col(LOAD_DATE).isin(days[number:]))
-                matches = _matches_by_day(run, stage, pending, work)
-            _merge_day(run, stage, day, winners, matches)
+                is_pending = F.col(LOAD_DATE).isin(days[number:])
+                pending, touched = winners.where(is_pending), months.where(is_pending)
+                matches = _matches_by_day(run, stage, pending, touched.drop(LOAD_DATE), work)
+            _merge_day(run, stage, day, winners, matches, months)
             _log_last_merge(stage, entries)
             expected_version = version + 1
     return entries.read()
@@ -142,7 +144,9 @@ def _winners_by_day(run: Run, merged_through: date, work: Workspace) -> DataFram
     return work.store(categorised(newest, run.read("fee_dimension")), partition_by=LOAD_DATE)
 
 
-def _matches_by_day(run: Run, stage: NamedTable, winners: DataFrame, work: Workspace) -> DataFrame:
+def _matches_by_day(
+    run: Run, stage: NamedTable, winners: DataFrame, months: DataFrame, work: Workspace
+) -> DataFrame:
     """How many rows each day's winners will match, from one pass over their months.
 
     An update leaves a row matchable, and so is an inserted row. A key therefore matches the rows
@@ -151,7 +155,7 @@ def _matches_by_day(run: Run, stage: NamedTable, winners: DataFrame, work: Works
     of_key = Window.partitionBy(*FEE_KEY)
     inserted = (F.col(LOAD_DATE) > F.min(LOAD_DATE).over(of_key)).cast(WHOLE)
     matches = F.coalesce(F.max("held").over(of_key), inserted).alias("matches")
-    with stage.in_place(winners.select(*FEE_KEY)) as staged:
+    with stage.in_place(months) as staged:
         found = matched(staged.where(staged_by(run.time)).select(*FEE_KEY), winners, FEE_KEY)
         held = found.groupBy(*FEE_KEY).agg(F.count("*").alias("held"))
         both = union_all([winners.select(*FEE_KEY, LOAD_DATE), held])
@@ -164,7 +168,7 @@ def _day_id(run: Run, day: date) -> RunId:
 
 
 def _merge_day(
-    run: Run, stage: NamedTable, day: date, winners: DataFrame, matches: DataFrame
+    run: Run, stage: NamedTable, day: date, winners: DataFrame, matches: DataFrame, months: DataFrame
 ) -> None:
     """Merge one day. Its counts cannot be told afterwards, so they are published with the rows."""
     merge_id, is_over = uuid.uuid4().hex, day < run.settings.run_time.date()
@@ -180,7 +184,7 @@ def _merge_day(
         known = matches.where(F.col("matches") > 0)
         return upsert_audited(staged, winners, FEE_KEY, FEE_VALUES, run.time, OnRepeat.NEVER, known)
 
-    stage.rewrite(count_and_merge, _day_id(run, day), winners.select(*FEE_KEY), state)
+    stage.rewrite(count_and_merge, _day_id(run, day), months.where(of_day).drop(LOAD_DATE), state)
 
 
 def _log_last_merge(stage: NamedTable, entries: NamedTable) -> None:

@@ -90,6 +90,20 @@ def test_the_matches_of_all_days_take_one_pass_over_the_table(spark, warehouse,
     )
 
 
+def test_the_days_and_their_months_take_one_pass_over_the_winners(spark, warehouse, merge_run):
+    lines = [(str(mid), "2024-01", "2024-01-27") for mid in range(1000)]
+    lines += [("A", period, "2024-01-27") for period in ("", "", None)]
+    data = warehouse(
+        stage_fees=records("internal_mid period", ("A", "2023-12"), fee_id=8),
+        raw_fees=records("internal_mid period load_ts", *lines, fee_id=8),
+    )
+    run = merge_run(data)
+    # The lines, their months, two passes to match, one to count, three to merge and one to total.
+    assert rows_read(spark, run) // 1000 <= 9
+    log = run().select("period", "inserted_rows", "row_count")
+    assert_rows(log, ("2024-01", 1000, 1000), ("", 1, 1))
+
+
 def test_a_row_that_another_session_adds_between_two_days_is_matched(
     spark, warehouse, namespace, merge_run, frame, monkeypatch
 ):
